@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.audits import consolidation, identity, profiles, sketches
+from tallyhouse.plans.audits import consolidation, identity, profiles, sampling, sketches
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.sources.tables import read_sales_export
 
@@ -70,3 +70,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, agents, products and campaigns that dominate the raw export."""
     return sketches.approx_frequent_values(read_sales_export(spark, data_dir))
+
+
+def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty sales of each source and month for an auditor, with weights that add up to all sales."""
+    return sampling.stratified_sample(load_fact(spark, data_dir))

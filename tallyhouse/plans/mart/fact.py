@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_label
 from tallyhouse.functions.money import AMOUNT, NET_AMOUNT, or_zero
-from tallyhouse.functions.text import join_names
+from tallyhouse.functions.text import MISSING_LABEL, join_names
 from tallyhouse.operators.aggregates import collapse_by_key
 from tallyhouse.operators.temporal import add_elapsed_days, add_zone_columns, bucket_by_month
 from tallyhouse.schema import AGENT, FLAG_COLUMNS, HOME_ZONE, KEY, REPORTING_ZONES, SALE_LABELS
@@ -62,6 +62,8 @@ FACT_COLUMNS = (
     "revenue_total",
     "revenue_rebills_only",
 )
+# The consolidated columns from which all of the fact follows.
+FACT_STATE = (*[name for name in SALE_VALUES if name in FACT_COLUMNS], AGENTS)
 
 
 def collapse_sales(staged: DataFrame, columns: Sequence[str] = (*SALE_VALUES, AGENTS)) -> DataFrame:
@@ -99,6 +101,17 @@ def sales_fact(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return add_revenue(fact).select(*FACT_COLUMNS, *keep)
 
 
+def fact_of_state(sales: DataFrame) -> DataFrame:
+    """The fact columns of sales that have the `FACT_STATE`, followed by their other columns."""
+    others = [name for name in sales.columns if name not in FACT_COLUMNS]
+    return sales_fact(sales.withColumn(AGENT_LIST, join_names(F.col(AGENTS))), keep=others)
+
+
+def fact_with_agents(staged: DataFrame) -> DataFrame:
+    """The fact of the staged rows, with each sale's agents also as the array `sales_agents`."""
+    return fact_of_state(collapse_sales(staged, FACT_STATE))
+
+
 def sale_agent_bridge(staged: DataFrame) -> DataFrame:
     """The distinct pairs of sale and agent. The fact's agent list is for display: names hold commas."""
     return staged.where(F.col(AGENT).isNotNull()).select(KEY, AGENT).distinct()
@@ -127,6 +140,11 @@ def credited_sales(staged: DataFrame) -> DataFrame:
     return add_revenue(credited)
 
 
+def product_label() -> Column:
+    """What identifies a sale's product: its code, or its name where the code is missing."""
+    return F.when(F.col("product_code") == MISSING_LABEL, F.col("product_name")).otherwise(F.col("product_code"))
+
+
 def sale_time() -> Column:
     """When a sale happened: its order time, else the start of its subscription."""
     return F.coalesce(*SALE_TIMES)

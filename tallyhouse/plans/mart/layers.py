@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.mart.fact import consolidate_sales, credited_sales, sales_fact
+from tallyhouse.plans.mart.fact import consolidate_sales, credited_sales, fact_with_agents, sales_fact
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.sources.tables import read_export_updates, read_sales_export
 
@@ -25,6 +25,11 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_fact(consolidate_sales(load_staged(spark, data_dir)))
 
 
+def load_fact_with_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of the export, with each sale's agents as an array."""
+    return fact_with_agents(load_staged(spark, data_dir))
+
+
 def load_credited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's sales, once for each of their agents."""
     return credited_sales(load_staged(spark, data_dir))

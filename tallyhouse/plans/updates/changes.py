@@ -13,15 +13,18 @@ from tallyhouse.operators.reuse import narrow_to_keys
 from tallyhouse.plans.mart.fact import (
     AGENTS,
     FACT_COLUMNS,
+    FACT_STATE,
     REVENUE_PARTS,
     SALE_TIMES,
     add_revenue,
     collapse_sales,
     dated_sales,
+    fact_of_state,
+    fact_with_agents,
 )
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.plans.revenue.growth import sales_and_revenue
-from tallyhouse.plans.updates.stores import FACT_STATE, fact_of_state, merge_sales
+from tallyhouse.plans.updates.stores import merge_sales
 from tallyhouse.schema import KEY
 
 TRACKED = ("revenue_total", "has_refund", "has_chargeback", "subscription_end_ts_kyiv")
@@ -42,7 +45,7 @@ def changed_sales(fact: DataFrame, staged_updates: DataFrame) -> DataFrame:
         .select(KEY, *merge_sales(old, incoming, FACT_STATE), old)
     )
     differs = F.struct(*FACT_STATE) != F.struct(*[old[name].alias(name) for name in FACT_STATE])
-    return fact_of_state(paired.where(old.isNull() | differs), keep=[AGENTS, "old"])
+    return fact_of_state(paired.where(old.isNull() | differs))
 
 
 def change_feed(staged: DataFrame, staged_updates: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def change_feed(staged: DataFrame, staged_updates: DataFrame) -> DataFrame:
     touched = narrow_to_keys(staged, staged_updates.select(KEY))
     old, revenue = F.col("old"), F.col("revenue_total")
     differing = names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in FACT_COLUMNS})
-    return changed_sales(fact_of_state(collapse_sales(touched, FACT_STATE), [AGENTS]), staged_updates).select(
+    return changed_sales(fact_with_agents(touched), staged_updates).select(
         KEY,
         F.when(old.isNull(), "insert").otherwise("update").alias("change_type"),
         F.when(old.isNotNull(), differing).alias("changed_columns"),

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.calendar import month_label
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.operators.reuse import materialize, narrow_to_keys
-from tallyhouse.plans.mart.fact import AGENTS, SALE_TIMES, collapse_sales, sale_month_label
+from tallyhouse.plans.mart.fact import SALE_TIMES, fact_with_agents, sale_month_label
 from tallyhouse.plans.revenue.growth import sales_and_revenue
 from tallyhouse.plans.updates.changes import changed_sales
-from tallyhouse.plans.updates.stores import FACT_STATE, fact_of_state
 from tallyhouse.schema import KEY
 from tallyhouse.sources.storage import refresh_table, replace_partitions
 
@@ -45,7 +44,7 @@ def restate_months(staged_updates: DataFrame, path: str) -> DataFrame:
 
 
 def _monthly_fact(staged: DataFrame) -> DataFrame:
-    return fact_of_state(collapse_sales(staged, FACT_STATE), keep=[AGENTS]).select("*", sale_month_label())
+    return fact_with_agents(staged).select("*", sale_month_label())
 
 
 def _restated_figures(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -12,28 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.functions.text import join_names
 from tallyhouse.plans.agents.performance import as_kpi_report, kpi_sums, rank_agents
 from tallyhouse.plans.mart import layers
 from tallyhouse.plans.mart.fact import (
-    AGENT_LIST,
     AGENTS,
     FACT_COLUMNS,
+    FACT_STATE,
     REVENUE_PARTS,
     SALE_TIMES,
-    SALE_VALUES,
     add_revenue,
     collapse_sales,
     dated_sales,
-    sales_fact,
+    fact_of_state,
 )
 from tallyhouse.plans.revenue.growth import add_mom_growth, as_mom_report
 from tallyhouse.schema import AGENT, DELIVERY_COLUMNS, KEY, LINE_KEY, STAGED_COLUMNS
 from tallyhouse.sources.keyed_table import CHANGED, CREATED, PREVIOUS, KeyedTable
 
-# The consolidated columns from which all of the fact follows.
-FACT_STATE = (*[name for name in SALE_VALUES if name in FACT_COLUMNS], AGENTS)
-
 
 def merge_sales(old: Column, new: Column, columns: Sequence[str]) -> list[Column]:
     """The consolidated columns of a sale, given as structs those of two sets of its rows."""
@@ -46,11 +41,6 @@ def merge_sales(old: Column, new: Column, columns: Sequence[str]) -> list[Column
     return [merged(name).alias(name) for name in columns]
 
 
-def fact_of_state(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The fact columns of sales with the `FACT_STATE`, followed by those in `keep`."""
-    return sales_fact(sales.withColumn(AGENT_LIST, join_names(F.col(AGENTS))), keep)
-
-
 class SaleStore:
     """Some consolidated columns of every sale seen so far."""
 
@@ -91,7 +81,7 @@ class FactStore(SaleStore):
         return self.table.read(stamps=True).select(*FACT_COLUMNS, action.otherwise("unchanged").alias("merge_action"))
 
     def _derive(self, sales: DataFrame) -> DataFrame:
-        return fact_of_state(sales, keep=[name for name in sales.columns if name not in FACT_COLUMNS])
+        return fact_of_state(sales)
 
 
 class ReportStore(ABC):
