@@ -21,3 +21,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a function's documentation."""
+    return inspect.getdoc(function).splitlines()[0]

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 UNDATED = "undated"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def month_start(time: Column) -> Column:
     """The first day of the month of a date or wall-clock time."""
@@ -26,26 +30,33 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.date_part(F.lit("DAY"), end - start)
 
 
-def from_utc(utc: Column, zone: str) -> Column:
-    """A UTC wall-clock time as wall clock in `zone`."""
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def clock_micros(time: Column) -> Column:
+    """A wall-clock time as the microseconds since the same clock showed the start of 1970."""
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def wall_clock(instant: Column, zone: str) -> Column:
+    """What the clocks in `zone` showed at an instant."""
+    return F.expr(_EPOCH) + _shown_micros(F.unix_micros(instant), zone) * F.expr(_MICROSECOND)
 
 
-def to_utc(time: Column, zone: str) -> Column:
-    """A wall-clock time in `zone` as wall clock in UTC.
+def instant_of(time: Column, zone: str) -> Column:
+    """The instant at which the clocks in `zone` showed a time.
 
     A time that autumn repeats is the later instant, and one that spring skips takes the offset
     before the change. Spark picks the earlier instant, so the offset in force a day later is tried
     first and kept if it leads back to the same wall clock.
     """
-    day = F.expr("INTERVAL 24 HOURS")
-    later = F.convert_timezone(F.lit(zone), F.lit("UTC"), time + day) - day
-    return F.when(from_utc(later, zone) == time, later).otherwise(
-        F.convert_timezone(F.lit(zone), F.lit("UTC"), time)
-    )
+    shown = clock_micros(time)
+    later = _earliest_micros(shown + _MICROS_PER_DAY, zone) - _MICROS_PER_DAY
+    leads_back = _shown_micros(later, zone) == shown
+    return F.timestamp_micros(F.when(leads_back, later).otherwise(_earliest_micros(shown, zone)))
 
 
-def wall_clock(instant: Column, zone: str) -> Column:
-    """What the clocks in `zone` showed at an instant."""
-    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
-    return from_utc(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch, zone)
+# These two shifts look their zone up once, where `convert_timezone` does so for every row.
+def _shown_micros(instant_micros: Column, zone: str) -> Column:
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant_micros), zone))
+
+
+def _earliest_micros(shown_micros: Column, zone: str) -> Column:
+    return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(shown_micros), zone))

@@ -1,9 +1,9 @@
 """Read wall-clock times from text columns in mixed formats.
 
 Each format has a pattern that recognises it and a rule that rearranges the text for Spark's ISO
-cast, which also rejects impossible dates. Results are `timestamp_ntz`, so the session time zone
-never matters. The readers are cached because building an expression takes one call to the JVM for
-each of its nodes.
+cast, which also rejects impossible dates. Patterns are the costly part, so a cheap test picks the
+one worth trying. Results are `timestamp_ntz`, and the session time zone never matters. The readers
+are cached because building an expression takes a call to the JVM for each of its nodes.
 """
 
 from collections.abc import Callable
@@ -13,69 +13,108 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import wall_clock
 from tallyhouse.functions.expressions import Reading, compiled_apart, first_match
 from tallyhouse.functions.month_names import MonthNames
 from tallyhouse.functions.text import is_blank, matches_whole
 
-_ISO_DAY = r"\d{4}-\d\d-\d\d"
-_US_DAY = r"\d\d?/\d\d?/\d{4}"
-_PAST_HOUR = r":\d\d(?::\d\d)?"
-_CLOCK = rf"\d\d{_PAST_HOUR}"
-_ISO_TIME = rf"{_ISO_DAY}[ T]{_CLOCK}"
-_POSSIBLE_OFFSET = r"[+-](?:0\d|1[0-5])(?::[0-5]\d)?"
+_WHITE_SPACE = " \t\n\v\f\r"
+
+# The fields of a layout as they may be written, and narrowed to what the cast would not refuse itself.
+_WRITTEN = {
+    "year": r"\d\d\d\d",
+    "hour_of_12": r"\d\d?",
+    "past_hour": r":\d\d(?::\d\d)?",
+    "offset": r"[+-]\d\d(?::\d\d)?",
+}
+_POSSIBLE = _WRITTEN | {
+    "year": r"(?!0000)\d\d\d\d",
+    "hour_of_12": r"(?:1[0-2]|0?[1-9])",
+    "offset": r"[+-](?:0\d|1[0-5])(?::[0-5]\d)?",
+}
+
+_MONTH_NAME_LAYOUT = r"[^ ]++ \d\d?, {year}(?:, {hour_of_12}{past_hour}(?: ?[AaPp][Mm])?)?"
 _PLAIN_ISO = (
-    rf"^\s*(?!0000)({_ISO_DAY}(?:(?=\s*\z)|[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?))"
-    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\s*\z"
+    r"^\s*+(?!0000)(\d{4}-\d\d-\d\d(?:(?=\s*+\z)|[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?))"
+    r"(?:Z|[+-]\d\d(?::?\d\d)?)?\s*+\z"
 )
 
 
 class DateShape(NamedTuple):
-    """A way to write a time. `to_iso` rearranges matching text, or gives null if it is impossible."""
+    """A way to write a time.
+
+    `layout` is a pattern with fields in braces, and every text that it matches contains `mark`.
+    `read` turns such a text into wall clock in the given zone.
+    """
 
     name: str
-    pattern: str
-    to_iso: Callable[[Column], Column]
+    mark: str
+    layout: str
+    read: Callable[[Column, str], Column]
+
+    @property
+    def pattern(self) -> str:
+        """The pattern of all texts of this shape, whether or not their time exists."""
+        return self.layout.format_map(_WRITTEN)
 
 
-def _with_clock(day: Column, text: Column) -> Column:
-    """Append to an ISO day the clock, if any, that follows the ten date characters of `text`."""
-    return F.concat_ws(" ", day, F.btrim(F.substr(text, F.lit(11)), F.lit(" \t\n\v\f\r")))
+def _time_of(*day_parts: Column, clock: Column) -> Column:
+    """The time of a day, given from its year down, and a clock that may be empty, padded or end in AM or PM."""
+    digits = F.btrim(clock, F.lit(f"{_WHITE_SPACE}APMapm"))
+    return F.concat(F.concat_ws("-", *day_parts), F.lit(" "), digits).try_cast("timestamp_ntz")
 
 
-def _hour_of_day(text: Column) -> Column:
-    """The hour, 0 to 23, of the 12-hour clock in `text`; null unless it is written as 1 to 12."""
-    hour = F.substring(F.substring_index(text, ":", 1), -2, 2).try_cast("int")
+def _half_day_shift(text: Column) -> Column:
+    """What to add to the 12-hour clock in `text` once it has been read as if it had 24 hours."""
     afternoon = F.substring(text, -2, 1).isin("P", "p")
-    return F.when(hour.between(1, 12), hour % 12 + afternoon.cast("int") * 12)
+    hour_is_12 = F.instr(text, "12:") + 2 == F.instr(text, ":")
+    return (afternoon.cast("int") - hour_is_12.cast("int")) * F.expr("INTERVAL 12 HOURS")
+
+
+def _read_iso(text: Column, _zone: str) -> Column:
+    return _time_of(text.substr(1, 10), clock=F.substr(text, F.lit(11)))
+
 
+def _read_dotted(text: Column, _zone: str) -> Column:
+    return _time_of(text.substr(7, 4), text.substr(4, 2), text.substr(1, 2), clock=F.substr(text, F.lit(11)))
 
-def _dotted_to_iso(text: Column) -> Column:
-    day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return _with_clock(day, text)
 
+def _read_us_date(text: Column, _zone: str) -> Column:
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    last_slash = F.locate("/", text, 4)
+    return _time_of(F.substr(text, last_slash + 1, F.lit(4)), month_and_day, clock=F.substr(text, last_slash + 5))
 
-def _us_time_to_iso(text: Column) -> Column:
-    layout = F.concat(F.lit("$3-$1-$2 "), _hour_of_day(text), F.lit("$4"))
-    return F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)\s+\d+([:\d]+)\s?.M", layout)
 
+def _read_us_time(text: Column, zone: str) -> Column:
+    return _read_us_date(text, zone) + _half_day_shift(text)
 
-def _month_name_to_iso(text: Column, months: MonthNames) -> Column:
-    """Rearrange `<month> D, YYYY[, h:mm[:ss] [am|pm]]`; other text stays as it is and fails the cast."""
-    month = months.number_of(F.lower(F.substring_index(text, " ", 1)))
-    hour = F.when(text.contains(":"), _hour_of_day(text)).otherwise(0)
-    layout = F.concat(F.lit("$2-"), month, F.lit("-$1 "), hour, F.lit("$3"))
-    written = rf"^[^ ]+ (\d\d?), (\d{{4}})(?:, \d\d?({_PAST_HOUR})(?: ?[AaPp][Mm])?)?\z"
-    return F.regexp_replace(text, written, layout)
 
+def _read_without_z(text: Column, _zone: str) -> Column:
+    return F.replace(text, F.lit("Z")).try_cast("timestamp_ntz")
 
-# No text matches two shapes, so they are tried in order of how common they are.
+
+def _read_instant(text: Column, zone: str) -> Column:
+    # The cast takes a zone only after seconds.
+    with_seconds = F.when(text.substr(17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    return wall_clock(with_seconds.try_cast("timestamp"), zone)
+
+
+def _read_month_name(text: Column, months: MonthNames) -> Column:
+    """Read `<month> D, YYYY[, h:mm[:ss] [am|pm]]`. An unknown word counts as month 0 and fails the cast."""
+    month = F.coalesce(months.number_of(F.lower(F.substring_index(text, " ", 1))), F.lit("0"))
+    comma = F.instr(text, ",")
+    year, day = F.substr(text, comma + 2, F.lit(4)), F.ltrim(F.substr(text, comma - 2, F.lit(2)))
+    return _time_of(year, month, day, clock=F.substr(text, comma + 8)) + _half_day_shift(text)
+
+
+# No text has two shapes. Those with a telling mark come first, then the more common ones.
 SHAPES = (
-    DateShape("iso", rf"{_ISO_DAY}(?:\s+{_CLOCK})?", lambda text: _with_clock(text.substr(1, 10), text)),
-    DateShape("us_time", rf"{_US_DAY}\s+\d\d?{_PAST_HOUR}\s?[AP]M", _us_time_to_iso),
-    DateShape("dotted", rf"\d\d\.\d\d\.\d{{4}}(?:\s+{_CLOCK})?", _dotted_to_iso),
-    DateShape("offset", rf"{_ISO_TIME}[+-]\d\d(?::\d\d)?", lambda text: F.regexp_extract(text, _ISO_TIME, 0)),
-    DateShape("us_date", _US_DAY, lambda text: F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$1-$2")),
-    DateShape("zulu", rf"{_ISO_DAY}T{_CLOCK}Z", lambda text: F.replace(text, F.lit("Z"))),
+    DateShape("us_time", "M", r"\d\d?/\d\d?/{year}\s++{hour_of_12}{past_hour}\s?[AP]M", _read_us_time),
+    DateShape("us_date", "/", r"\d\d?/\d\d?/{year}", _read_us_date),
+    DateShape("dotted", ".", r"\d\d\.\d\d\.{year}(?:\s++\d\d{past_hour})?", _read_dotted),
+    DateShape("zulu", "Z", r"{year}-\d\d-\d\dT\d\d{past_hour}Z", _read_without_z),
+    DateShape("iso", "-", r"{year}-\d\d-\d\d(?:\s++\d\d{past_hour})?", _read_iso),
+    DateShape("offset", "-", r"{year}-\d\d-\d\d[ T]\d\d{past_hour}{offset}", _read_instant),
 )
 
 
@@ -84,16 +123,14 @@ def date_shape(column: str, months: MonthNames | None = None) -> Column:
     """The name of the cell's shape, `blank` or `unknown`; with `months` also `month_name`."""
     text = F.trim(column)
     branches = [(is_blank(text), "blank")]
-    branches += [(matches_whole(text, shape.pattern), shape.name) for shape in SHAPES]
     if months:
         branches.append((months.starts(text), "month_name"))
+    branches += [(text.contains(shape.mark) & matches_whole(text, shape.pattern), shape.name) for shape in SHAPES]
     return first_match(branches).otherwise("unknown")
 
 
 @cache
-def read_timestamp(
-    column: str, zone: str, months: MonthNames | None = None, zulu_is_utc: bool = False
-) -> Reading:
+def read_timestamp(column: str, zone: str, months: MonthNames | None = None, zulu_is_utc: bool = False) -> Reading:
     """Read any of the `SHAPES`, and month-name dates if `months` is given, as wall clock in `zone`.
 
     Outer spaces are ignored. A time with a numeric offset is converted to `zone`. A final `Z` is
@@ -101,25 +138,24 @@ def read_timestamp(
     malformed; an impossible value in a known shape is malformed.
     """
     text = F.trim(column)
-    written_zones = {"offset": F.regexp_substr(text, F.lit(rf"{_POSSIBLE_OFFSET}\z"))}
-    if zulu_is_utc:
-        written_zones["zulu"] = F.lit("UTC")
+    expected = matches_whole(text, "|".join(shape.pattern for shape in SHAPES))
+
+    def fits(layout: str) -> Column:
+        return matches_whole(text, layout.format_map(_POSSIBLE))
 
-    # Only a year has four digits in a row, and there is no year 0000.
-    branches = [(is_blank(text) | text.contains("0000"), None)]
+    branches = [(is_blank(text), None)]
     if months:
-        branches.append((months.may_start(text), _month_name_to_iso(text, months).try_cast("timestamp_ntz")))
+        branches.append((months.may_start(text) & fits(_MONTH_NAME_LAYOUT), _read_month_name(text, months)))
+        expected |= months.starts(text)
     for shape in SHAPES:
-        time = shape.to_iso(text).try_cast("timestamp_ntz")
-        if shape.name in written_zones:
-            time = F.convert_timezone(written_zones[shape.name], F.lit(zone), time)
-        branches.append((matches_whole(text, shape.pattern), time))
-    expected = ~date_shape(column, months).isin("blank", "unknown")
-    return Reading(column, compiled_apart(first_match(branches)), expected)
+        read = _read_instant if zulu_is_utc and shape.name == "zulu" else shape.read
+        branches.append((text.contains(shape.mark) & fits(shape.layout), read(text, zone)))
+    return Reading(column, compiled_apart(first_match(branches)), (text != "") & expected)
 
 
 @cache
 def read_plain_timestamp(column: str) -> Reading:
     """Read an ISO date or time, ignoring any zone after it. Other non-empty text is malformed."""
-    iso = F.nullif(F.regexp_extract(column, _PLAIN_ISO, 1), F.lit(""))
-    return Reading(column, iso.try_cast("timestamp_ntz"), F.col(column) != "")
+    text = F.col(column)
+    iso = F.when(text.contains("-"), F.regexp_extract(text, _PLAIN_ISO, 1))
+    return Reading(column, F.nullif(iso, F.lit("")).try_cast("timestamp_ntz"), text != "")

@@ -23,12 +23,12 @@ class MonthNames:
 
     def number_of(self, word: Column) -> Column:
         """The two-digit number of a lower-case month name; null for any other word."""
-        lookup = F.create_map(*[F.lit(item) for entry in self.numbers.items() for item in entry])
-        return F.try_element_at(lookup, word)
+        entries = ",".join(f"{name}:{number}" for name, number in self.numbers.items())
+        return F.try_element_at(F.str_to_map(F.lit(entries)), word)
 
     def starts(self, text: Column) -> Column:
         """Whether the text begins with a month's stem, in any case."""
-        return F.lower(text).rlike(f"^(?:{'|'.join(self.stems)})")
+        return self.may_start(text) & F.lower(text).rlike(f"^(?:{'|'.join(self.stems)})")
 
     def may_start(self, text: Column) -> Column:
         """A test of one comparison that all month-name dates pass and no numeric date does."""

@@ -1,8 +1,8 @@
 """Read amounts and counts from text columns.
 
 Spark's casts accept more than an export may hold (other scripts' digits, control characters), and
-a failing cast costs an exception, so every cast stands behind a pattern. The readers are cached
-because building an expression takes one call to the JVM for each of its nodes.
+a failing cast costs an exception, so every cast stands behind a test of the text. The readers are
+cached because building an expression takes a call to the JVM for each of its nodes.
 """
 
 from functools import cache
@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import Reading, compiled_apart
 from tallyhouse.functions.money import AMOUNT
-from tallyhouse.functions.text import matches_whole
+from tallyhouse.functions.text import is_blank, matches_whole
 
 # What may decorate an amount: the currency sign and the two thousands marks.
 AMOUNT_MARKS = ("$", ",", " ")
 
 _INTEGER = r"\s*[+-]?\d++\s*"
-_MANTISSA = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
-_PLAIN = rf"{_MANTISSA}\s*"
-_SCIENTIFIC = rf"{_MANTISSA}[eE][+-]?\d++\s*"
+_NUMBER = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"
 # Numbers that round to zero but defeat the cast: it refuses 0e99 and takes minutes on 1e-99999999.
 _VANISHING = r"(?s)^(?:[^1-9eE]*[eE]|[^eE]*[eE]-0*[1-9]\d{5}).*"
 
@@ -42,12 +40,22 @@ def read_amount(column: str, any_whitespace: bool = False) -> Reading:
     number = F.regexp_replace(column, r"\s", "") if any_whitespace else F.col(column)
     for mark in AMOUNT_MARKS:
         number = F.replace(number, F.lit(mark))
-    castable = F.when(matches_whole(number, _PLAIN), number).when(
-        matches_whole(number, _SCIENTIFIC), F.regexp_replace(number, _VANISHING, "0")
+    castable = (
+        F.when(is_blank(number), None)
+        .when(_cast_can_judge(number), number)
+        .when(matches_whole(number, _NUMBER), F.regexp_replace(number, _VANISHING, "0"))
     )
     return Reading(column, compiled_apart(castable.try_cast(AMOUNT)), number != "")
 
 
 def decimal_comma_to_point(text: Column) -> Column:
     """Rewrite an amount whose only comma precedes its last two digits, `12,50`, as `12.50`."""
-    return F.regexp_replace(F.regexp_replace(text, "[$ ]", ""), r"^([+-]?\d+),(\d\d)\z", "$1.$2")
+    rewritten = F.regexp_replace(F.regexp_replace(text, "[$ ]", ""), r"^([+-]?\d+),(\d\d)\z", "$1.$2")
+    return F.when(text.contains(","), rewritten).otherwise(text)
+
+
+def _cast_can_judge(number: Column) -> Column:
+    """Whether the text is ASCII, lies between two digits and has no exponent; most amounts need no pattern."""
+    between_digits = number.substr(1, 1).between("0", "9") & number.substr(-1, 1).between("0", "9")
+    is_ascii = F.length(number) == F.octet_length(number)
+    return between_digits & is_ascii & ~number.contains("e") & ~number.contains("E")

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import from_utc, month_start, to_utc, whole_days
+from tallyhouse.functions.calendar import instant_of, month_start, wall_clock, whole_days
 from tallyhouse.functions.dates import read_plain_timestamp, read_timestamp
 from tallyhouse.functions.expressions import OnError
 from tallyhouse.functions.month_names import RUSSIAN, MonthNames
@@ -50,9 +50,9 @@ def add_zone_columns(df: DataFrame, cols: Iterable[str], source: str, targets: M
     """
     copies = {}
     for name in cols:
-        utc = to_utc(F.col(name), source)
+        instant = instant_of(F.col(name), source)
         stem = name.rsplit("_", 1)[0]
-        copies |= {f"{stem}_{suffix}": from_utc(utc, zone) for suffix, zone in targets.items()}
+        copies |= {f"{stem}_{suffix}": wall_clock(instant, zone) for suffix, zone in targets.items()}
     return df.withColumns(copies)
 
 

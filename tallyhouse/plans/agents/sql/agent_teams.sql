@@ -1,4 +1,4 @@
-WITH RECURSIVE agents AS (SELECT DISTINCT sales_agent_name FROM sales_export WHERE @named_agent),
+WITH RECURSIVE agents AS (SELECT DISTINCT sales_agent_name FROM sales_export WHERE reference_id <> '' AND @named_agent),
 links AS MATERIALIZED (
     SELECT unnest([agent_a, agent_b]) AS one, unnest([agent_b, agent_a]) AS other
     FROM (@agent_shared_sales)

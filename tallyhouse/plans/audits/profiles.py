@@ -7,6 +7,7 @@ from tallyhouse.functions.dates import date_shape, read_timestamp
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.month_names import RUSSIAN
 from tallyhouse.operators.reuse import keep_rows
+from tallyhouse.plans.mart.cells import cells_of
 from tallyhouse.schema import DATE_COLUMNS, HOME_ZONE, ORDER_DATE, RAW_COLUMNS
 
 
@@ -59,7 +60,7 @@ def unparsed_date_patterns(raw: DataFrame) -> DataFrame:
 
 def _date_cells(raw: DataFrame) -> DataFrame:
     """Every date cell: its `column_name`, its `text` and the `time` that staging gives it."""
-    cells = raw.unpivot([], list(DATE_COLUMNS), "column_name", "text")
+    cells = raw.select(cells_of(DATE_COLUMNS).alias("column_name", "text"))
     misplaced_month_name = (F.col("column_name") != ORDER_DATE) & RUSSIAN.may_start(F.trim("text"))
     read = cells.withColumn("readable", F.when(~misplaced_month_name, F.col("text")))
     return read.withColumn("time", read_timestamp("readable", HOME_ZONE, RUSSIAN).value).drop("readable")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_shape, read_timestamp
@@ -22,9 +22,18 @@ from tallyhouse.schema import (
 )
 
 
+def cells_of(columns: Iterable[str]) -> Column:
+    """Generator: one row for each of the text columns, with its `column_name` and `raw_text`.
+
+    `unpivot` gives the same rows, but Spark fails to compile the readers that follow it.
+    """
+    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_text")) for name in columns]
+    return F.inline(F.array(*cells))
+
+
 def filled_cells(raw: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per non-null cell of the columns: `reference_id`, `column_name` and `raw_text`."""
-    return raw.unpivot(KEY, list(columns), "column_name", "raw_text").where(F.col("raw_text").isNotNull())
+    return raw.select(KEY, cells_of(columns)).where(F.col("raw_text").isNotNull())
 
 
 def date_cells(raw: DataFrame) -> DataFrame:
@@ -50,11 +59,12 @@ def month_name_cells(raw: DataFrame) -> DataFrame:
 def money_cells(raw: DataFrame) -> DataFrame:
     """Every amount cell as staging reads it, and as it would read without inner tabs and line breaks."""
     reading = read_amount("raw_text")
-    cells = filled_cells(raw, MONEY_COLUMNS).withColumns({"amount": reading.value, "malformed": reading.malformed})
+    cells = filled_cells(raw, MONEY_COLUMNS).withColumn("amount", reading.value)
+    cells = cells.withColumn("malformed", F.col("amount").isNull() & reading.expected)
     # Only malformed cells can read differently, so the others skip the second attempt.
     retried = cells.withColumn("retried", F.when(F.col("malformed"), F.col("raw_text")))
     retried = cleaning.clean_money(retried, ["retried"], "null", any_whitespace=True)
-    return retried.withColumn("amount_any_space", F.coalesce("amount", "retried")).drop("retried")
+    return retried.withColumn("amount_any_space", F.least("amount", "retried")).drop("retried")
 
 
 def counts_and_flags(raw: DataFrame) -> DataFrame:

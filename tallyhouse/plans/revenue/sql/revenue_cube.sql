@@ -10,3 +10,4 @@ SELECT
     count(DISTINCT sales_agent_name) AS agent_count
 FROM (FROM fact UNION ALL BY NAME SELECT country, source, product_name, sales_agent_name FROM credited)
 GROUP BY CUBE (country, source, product_name)
+HAVING sales_count > 0

@@ -15,7 +15,7 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(duckdb_statement(name)).to_arrow_table()
+        return connection.sql(duckdb_statement(name)).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

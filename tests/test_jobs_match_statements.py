@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import JOBS
@@ -14,11 +16,26 @@ ORDERED_BY = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, computed side by side: on small tables a job mostly waits for its planning."""
+
+    def compute(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow(), stated_result(name, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), stated_result(name, data_dir)
+def test_job_matches_its_statement(outcomes, name, folder):
+    actual, expected = outcomes.pop((name, folder)).result()
     assert_same_rows(actual, expected)
     if name in ORDERED_BY:
         assert rows_of(actual, ORDERED_BY[name]) == rows_of(expected, ORDERED_BY[name])
