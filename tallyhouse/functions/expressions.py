@@ -19,6 +19,11 @@ def first_match(branches: Iterable[tuple[Column, Any]]) -> Column:
     return result
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def compiled_apart(value: Column) -> Column:
     """The same value, compiled into a JVM method of its own.
 

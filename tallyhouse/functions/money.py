@@ -23,13 +23,24 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
+def in_units(value: Column | str) -> Column:
+    """An amount or count in ten-thousandths, which makes it a whole number."""
+    column = F.col(value) if isinstance(value, str) else value
+    return column * F.lit(_UNITS_PER_DOLLAR).cast("long")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient of two amounts or counts as a double; null if the denominator is zero.
 
     Both sides become whole numbers before they become doubles, so the division is the only
     rounding and equal fractions, such as 0.3 / 3 and 0.1 / 1, stay equal and sort as ties.
     """
-    return F.try_divide(_in_units(numerator), _in_units(denominator))
+    return F.try_divide(in_units(numerator).cast("double"), in_units(denominator).cast("double"))
+
+
+def rough_ratio(numerator: Column, denominator: Column) -> Column:
+    """As `ratio` to about fifteen digits, but cheap enough to compute for every sale."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
 def growth_pct(current: Column, base: Column) -> Column:
@@ -55,8 +66,3 @@ def rounded_share(amount: Column, parts: Column) -> Column:
     reaches_half = F.abs(share_remainder(amount, parts)) * 2 >= parts * F.lit(_UNIT)
     step = F.when(~reaches_half, 0).when(amount < 0, -_UNIT).otherwise(_UNIT)
     return (truncated_share(amount, parts) + step).cast(TOTAL)
-
-
-def _in_units(value: Column | str) -> Column:
-    column = F.col(value) if isinstance(value, str) else value
-    return (column * F.lit(_UNITS_PER_DOLLAR).cast("long")).cast("double")

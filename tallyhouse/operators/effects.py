@@ -7,7 +7,7 @@ it in a few steps, whereas fitting the two factors in turn needs hundreds. Obser
 to one row per pair of labels at the start, and all vectors stay tables.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reuse import materialize
@@ -81,6 +81,10 @@ def _solve(cells: DataFrame, mean: Column, penalty: float, tolerance: float) ->
 
 
 def _beyond_first(cells: DataFrame, penalty: float) -> DataFrame:
-    """Take out of each cell's `load` the part that its first label's effect would absorb."""
-    absorbed = cells.groupBy("first").agg((F.sum("load") / (F.sum("n") + penalty)).alias("absorbed"))
-    return cells.join(absorbed, "first").withColumn("load", F.col("load") - F.col("n") * F.col("absorbed"))
+    """Take out of each cell's `load` the part that its first label's effect would absorb.
+
+    A window holds at most one row for each label of the second factor.
+    """
+    label = Window.partitionBy("first")
+    absorbed = F.sum("load").over(label) / (F.sum("n").over(label) + penalty)
+    return cells.withColumn("load", F.col("load") - F.col("n") * absorbed)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import record
 from tallyhouse.operators.reuse import materialize
 
 EDGES_PER_TASK = 250_000
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, the neighbour or itself that it merges `into`. A hub is reduced before the shuffle."""
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("into")) for end in "ab"])
+    lower_end = F.least(*[record(hash=F.xxhash64(F.lit(seed), end), into=F.col(end)) for end in "ab"])
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["into"].alias("into"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import NET_AMOUNT, TOTAL, ratio, rounded_share, total
+from tallyhouse.functions.money import NET_AMOUNT, TOTAL, ratio, rough_ratio, rounded_share, total
 from tallyhouse.operators.aggregates import above_baseline
 from tallyhouse.operators.effects import two_way_effects
 from tallyhouse.operators.ranking import quantile, value_positions
@@ -93,7 +93,9 @@ def discount_effects(credited: DataFrame, penalty: float = EFFECT_PENALTY) -> Da
     """
     discount, list_price = F.col("discount_amount"), F.col("original_amount")
     observations = credited.where((list_price > 0) & discount.between(0, list_price)).select(
-        F.col(AGENT).alias("agent"), F.col("product_code").alias("product"), ratio(discount, list_price).alias("rate")
+        F.col(AGENT).alias("agent"),
+        F.col("product_code").alias("product"),
+        rough_ratio(discount, list_price).alias("rate"),
     )
     effects = two_way_effects(observations, "agent", "product", "rate", penalty)
     return effects.withColumnsRenamed({"raw_mean": "raw_rate", "adjusted_mean": "adjusted_rate"})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.agents import discounts, names, network, performance
+from tallyhouse.plans.mart.fact import credited_sales
 from tallyhouse.plans.mart.layers import load_credited, load_fact, load_staged
 
 
@@ -13,7 +14,7 @@ def agent_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten agents of each month, and where they stood a month earlier."""
-    return performance.monthly_leaderboard(load_credited(spark, data_dir))
+    return performance.monthly_leaderboard(load_credited(spark, data_dir, for_dating=True))
 
 
 def agent_split_credit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,8 @@ def agent_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_agent_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an agent's name with the one that reports should use."""
     return names.resolve_agent_names(load_staged(spark, data_dir))
+
+
+def resolved_agent_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard with all spellings of a name counted as one agent."""
+    return performance.agent_kpis(credited_sales(names.with_resolved_names(load_staged(spark, data_dir))))

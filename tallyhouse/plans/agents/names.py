@@ -34,3 +34,14 @@ def resolve_agent_names(staged: DataFrame) -> DataFrame:
     most_used = F.min(F.struct((-F.col("staged_rows")).alias("rarity"), AGENT))[AGENT]
     groups = grouped.groupBy("group").agg(most_used.alias("canonical_name"), F.count("*").alias("spellings"))
     return grouped.join(groups, "group").drop("group")
+
+
+def with_resolved_names(staged: DataFrame) -> DataFrame:
+    """The staged rows with every agent under the name that `resolve_agent_names` settles on.
+
+    Only the spellings that change take part in the join. They are stored first, so Spark knows
+    their size and broadcasts them only if they are few.
+    """
+    misspelled = resolve_agent_names(staged).where(F.col(AGENT) != F.col("canonical_name"))
+    corrected = staged.join(materialize(misspelled.select(AGENT, "canonical_name")), AGENT, "left")
+    return corrected.withColumn(AGENT, F.coalesce("canonical_name", AGENT)).select(staged.columns)

@@ -5,8 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.calendar import clock_micros
+from tallyhouse.functions.money import in_units, or_zero, total
 from tallyhouse.operators.aggregates import collapse_by_key
+from tallyhouse.operators.cleaning import drop_blank_keys
+from tallyhouse.operators.reuse import materialize
 from tallyhouse.operators.temporal import add_elapsed_days
 from tallyhouse.plans.mart.fact import AGENT_LIST, REVENUE_PARTS, SALE_VALUES, add_revenue, sale_time
 from tallyhouse.plans.mart.staging import stage_sales, type_rows
@@ -48,40 +51,49 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
     return ids.agg(layers.alias("layers")).select(F.inline("layers"))
 
 
-def conflicting_values(staged: DataFrame) -> DataFrame:
+def conflicting_values(raw: DataFrame) -> DataFrame:
     """Each sale and column in which the staged rows disagree, and how many rows hold the maximum.
 
-    Rows are counted by value before a sale's values meet, so a hot id is spread by its values.
+    Only ids with several rows are staged. Their cells are counted by value before a sale's values
+    meet, so a hot id is spread by its values, and a value that all its rows share goes no further.
     """
+    repeated = drop_blank_keys(raw, KEY).groupBy(KEY).agg(F.count("*").alias("sale_rows")).where("sale_rows > 1")
+    staged = type_rows(raw.join(materialize(repeated), KEY))
+    examined = [name for name in SALE_VALUES if name not in FLAG_COLUMNS]
     types = dict(staged.dtypes)
-
-    def cell(name: str) -> Column:
-        # One text and one whole number can stand for a value of any column, and keep its order.
-        value, text, number = F.col(name), F.lit(None).cast("string"), F.lit(None).cast("long")
-        if types[name] == "string":
-            text = value
-        elif types[name] == "timestamp_ntz":
-            number = (value - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
-        else:
-            number = (value * F.lit(Decimal(10_000))).cast("long")
-        return F.struct(F.lit(name).alias("column_name"), text.alias("text"), number.alias("number"))
-
-    cells = F.array(*[cell(name) for name in SALE_VALUES if name not in FLAG_COLUMNS])
+    # Inside the cell, the id no longer ties the counting to the join's partitions, where a hot id lies whole.
+    cells = [F.struct(KEY, *_comparable(F.col(name), types[name])) for name in examined]
     return (
-        staged.select(KEY, F.inline(cells))
+        staged.select("sale_rows", F.posexplode(F.array(*cells)).alias("column_no", "cell"))
+        .select("sale_rows", "column_no", "cell.*")
         .where(F.col("text").isNotNull() | F.col("number").isNotNull())
-        .groupBy(KEY, "column_name", "text", "number")
+        .groupBy(KEY, "sale_rows", "column_no", "text", "number")
         .count()
-        .groupBy(KEY, "column_name")
+        .where(F.col("count") < F.col("sale_rows"))
+        .groupBy(KEY, "column_no")
         .agg(
             F.count("*").alias("distinct_values"),
             F.sum("count").alias("filled_rows"),
             F.max_by("count", F.struct("text", "number")).alias("winning_rows"),
         )
         .where(F.col("distinct_values") > 1)
+        .withColumn("column_no", F.lit(examined)[F.col("column_no")])
+        .withColumnRenamed("column_no", "column_name")
     )
 
 
+def _comparable(value: Column, data_type: str) -> tuple[Column, Column]:
+    """A `text` and a whole `number`, one of which stands for the value and keeps its order."""
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("long")
+    if data_type == "string":
+        text = value
+    elif data_type == "timestamp_ntz":
+        number = clock_micros(value)
+    else:
+        number = in_units(value).cast("long")
+    return text.alias("text"), number.alias("number")
+
+
 def consistency_rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a sale breaks it."""
     returned, refunded = F.col("returned_amount"), F.col("has_refund").eqNullSafe(True)

@@ -55,7 +55,7 @@ def match_unkeyed_rows(raw: DataFrame) -> DataFrame:
     order_time = F.col("order_ts_kyiv")
     minute = (order_time - F.make_dt_interval(secs=F.second(order_time))).alias("minute")
     match_key = ["minute", *_MATCHED_VALUES]
-    unkeyed = materialize(type_rows(raw.where(is_blank(F.col(KEY)))).select(order_time, *_MATCHED_VALUES, AGENT, minute))
+    unkeyed = type_rows(raw.where(is_blank(F.col(KEY)))).select(order_time, *_MATCHED_VALUES, AGENT, minute)
     keyed = stage_sales(raw).where(~is_placeholder_id(F.col(KEY))).select(KEY, minute, *_MATCHED_VALUES)
     matchable = keep_rows(keyed, F.col("minute").isNotNull() & F.col("total_amount").isNotNull())
     candidates = matchable.groupBy(F.struct(*match_key).alias("match")).agg(

@@ -29,7 +29,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns in which consolidation had to pick among a sale's values."""
-    return consolidation.conflicting_values(load_staged(spark, data_dir))
+    return consolidation.conflicting_values(read_sales_export(spark, data_dir))
 
 
 def audit_sale_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def match_unkeyed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of sales and agents by month and source, without consolidating."""
-    return sketches.approx_distinct_sales(load_staged(spark, data_dir))
+    return sketches.approx_distinct_sales(load_staged(spark, data_dir, for_dating=True))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty sales of each source and month for an auditor, with weights that add up to all sales."""
-    return sampling.stratified_sample(load_fact(spark, data_dir))
+    return sampling.stratified_sample(load_fact(spark, data_dir, for_dating=True))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import month_start
 from tallyhouse.functions.money import NET_AMOUNT
 from tallyhouse.operators.aggregates import cube_totals
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.plans.mart.fact import sale_month_label
+from tallyhouse.plans.mart.fact import SALE_TIMES, sale_month_label
 from tallyhouse.schema import AGENT, KEY
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
@@ -32,11 +33,12 @@ def approx_distinct_sales(staged: DataFrame) -> DataFrame:
 
     Rows are sketched once, by month and source. The totals merge those sketches.
     """
-    finest = staged.groupBy(sale_month_label(), "source").agg(
+    months = [month_start(F.col(name)).alias(name) for name in SALE_TIMES]
+    finest = staged.groupBy(*months, "source").agg(
         F.count("*").alias("rows"), *[F.hll_sketch_agg(name, HLL_PRECISION).alias(name) for name in (KEY, AGENT)]
     )
     return cube_totals(
-        finest,
+        finest.select("*", sale_month_label()),
         ["month_label", "source"],
         F.sum("rows").alias("staged_rows"),
         F.hll_sketch_estimate(F.hll_union_agg(KEY)).alias("approx_sales"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.quality import run_checks
-from tallyhouse.operators.reuse import cached
+from tallyhouse.operators.reuse import keep_rows
 from tallyhouse.plans.mart import layers
 from tallyhouse.plans.mart.checks import FACT_CHECKS
 from tallyhouse.plans.mart.fact import consolidate_sales, sales_fact
@@ -19,12 +19,14 @@ CHECK_REPORT = "check_report"
 
 
 def load_files(files: DataFrame, out_dir: str) -> DataFrame:
-    """Store the records of the sound files as the raw table, and list the others with the reason."""
+    """Store the records of the sound files as the raw table, and list the others with the reason.
+
+    The files are read once for each table, which costs less than keeping all their text in between.
+    """
     inspected = inspect_files(files).drop("content")
-    with cached(inspected):
-        refused = inspected.where(F.col("verdict") != OK).drop("lines", "header")
-        store_layer(refused, out_dir, REFUSED_FILES)
-        return store_layer(loaded_records(inspected), out_dir, layers.RAW)
+    refused = keep_rows(inspected.drop("lines", "header"), F.col("verdict") != OK)
+    store_layer(refused, out_dir, REFUSED_FILES)
+    return store_layer(loaded_records(inspected), out_dir, layers.RAW)
 
 
 def build_layers(raw: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:

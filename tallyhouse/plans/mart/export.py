@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ranking import add_rank
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.agents.discounts import high_discount_agents
 from tallyhouse.plans.agents.performance import agent_kpis
@@ -59,10 +60,12 @@ def exported_records(spark: SparkSession, out_dir: str) -> DataFrame:
         records = read_exported_csv(spark, f"{out_dir}/{name}", report.schema)
         return records.select(
             F.lit(name).alias("report"),
-            "record_no",
+            "file_order",
             F.col(records.columns[0]).cast("string").alias("label"),
             F.col(report.headline).cast("double").alias("headline"),
             sum(F.col(field).isNull().cast("int") for field in records.columns).alias("empty_fields"),
         )
 
-    return reduce(DataFrame.unionByName, [summarize(name, report) for name, report in REPORTS.items()])
+    summaries = reduce(DataFrame.unionByName, [summarize(name, report) for name, report in REPORTS.items()])
+    numbered = add_rank(summaries, ["file_order"], "record_no", by=["report"])
+    return numbered.select("report", "record_no", "label", "headline", "empty_fields")

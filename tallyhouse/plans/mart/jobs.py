@@ -13,6 +13,7 @@ from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, recovery, staging
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.schema import ORDER_DATE
+from tallyhouse.sources.export_files import read_sales_csv, write_sales_csv
 from tallyhouse.sources.storage import publish_views, store_layer
 from tallyhouse.sources.tables import read_accepted_labels, read_export_files, read_sales_export
 from tallyhouse.sources.workspace import output_folder
@@ -54,6 +55,14 @@ def quarantine_malformed_rows(spark: SparkSession, data_dir: str, out_dir: str |
     return store_layer(malformed, out_dir, "quarantined_rows")
 
 
+def export_rows_to_correct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows with malformed values as export files for the desk to fix, and read those back."""
+    path = f"{output_folder(spark, out_dir)}/rows_to_correct"
+    malformed, _ = staging.split_malformed(read_sales_export(spark, data_dir))
+    write_sales_csv(malformed, path)
+    return read_sales_csv(spark, path)
+
+
 def consolidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the staged rows to one per sale and publish them as `consolidated_sales`."""
     sales = fact.consolidate_sales(load_staged(spark, data_dir))
@@ -101,7 +110,7 @@ def build_sales_mart(
 def export_reports_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three standard reports as CSV, and summarise each record of the written files."""
     out_dir = output_folder(spark, out_dir)
-    export.export_reports(load_staged(spark, data_dir), out_dir)
+    export.export_reports(load_staged(spark, data_dir, for_dating=True), out_dir)
     return export.exported_records(spark, out_dir)
 
 

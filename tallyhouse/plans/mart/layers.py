@@ -1,18 +1,23 @@
-"""The layers of a data folder's export as plans. Spark computes only the columns that a job uses."""
+"""The layers of a data folder's export as plans. Spark computes only the columns that a job uses.
+
+`for_dating` is for jobs that use the subscription start only through the sale time; see
+`stage_for_dating`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.mart.fact import consolidate_sales, credited_sales, fact_with_agents, sales_fact
-from tallyhouse.plans.mart.staging import stage_sales
+from tallyhouse.plans.mart.staging import stage_for_dating, stage_sales
 from tallyhouse.sources.tables import read_export_updates, read_sales_export
 
 # The names under which the layers are stored and published for SQL.
 RAW, STAGED, SALES, FACT = "raw_sales", "staged_sales", "consolidated_sales", "sales_fact"
 
 
-def load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged(spark: SparkSession, data_dir: str, for_dating: bool = False) -> DataFrame:
     """The staged rows of the export."""
-    return stage_sales(read_sales_export(spark, data_dir))
+    raw = read_sales_export(spark, data_dir)
+    return stage_for_dating(raw) if for_dating else stage_sales(raw)
 
 
 def load_staged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +25,9 @@ def load_staged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_sales(read_export_updates(spark, data_dir))
 
 
-def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_fact(spark: SparkSession, data_dir: str, for_dating: bool = False) -> DataFrame:
     """The fact table of the export."""
-    return sales_fact(consolidate_sales(load_staged(spark, data_dir)))
+    return sales_fact(consolidate_sales(load_staged(spark, data_dir, for_dating)))
 
 
 def load_fact_with_agents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +35,6 @@ def load_fact_with_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_with_agents(load_staged(spark, data_dir))
 
 
-def load_credited(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_credited(spark: SparkSession, data_dir: str, for_dating: bool = False) -> DataFrame:
     """The export's sales, once for each of their agents."""
-    return credited_sales(load_staged(spark, data_dir))
+    return credited_sales(load_staged(spark, data_dir, for_dating))

@@ -22,6 +22,7 @@ from tallyhouse.schema import (
     MONEY_COLUMNS,
     ORDER_DATE,
     RAW_COLUMNS,
+    START_DATE,
 )
 
 
@@ -58,6 +59,17 @@ def stage_sales(raw: DataFrame, strict: bool = False, as_meant: bool = False) ->
     return type_rows(cleaning.drop_blank_keys(raw, KEY), strict, as_meant)
 
 
+def stage_for_dating(raw: DataFrame) -> DataFrame:
+    """Staged rows for reports that need the subscription start only to date a sale without an order time.
+
+    The start is left null on the rows that have an order time. Every row and every sale is dated as
+    usual, and nine in ten starts are never parsed.
+    """
+    staged = stage_sales(raw.withColumn("_start_text", F.col(START_DATE)))
+    undated = staged.withColumn(START_DATE, F.when(F.col(DATE_COLUMNS[ORDER_DATE]).isNull(), F.col("_start_text")))
+    return undated.withColumn(DATE_COLUMNS[START_DATE], staged_date(START_DATE).value).drop(START_DATE, "_start_text")
+
+
 def staged_date(column: str) -> Reading:
     """How staging reads one of the raw date columns."""
     return read_timestamp(column, HOME_ZONE, RUSSIAN if column == ORDER_DATE else None, False)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import whole_days
-from tallyhouse.functions.money import or_zero, ratio
+from tallyhouse.functions.expressions import record
+from tallyhouse.functions.money import or_zero, rough_ratio
 from tallyhouse.operators.ranking import add_rank
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart.fact import AGENT_LIST, AGENTS, product_label, sale_time
@@ -38,7 +39,7 @@ def unusual_sales(fact: DataFrame) -> DataFrame:
 
     aspects = [*_sale_aspects(), *_agent_aspects()]
     worst = [F.max(F.when(F.col("aspect") == name, F.col("millibits"))) for name in aspects]
-    main = F.greatest(*[F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in zip(aspects, worst)])
+    main = F.greatest(*[record(bits=bits, name=F.lit(name)) for name, bits in zip(aspects, worst)])
     scores = (
         seen.join(rare, [*context, "value"])
         .groupBy(KEY)
@@ -63,21 +64,22 @@ def _magnitude(value: Column) -> Column:
 
 def _share(part: Column, whole: Column) -> Column:
     """A bucket for a ratio: fifths up to two, then magnitudes."""
-    share = ratio(part, whole)
-    return F.when(F.abs(share) <= 2, F.round(share * 5)).otherwise(_magnitude(share) * 10)
+    share = rough_ratio(part, whole)
+    return F.when(F.abs(share) <= 2, F.rint(share * 5)).otherwise(_magnitude(share) * 10)
 
 
 def _sale_aspects() -> dict[str, tuple[Column, Column]]:
     """Each aspect that a sale has once, as its context and its value."""
     price, charged, rebilled = F.col("original_amount"), F.col("total_amount"), F.col("total_rebill_amount")
     product, anywhere = product_label(), F.lit("")
+    days_to_start = whole_days(F.col("order_ts_kyiv"), F.col("subscription_start_ts_kyiv"))
     return {
         "price_for_product": (product, _magnitude(price)),
         "charge_for_price": (anywhere, _share(charged + or_zero("discount_amount"), price)),
         "rebill_fee_for_product": (product, _share(rebilled, price * F.col("number_of_rebills"))),
         "refund_for_payments": (F.col("has_refund"), _share(F.col("returned_amount"), charged + or_zero(rebilled))),
         "refund_delay": (anywhere, _magnitude(F.col("days_to_refund"))),
-        "subscription_lag": (anywhere, _magnitude(whole_days(F.col("order_ts_kyiv"), F.col("subscription_start_ts_kyiv")))),
+        "subscription_lag": (anywhere, _magnitude(days_to_start)),
         "year_for_product": (product, F.year(sale_time())),
     }
 
@@ -92,7 +94,7 @@ def _agent_aspects() -> dict[str, Column]:
 
 def _observations() -> Column:
     def observation(name: str, context: Column, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("aspect"), F.xxhash64(context).alias("context"), value.cast("long").alias("value"))
+        return record(aspect=F.lit(name), context=F.xxhash64(context), value=value.cast("long"))
 
     def of_agent(agent: Column) -> Column:
         return F.array(*[observation(name, agent, value) for name, value in _agent_aspects().items()])

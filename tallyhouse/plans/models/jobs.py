@@ -29,7 +29,7 @@ def predict_rebill_revenue(spark: SparkSession, data_dir: str, cutoff: date = da
 
 def forecast_daily_sales(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 12, 4)) -> DataFrame:
     """Each source's sales and first charges on the 28 days from the cutoff, forecast and actual."""
-    return forecast.forecast_daily_sales(load_fact(spark, data_dir), cutoff)
+    return forecast.forecast_daily_sales(load_fact(spark, data_dir, for_dating=True), cutoff)
 
 
 def segment_agents(spark: SparkSession, data_dir: str) -> DataFrame:

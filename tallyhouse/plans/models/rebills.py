@@ -55,8 +55,9 @@ def _add_mature_medians(sales: DataFrame, label: str, measures: dict[str, Column
     unlike a sketch, gives the same answer however the rows are partitioned.
     """
     value = F.col("value")
-    on_grid = F.when(value > 0, 2 ** (F.round(F.log2(value) * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING)).otherwise(0.0)
-    group = Window.partitionBy(label, "measure")
+    step = F.rint(F.log2(value) * _STEPS_PER_DOUBLING)
+    on_grid = F.when(value > 0, 2 ** (step / _STEPS_PER_DOUBLING)).otherwise(0.0)
+    group, rows = Window.partitionBy(label, "measure"), F.sum("count")
     medians = materialize(
         sales.where("mature")
         .unpivot(label, [measure.alias(name) for name, measure in measures.items()], "measure", "value")
@@ -64,7 +65,7 @@ def _add_mature_medians(sales: DataFrame, label: str, measures: dict[str, Column
         .withColumn("value", on_grid)
         .groupingSets([[label, "measure", "value"], ["measure", "value"]], label, "measure", "value")
         .count()
-        .withColumns({"rows_through": F.sum("count").over(group.orderBy(value)), "group_rows": F.sum("count").over(group)})
+        .withColumns({"rows_through": rows.over(group.orderBy(value)), "group_rows": rows.over(group)})
         .where(F.col(label).isNull() | (F.col("group_rows") >= MIN_SALES))
         .groupBy(label)
         .pivot("measure", list(measures))

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.money import rough_ratio
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart.fact import AGENTS, product_label
 from tallyhouse.plans.subscriptions.lifecycle import subscriptions
@@ -24,7 +24,8 @@ EARLY_CHURN_DAYS = 90
 HASHED_FEATURES = 1 << 16
 # The inverse variance of the prior on each weight; it keeps labels with few sales near the average.
 PRIOR_PRECISION = 8.0
-MAX_ITERATIONS = 60
+# Each iteration is a pass over the sales, so fitting stops once the loss falls by less than this share.
+LOSS_TOLERANCE = 1e-3
 
 
 def predict_refunds(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -41,19 +42,22 @@ def predict_early_churn(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def sale_terms() -> Column:
-    """A sale as a bag of terms. A number is a term that is repeated in proportion to it."""
+    """A sale as a bag of hashed terms. A number is a term that is repeated in proportion to it."""
     list_price = F.when(F.col("original_amount") > 0, F.col("original_amount"))
     discount = F.coalesce("discount_amount", list_price - F.col("total_amount"))
     labels = {"product": product_label(), **{name: F.col(name) for name in ("country", "source", "campaign_name")}}
 
-    def repeated(term: str, times: Column, most: int) -> Column:
-        count = F.least(F.greatest(F.round(times), F.lit(0)), F.lit(most)).cast("int")
-        return F.when(times.isNull(), F.array(F.lit(f"no {term}"))).otherwise(F.array_repeat(F.lit(term), count))
+    def term(kind: str, label: Column) -> Column:
+        return F.hash(F.lit(kind), F.lower(F.trim(label)))
+
+    def repeated(kind: str, times: Column, most: int) -> Column:
+        count = F.when(times.isNull(), 1).otherwise(F.least(F.greatest(F.rint(times), F.lit(0)), F.lit(most)))
+        return F.array_repeat(F.hash(F.lit(kind), times.isNull()), count.cast("int"))
 
     return F.concat(
-        F.array(*[F.concat(F.lit(f"{name}="), F.trim(label)) for name, label in labels.items()]),
-        F.transform(AGENTS, lambda name: F.concat(F.lit("agent="), F.lower(F.trim(name)))),
-        repeated("discount", ratio(discount, list_price) * 25, most=25),
+        F.array(*[term(kind, label) for kind, label in labels.items()]),
+        F.transform(AGENTS, lambda name: term("agent", name)),
+        repeated("discount", rough_ratio(discount, list_price) * 25, most=25),
         repeated("price", F.log2(list_price), most=16),
     )
 
@@ -70,7 +74,7 @@ def _predict(sales: DataFrame, is_past: Column, label: str, out: str) -> DataFra
         # With one outcome or none there is nothing to tell apart; the rule of succession remains.
         return new.select(KEY, label, F.lit((positives + 1) / (examples + 2)).alias(out))
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples, standardization=False, maxIter=MAX_ITERATIONS, family="binomial"
+        regParam=PRIOR_PRECISION / examples, standardization=False, tol=LOSS_TOLERANCE, family="binomial"
     )
     model = regression.fit(past.select("features", F.col(label).cast("double").alias("label")))
     return model.transform(new).select(KEY, label, vector_to_array("probability")[1].alias(out))

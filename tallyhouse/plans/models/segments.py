@@ -40,11 +40,13 @@ def segment_agents(credited: DataFrame, segments: int = 4) -> DataFrame:
         return agents.withColumn("segment_no", F.lit(1))
 
     points = agents.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3).fit(points) for seed in range(STARTS))
-    clustered = min(fits, key=_badness).transform(points)
-    by_discount = clustered.groupBy("prediction").avg(*TRAITS).collect()
-    order = [row["prediction"] for row in sorted(by_discount, key=lambda row: row[1:])]
-    return clustered.select(*agents.columns, F.array_position(F.lit(order), F.col("prediction")).cast("int").alias("segment_no"))
+    # Every step of the initialisation finds a new point, however far one outlier lies from the rest.
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=MAX_ITERATIONS, tol=1e-3)
+    clustered = min((k_means.setSeed(seed).fit(points) for seed in range(STARTS)), key=_badness).transform(points)
+    centres = clustered.groupBy("prediction").avg(*TRAITS).collect()
+    by_discount = [centre["prediction"] for centre in sorted(centres, key=lambda centre: centre[1:])]
+    segment_no = F.array_position(F.lit(by_discount), F.col("prediction")).cast("int")
+    return clustered.select(*agents.columns, segment_no.alias("segment_no"))
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:

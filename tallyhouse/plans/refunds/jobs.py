@@ -18,7 +18,7 @@ def refund_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chargeback_rate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's monthly chargeback rate, and for how many months it has been over one percent."""
-    return rates.chargeback_monitor(load_fact(spark, data_dir))
+    return rates.chargeback_monitor(load_fact(spark, data_dir, for_dating=True))
 
 
 def discount_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

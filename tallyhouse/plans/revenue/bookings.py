@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
+from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import TOTAL, share_remainder, total
 from tallyhouse.plans.mart.fact import dated_sales, sale_month_label
 
@@ -39,8 +40,7 @@ def revenue_by_event_month(fact: DataFrame) -> DataFrame:
     sale_month, rebills = F.col("sale_month"), F.col("number_of_rebills")
 
     def schedule(kind: str, amount: str, first_month: Column, length: Column) -> Column:
-        fields = {"kind": F.lit(kind), "amount": F.col(amount), "first_month": first_month, "length": length}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return record(kind=F.lit(kind), amount=F.col(amount), first_month=first_month, length=length)
 
     refund_month = F.coalesce(month_start(F.col("return_ts_kyiv")), sale_month)
     instalments = F.when(rebills.between(1, MAX_INSTALMENTS), rebills).otherwise(1)
@@ -49,9 +49,9 @@ def revenue_by_event_month(fact: DataFrame) -> DataFrame:
         schedule("rebill", "total_rebill_amount", F.add_months(sale_month, 1), instalments),
         schedule("returned", "returned_amount", refund_month, F.lit(1)),
     )
-    amount, remainder, length, step = map(F.col, ("amount", "remainder", "length", "step"))
+    kind, amount, remainder, length, step = map(F.col, ("kind", "amount", "remainder", "length", "step"))
     booked = ((amount - remainder) / length).cast(TOTAL) + F.when(step == length, remainder).otherwise(0)
-    charged, rebilled, returned = (total(F.when(F.col("kind") == kind, booked)) for kind in ("charged", "rebill", "returned"))
+    charged, rebilled, returned = (total(F.when(kind == name, booked)) for name in ("charged", "rebill", "returned"))
     return (
         dated_sales(fact)
         .select(F.inline(schedules))

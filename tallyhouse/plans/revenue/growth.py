@@ -118,8 +118,8 @@ def daily_revenue_trend(fact: DataFrame) -> DataFrame:
         # Scaled by the number of days, the distance from the mean is exact, so equal days give 0.
         return (revenue * BASELINE_DAYS - F.col("baseline_total")).cast("double")
 
-    quiet_days = BASELINE_DAYS - F.size("baseline")
-    squares = F.aggregate("baseline", quiet_days * deviation(F.lit(0)) ** 2, lambda done, day: done + deviation(day) ** 2)
+    quiet_squares = (BASELINE_DAYS - F.size("baseline")) * deviation(F.lit(0)) ** 2
+    squares = F.aggregate("baseline", quiet_squares, lambda done, day: done + deviation(day) ** 2)
     return (
         dated_sales(fact)
         .groupBy("source", "sale_date")

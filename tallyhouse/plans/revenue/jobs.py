@@ -8,27 +8,27 @@ from tallyhouse.plans.revenue import bookings, breakdowns, growth
 
 def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue of each month with a sale, and its growth since the one before."""
-    return growth.revenue_mom(load_fact(spark, data_dir))
+    return growth.revenue_mom(load_fact(spark, data_dir, for_dating=True))
 
 
 def revenue_mom_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and growth of each product, country, source and campaign."""
-    return growth.revenue_mom_by_segment(load_fact(spark, data_dir))
+    return growth.revenue_mom_by_segment(load_fact(spark, data_dir, for_dating=True))
 
 
 def revenue_calendar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of every calendar month, with monthly and yearly growth and the year to date."""
-    return growth.calendar_growth(load_fact(spark, data_dir))
+    return growth.calendar_growth(load_fact(spark, data_dir, for_dating=True))
 
 
 def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's monthly change is due to volume, and how much to value per sale."""
-    return growth.explain_revenue_change(load_fact(spark, data_dir))
+    return growth.explain_revenue_change(load_fact(spark, data_dir, for_dating=True))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue of each source, with trailing totals and how unusual the day was."""
-    return growth.daily_revenue_trend(load_fact(spark, data_dir))
+    return growth.daily_revenue_trend(load_fact(spark, data_dir, for_dating=True))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's three best-earning products of each year."""
-    return breakdowns.top_products_by_country(load_fact(spark, data_dir))
+    return breakdowns.top_products_by_country(load_fact(spark, data_dir, for_dating=True))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_to_net_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's list prices, discounts, charges, rebills and refunds."""
-    return bookings.gross_to_net_waterfall(load_fact(spark, data_dir))
+    return bookings.gross_to_net_waterfall(load_fact(spark, data_dir, for_dating=True))
 
 
 def revenue_by_event_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the month in which money was charged, rebilled or returned."""
-    return bookings.revenue_by_event_month(load_fact(spark, data_dir))
+    return bookings.revenue_by_event_month(load_fact(spark, data_dir, for_dating=True))

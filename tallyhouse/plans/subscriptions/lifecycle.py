@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_number, month_start
+from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import TOTAL, or_zero, ratio, rounded_share
 from tallyhouse.operators.aggregates import fill_calendar
 from tallyhouse.operators.reuse import materialize
@@ -86,16 +87,21 @@ def _roll_forward(spans: DataFrame, unit: str, weight: Column, by: Sequence[str]
 
     def event(date: str, is_start: bool) -> Column:
         period = month_start(F.col(date)) if unit == "MONTH" else F.col(date)
-        return F.struct(period.alias("period"), F.lit(is_start).alias("is_start"))
+        return record(period=period, is_start=F.lit(is_start))
 
     def weight_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("weight"))))
 
+    events = F.array(event("start_date", is_start=True), event("end_date", is_start=False))
     movements = materialize(
-        spans.select(*by, weight.alias("weight"), F.inline(F.array(event("start_date", True), event("end_date", False))))
+        spans.select(*by, weight.alias("weight"), F.inline(events))
         .where(F.col("period").isNotNull())
         .groupBy(*by, "period")
-        .agg(weight_where(F.col("is_start")).alias("started"), weight_where(~F.col("is_start")).alias("ended"), F.bool_or("is_start").alias("has_start"))
+        .agg(
+            weight_where(F.col("is_start")).alias("started"),
+            weight_where(~F.col("is_start")).alias("ended"),
+            F.bool_or("is_start").alias("has_start"),
+        )
     )
     horizon = movements.where("has_start").select(F.max("period")).scalar()
     running = F.sum(F.col("started") - F.col("ended")).over(Window.partitionBy(*by).orderBy("period"))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, wall_clock
+from tallyhouse.functions.expressions import compiled_apart
 from tallyhouse.functions.money import NET_AMOUNT, or_zero, total
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.aggregates import collapse_by_key
-from tallyhouse.operators.reuse import narrow_to_keys
+from tallyhouse.operators.reuse import keep_rows, narrow_to_keys
 from tallyhouse.plans.mart.fact import (
     AGENTS,
     FACT_COLUMNS,
@@ -37,15 +38,15 @@ def changed_sales(fact: DataFrame, staged_updates: DataFrame) -> DataFrame:
 
     `fact` and the result also hold `sales_agents`. Both sides of the join have one row per sale.
     """
-    old, incoming = F.col("old"), F.col("incoming")
+    old, merged = F.col("old"), F.struct(*merge_sales(F.col("old"), F.col("incoming"), FACT_STATE))
     paired = (
         collapse_sales(staged_updates, FACT_STATE)
         .select(KEY, F.struct(*FACT_STATE).alias("incoming"))
         .join(fact.select(KEY, F.struct(*FACT_COLUMNS, AGENTS).alias("old")), KEY, "left")
-        .select(KEY, *merge_sales(old, incoming, FACT_STATE), old)
+        .select(KEY, compiled_apart(merged).alias("new"), old)
     )
-    differs = F.struct(*FACT_STATE) != F.struct(*[old[name].alias(name) for name in FACT_STATE])
-    return fact_of_state(paired.where(old.isNull() | differs))
+    differs = F.col("new") != F.struct(*[old[name].alias(name) for name in FACT_STATE])
+    return fact_of_state(keep_rows(paired, old.isNull() | differs).select(KEY, "new.*", old))
 
 
 def change_feed(staged: DataFrame, staged_updates: DataFrame) -> DataFrame:

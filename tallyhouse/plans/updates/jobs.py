@@ -60,7 +60,8 @@ def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue as it was known at the end of each month of deliveries."""
-    return changes.revenue_as_reported(load_staged(spark, data_dir), read_export_updates(spark, data_dir))
+    staged = load_staged(spark, data_dir, for_dating=True)
+    return changes.revenue_as_reported(staged, read_export_updates(spark, data_dir))
 
 
 def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_label
+from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.operators.reuse import materialize, narrow_to_keys
 from tallyhouse.plans.mart.fact import SALE_TIMES, fact_with_agents, sale_month_label
@@ -51,8 +52,7 @@ def _restated_figures(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Old and new figures of every month that a change touches; the calendar bounds their number."""
 
     def entry(month: str, sales: int, revenue: str, moved_out: Column) -> Column:
-        fields = {MONTH: F.col(month), "sales": F.lit(sales), "revenue": F.col(revenue) * sales, "moved": moved_out}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return record(month_label=F.col(month), sales=F.lit(sales), revenue=F.col(revenue) * sales, moved=moved_out)
 
     entering = entry(MONTH, 1, "revenue_total", F.lit(False))
     leaving = entry("old_month", -1, "old_revenue", F.col("old_month") != F.col(MONTH))

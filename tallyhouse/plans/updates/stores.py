@@ -168,7 +168,9 @@ class LeaderboardStore(ReportStore):
 
     def read_with_moves(self, since: int = 0) -> DataFrame:
         """The current leaderboard beside each agent's revenue and rank at an earlier version."""
-        old = self.table.read(since).select(AGENT, "total_revenue", "revenue_rank").toDF(AGENT, "old_revenue", "old_rank")
+        old = self.table.read(since).select(
+            AGENT, F.col("total_revenue").alias("old_revenue"), F.col("revenue_rank").alias("old_rank")
+        )
         return self.read().join(old, AGENT, "left").withColumn("rank_gain", F.col("old_rank") - F.col("revenue_rank"))
 
     def _credit(self, sales: DataFrame) -> DataFrame:
@@ -197,7 +199,8 @@ class LatestRecordStore:
 
     def merge(self, staged_updates: DataFrame) -> None:
         """Take in a batch of staged updates."""
-        self.lines.upsert(staged_updates.dropDuplicates(LINE_KEY), keys=staged_updates)
+        # A line that comes again is an exact copy.
+        self.lines.upsert(staged_updates.distinct(), keys=staged_updates)
         counted = self.table.version
         new_lines = self.lines.read() if counted is None else self.lines.changes(counted)
         order = ["sent_at", *LINE_KEY]
@@ -208,7 +211,8 @@ class LatestRecordStore:
 
         def keep_later(old: Column, new: Column) -> Column:
             old_place, new_place = (F.struct(*[row[name].alias(name) for name in order]) for row in (old, new))
-            later = F.when(new_place > old_place, new).otherwise(old)
-            return later.withField("records_seen", old["records_seen"] + new["records_seen"])
+            seen = old["records_seen"] + new["records_seen"]
+            old, new = (row.withField("records_seen", seen) for row in (old, new))
+            return F.when(new_place > old_place, new).otherwise(old)
 
         self.table.upsert(latest.select(KEY, "record.*", "records_seen"), keep_later, new_lines, self.lines.version)

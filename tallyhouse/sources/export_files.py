@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.cleaning import conform_columns
 from tallyhouse.schema import CSV_HEADERS, RAW_COLUMNS
+from tallyhouse.sources.report_files import export_csv
 
 DELIMITER = ";"
 WIDTH = len(CSV_HEADERS)
@@ -36,6 +37,11 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str = DELIMITER, multili
     return conform_columns(records, CSV_HEADERS)
 
 
+def write_sales_csv(raw: DataFrame, path: str) -> None:
+    """Replace the folder `path` with the raw rows as export files, fit for loading again."""
+    export_csv(conform_columns(raw, {name: header for header, name in CSV_HEADERS.items()}), path, DELIMITER)
+
+
 def as_landed_files(binary_files: DataFrame) -> DataFrame:
     """Give the rows of Spark's `binaryFile` source the columns of landed files."""
     return binary_files.select(

@@ -17,6 +17,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder has finished."""
         return self._file_system.exists(self._new_path(self._path, "_SUCCESS"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.reuse import narrow_to_keys
+from tallyhouse.functions.expressions import compiled_apart
+from tallyhouse.operators.reuse import keep_rows, narrow_to_keys
 from tallyhouse.sources.filesystem import Folder
 
 Combine = Callable[[Column, Column], Column]
@@ -106,7 +107,7 @@ class KeyedTable:
         )
         old, new = F.col(PREVIOUS), F.col("incoming")
         kept = F.when(old.isNull(), new).otherwise(combine(old, new)) if combine else new
-        changed = paired.withColumn("kept", kept).where(~F.col("kept").eqNullSafe(old))
+        changed = keep_rows(paired.withColumn("kept", compiled_apart(kept)), ~F.col("kept").eqNullSafe(old))
         stamps = F.coalesce(CREATED, F.lit(version)).alias(CREATED), F.lit(version).alias(CHANGED)
         self._write(self.derive(changed.select("kept.*", *stamps, PREVIOUS)), version, _CHANGES)
         if len(change_sets) + 1 >= self.max_change_sets:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.ranking import add_rank
 from tallyhouse.sources.storage import require_replaceable
 
 _DIALECT = {
@@ -18,21 +17,20 @@ _DIALECT = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder `path` with the table as comma-separated UTF-8 CSV.
+def export_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Replace the folder `path` with the table as UTF-8 CSV.
 
     Null is an empty field, quotes are doubled and text is not trimmed. A large table becomes
     several numbered files, each with the header; a sorted table runs through them in order.
     """
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
+    df.write.mode("overwrite").options(**_DIALECT).csv(path, sep=sep)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what `export_csv` wrote, adding each record's position from 1 as `record_no`."""
+    """Read what `export_csv` wrote. Sorting by the added column `file_order` restores the written order."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # A multi-line file is read from top to bottom by one task, so the ids rise with its records.
     part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
     place = F.struct(part.alias("part"), "_metadata.file_name", F.monotonically_increasing_id().alias("id"))
-    records = reader.csv(path).withColumn("_written_at", place)
-    return add_rank(records, ["_written_at"], "record_no").drop("_written_at")
+    return reader.csv(path).withColumn("file_order", place)

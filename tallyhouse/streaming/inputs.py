@@ -10,6 +10,9 @@ from tallyhouse.sources.export_files import BINARY_FILE_SCHEMA, as_landed_files
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import require_replaceable
 
+# A spooled batch gets a file for every core, unless that makes the files smaller than this.
+_MIN_SPOOL_FILE_BYTES = 256 * 1024
+
 
 def watch_updates(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The stream of updates that arrive in a folder as Parquet files."""
@@ -35,7 +38,9 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, spool: str,
     if len(table.inputFiles()) < max(batches, 2):
         if not Folder(spark, spool).is_complete():
             require_replaceable(spark, spool)
-            rows_per_file = max(1, math.ceil(table.count() / batches))
+            worthwhile = math.ceil(Folder(spark, path).size() / batches / _MIN_SPOOL_FILE_BYTES)
+            files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+            rows_per_file = max(1, math.ceil(table.count() / files))
             table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(spool)
         path, table = spool, spark.read.schema(schema).parquet(spool)
     return _watch_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -55,7 +55,7 @@ def stream_revenue_mom(
     """Store the export's month-over-month report and correct it after each batch of deliveries."""
     out_dir = output_folder(spark, out_dir)
     store = MonthlyRevenueStore(spark, out_dir)
-    store.seed(load_staged(spark, data_dir))
+    store.seed(load_staged(spark, data_dir, for_dating=True))
     return _merge_all(_updates(spark, data_dir, out_dir, batches), store)
 
 

@@ -132,11 +132,12 @@ def first_quick_refunds(reports: DataFrame, limit: timedelta = QUICK_REFUND_LIMI
     sent, refund = F.col("sent_at"), F.col("has_refund")
     micros, span = F.unix_micros(sent), limit // timedelta(microseconds=1)
     period = micros - F.pmod(micros, F.lit(span))
+    periods = F.when(refund, F.array(period)).when(~refund, F.array(period, period + span))
     # Refunds sort first among equal times, which keeps a clean report of the same instant out.
     timeline = Window.partitionBy(KEY, "period").orderBy(sent, F.desc("has_refund"))
     first = F.min(F.struct(sent, "clean_sent_at"))
     return (
-        reports.withColumn("period", F.explode(F.when(refund, F.array(period)).when(~refund, F.array(period, period + span))))
+        reports.withColumn("period", F.explode(periods))
         .withColumn("clean_sent_at", F.max(F.when(~refund, sent)).over(timeline))
         .where(refund & (micros - F.unix_micros("clean_sent_at") <= span))
         .groupBy(KEY)
