@@ -5,13 +5,14 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, summary
 from tallyhouse.operators.quality import run_checks, suite_passed
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart import layers
-from tallyhouse.plans.mart.build import build_mart, open_mart
+from tallyhouse.plans.mart.build import REFUSED_FILES, build_mart, open_mart
 from tallyhouse.plans.mart.checks import FACT_CHECKS
 from tallyhouse.plans.mart.export import export_reports
 from tallyhouse.session import get_session
@@ -27,12 +28,19 @@ _JOB_OPTIONS = ("out_dir", "cutoff", "batches")
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status, which is 3 if the data failed a quality check."""
     args = _parser().parse_args(argv)
-    return args.command(args) or SUCCESS
+    try:
+        return args.command(args) or SUCCESS
+    except (FileNotFoundError, FileExistsError, AnalysisException) as mistake:
+        raise SystemExit(f"tallyhouse: {mistake}") from mistake
 
 
 def _build(args: argparse.Namespace) -> int:
     """Load the CSV exports of a folder, store every layer and check the fact."""
-    return _show_checks(build_mart(_session(args), args.csv_dir, args.mart_dir, args.strict, args.trusted))
+    spark = _session(args)
+    report = build_mart(spark, args.csv_dir, args.mart_dir, args.strict, args.trusted)
+    if refused := spark.table(REFUSED_FILES).count():
+        print(f"Files refused: {refused}. The table {REFUSED_FILES} says why.")
+    return _show_checks(report)
 
 
 def _check(args: argparse.Namespace) -> int:
@@ -75,7 +83,14 @@ def _jobs(_args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return get_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    return get_session(args.master, dict(args.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
 
 
 def _show_checks(report: DataFrame) -> int:
@@ -95,7 +110,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Sales and subscription analytics on Spark.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:

@@ -12,6 +12,7 @@ from tallyhouse.plans.mart.fact import consolidate_sales, sales_fact
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.schema import RAW_COLUMNS
 from tallyhouse.sources.export_files import OK, inspect_files, loaded_records, read_landing_folder, read_sales_csv
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import publish_views, store_layer
 
 REFUSED_FILES = "refused_files"
@@ -23,10 +24,13 @@ def load_files(files: DataFrame, out_dir: str) -> DataFrame:
 
     The files are read once for each table, which costs less than keeping all their text in between.
     """
-    inspected = inspect_files(files).drop("content")
-    refused = keep_rows(inspected.drop("lines", "header"), F.col("verdict") != OK)
-    store_layer(refused, out_dir, REFUSED_FILES)
-    return store_layer(loaded_records(inspected), out_dir, layers.RAW)
+    store_layer(refused_files(files), out_dir, REFUSED_FILES)
+    return store_layer(loaded_records(inspect_files(files)), out_dir, layers.RAW)
+
+
+def refused_files(files: DataFrame) -> DataFrame:
+    """The landed files that do not load, each with its `verdict` but without its content."""
+    return keep_rows(inspect_files(files).drop("content", "lines", "header"), F.col("verdict") != OK)
 
 
 def build_layers(raw: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
@@ -54,18 +58,27 @@ def build_mart(
     """Build the whole mart in `out_dir` from the CSV files under `csv_path`; see `build_layers`.
 
     Each file is validated and, if need be, refused. `trusted` files are instead streamed through
-    Spark's CSV reader, which takes any size but fails the build on the first misfit.
+    Spark's CSV reader, which takes any size but fails the build on the first misfit. A folder
+    without exports is taken for a mistake and leaves the mart as it is.
     """
+    files = read_landing_folder(spark, csv_path)
+    if not files.inputFiles():
+        raise FileNotFoundError(f"There are no CSV files under {csv_path}")
     if trusted:
+        store_layer(refused_files(files.limit(0)), out_dir, REFUSED_FILES)
         raw = store_layer(read_sales_csv(spark, csv_path), out_dir, layers.RAW)
     else:
-        raw = load_files(read_landing_folder(spark, csv_path), out_dir)
+        raw = load_files(files, out_dir)
     return build_layers(raw, out_dir, strict)
 
 
 def open_mart(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Publish the layers of a mart built earlier, and return them by name."""
-    tables = {name: spark.read.parquet(f"{out_dir}/{name}") for name in (layers.RAW, layers.STAGED, layers.FACT)}
+    """Publish the layers and the refused files of a mart built earlier, and return them by name."""
+    paths = {name: f"{out_dir}/{name}" for name in (REFUSED_FILES, layers.RAW, layers.STAGED, layers.FACT)}
+    for path in paths.values():
+        if not Folder(spark, path).is_complete():
+            raise FileNotFoundError(f"The build of {path} did not finish or never ran")
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     tables[layers.SALES] = consolidate_sales(tables[layers.STAGED])
     publish_views(tables)
     return tables

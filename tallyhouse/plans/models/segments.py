@@ -1,19 +1,16 @@
 """Group agents into selling styles by k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ratio, total
 from tallyhouse.functions.text import MISSING_LABEL
+from tallyhouse.operators.clustering import add_clusters
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.schema import AGENT
 
 TRAITS = ("avg_discount", "avg_charge", "refund_rate")
 MIN_SALES = 10
-STARTS = 2
-MAX_ITERATIONS = 200
 
 
 def segment_agents(credited: DataFrame, segments: int = 4) -> DataFrame:
@@ -23,7 +20,7 @@ def segment_agents(credited: DataFrame, segments: int = 4) -> DataFrame:
     discount; there are fewer than asked for only if the agents do not differ enough.
     """
     sales = F.count("*")
-    agents = materialize(
+    agents = (
         credited.where(F.col(AGENT) != MISSING_LABEL)
         .groupBy(AGENT)
         .agg(
@@ -34,21 +31,4 @@ def segment_agents(credited: DataFrame, segments: int = 4) -> DataFrame:
         )
         .where(F.col("sales_count") >= MIN_SALES)
     )
-    spreads = agents.select(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in TRAITS]).first()
-    scaled = [F.col(name) / spread for name, spread in zip(TRAITS, spreads) if spread]
-    if not scaled:
-        return agents.withColumn("segment_no", F.lit(1))
-
-    points = agents.withColumn("features", array_to_vector(F.array(*scaled)))
-    # Every step of the initialisation finds a new point, however far one outlier lies from the rest.
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=MAX_ITERATIONS, tol=1e-3)
-    clustered = min((k_means.setSeed(seed).fit(points) for seed in range(STARTS)), key=_badness).transform(points)
-    centres = clustered.groupBy("prediction").avg(*TRAITS).collect()
-    by_discount = [centre["prediction"] for centre in sorted(centres, key=lambda centre: centre[1:])]
-    segment_no = F.array_position(F.lit(by_discount), F.col("prediction")).cast("int")
-    return clustered.select(*agents.columns, segment_no.alias("segment_no"))
-
-
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    """Fits that use more segments come first, then the tighter ones."""
-    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+    return add_clusters(materialize(agents), TRAITS, segments, "segment_no")

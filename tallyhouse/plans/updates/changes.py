@@ -30,7 +30,7 @@ from tallyhouse.schema import KEY
 
 TRACKED = ("revenue_total", "has_refund", "has_chargeback", "subscription_end_ts_kyiv")
 _TRACKED_STATE = (*REVENUE_PARTS, *TRACKED[1:])
-_SECONDS_PER_DAY = 86_400
+_SECONDS_PER_HOUR = 3_600
 
 
 def changed_sales(fact: DataFrame, staged_updates: DataFrame) -> DataFrame:
@@ -69,12 +69,12 @@ def sale_history(staged: DataFrame, staged_updates: DataFrame) -> DataFrame:
 
     The version from the export has no `valid_from`, and the current one no `valid_to`.
 
-    A delivery that raises no maximum within its own day cannot raise one overall. Those are dropped
-    day by day, so the deliveries of a hot id are spread over tasks and only few reach its window.
+    A delivery that raises no maximum within its own hour cannot raise one overall. Those are dropped
+    hour by hour, so the deliveries of a hot id are spread over tasks and only few reach its window.
     """
     deliveries = collapse_by_key(staged_updates, [KEY, "sent_at"], _TRACKED_STATE)
-    day = Window.partitionBy(KEY, F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_DAY)).orderBy("sent_at")
-    raising = _where_changed(_running_maxima(deliveries, _TRACKED_STATE, day), _TRACKED_STATE, day)
+    hour = Window.partitionBy(KEY, F.floor(F.unix_seconds("sent_at") / _SECONDS_PER_HOUR)).orderBy("sent_at")
+    raising = _where_changed(_running_maxima(deliveries, _TRACKED_STATE, hour), _TRACKED_STATE, hour)
     steps = collapse_by_key(staged, KEY, _TRACKED_STATE).unionByName(raising, allowMissingColumns=True)
 
     timeline = Window.partitionBy(KEY).orderBy(F.asc_nulls_first("sent_at"))

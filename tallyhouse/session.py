@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.app.name": "tallyhouse",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,6 +19,7 @@ DEFAULTS = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. Under `spark-submit`, leave `master` to the launcher."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULTS, **(settings or {})})
+    """The running session, or a new one with the `DEFAULTS`. Under `spark-submit`, leave `master` out."""
+    defaults = {} if SparkSession.getActiveSession() else DEFAULTS
+    builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -21,6 +21,8 @@ DELIMITER = ";"
 WIDTH = len(CSV_HEADERS)
 OK = "ok"
 
+# Which files of a folder are exports.
+CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,10 +30,11 @@ def read_sales_csv(spark: SparkSession, path: str, sep: str = DELIMITER, multili
     """Read trusted export files of any size with Spark's CSV reader.
 
     The headers must come in their usual order, and a header or record that does not fit fails the
-    job. Pass `multiline=False` if no field holds a line break: then one file is read by many tasks.
+    job. In a file whose records end with CRLF, this reader turns a CRLF inside quotes into LF. Pass
+    `multiline=False` if no field holds a line break: then one file is read by many tasks.
     """
     schema = T.StructType([T.StructField(header, T.StringType()) for header in CSV_HEADERS])
-    records = spark.read.csv(
+    records = spark.read.options(**CSV_FILES).csv(
         path, schema, sep=sep, header=True, escape='"', multiLine=multiline, enforceSchema=False, mode="FAILFAST"
     )
     return conform_columns(records, CSV_HEADERS)
@@ -52,10 +55,9 @@ def as_landed_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_landing_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """One landed-file row for each non-empty file under `path` whose name fits the pattern."""
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return as_landed_files(reader.load(path, pathGlobFilter=pattern, recursiveFileLookup=True))
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """One landed-file row for each CSV file under `path`. Spark passes over files of zero bytes."""
+    return as_landed_files(spark.read.load(path, "binaryFile", BINARY_FILE_SCHEMA, **CSV_FILES))
 
 
 def content_digest() -> Column:

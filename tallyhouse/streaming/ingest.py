@@ -9,7 +9,7 @@ from tallyhouse.operators.reuse import cached, narrow_to_keys
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.schema import KEY, LINE_KEY
 from tallyhouse.sources.export_files import OK, content_digest, inspect_files, loaded_records
-from tallyhouse.streaming.runner import BatchLog, start_query
+from tallyhouse.streaming.runner import BatchLog, start_query, state_on_disk
 
 STAGED_UPDATES, REJECTED_UPDATES = "staged_updates", "rejected_updates"
 STAGED_RECORDS, SEEN_FILES = "staged_records", "seen_files"
@@ -26,7 +26,9 @@ def start_staging_updates(updates: DataFrame, out_dir: str, every: str | None =
             staged.append(stage_sales(new_lines), batch_id)
             rejected.append(new_lines.where(is_blank(F.col(KEY))), batch_id)
 
-    return start_query(updates.dropDuplicates(LINE_KEY), append, out_dir, STAGED_UPDATES, every)
+    # A line may come again at any time, so the state grows by the key of every line.
+    with state_on_disk(updates.sparkSession):
+        return start_query(updates.dropDuplicates(LINE_KEY), append, out_dir, STAGED_UPDATES, every)
 
 
 def start_loading_files(files: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import UPDATES_SCHEMA
-from tallyhouse.sources.export_files import BINARY_FILE_SCHEMA, as_landed_files
+from tallyhouse.sources.export_files import BINARY_FILE_SCHEMA, CSV_FILES, as_landed_files
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import require_replaceable
 
@@ -19,13 +19,10 @@ def watch_updates(spark: SparkSession, path: str, files_per_batch: int = 1000) -
     return _watch_parquet(spark, path, UPDATES_SCHEMA, files_per_batch)
 
 
-def watch_landing_folder(
-    spark: SparkSession, path: str, files_per_batch: int = 1000, pattern: str = "*.csv"
-) -> DataFrame:
+def watch_landing_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The stream of export files that land in a folder, one row per file."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = reader.load(path, pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return as_landed_files(files)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return as_landed_files(reader.load(path, "binaryFile", BINARY_FILE_SCHEMA, **CSV_FILES))
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, spool: str, batches: int) -> DataFrame:

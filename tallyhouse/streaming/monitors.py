@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.expressions import record
 from tallyhouse.functions.text import is_blank, is_placeholder_id
 from tallyhouse.operators.reuse import narrow_to_keys
 from tallyhouse.plans.mart.fact import AGENT_LIST
@@ -16,6 +17,7 @@ from tallyhouse.streaming.runner import BatchLog, start_query
 
 QUALITY_WINDOWS, QUICK_REFUNDS = "quality_windows", "quick_refunds"
 QUICK_REFUND_LIMIT = timedelta(hours=336)
+_SORTED_PERIOD = timedelta(hours=3)
 # Each kind of alert and the flag that raises it.
 ALERT_FLAGS = {"refund": "has_refund", "chargeback": "has_chargeback"}
 
@@ -125,21 +127,33 @@ def start_quick_refunds(
 def first_quick_refunds(reports: DataFrame, limit: timedelta = QUICK_REFUND_LIMIT) -> DataFrame:
     """Each sale's earliest refund report that follows a clean report within `limit`, and that one.
 
-    Reports are never paired up. Time is cut into periods of `limit`, and clean reports also stand
-    in the period after theirs, so a refund finds the last clean report before it by a sort of its
-    own sale and period.
+    Reports are never paired up. Time is cut into short periods, so that the reports of a hot id are
+    sorted by many tasks. Only a period's first refund can be the earliest to match a clean report
+    of an earlier period, which leaves one row per period for the sale's own window.
     """
     sent, refund = F.col("sent_at"), F.col("has_refund")
-    micros, span = F.unix_micros(sent), limit // timedelta(microseconds=1)
-    period = micros - F.pmod(micros, F.lit(span))
-    periods = F.when(refund, F.array(period)).when(~refund, F.array(period, period + span))
+    span, period_span = (length // timedelta(microseconds=1) for length in (limit, min(limit, _SORTED_PERIOD)))
     # Refunds sort first among equal times, which keeps a clean report of the same instant out.
-    timeline = Window.partitionBy(KEY, "period").orderBy(sent, F.desc("has_refund"))
-    first = F.min(F.struct(sent, "clean_sent_at"))
-    return (
-        reports.withColumn("period", F.explode(periods))
-        .withColumn("clean_sent_at", F.max(F.when(~refund, sent)).over(timeline))
-        .where(refund & (micros - F.unix_micros("clean_sent_at") <= span))
-        .groupBy(KEY)
-        .agg(first["clean_sent_at"].alias("clean_sent_at"), first["sent_at"].alias("refund_sent_at"))
+    in_period = Window.partitionBy(KEY, "period").orderBy(sent, F.desc("has_refund"))
+    match = record(refund_sent_at=sent, clean_sent_at=F.col("clean_before"))
+    periods = (
+        reports.withColumn("period", F.unix_micros(sent) - F.pmod(F.unix_micros(sent), F.lit(period_span)))
+        .withColumn("clean_before", F.max(F.when(~refund, sent)).over(in_period))
+        .groupBy(KEY, "period")
+        .agg(
+            F.min(F.when(refund, sent)).alias("first_refund"),
+            F.max(F.when(~refund, sent)).alias("last_clean"),
+            F.min(F.when(refund & F.col("clean_before").isNotNull(), match)).alias("within"),
+        )
+    )
+    first_refund, within = F.col("first_refund"), F.col("within")
+    earlier_periods = Window.partitionBy(KEY).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_clean = F.max("last_clean").over(earlier_periods)
+    in_time = F.unix_micros(first_refund) - F.unix_micros(earlier_clean) <= span
+    first_match = (
+        F.when(within["refund_sent_at"] == first_refund, within)
+        .when(in_time, record(refund_sent_at=first_refund, clean_sent_at=earlier_clean))
+        .otherwise(within)
     )
+    matches = periods.select(KEY, first_match.alias("match")).groupBy(KEY).agg(F.min("match").alias("match"))
+    return matches.where(F.col("match").isNotNull()).select(KEY, "match.clean_sent_at", "match.refund_sent_at")

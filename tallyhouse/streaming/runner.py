@@ -1,6 +1,6 @@
 """Start streaming queries, and append their batches to tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import refresh_table
 
-# State without a watermark keeps growing, so it belongs on disk rather than on the heap.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,16 +32,15 @@ def start_query(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
-        return writer.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
+    return writer.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session lacks, for as long as a query takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the queries started in the block keep their state off the heap, unless the session says how."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
