@@ -3,5 +3,10 @@ SELECT
     reference_id,
     max(COLUMNS(* EXCLUDE (reference_id, sales_agent_name))),
     array_to_string(list_sort(list_distinct(list(sales_agent_name))), ', ') AS sales_agent_list
-FROM staged
+FROM (
+    SELECT
+        reference_id, sales_agent_name, product_name, product_code, country, campaign_name, source,
+        COLUMNS('^(order|return|last_rebill)_ts'), COLUMNS('^(subscription|has)_'), COLUMNS('_amount$|_rebills$')
+    FROM staged
+)
 GROUP BY reference_id

@@ -4,10 +4,16 @@ staged AS (SELECT * EXCLUDE (written, bad_columns) FROM typed WHERE reference_id
 consolidated AS (@consolidated_rows),
 fact AS MATERIALIZED (
     SELECT
-        * EXCLUDE (last_rebill_ts_kyiv),
-        timezone('UTC', timezone('Europe/Kyiv', COLUMNS('^(order|return)_ts_kyiv'))) AS "\1_ts_utc",
-        timezone('America/New_York', timezone('Europe/Kyiv', COLUMNS('^(order|return)_ts_kyiv'))) AS "\1_ts_ny",
+        reference_id, product_name, product_code, country, campaign_name, source, sales_agent_list,
+        order_ts_kyiv,
+        timezone('UTC', timezone('Europe/Kyiv', order_ts_kyiv)) AS order_ts_utc,
+        timezone('America/New_York', timezone('UTC', order_ts_utc)) AS order_ts_ny,
+        return_ts_kyiv,
+        timezone('UTC', timezone('Europe/Kyiv', return_ts_kyiv)) AS return_ts_utc,
+        timezone('America/New_York', timezone('UTC', return_ts_utc)) AS return_ts_ny,
         trunc((epoch(return_ts_kyiv) - epoch(order_ts_kyiv)) / 86400)::INT AS days_to_refund,
+        COLUMNS('^(subscription|has)_'),
+        original_amount, discount_amount, total_amount, number_of_rebills, total_rebill_amount, returned_amount,
         @net_revenue AS revenue_total,
         ifnull(total_rebill_amount, 0) AS revenue_rebills_only
     FROM consolidated

@@ -1,6 +1,7 @@
 """Compare tables as multisets of rows: exactly, except for doubles."""
 
 import math
+import re
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +19,11 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
         return connection.sql(duckdb_statement(name)).to_arrow_table()
 
 
+def columns_of(table: pa.Table) -> list[tuple[str, str]]:
+    """The names and types of the columns, leaving aside a decimal's precision and an instant's display zone."""
+    return [(field.name, re.sub(r"(?<=\()\d+|(?<=tz=).*", "", str(field.type))) for field in table.schema]
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The table's rows, in its order, with the given columns or all."""
     table = _as_arrow(table)

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.statements import stated_jobs
-from tests.support.compare import assert_same_rows, rows_of, stated_result
+from tests.support.compare import assert_same_rows, columns_of, rows_of, stated_result
 
 ORDERED_BY = {
     "revenue_mom": "month_kyiv",
@@ -36,6 +36,7 @@ def outcomes(spark, request):
 @pytest.mark.parametrize("name", stated_jobs())
 def test_job_matches_its_statement(outcomes, name, folder):
     actual, expected = outcomes.pop((name, folder)).result()
+    assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
     if name in ORDERED_BY:
         assert rows_of(actual, ORDERED_BY[name]) == rows_of(expected, ORDERED_BY[name])
