@@ -107,14 +107,14 @@ def _read_month_name(text: Column, months: MonthNames) -> Column:
     return _time_of(year, month, day, clock=F.substr(text, comma + 8)) + _half_day_shift(text)
 
 
-# No text has two shapes. Those with a telling mark come first, then the more common ones.
+# The date formats of an export: ISO, then US, then European. No text has two of them.
 SHAPES = (
+    DateShape("iso", "-", r"{year}-\d\d-\d\d(?:\s++\d\d{past_hour})?", _read_iso),
+    DateShape("zulu", "Z", r"{year}-\d\d-\d\dT\d\d{past_hour}Z", _read_without_z),
+    DateShape("offset", "-", r"{year}-\d\d-\d\d[ T]\d\d{past_hour}{offset}", _read_instant),
     DateShape("us_time", "M", r"\d\d?/\d\d?/{year}\s++{hour_of_12}{past_hour}\s?[AP]M", _read_us_time),
     DateShape("us_date", "/", r"\d\d?/\d\d?/{year}", _read_us_date),
     DateShape("dotted", ".", r"\d\d\.\d\d\.{year}(?:\s++\d\d{past_hour})?", _read_dotted),
-    DateShape("zulu", "Z", r"{year}-\d\d-\d\dT\d\d{past_hour}Z", _read_without_z),
-    DateShape("iso", "-", r"{year}-\d\d-\d\d(?:\s++\d\d{past_hour})?", _read_iso),
-    DateShape("offset", "-", r"{year}-\d\d-\d\d[ T]\d\d{past_hour}{offset}", _read_instant),
 )
 
 

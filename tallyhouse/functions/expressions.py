@@ -24,6 +24,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
+def most_common(value: Column, rows: Column) -> Column:
+    """Aggregate over values with their numbers of rows: the non-null one with the most, the smallest on a tie."""
+    return F.min(F.when(value.isNotNull(), record(rarity=-rows, value=value)))["value"]
+
+
 def compiled_apart(value: Column) -> Column:
     """The same value, compiled into a JVM method of its own.
 

@@ -23,6 +23,11 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 
+def sum_where(condition: Column, value: Column) -> Column:
+    """Aggregate: the sum of the values on the rows that meet the condition, zero if none does."""
+    return or_zero(F.sum(F.when(condition, value)))
+
+
 def in_units(value: Column | str) -> Column:
     """An amount or count in ten-thousandths, which makes it a whole number."""
     column = F.col(value) if isinstance(value, str) else value

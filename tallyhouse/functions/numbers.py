@@ -42,7 +42,7 @@ def read_amount(column: str, any_whitespace: bool = False) -> Reading:
         number = F.replace(number, F.lit(mark))
     castable = (
         F.when(is_blank(number), None)
-        .when(_cast_can_judge(number), number)
+        .when(_is_ordinary(F.col(column)) & (number >= "0"), number)
         .when(matches_whole(number, _NUMBER), F.regexp_replace(number, _VANISHING, "0"))
     )
     return Reading(column, compiled_apart(castable.try_cast(AMOUNT)), number != "")
@@ -54,8 +54,7 @@ def decimal_comma_to_point(text: Column) -> Column:
     return F.when(text.contains(","), rewritten).otherwise(text)
 
 
-def _cast_can_judge(number: Column) -> Column:
-    """Whether the text is ASCII, lies between two digits and has no exponent; most amounts need no pattern."""
-    between_digits = number.substr(1, 1).between("0", "9") & number.substr(-1, 1).between("0", "9")
-    is_ascii = F.length(number) == F.octet_length(number)
-    return between_digits & is_ascii & ~number.contains("e") & ~number.contains("E")
+def _is_ordinary(text: Column) -> Column:
+    """Whether the text is ASCII, has no exponent and ends in a digit. The cast judges such text correctly."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return is_ascii & ~text.contains("e") & ~text.contains("E") & F.ascii(text.substr(-1, 1)).isin(*b"0123456789")

@@ -50,6 +50,8 @@ def pair_totals(
     return (
         tiles.groupBy("_members", "_partners")
         .agg(F.count("*").alias("groups"), *sums)
+        # Tiles are small but unfold into many rows, so Spark must not pack them into few tasks.
+        .repartition(seats.sparkSession.sparkContext.defaultParallelism, "_members", "_partners", "groups")
         .select("*", F.posexplode("_members").alias("_place", "_one"))
         .select("groups", *sum_cols, "_one", F.explode(partners).alias("_other"))
         .groupBy(F.least("_one", "_other").alias("a"), F.greatest("_one", "_other").alias("b"))

@@ -1,6 +1,6 @@
 """Keep Spark from repeating or moving work that it need not."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.workspace import scratch_folder
 
-# Keys travel as 8-byte hashes, so this bounds the size of the broadcast whatever the keys hold.
-MAX_BROADCAST_KEYS = 4_000_000
+# At most 32 MB of numbers to broadcast. With ten million keys, about one stranger in forty passes.
+FILTER_WORDS = 1 << 21
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -42,14 +42,27 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
-def narrow_to_keys(df: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop, without a shuffle, rows of `df` that cannot match a row of `keys`.
+def narrow_to_keys(df: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, without shuffling it, rows of `df` that cannot match a row of `keys`.
 
-    This only spares a later exact join work: a few strangers may pass, and all rows do if there
-    are too many keys to broadcast. The key columns must have the same names and types in both.
+    The keys are folded into a Bloom filter of at most `words` rows, so the broadcast has the same
+    bound however many there are. No match is lost, but strangers may pass, and more of them the
+    fuller the filter is: this only spares a later exact step work. The key columns must have the
+    same names and types in both tables. Narrow a table before computing costly columns from it,
+    since Spark does not reliably move the filter past them.
     """
-    if keys.count() > max_keys:
-        return df
-    columns: Sequence[str] = keys.columns
-    wanted = keys.select(F.xxhash64(*columns).alias("_wanted"))
-    return df.join(F.broadcast(wanted), F.xxhash64(*columns) == F.col("_wanted"), "left_semi")
+    digest = F.xxhash64(*keys.columns)
+    bloom = (
+        keys.select(digest.alias("digest"))
+        .groupBy(F.pmod("digest", F.lit(words)).alias("_word"))
+        .agg(F.bit_or(_two_bits(F.col("digest"))).alias("_bits"))
+    )
+    has_bits = F.bitwise_not("_bits").bitwiseAND(_two_bits(digest)) == 0
+    return df.join(F.broadcast(bloom), (F.pmod(digest, F.lit(words)) == F.col("_word")) & has_bits, "left_semi")
+
+
+def _two_bits(digest: Column) -> Column:
+    """A word of 64 bits in which those two are set that the digest's top twelve bits point at."""
+    places = [F.shiftrightunsigned(digest, skipped).bitwiseAND(63).cast("int") for skipped in (52, 58)]
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return first.bitwiseOR(second)

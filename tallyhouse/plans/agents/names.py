@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import most_common
 from tallyhouse.functions.text import MISSING_LABEL
 from tallyhouse.operators.graph import add_components
 from tallyhouse.operators.reuse import materialize
@@ -31,7 +32,7 @@ def resolve_agent_names(staged: DataFrame) -> DataFrame:
         .select(AGENT, F.regexp_replace(F.trim(F.lower(AGENT)), " +", " ").alias("plain_name"), "staged_rows")
     )
     grouped = add_components(names, "plain_name", one_edit_links(names, "plain_name"), "group")
-    most_used = F.min(F.struct((-F.col("staged_rows")).alias("rarity"), AGENT))[AGENT]
+    most_used = most_common(F.col(AGENT), F.col("staged_rows"))
     groups = grouped.groupBy("group").agg(most_used.alias("canonical_name"), F.count("*").alias("spellings"))
     return grouped.join(groups, "group").drop("group")
 

@@ -19,11 +19,12 @@ def _is_real_sale() -> Column:
 
 def shared_sales(credited: DataFrame) -> DataFrame:
     """Each two agents with a sale in common: how many, their revenue, and their share of either's sales."""
-    seats = materialize(credited.where(_is_real_sale() & is_named_agent()).select(KEY, AGENT, "revenue_total"))
+    named = credited.where(_is_real_sale() & is_named_agent())
+    seats = materialize(named.select(KEY, AGENT, "agent_count", "revenue_total"))
     workloads = seats.groupBy(AGENT).count()
     either = F.col("sales_a") + F.col("sales_b") - F.col("groups")
     return (
-        pair_totals(seats, KEY, AGENT, ["revenue_total"])
+        pair_totals(seats.where(F.col("agent_count") > 1), KEY, AGENT, ["revenue_total"])
         .join(workloads.toDF("a", "sales_a"), "a")
         .join(workloads.toDF("b", "sales_b"), "b")
         .select(

@@ -5,15 +5,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import clock_micros
-from tallyhouse.functions.money import in_units, or_zero, total
-from tallyhouse.operators.aggregates import collapse_by_key
+from tallyhouse.functions.calendar import clock_micros, whole_days
+from tallyhouse.functions.expressions import record
+from tallyhouse.functions.money import in_units, or_zero, sum_where, total
 from tallyhouse.operators.cleaning import drop_blank_keys
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.temporal import add_elapsed_days
-from tallyhouse.plans.mart.fact import AGENT_LIST, REVENUE_PARTS, SALE_VALUES, add_revenue, sale_time
-from tallyhouse.plans.mart.staging import stage_sales, type_rows
-from tallyhouse.schema import FLAG_COLUMNS, KEY
+from tallyhouse.plans.mart.fact import AGENT_LIST, REVENUE_PARTS, SALE_TIMES, SALE_VALUES, net_revenue
+from tallyhouse.plans.mart.staging import may_be_misread, stage_sales, type_for_dating, type_rows
+from tallyhouse.schema import FLAG_COLUMNS, KEY, RAW_COLUMNS
 
 AMOUNT_TOLERANCE = Decimal("0.01")
 
@@ -23,11 +22,11 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
 
     `raw` is `no_id` plus `staged`, and `fact` is `dated` plus `undated`.
     """
-    ids = type_rows(raw).groupBy(KEY).agg(
+    ids = type_for_dating(raw).groupBy(KEY).agg(
         F.count("*").alias("rows"),
         F.sum("total_amount").alias("charged_on_rows"),
         F.max("total_amount").alias("charged_on_sale"),
-        F.bool_or(sale_time().isNotNull()).alias("dated"),
+        F.bool_or(F.greatest(*SALE_TIMES).isNotNull()).alias("dated"),
     )
     keyed, dated = (F.col(KEY) != "").eqNullSafe(True), F.col("dated")
 
@@ -35,7 +34,7 @@ def reconcile_layers(raw: DataFrame) -> DataFrame:
         rows, charged = (F.lit(1), "charged_on_sale") if consolidated else (F.col("rows"), "charged_on_rows")
         return F.struct(
             F.lit(name).alias("layer"),
-            or_zero(F.sum(F.when(member, rows))).alias("row_count"),
+            sum_where(member, rows).alias("row_count"),
             F.count_if(member & keyed).alias("distinct_ids"),
             total(F.when(member, F.col(charged))).alias("total_amount"),
         )
@@ -120,15 +119,26 @@ def inconsistent_sales(fact: DataFrame) -> DataFrame:
 
 
 def parsing_choice_impact(raw: DataFrame) -> DataFrame:
-    """The sales whose order time, refund delay or revenue would differ if staged `as_meant`."""
-    figures = ("order_ts_kyiv", "days_to_refund", "revenue_total")
-
-    def read(as_meant: bool) -> DataFrame:
-        staged = stage_sales(raw, as_meant=as_meant)
-        sales = collapse_by_key(staged, KEY, ["order_ts_kyiv", "return_ts_kyiv", *REVENUE_PARTS])
-        sales = add_elapsed_days(add_revenue(sales), "order_ts_kyiv", "return_ts_kyiv", "days_to_refund")
-        return sales.select(KEY, F.struct(*figures).alias("alt" if as_meant else "usual"))
+    """The sales whose order time, refund delay or revenue would differ if staged `as_meant`.
 
+    Both readings are made in one pass, the second only of the cells that it could change.
+    """
+    values = ("order_ts_kyiv", "return_ts_kyiv", *REVENUE_PARTS)
+    doubtful = F.struct(*[F.when(may_be_misread(name), F.col(name)).alias(name) for name in RAW_COLUMNS[1:]])
+    staged = stage_sales(raw.withColumn("doubtful", doubtful))
+    reread = type_rows(staged.select(KEY, "doubtful.*", F.struct(*values).alias("usual")), as_meant=True)
     usual, alt = F.col("usual"), F.col("alt")
+    sales = reread.groupBy(KEY).agg(
+        _sale_figures({name: usual[name] for name in values}).alias("usual"),
+        _sale_figures({name: F.coalesce(name, usual[name]) for name in values}).alias("alt"),
+    )
+    figures = sales.schema["usual"].dataType.names
     side_by_side = [column for name in figures for column in (usual[name].alias(name), alt[name].alias(f"alt_{name}"))]
-    return read(False).join(read(True), KEY).where(usual != alt).select(KEY, *side_by_side)
+    return sales.where(usual != alt).select(KEY, *side_by_side)
+
+
+def _sale_figures(values: dict[str, Column]) -> Column:
+    """Aggregate: a sale's order time, refund delay and revenue, given one reading of its rows' values."""
+    ordered, returned = F.max(values["order_ts_kyiv"]), F.max(values["return_ts_kyiv"])
+    revenue = net_revenue([F.max(values[name]) for name in REVENUE_PARTS])
+    return record(order_ts_kyiv=ordered, days_to_refund=whole_days(ordered, returned), revenue_total=revenue)

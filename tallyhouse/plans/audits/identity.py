@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.expressions import most_common
 from tallyhouse.functions.money import total
 from tallyhouse.functions.text import is_blank, is_placeholder_id
 from tallyhouse.operators.aggregates import collapse_by_key
@@ -14,21 +15,21 @@ from tallyhouse.schema import AGENT, KEY, RAW_COLUMNS
 _MATCHED_VALUES = ("product_code", "country", "total_amount")
 
 
-def id_variants(staged: DataFrame) -> DataFrame:
+def id_variants(raw: DataFrame) -> DataFrame:
     """The sales whose ids differ only in outer spaces or leading zeros, and which id is the main one.
 
     The main id has the most staged rows. Every such family has a padded id, so the few padded ids
     tell which sales need consolidating at all.
     """
-    plain_id = F.regexp_replace(F.trim(KEY), "^0+", "")
-    rows = staged.withColumn("plain_id", plain_id)
-    padded = materialize(rows.where((plain_id != F.col(KEY)) & (plain_id != "")).select("plain_id").distinct())
+    plain_id = F.expr(f"trim(LEADING '0' FROM trim({KEY}))")
+    rows = raw.withColumn("plain_id", plain_id)
+    padded = rows.where((plain_id != F.col(KEY)) & (plain_id != "")).select("plain_id")
     sales = materialize(
-        collapse_by_key(narrow_to_keys(rows, padded), KEY, REVENUE_PARTS, count_col="staged_rows")
+        collapse_by_key(stage_sales(narrow_to_keys(rows, padded)), KEY, REVENUE_PARTS, count_col="staged_rows")
         .select(KEY, plain_id.alias("plain_id"), "staged_rows", net_revenue().alias("revenue_total"))
         .where(F.col("plain_id") != "")
     )
-    main_id = F.min(F.struct((-F.col("staged_rows")).alias("rarity"), KEY))[KEY]
+    main_id = most_common(F.col(KEY), F.col("staged_rows"))
     families = sales.groupBy("plain_id").agg(F.count("*").alias("variants"), main_id.alias("main_reference_id"))
     return sales.join(families.where(F.col("variants") > 1), "plain_id").select(
         KEY, "plain_id", "variants", "main_reference_id", "staged_rows", "revenue_total"
@@ -55,12 +56,17 @@ def match_unkeyed_rows(raw: DataFrame) -> DataFrame:
     order_time = F.col("order_ts_kyiv")
     minute = (order_time - F.make_dt_interval(secs=F.second(order_time))).alias("minute")
     match_key = ["minute", *_MATCHED_VALUES]
-    unkeyed = type_rows(raw.where(is_blank(F.col(KEY)))).select(order_time, *_MATCHED_VALUES, AGENT, minute)
+    unkeyed = materialize(
+        type_rows(raw.where(is_blank(F.col(KEY)))).select(order_time, *_MATCHED_VALUES, AGENT, minute)
+    )
     keyed = stage_sales(raw).where(~is_placeholder_id(F.col(KEY))).select(KEY, minute, *_MATCHED_VALUES)
     matchable = keep_rows(keyed, F.col("minute").isNotNull() & F.col("total_amount").isNotNull())
-    candidates = matchable.groupBy(F.struct(*match_key).alias("match")).agg(
-        F.count_distinct(KEY).alias("candidates"), F.min(KEY).alias("candidate")
+    candidates = (
+        narrow_to_keys(matchable, unkeyed.select(*match_key))
+        .groupBy(F.struct(*match_key).alias("match"))
+        .agg(F.count_distinct(KEY).alias("candidates"), F.min(KEY).alias("candidate"))
     )
+    # Joining on one struct keeps Spark from deriving filters that would parse the dates once more.
     return unkeyed.join(candidates, F.struct(*match_key).eqNullSafe(F.col("match")), "left").select(
         order_time,
         *_MATCHED_VALUES,

@@ -44,7 +44,7 @@ def parsing_choice_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that padding of their id splits into several."""
-    return identity.id_variants(load_staged(spark, data_dir))
+    return identity.id_variants(read_sales_export(spark, data_dir))
 
 
 def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

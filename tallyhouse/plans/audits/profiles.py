@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_shape, read_timestamp
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.expressions import most_common
+from tallyhouse.functions.money import sum_where
 from tallyhouse.functions.month_names import RUSSIAN
 from tallyhouse.operators.reuse import keep_rows
 from tallyhouse.plans.mart.cells import cells_of
@@ -20,20 +21,15 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         F.explode(F.lit(list(RAW_COLUMNS))).alias("column_name"), F.lit(None).alias("text"), F.lit(0).alias("count")
     )
     filled = text != ""
-    top = F.min(F.when(filled, F.struct((-cells).alias("rarity"), text)))
-
-    def cells_where(condition):
-        return or_zero(F.sum(F.when(condition, cells)))
-
     return counts.unionByName(seeds).groupBy("column_name").agg(
         F.sum(cells).alias("total_rows"),
-        cells_where(text.isNull()).alias("null_cells"),
-        cells_where(text == "").alias("empty_cells"),
-        cells_where(text.startswith(" ") | text.endswith(" ")).alias("padded_cells"),
+        sum_where(text.isNull(), cells).alias("null_cells"),
+        sum_where(text == "", cells).alias("empty_cells"),
+        sum_where(text.startswith(" ") | text.endswith(" "), cells).alias("padded_cells"),
         F.count_if(filled).alias("distinct_values"),
         F.max(F.when(filled, F.length(text))).alias("max_length"),
-        top["text"].alias("top_value"),
-        (-top["rarity"]).alias("top_count"),
+        most_common(F.when(filled, text), cells).alias("top_value"),
+        F.max(F.when(filled, cells)).alias("top_count"),
     )
 
 

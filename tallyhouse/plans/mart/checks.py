@@ -37,8 +37,12 @@ def rows_missing_required(raw: DataFrame) -> DataFrame:
 
 
 def repeated_references(raw: DataFrame) -> DataFrame:
-    """The ids on more than one raw row, telling `exact_repeats` from `distinct_rows`."""
-    versions = drop_blank_keys(raw, KEY).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
+    """The ids on more than one raw row, telling `exact_repeats` from `distinct_rows`.
+
+    Rows are compared by their SHA-256 digests, which are a fraction of their size to shuffle.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
+    versions = drop_blank_keys(raw, KEY).groupBy(KEY, digest).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy(KEY)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))

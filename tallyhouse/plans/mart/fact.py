@@ -79,9 +79,9 @@ def consolidate_sales(staged: DataFrame) -> DataFrame:
     return collapse_sales(staged).select(KEY, *SALE_VALUES, join_names(F.col(AGENTS)).alias(AGENT_LIST))
 
 
-def net_revenue() -> Column:
+def net_revenue(parts: Sequence[Column | str] = REVENUE_PARTS) -> Column:
     """First charge plus rebills minus refunds, nulls counting as zero."""
-    charged, rebilled, returned = map(or_zero, REVENUE_PARTS)
+    charged, rebilled, returned = map(or_zero, parts)
     return (charged + rebilled - returned).cast(NET_AMOUNT)
 
 

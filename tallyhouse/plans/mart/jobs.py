@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, recovery, staging
+from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, products, recovery, staging
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.schema import ORDER_DATE
 from tallyhouse.sources.export_files import read_sales_csv, write_sales_csv
@@ -82,6 +82,12 @@ def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store_layer(load_fact(spark, data_dir), output_folder(spark, out_dir), layers.FACT)
 
 
+def build_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each product code's usual name and list price as `product_catalog`, to join to the fact."""
+    catalog = products.product_catalog(load_fact(spark, data_dir))
+    return store_layer(catalog, output_folder(spark, out_dir), "product_catalog")
+
+
 def check_sales_fact(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
     """Run the fact's check suite; with `must_pass`, raise `ChecksFailed` unless all of it passed."""
     report = quality.run_checks(load_fact(spark, data_dir), checks.FACT_CHECKS)

@@ -59,17 +59,32 @@ def stage_sales(raw: DataFrame, strict: bool = False, as_meant: bool = False) ->
     return type_rows(cleaning.drop_blank_keys(raw, KEY), strict, as_meant)
 
 
-def stage_for_dating(raw: DataFrame) -> DataFrame:
-    """Staged rows for reports that need the subscription start only to date a sale without an order time.
+def type_for_dating(raw: DataFrame) -> DataFrame:
+    """As `type_rows`, for reports that need the subscription start only to date a sale without an order time.
 
     The start is left null on the rows that have an order time. Every row and every sale is dated as
-    usual, and nine in ten starts are never parsed.
+    usual, and most starts are never parsed.
     """
-    staged = stage_sales(raw.withColumn("_start_text", F.col(START_DATE)))
-    undated = staged.withColumn(START_DATE, F.when(F.col(DATE_COLUMNS[ORDER_DATE]).isNull(), F.col("_start_text")))
+    typed = type_rows(raw.withColumn("_start_text", F.col(START_DATE)))
+    undated = typed.withColumn(START_DATE, F.when(F.col(DATE_COLUMNS[ORDER_DATE]).isNull(), F.col("_start_text")))
     return undated.withColumn(DATE_COLUMNS[START_DATE], staged_date(START_DATE).value).drop(START_DATE, "_start_text")
 
 
+def stage_for_dating(raw: DataFrame) -> DataFrame:
+    """The rows of `type_for_dating` that have an id."""
+    return type_for_dating(cleaning.drop_blank_keys(raw, KEY))
+
+
+def may_be_misread(column: str) -> Column:
+    """A cheap test that every cell of a raw column passes which `as_meant` reads differently."""
+    text = F.col(column)
+    if column == ORDER_DATE:
+        return text.contains("Z")
+    if column in DATE_COLUMNS:
+        return text.contains("Z") | RUSSIAN.may_start(F.trim(text))
+    return text.contains(",") if column in MONEY_COLUMNS else F.lit(False)
+
+
 def staged_date(column: str) -> Reading:
     """How staging reads one of the raw date columns."""
     return read_timestamp(column, HOME_ZONE, RUSSIAN if column == ORDER_DATE else None, False)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, or_zero, total
+from tallyhouse.functions.money import TOTAL, or_zero, sum_where, total
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart.fact import dated_sales
 
@@ -58,7 +58,7 @@ def forecast_daily_sales(fact: DataFrame, start: date, days: int = 28) -> DataFr
 
 
 def _sales_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("sales"))))
+    return sum_where(condition, F.col("sales"))
 
 
 def _with_capped_charges(daily: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.mart.layers import load_fact
 from tallyhouse.plans.refunds import rates, timing
+from tallyhouse.sources.tables import read_sales_export
 
 
 def refund_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from order to refund for each product: mean, median, tail and maximum."""
-    return timing.delay_distribution(load_fact(spark, data_dir))
+    return timing.delay_distribution(timing.returned_sales(read_sales_export(spark, data_dir)))
 
 
 def refund_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start
-from tallyhouse.functions.money import or_zero, ratio, total
+from tallyhouse.functions.money import ratio, sum_where, total
 from tallyhouse.operators.ranking import quantile
+from tallyhouse.operators.reuse import narrow_to_keys
+from tallyhouse.plans.mart.fact import consolidate_sales, sales_fact
+from tallyhouse.plans.mart.staging import stage_sales
+from tallyhouse.schema import KEY, RETURN_DATE
 
 QUICK_REFUND_DAYS = 14
 CURVE_WEEKS = 26
 
 
+def returned_sales(raw: DataFrame) -> DataFrame:
+    """The fact rows of the sales with a return time. They are few, so most raw rows are never staged."""
+    candidates = narrow_to_keys(raw, raw.where(F.col(RETURN_DATE) != "").select(KEY))
+    return sales_fact(consolidate_sales(stage_sales(candidates))).where(F.col("return_ts_kyiv").isNotNull())
+
+
 def delay_distribution(fact: DataFrame) -> DataFrame:
     """Each product's mean, exact median, 90th percentile and longest delay of a refund.
 
@@ -29,9 +39,9 @@ def delay_distribution(fact: DataFrame) -> DataFrame:
         )
         .groupBy("product_name")
         .agg(
-            or_zero(F.sum(F.when(days < 0, sales))).alias("negative_delays"),
-            or_zero(F.sum(refunds)).alias("refunds"),
-            or_zero(F.sum(F.when(delay <= QUICK_REFUND_DAYS, sales))).alias(f"within_{QUICK_REFUND_DAYS}_days"),
+            sum_where(days < 0, sales).alias("negative_delays"),
+            sum_where(days >= 0, sales).alias("refunds"),
+            sum_where(delay <= QUICK_REFUND_DAYS, sales).alias(f"within_{QUICK_REFUND_DAYS}_days"),
             (F.sum(delay * sales) / F.sum(refunds)).alias("avg_days"),
             quantile("days_to_refund", 1, 2).alias("median_days"),
             quantile("days_to_refund", 9, 10).alias("p90_days"),
@@ -53,7 +63,7 @@ def cohort_curves(fact: DataFrame, weeks: int = CURVE_WEEKS) -> DataFrame:
         .groupBy("order_month", "week_no")
         .agg(
             F.sum("sales").alias("cohort_sales"),
-            or_zero(F.sum(F.when(refunded, F.col("sales")))).alias("refunded_sales"),
+            sum_where(refunded, F.col("sales")).alias("refunded_sales"),
             total(F.when(refunded, F.col("returned"))).alias("returned_total"),
         )
         .withColumn("refunded_share", ratio("refunded_sales", "cohort_sales"))

@@ -38,7 +38,10 @@ def revenue_cube(credited: DataFrame) -> DataFrame:
 
 
 def top_products_by_country(fact: DataFrame, top: int = 3) -> DataFrame:
-    """The best-earning products of each country and year, ties included, with their share of it."""
+    """The best-earning products of each country and year, ties included, with their share of it.
+
+    Sales are summed first, so a window holds one row per product however large the country.
+    """
     market = Window.partitionBy("country", "sale_year")
     return (
         dated_sales(fact)

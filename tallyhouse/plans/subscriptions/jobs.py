@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.mart.layers import load_fact
-from tallyhouse.plans.subscriptions import lifecycle
+from tallyhouse.plans.mart.fact import consolidate_sales
+from tallyhouse.plans.mart.layers import load_fact, load_staged
+from tallyhouse.plans.subscriptions import billing, lifecycle
 
 
 def subscription_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +25,8 @@ def recurring_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a subscription to each product outlasts each age."""
     return lifecycle.survival(load_fact(spark, data_dir))
+
+
+def overdue_rebills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running subscriptions that are no longer charged, and the money that this has cost."""
+    return billing.overdue_rebills(consolidate_sales(load_staged(spark, data_dir)))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_number, month_start
 from tallyhouse.functions.expressions import record
-from tallyhouse.functions.money import TOTAL, or_zero, ratio, rounded_share
+from tallyhouse.functions.money import TOTAL, ratio, rounded_share, sum_where
 from tallyhouse.operators.aggregates import fill_calendar
-from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.reuse import keep_rows, materialize
 
 
 def subscriptions(fact: DataFrame) -> DataFrame:
@@ -24,6 +24,12 @@ def subscriptions(fact: DataFrame) -> DataFrame:
     return fact.where(sound).withColumns({"start_date": start, "end_date": end})
 
 
+def monthly_fee() -> Column:
+    """A subscription's mean rebill; null unless both their number and their amount are positive."""
+    amount, rebills = F.col("total_rebill_amount"), F.col("number_of_rebills")
+    return F.when((amount > 0) & (rebills > 0), rounded_share(amount, rebills))
+
+
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """The share of each start month's subscriptions still running when each later month is over."""
     cohorts = subscriptions(fact).withColumn("cohort_month", month_start(F.col("start_date")))
@@ -44,11 +50,10 @@ def active_daily(fact: DataFrame) -> DataFrame:
 
 
 def recurring_revenue_movement(fact: DataFrame) -> DataFrame:
-    """Monthly recurring revenue from opening to closing; a subscription's fee is its mean rebill."""
-    amount, rebills = F.col("total_rebill_amount"), F.col("number_of_rebills")
-    paying = subscriptions(fact).where((amount > 0) & (rebills > 0))
+    """Monthly recurring revenue from opening to closing, over the subscriptions that have a `monthly_fee`."""
+    paying = keep_rows(subscriptions(fact).withColumn("fee", monthly_fee()), F.col("fee").isNotNull())
     opening = F.col("running") - F.col("started") + F.col("ended")
-    return _roll_forward(paying, "MONTH", rounded_share(amount, rebills)).select(
+    return _roll_forward(paying, "MONTH", F.col("fee")).select(
         F.col("period").alias("report_month"),
         opening.cast(TOTAL).alias("opening_mrr"),
         F.col("started").cast(TOTAL).alias("new_mrr"),
@@ -89,17 +94,14 @@ def _roll_forward(spans: DataFrame, unit: str, weight: Column, by: Sequence[str]
         period = month_start(F.col(date)) if unit == "MONTH" else F.col(date)
         return record(period=period, is_start=F.lit(is_start))
 
-    def weight_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("weight"))))
-
     events = F.array(event("start_date", is_start=True), event("end_date", is_start=False))
     movements = materialize(
         spans.select(*by, weight.alias("weight"), F.inline(events))
         .where(F.col("period").isNotNull())
         .groupBy(*by, "period")
         .agg(
-            weight_where(F.col("is_start")).alias("started"),
-            weight_where(~F.col("is_start")).alias("ended"),
+            sum_where(F.col("is_start"), F.col("weight")).alias("started"),
+            sum_where(~F.col("is_start"), F.col("weight")).alias("ended"),
             F.bool_or("is_start").alias("has_start"),
         )
     )

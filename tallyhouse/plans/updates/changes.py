@@ -49,9 +49,12 @@ def changed_sales(fact: DataFrame, staged_updates: DataFrame) -> DataFrame:
     return fact_of_state(keep_rows(paired, old.isNull() | differs).select(KEY, "new.*", old))
 
 
-def change_feed(staged: DataFrame, staged_updates: DataFrame) -> DataFrame:
-    """One row per sale that the updates insert or update, with the columns and the revenue that change."""
-    touched = narrow_to_keys(staged, staged_updates.select(KEY))
+def change_feed(raw: DataFrame, staged_updates: DataFrame) -> DataFrame:
+    """One row per sale that the updates insert or update, with the columns and the revenue that change.
+
+    Of the raw export, only the sales that the updates name are staged and consolidated.
+    """
+    touched = stage_sales(narrow_to_keys(raw, staged_updates.select(KEY)))
     old, revenue = F.col("old"), F.col("revenue_total")
     differing = names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in FACT_COLUMNS})
     return changed_sales(fact_with_agents(touched), staged_updates).select(

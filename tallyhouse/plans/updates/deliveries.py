@@ -14,9 +14,9 @@ DRIFT_COLUMNS = ("country", "product_code", "source", "campaign_name")
 
 
 def delivery_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
-    """Part the updates into runs of consecutive deliveries that together hold every row."""
+    """Part the updates into up to `batches` runs of consecutive deliveries that together hold every row."""
     first, last = updates.select(or_zero(F.min("delivery_id")), or_zero(F.max("delivery_id"))).first()
-    starts = [first + (last - first + 1) * index // batches for index in range(batches + 1)]
+    starts = sorted({first + (last - first + 1) * index // batches for index in range(batches + 1)})
     return [updates.where(F.col("delivery_id").between(start, end - 1)) for start, end in zip(starts, starts[1:])]
 
 

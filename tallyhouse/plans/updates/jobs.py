@@ -10,7 +10,7 @@ from tallyhouse.plans.mart.layers import load_staged, load_staged_updates
 from tallyhouse.plans.updates import changes, deliveries, restatement
 from tallyhouse.plans.updates.stores import FactStore, LatestRecordStore, LeaderboardStore
 from tallyhouse.sources.storage import store_layer
-from tallyhouse.sources.tables import read_export_updates
+from tallyhouse.sources.tables import read_export_updates, read_sales_export
 from tallyhouse.sources.workspace import output_folder
 
 
@@ -55,7 +55,7 @@ def sale_history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that turn the export's fact into the updated one."""
-    return changes.change_feed(load_staged(spark, data_dir), load_staged_updates(spark, data_dir))
+    return changes.change_feed(read_sales_export(spark, data_dir), load_staged_updates(spark, data_dir))
 
 
 def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:

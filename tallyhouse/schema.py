@@ -40,13 +40,13 @@ COUNT_COLUMNS = ("subscription_duration_months", "number_of_rebills")
 FLAG_COLUMNS = ("has_chargeback", "has_refund")
 MONEY_COLUMNS = tuple(name for name in RAW_COLUMNS if name.endswith("_amount"))
 
-START_DATE, ORDER_DATE = "subscription_start_date", "order_date_kyiv"
+START_DATE, ORDER_DATE, RETURN_DATE = "subscription_start_date", "order_date_kyiv", "return_date_kyiv"
 # Each raw date column and the name it has once it is typed.
 DATE_COLUMNS = {
     START_DATE: "subscription_start_ts_kyiv",
     "subscription_deactivation_date": "subscription_end_ts_kyiv",
     ORDER_DATE: "order_ts_kyiv",
-    "return_date_kyiv": "return_ts_kyiv",
+    RETURN_DATE: "return_ts_kyiv",
     "last_rebill_date_kyiv": "last_rebill_ts_kyiv",
 }
 STAGED_COLUMNS = tuple(DATE_COLUMNS.get(name, name) for name in RAW_COLUMNS)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The write option that leaves the `_SUCCESS` marker even on a cluster that has it switched off.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A path as Hadoop resolves it: local, HDFS or an object store."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import compiled_apart
 from tallyhouse.operators.reuse import keep_rows, narrow_to_keys
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 
 Combine = Callable[[Column, Column], Column]
 
@@ -92,8 +92,8 @@ class KeyedTable:
 
         `combine(stored, incoming)` takes two rows as structs and gives the row to keep, by default
         the incoming one. `keys` may offer the rows' keys, repeats allowed, if those are cheaper to
-        compute than the rows. Unless there are very many, the stored table is scanned but not
-        shuffled.
+        compute than the rows. The stored table is scanned, but only rows that may have one of the
+        keys are shuffled.
         """
         if self.version is None:
             self.replace(rows, version)
@@ -150,5 +150,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.path}/{version:08}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
+        rows.write.options(**MARK_COMPLETION).parquet(path)
         self._schemas[path] = rows.schema

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 
 
 def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,7 +40,8 @@ def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable[
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     # Rebalancing gives each partition few files, yet splits a hot partition over many tasks.
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=mode, **MARK_COMPLETION)
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def publish_views(layers: Mapping[str, DataFrame]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schema import UPDATES_SCHEMA
 from tallyhouse.sources.export_files import BINARY_FILE_SCHEMA, CSV_FILES, as_landed_files
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 from tallyhouse.sources.storage import require_replaceable
 
 # A spooled batch gets a file for every core, unless that makes the files smaller than this.
@@ -38,7 +38,7 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, spool: str,
             worthwhile = math.ceil(Folder(spark, path).size() / batches / _MIN_SPOOL_FILE_BYTES)
             files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
             rows_per_file = max(1, math.ceil(table.count() / files))
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(spool)
+            table.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **MARK_COMPLETION).parquet(spool)
         path, table = spool, spark.read.schema(schema).parquet(spool)
     return _watch_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 

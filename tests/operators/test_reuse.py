@@ -1,8 +1,9 @@
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reuse import keep_rows, materialize, narrow_to_keys
+from tallyhouse.operators.reuse import FILTER_WORDS, keep_rows, materialize, narrow_to_keys
 from tallyhouse.sources.workspace import shared_folder
 from tests.support.compare import rows_of
 from tests.support.tables import table
@@ -20,7 +21,9 @@ def test_keeping_rows_is_filtering(spark):
     assert rows_of(keep_rows(rows, F.col("wanted"))) == [(1, True)]
 
 
-def test_narrowing_broadcasts_only_up_to_its_bound_and_never_loses_a_match(spark):
-    rows, keys = spark.range(10), table(spark, "id long", [(2,), (2,), (7,), (99,)])
-    assert sorted(rows_of(narrow_to_keys(rows, keys))) == [(2,), (7,)]
-    assert narrow_to_keys(rows, keys, max_keys=2) is rows
+@pytest.mark.parametrize("words, most_strangers", [(FILTER_WORDS, 0), (200, 500), (1, 10_000)])
+def test_narrowing_never_loses_a_match_however_full_its_filter(spark, words, most_strangers):
+    keys = spark.range(0, 10_000, 10)
+    kept = rows_of(narrow_to_keys(spark.range(10_000), keys.union(keys), words))
+    assert set(rows_of(keys)) <= set(kept)
+    assert len(kept) <= keys.count() + most_strangers

@@ -9,8 +9,8 @@ from tallyhouse.catalog import JOBS
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
-    def explain(name: str) -> str:
-        JOBS[name](spark, small_dir).explain("formatted")
+    def explain(name: str, mode: str = "formatted") -> str:
+        JOBS[name](spark, small_dir).explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -45,3 +45,9 @@ def test_a_report_scans_the_export_once_and_only_for_its_columns(plan_of, name,
 
 def test_the_audit_sample_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("stratified_audit_sample"))
+
+
+@pytest.mark.parametrize("name", ["fact_change_feed", "refund_delay_distribution"])
+def test_sales_that_do_not_matter_are_dropped_before_parsing(plan_of, name):
+    (between_scan_and_filter,) = re.findall(r"LeftSemi(.*?)FileScan", plan_of(name, "simple"), re.DOTALL)
+    assert "RLIKE" not in between_scan_and_filter
