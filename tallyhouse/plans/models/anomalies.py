@@ -17,6 +17,18 @@ from tallyhouse.operators.reuse import materialize
 from tallyhouse.plans.mart.fact import AGENT_LIST, AGENTS, product_label, sale_time
 from tallyhouse.schema import KEY
 
+# Each aspect with the trait that it looks at, and the trait within which that is compared, if any.
+ASPECTS = {
+    "price_for_product": ("price", "product"),
+    "rebill_fee_for_product": ("rebill_share", "product"),
+    "year_for_product": ("year", "product"),
+    "discount_for_agent": ("discount_share", "agent"),
+    "product_for_agent": ("product", "agent"),
+    "refund_for_flag": ("refund_share", "has_refund"),
+    "charge_for_price": ("charged_share", None),
+    "refund_delay": ("refund_delay", None),
+    "subscription_lag": ("subscription_lag", None),
+}
 # Surprises of up to this many bits are everyday variety and count as none.
 ORDINARY_BITS = 3.0
 SHOWN_COLUMNS = ("product_code", AGENT_LIST, "order_ts_kyiv", "original_amount", "discount_amount", "revenue_total")
@@ -27,21 +39,13 @@ def unusual_sales(fact: DataFrame) -> DataFrame:
 
     `fact` must also hold `sales_agents`. Of a sale's several agents, the most surprising counts.
     """
-    sales = materialize(fact.select(KEY, *SHOWN_COLUMNS, _observations().alias("observations")))
-    seen = sales.select(KEY, F.inline("observations")).where(F.col("value").isNotNull())
-
-    count, context = F.col("count"), ["aspect", "context"]
-    counts = materialize(seen.groupBy(*context, "value").count())
-    usual = counts.groupBy(*context).agg((F.sum(count * F.log2(count)) / F.sum(count)).alias("usual_log_count"))
-    # Whole thousandths add up exactly, so equal sales get equal ranks in whatever order they are summed.
-    millibits = F.round((F.col("usual_log_count") - F.log2(count) - ORDINARY_BITS) * 1000).cast("long")
-    rare = counts.join(usual, context).withColumn("millibits", millibits).where(F.col("millibits") > 0)
-
-    aspects = [*_sale_aspects(), *_agent_aspects()]
-    worst = [F.max(F.when(F.col("aspect") == name, F.col("millibits"))) for name in aspects]
-    main = F.greatest(*[record(bits=bits, name=F.lit(name)) for name, bits in zip(aspects, worst)])
+    traits = _traits()
+    sales = materialize(fact.withColumns(traits).select(KEY, *SHOWN_COLUMNS, AGENTS, "has_refund", *traits))
+    seen = _observations(sales)
+    worst = [F.max(F.when(F.col("aspect") == number, F.col("millibits"))) for number in range(len(ASPECTS))]
+    main = F.greatest(*[record(bits=bits, name=F.lit(name)) for name, bits in zip(ASPECTS, worst)])
     scores = (
-        seen.join(rare, [*context, "value"])
+        seen.join(_rare_values(seen), ["aspect", "context", "value"])
         .groupBy(KEY)
         .agg((sum(map(or_zero, worst)) / 1000).alias("surprise_bits"), main["name"].alias("main_reason"))
     )
@@ -57,6 +61,22 @@ def unusual_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def _traits() -> dict[str, Column]:
+    """The coarse values that describe a sale."""
+    price, charged, rebilled = F.col("original_amount"), F.col("total_amount"), F.col("total_rebill_amount")
+    return {
+        "product": product_label(),
+        "year": F.year(sale_time()),
+        "price": _magnitude(price.cast("double")),
+        "discount_share": _share(F.col("discount_amount"), price),
+        "charged_share": _share(charged + or_zero("discount_amount"), price),
+        "rebill_share": _share(rebilled, price * F.col("number_of_rebills").cast("double")),
+        "refund_share": _share(F.col("returned_amount"), charged + or_zero(rebilled)),
+        "refund_delay": _magnitude(F.col("days_to_refund")),
+        "subscription_lag": _magnitude(whole_days(F.col("order_ts_kyiv"), F.col("subscription_start_ts_kyiv"))),
+    }
+
+
 def _magnitude(value: Column) -> Column:
     """A signed bucket that widens with the size of the value."""
     return F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))
@@ -65,39 +85,31 @@ def _magnitude(value: Column) -> Column:
 def _share(part: Column, whole: Column) -> Column:
     """A bucket for a ratio: fifths up to two, then magnitudes."""
     share = rough_ratio(part, whole)
-    return F.when(F.abs(share) <= 2, F.rint(share * 5)).otherwise(_magnitude(share) * 10)
+    return F.when(share.between(-2, 2), F.rint(share * 5)).otherwise(_magnitude(share) * 10)
 
 
-def _sale_aspects() -> dict[str, tuple[Column, Column]]:
-    """Each aspect that a sale has once, as its context and its value."""
-    price, charged, rebilled = F.col("original_amount"), F.col("total_amount"), F.col("total_rebill_amount")
-    product, anywhere = product_label(), F.lit("")
-    days_to_start = whole_days(F.col("order_ts_kyiv"), F.col("subscription_start_ts_kyiv"))
-    return {
-        "price_for_product": (product, _magnitude(price)),
-        "charge_for_price": (anywhere, _share(charged + or_zero("discount_amount"), price)),
-        "rebill_fee_for_product": (product, _share(rebilled, price * F.col("number_of_rebills"))),
-        "refund_for_payments": (F.col("has_refund"), _share(F.col("returned_amount"), charged + or_zero(rebilled))),
-        "refund_delay": (anywhere, _magnitude(F.col("days_to_refund"))),
-        "subscription_lag": (anywhere, _magnitude(days_to_start)),
-        "year_for_product": (product, F.year(sale_time())),
-    }
-
-
-def _agent_aspects() -> dict[str, Column]:
-    """The values whose context is each of the sale's agents."""
-    return {
-        "discount_for_agent": _share(F.col("discount_amount"), F.col("original_amount")),
-        "product_for_agent": F.xxhash64(product_label()),
-    }
+def _observations(sales: DataFrame) -> DataFrame:
+    """One row per known aspect of a sale, and per agent where agents are its context. Traits are hashed."""
 
+    def observation(number: int, trait: str, context: str | None) -> Column:
+        due = F.lit(True) if context == "agent" else F.col("agent_place") == 0
+        value = F.when(due & F.col(trait).isNotNull(), F.xxhash64(trait))
+        return record(aspect=F.lit(number), context=F.xxhash64(context or F.lit(0)), value=value)
 
-def _observations() -> Column:
-    def observation(name: str, context: Column, value: Column) -> Column:
-        return record(aspect=F.lit(name), context=F.xxhash64(context), value=value.cast("long"))
+    observations = F.array(*[observation(number, *aspect) for number, aspect in enumerate(ASPECTS.values())])
+    return (
+        sales.select("*", F.posexplode(AGENTS).alias("agent_place", "agent"))
+        .select(KEY, F.inline(observations))
+        .where(F.col("value").isNotNull())
+    )
 
-    def of_agent(agent: Column) -> Column:
-        return F.array(*[observation(name, agent, value) for name, value in _agent_aspects().items()])
 
-    once = F.array(*[observation(name, *aspect) for name, aspect in _sale_aspects().items()])
-    return F.concat(once, F.flatten(F.transform(AGENTS, of_agent)))
+def _rare_values(seen: DataFrame) -> DataFrame:
+    """The values that surprise in their context, and by how many `millibits` beyond the ordinary."""
+    count, context = F.col("count"), ["aspect", "context"]
+    counts = materialize(seen.groupBy(*context, "value").count())
+    usual = counts.groupBy(*context).agg((F.sum(count * F.log2(count)) / F.sum(count)).alias("usual_log_count"))
+    # Whole thousandths add up exactly, so equal sales get equal ranks in whatever order they are summed.
+    millibits = F.round((F.col("usual_log_count") - F.log2(count) - ORDINARY_BITS) * 1000).cast("long")
+    rare = counts.join(usual, context).select(*context, "value", millibits.alias("millibits"))
+    return materialize(rare.where(F.col("millibits") > 0))

@@ -1,4 +1,8 @@
-"""Append arriving files and deliveries to staged tables, each exactly once."""
+"""Append arriving files and deliveries to staged tables, each exactly once.
+
+Either may come again at any time, so no watermark could bound a query's state. The stored tables
+serve as its memory instead: a batch looks its keys up in them, reading only their key columns.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from tallyhouse.operators.reuse import cached, narrow_to_keys
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.schema import KEY, LINE_KEY
 from tallyhouse.sources.export_files import OK, content_digest, inspect_files, loaded_records
-from tallyhouse.streaming.runner import BatchLog, start_query, state_on_disk
+from tallyhouse.streaming.runner import BatchLog, start_query
 
 STAGED_UPDATES, REJECTED_UPDATES = "staged_updates", "rejected_updates"
 STAGED_RECORDS, SEEN_FILES = "staged_records", "seen_files"
@@ -21,21 +25,28 @@ def start_staging_updates(updates: DataFrame, out_dir: str, every: str | None =
     staged = BatchLog(updates.sparkSession, f"{out_dir}/{STAGED_UPDATES}")
     rejected = BatchLog(updates.sparkSession, f"{out_dir}/{REJECTED_UPDATES}")
 
-    def append(new_lines: DataFrame, batch_id: int) -> None:
-        with cached(new_lines):
-            staged.append(stage_sales(new_lines), batch_id)
-            rejected.append(new_lines.where(is_blank(F.col(KEY))), batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.select(*LINE_KEY)) as keys:
+            for log, rows in [(staged, stage_sales(batch)), (rejected, batch.where(is_blank(F.col(KEY))))]:
+                # A line that comes again is an exact copy.
+                lines = rows.distinct()
+                if earlier := log.read(before=batch_id):
+                    lines = lines.join(_lines_among(earlier, keys), list(LINE_KEY), "left_anti")
+                log.append(lines, batch_id)
+
+    return start_query(updates, append, out_dir, STAGED_UPDATES, every)
+
 
-    # A line may come again at any time, so the state grows by the key of every line.
-    with state_on_disk(updates.sparkSession):
-        return start_query(updates.dropDuplicates(LINE_KEY), append, out_dir, STAGED_UPDATES, every)
+def _lines_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys of the stored lines that may be among `keys`. Parquet skips the older deliveries unread."""
+    recent = stored.where(F.col("delivery_id") >= keys.select(F.min("delivery_id")).scalar())
+    return narrow_to_keys(recent.select(*LINE_KEY), keys)
 
 
 def start_loading_files(files: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the typed records of each sound file to `staged_records`, unless its bytes came before.
 
     `seen_files` lists every file with its verdict: `ok`, `resent` or the reason for refusing it.
-    That list is also the memory of what was loaded, so the query keeps no state of its own.
     """
     staged = BatchLog(files.sparkSession, f"{out_dir}/{STAGED_RECORDS}")
     seen = BatchLog(files.sparkSession, f"{out_dir}/{SEEN_FILES}")
