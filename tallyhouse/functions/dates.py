@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import wall_clock
-from tallyhouse.functions.expressions import Reading, compiled_apart, first_match
+from tallyhouse.functions.expressions import Reading, first_match
 from tallyhouse.functions.month_names import MonthNames
 from tallyhouse.functions.text import is_blank, matches_whole
 
@@ -150,7 +150,7 @@ def read_timestamp(column: str, zone: str, months: MonthNames | None = None, zul
     for shape in SHAPES:
         read = _read_instant if zulu_is_utc and shape.name == "zulu" else shape.read
         branches.append((text.contains(shape.mark) & fits(shape.layout), read(text, zone)))
-    return Reading(column, compiled_apart(first_match(branches)), (text != "") & expected)
+    return Reading(column, first_match(branches), (text != "") & expected)
 
 
 @cache

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Literal
 
 from pyspark.sql import Column
@@ -43,14 +44,19 @@ def compiled_apart(value: Column) -> Column:
 class Reading:
     """A text column read as a typed value.
 
-    `expected` tells whether the text claims to hold a value. A null `value` is malformed only
-    then; otherwise the cell is simply blank or none of the reader's business.
+    `parsed` is null where the text gives no value, and `expected` tells whether the text claims to
+    hold one. Only then is a null malformed; otherwise the cell is blank or none of the reader's business.
     """
 
     column: str
-    value: Column
+    parsed: Column
     expected: Column
 
+    @cached_property
+    def value(self) -> Column:
+        """The value, or null."""
+        return compiled_apart(self.parsed)
+
     @property
     def malformed(self) -> Column:
         """Whether the text should have given a value and did not; never null."""
@@ -63,4 +69,4 @@ class Reading:
         if on_error != "raise":
             raise ValueError(f"on_error must be 'raise' or 'null', not {on_error!r}")
         message = F.concat(F.lit(f"Malformed value in {self.column}: "), F.col(self.column))
-        return F.coalesce(self.value, F.when(self.expected, F.raise_error(message)))
+        return compiled_apart(F.coalesce(self.parsed, F.when(self.expected, F.raise_error(message))))

@@ -6,11 +6,12 @@ cached because building an expression takes a call to the JVM for each of its no
 """
 
 from functools import cache
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import Reading, compiled_apart
+from tallyhouse.functions.expressions import Reading
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.text import is_blank, matches_whole
 
@@ -40,12 +41,13 @@ def read_amount(column: str, any_whitespace: bool = False) -> Reading:
     number = F.regexp_replace(column, r"\s", "") if any_whitespace else F.col(column)
     for mark in AMOUNT_MARKS:
         number = F.replace(number, F.lit(mark))
+    # Nearly all amounts are ordinary and begin with a digit, which spares them the pattern.
     castable = (
         F.when(is_blank(number), None)
         .when(_is_ordinary(F.col(column)) & (number >= "0"), number)
         .when(matches_whole(number, _NUMBER), F.regexp_replace(number, _VANISHING, "0"))
     )
-    return Reading(column, compiled_apart(castable.try_cast(AMOUNT)), number != "")
+    return Reading(column, castable.try_cast(AMOUNT), number != "")
 
 
 def decimal_comma_to_point(text: Column) -> Column:
@@ -55,6 +57,6 @@ def decimal_comma_to_point(text: Column) -> Column:
 
 
 def _is_ordinary(text: Column) -> Column:
-    """Whether the text is ASCII, has no exponent and ends in a digit. The cast judges such text correctly."""
+    """Whether the text is ASCII, has no exponent and ends in a digit."""
     is_ascii = F.length(text) == F.octet_length(text)
-    return is_ascii & ~text.contains("e") & ~text.contains("E") & F.ascii(text.substr(-1, 1)).isin(*b"0123456789")
+    return is_ascii & ~text.contains("e") & ~text.contains("E") & text.substr(-1, 1).isin(*digits)

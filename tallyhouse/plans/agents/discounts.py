@@ -75,7 +75,7 @@ def discount_outlier_sales(fact: DataFrame) -> DataFrame:
     """The sales whose discount lies over three interquartile ranges above their product's third quartile."""
     discount, q1, q3 = F.col("discount_amount"), F.col("q1"), F.col("q3")
     sales = materialize(fact.where(discount.isNotNull()).select(KEY, "product_code", AGENT_LIST, discount))
-    fences = (
+    fences = materialize(
         value_positions(sales, "discount_amount", by=["product_code"])
         .groupBy("product_code")
         .agg(quantile("discount_amount", 1, 4).alias("q1"), quantile("discount_amount", 3, 4).alias("q3"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.reuse import narrow_to_keys
 from tallyhouse.plans.agents.performance import as_kpi_report, kpi_sums, rank_agents
 from tallyhouse.plans.mart import layers
 from tallyhouse.plans.mart.fact import (
@@ -186,7 +187,8 @@ class LeaderboardStore(ReportStore):
 class LatestRecordStore:
     """Each sale's last record by the time it was sent, which unlike a maximum shows downward corrections.
 
-    A second table holds every line once, so that `records_seen` ignores lines that come again.
+    A second table holds the key of every line once, and `records_seen` is counted from it afresh, so
+    a line that comes again or a batch that is repeated adds nothing.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -199,20 +201,22 @@ class LatestRecordStore:
 
     def merge(self, staged_updates: DataFrame) -> None:
         """Take in a batch of staged updates."""
-        # A line that comes again is an exact copy.
-        self.lines.upsert(staged_updates.distinct(), keys=staged_updates)
-        counted = self.table.version
-        new_lines = self.lines.read() if counted is None else self.lines.changes(counted)
-        order = ["sent_at", *LINE_KEY]
+        self.lines.upsert(staged_updates.select(*LINE_KEY, KEY).distinct(), keys=staged_updates)
+        lines = narrow_to_keys(self.lines.read(), staged_updates.select(KEY))
+        counts = lines.groupBy(KEY).agg(F.count("*").alias("records_seen"))
         record = F.struct(*[name for name in (*STAGED_COLUMNS, *DELIVERY_COLUMNS) if name != KEY])
-        latest = new_lines.groupBy(KEY).agg(
-            F.max_by(record, F.struct(*order)).alias("record"), F.count("*").alias("records_seen")
+        latest = (
+            staged_updates.select(KEY, record.alias("record"))
+            .groupBy(KEY)
+            .agg(F.max_by("record", _sending_order(F.col("record"))).alias("record"))
         )
+        self.table.upsert(latest.select(KEY, "record.*").join(counts, KEY), _keep_later, keys=staged_updates)
 
-        def keep_later(old: Column, new: Column) -> Column:
-            old_place, new_place = (F.struct(*[row[name].alias(name) for name in order]) for row in (old, new))
-            seen = old["records_seen"] + new["records_seen"]
-            old, new = (row.withField("records_seen", seen) for row in (old, new))
-            return F.when(new_place > old_place, new).otherwise(old)
 
-        self.table.upsert(latest.select(KEY, "record.*", "records_seen"), keep_later, new_lines, self.lines.version)
+def _sending_order(record: Column) -> Column:
+    return F.struct(*[record[name].alias(name) for name in ("sent_at", *LINE_KEY)])
+
+
+def _keep_later(stored: Column, incoming: Column) -> Column:
+    recounted = stored.withField("records_seen", incoming["records_seen"])
+    return F.when(_sending_order(incoming) > _sending_order(stored), incoming).otherwise(recounted)

@@ -81,13 +81,7 @@ class KeyedTable:
         stamped = rows.withColumns({CREATED: F.lit(version), CHANGED: F.lit(version)})
         self._write(self.derive(stamped), version, _SNAPSHOT)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        combine: Combine | None = None,
-        keys: DataFrame | None = None,
-        version: int | None = None,
-    ) -> None:
+    def upsert(self, rows: DataFrame, combine: Combine | None = None, keys: DataFrame | None = None) -> None:
         """Insert the rows with new keys and update the others; `rows` has one row per non-null key.
 
         `combine(stored, incoming)` takes two rows as structs and gives the row to keep, by default
@@ -96,9 +90,9 @@ class KeyedTable:
         keys are shuffled.
         """
         if self.version is None:
-            self.replace(rows, version)
+            self.replace(rows)
             return
-        version = self._next_version(version)
+        version = self._next_version()
         snapshot, change_sets = self._live_parts()
         row = F.struct(*rows.columns)
         stored = self._candidates(snapshot, change_sets, (rows if keys is None else keys).select(*self.key))
@@ -136,7 +130,7 @@ class KeyedTable:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         return snapshots[-1], [part for part in parts if part.version > snapshots[-1].version]
 
-    def _next_version(self, wanted: int | None) -> int:
+    def _next_version(self, wanted: int | None = None) -> int:
         current = self.version
         lowest = 0 if current is None else current + 1
         if wanted is not None and wanted < lowest:

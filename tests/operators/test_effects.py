@@ -1,26 +1,15 @@
 import random
 
-import numpy as np
 import pytest
 
 from tallyhouse.operators.effects import two_way_effects
 from tests.support.compare import rows_of
+from tests.support.ridge import solve_densely
 from tests.support.tables import table
 
 COLUMNS = "agent string, product string, rate double"
 
 
-def solve_densely(observations: list[tuple], penalty: float) -> dict[tuple, float]:
-    """Each factor and label with its adjusted mean, from the normal equations."""
-    labels = sorted({(factor, row[place]) for row in observations for place, factor in enumerate(["agent", "product"])})
-    design = np.zeros((len(observations), len(labels)))
-    for row, (agent, product, _) in zip(design, observations):
-        row[[labels.index(("agent", agent)), labels.index(("product", product))]] = 1
-    rates = np.array([rate for *_, rate in observations])
-    effects = np.linalg.solve(design.T @ design + penalty * np.eye(len(labels)), design.T @ (rates - rates.mean()))
-    return dict(zip(labels, rates.mean() + effects))
-
-
 def test_effects_are_the_exact_minimum_even_if_agents_keep_to_their_products(spark):
     rng = random.Random(2)
     agents = [rng.choice([0, rng.randrange(30), rng.randrange(30)]) for _ in range(6000)]

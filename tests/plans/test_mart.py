@@ -110,3 +110,10 @@ def test_a_stopped_build_cannot_be_opened_and_is_finished_by_the_next(spark, awk
     report = jobs.build_sales_mart(spark, awkward_dir, str(tmp_path))
     assert_same_rows(report, stated_result("build_sales_mart", awkward_dir))
     assert open_mart(spark, str(tmp_path))[layers.FACT].count() == report.first().fact_rows
+
+
+def test_a_later_export_replaces_the_reports_and_an_empty_one_keeps_its_header(spark, small_dir, empty_dir, tmp_path):
+    for data_dir in (small_dir, empty_dir):
+        jobs.export_reports_csv(spark, data_dir, str(tmp_path))
+    written = [file.read_text() for file in tmp_path.glob("revenue_mom/*.csv")]
+    assert written == ["month_kyiv,revenue_total,prev_rev,mom_growth_pct\n"]

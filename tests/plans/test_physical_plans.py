@@ -51,3 +51,10 @@ def test_the_audit_sample_is_cut_down_before_its_shuffle(plan_of):
 def test_sales_that_do_not_matter_are_dropped_before_parsing(plan_of, name):
     (between_scan_and_filter,) = re.findall(r"LeftSemi(.*?)FileScan", plan_of(name, "simple"), re.DOTALL)
     assert "RLIKE" not in between_scan_and_filter
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_the_generated_staging_code_is_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys, strict):
+    JOBS["stage_sales"](spark, small_dir, strict).explain("codegen")
+    (largest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert int(largest_method) < 8000
