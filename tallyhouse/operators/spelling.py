@@ -3,23 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PIECE_LENGTH = 256
 
-def one_edit_links(df: DataFrame, col: str) -> DataFrame:
-    """Edges `a`, `b` that connect exactly the texts reached by chains of single edits.
 
-    An edit inserts, deletes or replaces one code point. Two texts are one edit apart exactly if
-    they share a head and a tail around a gap of at most one character. All texts with the same head
-    and tail are thus mutually linked, and an edge from each to the first of them is enough. They
-    differ only in the gap, so the alphabet bounds their number.
+def one_edit_links(df: DataFrame, key: str, col: str, piece_length: int = PIECE_LENGTH) -> DataFrame:
+    """Edges `a`, `b` between keys that connect exactly the texts reached by chains of single edits.
+
+    `key` is a short value that stands for the text in `col`. An edit inserts, deletes or replaces
+    one code point. Two texts are one edit apart exactly if they share a head and a tail around a gap
+    of at most one character. All texts with the same head and tail are thus mutually linked, and an
+    edge from each to the first of them is enough. They differ only in the gap, so the alphabet
+    bounds their number.
+
+    A long text is taken piece by piece, and what lies around the piece is compared by its SHA-256
+    digest, so that the shuffle does not grow with the square of a text's length.
     """
-    text, cut, gap = F.col("b"), F.col("cut"), F.col("gap")
-    return (
-        df.select(F.col(col).alias("b"))
+    text, gap, start, piece, cut = map(F.col, ("text", "gap", "start", "piece", "cut"))
+    around = F.concat(F.left(text, start), F.substr(text, start + piece_length + gap + 1))
+    pieces = (
+        df.select(F.col(key).alias("b"), F.col(col).alias("text"))
         .distinct()
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .where(F.length(text) >= gap)
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) - gap)))
-        .select(text, F.left(text, cut).alias("head"), F.substr(text, cut + gap + 1).alias("tail"))
-        .select(F.min(text).over(Window.partitionBy("head", "tail")).alias("a"), text)
-        .where(F.col("a") != text)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - gap, F.lit(piece_length))))
+        .select(
+            "b",
+            gap,
+            start,
+            F.substr(text, start + 1, piece_length + gap).alias("piece"),
+            F.sha2(F.nullif(around, F.lit("")), 256).alias("around"),
+        )
+    )
+    return (
+        pieces.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(piece) - gap)))
+        .withColumns({"head": F.left(piece, cut), "tail": F.substr(piece, cut + gap + 1)})
+        .select(F.min("b").over(Window.partitionBy(start, "around", "head", "tail")).alias("a"), "b")
+        .where(F.col("a") != F.col("b"))
     )

@@ -30,11 +30,12 @@ def resolve_agent_names(staged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("staged_rows"))
         .where(is_named_agent())
         .select(AGENT, F.regexp_replace(F.trim(F.lower(AGENT)), " +", " ").alias("plain_name"), "staged_rows")
+        .withColumn("digest", F.unhex(F.sha2("plain_name", 256)))
     )
-    grouped = add_components(names, "plain_name", one_edit_links(names, "plain_name"), "group")
+    grouped = add_components(names, "digest", one_edit_links(names, "digest", "plain_name"), "group")
     most_used = most_common(F.col(AGENT), F.col("staged_rows"))
     groups = grouped.groupBy("group").agg(most_used.alias("canonical_name"), F.count("*").alias("spellings"))
-    return grouped.join(groups, "group").drop("group")
+    return grouped.join(groups, "group").drop("group", "digest")
 
 
 def with_resolved_names(staged: DataFrame) -> DataFrame:

@@ -41,10 +41,12 @@ def test_nodes_without_edges_stand_alone(spark):
     assert sorted(rows_of(found)) == [("x", "x"), ("y", "y")]
 
 
-def test_spelling_links_connect_what_comparing_all_pairs_connects(spark):
+@pytest.mark.parametrize("piece_length", [1, 2, 256])
+def test_spelling_links_connect_what_comparing_all_pairs_connects(spark, piece_length):
     every_word = ["".join(letters) for size in range(7) for letters in product("aб\U0001f600", repeat=size)]
     words = {"", *random.Random(7).sample(every_word, 110)}
-    links = rows_of(one_edit_links(table(spark, "word string", [(word,) for word in words]), "word"))
+    rows = table(spark, "word string", [(word,) for word in words])
+    links = rows_of(one_edit_links(rows, "word", "word", piece_length))
     close_pairs = [pair for pair in combinations(words, 2) if one_edit_apart(*pair)]
     assert all(one_edit_apart(*link) for link in links)
     assert smallest_connected(words, links) == smallest_connected(words, close_pairs)

@@ -41,3 +41,11 @@ def test_one_sale_with_very_many_agents_makes_no_team(spark, tmp_path):
     second_meeting = [sale("R2", sales_agent_name=f"agent {number}") for number in (7, 8)]
     teams = jobs.agent_teams(spark, write_data_folder(tmp_path, sales_export=crowd + second_meeting))
     assert sorted(rows_of(teams.where("team_size > 1"))) == [("agent 7", "agent 7", 2, 1), ("agent 8", "agent 7", 2, 1)]
+
+
+def test_very_long_names_are_compared_whole(spark, tmp_path):
+    name = "".join(map(str, range(20_000)))
+    names = [name, name[:70_000] + name[70_001:], f"x{name[1:-1]}x"]
+    data_dir = write_data_folder(tmp_path, sales_export=[sale("R1", sales_agent_name=name) for name in names])
+    spellings = dict(rows_of(jobs.resolve_agent_names(spark, data_dir), AGENT, "spellings"))
+    assert [spellings[name] for name in names] == [2, 2, 1]
