@@ -96,7 +96,7 @@ def _read_without_z(text: Column, _zone: str) -> Column:
 def _read_instant(text: Column, zone: str) -> Column:
     # The cast takes a zone only after seconds.
     with_seconds = F.when(text.substr(17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return wall_clock(with_seconds.try_cast("timestamp"), zone)
+    return wall_clock(with_seconds.try_cast("timestamp_ltz"), zone)
 
 
 def _read_month_name(text: Column, months: MonthNames) -> Column:

@@ -1,6 +1,7 @@
 WITH @export_layers,
 seats AS (
-    SELECT reference_id, sales_agent_name AS agent, revenue_total, count(*) OVER (PARTITION BY sales_agent_name) AS workload
+    SELECT reference_id, sales_agent_name AS agent, revenue_total,
+        count(*) OVER (PARTITION BY sales_agent_name) AS workload
     FROM credited
     WHERE @named_agent AND trim(reference_id, '0 ') <> ''
 )

@@ -8,7 +8,8 @@ quartiles AS (
         GROUP BY ALL
     )
 )
-SELECT reference_id, product_code, sales_agent_list, discount_amount, q1, q3, q3 + 3 * (q3::DECIMAL(20, 4) - q1) AS upper_fence
+SELECT reference_id, product_code, sales_agent_list, discount_amount, q1, q3,
+    q3 + 3 * (q3::DECIMAL(20, 4) - q1) AS upper_fence
 FROM fact
 JOIN quartiles USING (product_code)
 WHERE discount_amount > upper_fence

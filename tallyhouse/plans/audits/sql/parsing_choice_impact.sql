@@ -27,7 +27,8 @@ alternative AS (
     FROM reread
     GROUP BY reference_id
 )
-SELECT reference_id, order_ts_kyiv, alt_order_ts_kyiv, days_to_refund, alt_days_to_refund, revenue_total, alt_revenue_total
+SELECT reference_id, order_ts_kyiv, alt_order_ts_kyiv, days_to_refund, alt_days_to_refund, revenue_total,
+    alt_revenue_total
 FROM fact
 JOIN alternative USING (reference_id)
 WHERE order_ts_kyiv IS DISTINCT FROM alt_order_ts_kyiv

@@ -4,7 +4,8 @@ SELECT
         [regexp_extract(
             COLUMNS('date'),
             '^[[:space:]]*(\d{4}-\d\d-\d\d)'
-                || '(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?[[:space:]]*$',
+                || '(?:[ T]((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d{1,6})?)?'
+                || '(?:Z|[+-]\d\d(?::?\d\d)?)?)?[[:space:]]*$',
             ['ymd', 'hm', 'secs']
         )],
         lambda w: CASE WHEN w.ymd >= '0001' THEN

@@ -15,7 +15,8 @@ WITH listed AS (
 valued AS (
     SELECT
         *,
-        list_transform(date_texts, lambda t, i: if(i = 3 AND (@names_month), (@month_name_value), (@date_value))) AS times,
+        list_transform(date_texts, lambda t,
+            i: if(i = 3 AND (@names_month), (@month_name_value), (@date_value))) AS times,
         list_transform(amount_texts, lambda t: (@amount_value)) AS amounts,
         list_transform(count_texts, lambda t: (@count_value)) AS counts,
         list_transform([has_chargeback, has_refund], lambda t: (@flag_value)) AS flags,

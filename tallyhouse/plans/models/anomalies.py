@@ -35,7 +35,7 @@ SHOWN_COLUMNS = ("product_code", AGENT_LIST, "order_ts_kyiv", "original_amount",
 
 
 def unusual_sales(fact: DataFrame) -> DataFrame:
-    """Every sale with its `unusual_rank`, its `surprise_bits` and the aspect that adds most to them.
+    """Every sale by its `unusual_rank`, with its `surprise_bits` and the aspect that adds most to them.
 
     `fact` must also hold `sales_agents`. Of a sale's several agents, the most surprising counts.
     """
@@ -49,16 +49,17 @@ def unusual_sales(fact: DataFrame) -> DataFrame:
         .groupBy(KEY)
         .agg((sum(map(or_zero, worst)) / 1000).alias("surprise_bits"), main["name"].alias("main_reason"))
     )
-    # Most sales surprise nobody and share the last rank, so only the others are sorted.
+    # Most sales surprise nobody and share the last rank, so only the others are ranked.
     ranked = materialize(add_rank(scores, [F.desc("surprise_bits")], "unusual_rank"))
     last_rank = ranked.select(F.count("*") + 1).scalar()
-    return sales.join(ranked, KEY, "left").select(
+    report = sales.join(ranked, KEY, "left").select(
         KEY,
         F.coalesce("unusual_rank", last_rank).alias("unusual_rank"),
         or_zero("surprise_bits").alias("surprise_bits"),
         "main_reason",
         *SHOWN_COLUMNS,
     )
+    return report.orderBy("unusual_rank", KEY)
 
 
 def _traits() -> dict[str, Column]:

@@ -20,5 +20,6 @@ SELECT
         SELECT sum(chargebacks) / sum(sales_count) FROM monthly
         WHERE source = this.source AND sale_month BETWEEN this.sale_month - INTERVAL 2 MONTH AND this.sale_month
     ) AS rate_3m,
-    (SELECT ifnull(max(months), 0) FROM runs WHERE source = this.source AND sale_month = this.sale_month) AS months_over_limit
+    (SELECT ifnull(max(months), 0) FROM runs
+        WHERE source = this.source AND sale_month = this.sale_month) AS months_over_limit
 FROM monthly AS this

@@ -18,7 +18,8 @@ SELECT
     sum(earlier_revenue) FILTER (days_ago < 7) AS revenue_7d,
     sum(earlier_revenue) FILTER (days_ago < 28) AS revenue_28d,
     CASE WHEN count(DISTINCT earlier_revenue) FILTER (days_ago > 0) > 1 THEN
-        (revenue_total - avg(earlier_revenue) FILTER (days_ago > 0)) / stddev_samp(earlier_revenue) FILTER (days_ago > 0)
+        (revenue_total - avg(earlier_revenue) FILTER (days_ago > 0))
+            / stddev_samp(earlier_revenue) FILTER (days_ago > 0)
     END AS z_score
 FROM looking_back
 GROUP BY source, sale_date, sales_count, revenue_total

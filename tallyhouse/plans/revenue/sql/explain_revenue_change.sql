@@ -11,7 +11,8 @@ compared AS (
         count(*) FILTER (sale_month = this_month) AS sales_count,
         count(*) FILTER (sale_month = earlier_month) AS prev_sales_count,
         sum(if(sale_month = this_month, revenue_total, -revenue_total)) AS revenue_change,
-        (sales_count - prev_sales_count) * (sum(revenue_total) FILTER (sale_month = earlier_month) * 10000)::HUGEINT AS units
+        (sales_count - prev_sales_count) * (sum(revenue_total) FILTER (sale_month = earlier_month) * 10000)::HUGEINT
+            AS units
     FROM steps
     JOIN sales ON sale_month BETWEEN earlier_month AND this_month
     GROUP BY this_month, product_code

@@ -1,7 +1,8 @@
 WITH @export_layers,
 monthly AS (
     SELECT sale_month, count(reference_id) AS sales_count, ifnull(sum(revenue_total), 0) AS revenue_total
-    FROM (SELECT unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month FROM sales)
+    FROM (SELECT unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month
+        FROM sales)
     LEFT JOIN sales USING (sale_month)
     GROUP BY ALL
 )

@@ -2,7 +2,8 @@ WITH @export_layers,
 placed AS (
     SELECT
         revenue_total AS revenue,
-        ((row_number() OVER (ORDER BY revenue_total DESC, reference_id) - 1) * 100 // count(*) OVER () + 1)::INT AS percentile_no
+        ((row_number() OVER (ORDER BY revenue_total DESC, reference_id) - 1) * 100
+            // count(*) OVER () + 1)::INT AS percentile_no
     FROM fact
 )
 SELECT

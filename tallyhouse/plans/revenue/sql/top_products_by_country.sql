@@ -1,6 +1,7 @@
 WITH @export_layers,
 products AS (
-    SELECT country, year(sale_date)::INT AS sale_year, product_name, count(*) AS sales_count, sum(revenue_total) AS revenue_total
+    SELECT country, year(sale_date)::INT AS sale_year, product_name, count(*) AS sales_count,
+        sum(revenue_total) AS revenue_total
     FROM sales
     WHERE sale_date IS NOT NULL
     GROUP BY ALL

@@ -12,7 +12,8 @@ states AS (
 ),
 versions AS (
     SELECT * EXCLUDE (tracked)
-    FROM (SELECT *, (revenue_total, has_refund, has_chargeback, subscription_end_ts_kyiv)::VARCHAR AS tracked FROM states)
+    FROM (SELECT *, (revenue_total, has_refund, has_chargeback, subscription_end_ts_kyiv)::VARCHAR AS tracked
+        FROM states)
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY reference_id ORDER BY moment)
 )
 SELECT

@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.crossJoin.enabled": "false",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

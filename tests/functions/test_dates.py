@@ -29,6 +29,7 @@ READABLE = {
     "02.03.2022 08:00": ("dotted", "2022-03-02 08:00"),
     "29.02.2024": ("dotted", "2024-02-29"),
 }
+# Made-up dates, damaged on purpose.
 MALFORMED = [
     "июнь 1, 2022, 20:11",
     "мартобря 8, 2022",

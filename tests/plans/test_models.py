@@ -166,6 +166,6 @@ def test_planted_oddities_outrank_ordinary_sales_and_name_their_reason(spark):
         made("year_for_product", order_date_kyiv="2012-01-01"),
     ]
     sales = fact_with_agents(stage_sales(frame(spark, "sales_export", [*ordinary, *planted])))
-    ranked = rows_of(anomalies.unusual_sales(sales).orderBy("unusual_rank"), KEY, "main_reason")
+    ranked = rows_of(anomalies.unusual_sales(sales), KEY, "main_reason")
     assert set(ranked[: len(planted)]) == {(row[KEY], row[KEY]) for row in planted}
     assert [reason for _, reason in ranked[len(planted) :]] == [None] * len(ordinary)

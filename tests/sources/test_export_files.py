@@ -23,7 +23,7 @@ def rescued_by_python(file_id: int, content: bytes) -> list[tuple]:
     """What is to be rescued from a file according to Python's CSV reader; nothing if it loads anyway."""
     is_utf8 = content.decode("utf-8", "ignore").encode() == content
     encoding = "utf-16le" if content.startswith(b"\xff\xfe") else "utf-8" if is_utf8 else "windows-1251"
-    text = content.decode(encoding, "replace").removeprefix("﻿")
+    text = content.decode(encoding, "replace").removeprefix("\ufeff")
     for delimiter in ";,":
         header, *records = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))) or [[]]
         whole = [dict(zip(header, record)) for record in records if len(record) == len(HEADERS)]
@@ -83,7 +83,7 @@ def test_recovery_marks_undecodable_bytes_and_accounts_for_what_it_cannot_save(s
     ]
     data_dir = write_data_folder(tmp_path, export_files=[landed(*file) for file in enumerate(contents)])
     rescued = jobs.recover_refused_files(spark, data_dir)
-    assert sorted(rows_of(rescued, "file_id", "reference_id")) == [(0, "Відділ�"), (1, "R2")]
+    assert sorted(rows_of(rescued, "file_id", "reference_id")) == [(0, "Відділ\ufffd"), (1, "R2")]
     assert rows_of(spark.table("damaged_records"), "file_id", "record_no", "record") == [(1, 2, "too,short")]
     assert rows_of(spark.table("unreadable_files"), "file_id") == [(2,)]
 
