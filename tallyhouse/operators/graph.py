@@ -1,79 +1,58 @@
 """Connected components of a graph given as a table of edges.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): each node merges into whichever of itself and its neighbours hashes
-lowest. Every step is expected to remove a fixed share of the nodes, whatever the graph's shape, so
-long chains take logarithmically many steps. Once few edges are left, one task finishes them.
+Large-star and small-star steps alternate (Kiveris et al., "Connected components in MapReduce and
+beyond", 2014) until every component is a star around its smallest node. The edges never become
+more, and a chain takes logarithmically many steps. Hubs are reduced before each shuffle and salted
+in each join, so no task gets all the edges of one node.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import record
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 
-EDGES_PER_TASK = 250_000
 
-
-def add_components(
-    nodes: DataFrame, col: str, edges: DataFrame, out: str, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def add_components(nodes: DataFrame, col: str, edges: DataFrame, out: str) -> DataFrame:
     """Add to each row the smallest node that its `col` is connected to by the edges `a`, `b`."""
-    labels = connected_components(edges, edges_per_task).toDF(col, out)
+    labels = _stars(edges).toDF(col, out)
     return nodes.join(labels, col, "left").select(*nodes.columns, F.coalesce(out, col).alias(out))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of the edges `a`, `b`, with the smallest node of its `component`."""
-    remaining = materialize(edges.select("a", "b"))
-    merges: list[DataFrame] = []
-    while remaining.count() > edges_per_task:
-        merges.append(materialize(_pick_representatives(remaining, seed=len(merges))))
-        remaining = materialize(_contract(remaining, merges[-1]))
-
-    labels = _finish(remaining)
-    if not merges:
-        return materialize(labels)
-    for merge in reversed(merges):
-        expanded = merge.join(labels.toDF("into", "component"), "into", "left")
-        labels = materialize(expanded.select("node", F.coalesce("component", "into").alias("component")))
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").select("node", F.col("smallest").alias("component"))
-
-
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the neighbour or itself that it merges `into`. A hub is reduced before the shuffle."""
-    lower_end = F.least(*[record(hash=F.xxhash64(F.lit(seed), end), into=F.col(end)) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["into"].alias("into"))
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The distinct edges between different representatives."""
-    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
-    return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph known to be small by union-find in one task."""
-
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parents[high] = low
-        if parents:
-            columns = [pa.array(values, batch["a"].type) for values in (list(parents), [*map(root, parents)])]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return add_components(nodes, "node", edges, "component")
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """An edge from every node `high` to the smallest node `low` of its component, if that is another."""
+    ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    links = materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("smallest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours on to its smallest neighbour."""
+    joined = salted_join(links, _smallest_neighbours(links).toDF("low", "smallest"), ["low"], ["high"], "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node's smaller neighbours, and the node itself, to the smallest of them."""
+    joined = salted_join(links, _smallest_neighbours(links), ["high"], ["low"])
+    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -25,13 +25,12 @@ def one_edit_apart(one: str, other: str) -> bool:
     return any(longer[:place] + longer[place + 1 :] == shorter for place in range(len(longer)))
 
 
-@pytest.mark.parametrize("edges_per_task", [40, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, edges_per_task):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     rng = random.Random(5)
     chain, hub = [(node + 1, node) for node in range(200)], [(1200, node) for node in range(1000, 1200)]
     scattered = [(rng.randrange(2000, 2150), rng.randrange(2000, 2150)) for _ in range(90)]
     edges = [*chain, *hub, *scattered, *scattered[:10], (5000, 5000)]
-    found = rows_of(connected_components(table(spark, "a long, b long", edges), edges_per_task))
+    found = rows_of(connected_components(table(spark, "a long, b long", edges)))
     assert sorted(found) == sorted(smallest_connected({node for edge in edges for node in edge}, edges).items())
 
 
