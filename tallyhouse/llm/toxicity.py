@@ -1,5 +1,6 @@
 """Score documents for toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,17 +16,18 @@ from tallyhouse.llm.toxicity_features import FOLDS, Lexicon, describe, learn_lex
 from tallyhouse.llm.vectors import as_lists
 from tallyhouse.operators.reuse import cached, materialize
 
-CALIBRATION_FOLDS = 2
 EXAMPLES_PER_TASK = 50_000
+# An isotonic curve is flat in stretches. So much of the trees' own score is mixed in to keep their order there.
+RAW_SHARE = 0.001
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, trees and their calibration. Without examples of both kinds there is only the `base_rate`."""
+    """A lexicon, two `boosters` and their calibration. Without enough examples there is only the `base_rate`."""
 
     base_rate: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
+    boosters: tuple[GBTClassificationModel, ...] = ()
     calibration: IsotonicRegressionModel | None = None
 
     @classmethod
@@ -36,8 +38,9 @@ class ToxicityModel:
 
         Labels that are null or have no document are ignored. Equal texts are one example, toxic if
         at least half their labels say so. The examples are split into folds by their text. Each is
-        described by the lexicon of the other folds, as an unseen text will be; the trees learn from
-        three quarters of the folds and are calibrated on the rest.
+        described by the lexicon of the other folds, as an unseen text will be. Each half of the folds
+        trains trees of its own, and the calibration learns from how they score the other half. If a
+        half lacks toxic or harmless examples, every text gets the share of toxic ones.
         """
         prepare_workers(docs.sparkSession)
         known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
@@ -45,11 +48,9 @@ class ToxicityModel:
         sample = sample_documents(docs.select("doc_id", _valid_text().alias("text")), eligible, max_examples)
         distinct = sample.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
         examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
-        for_trees = F.col("fold") >= CALIBRATION_FOLDS
-        count, base_rate, kinds = examples.agg(
-            F.count("*"), F.avg("toxic"), F.count_distinct(F.when(for_trees, F.col("toxic")))
-        ).first()
-        if kinds < 2:
+        half = F.col("fold") % 2
+        count, base_rate, kinds = examples.agg(F.count("*"), F.avg("toxic"), F.count_distinct(half, "toxic")).first()
+        if kinds < 4:
             return cls(base_rate or 0.0)
 
         lexicon = learn_lexicon(examples)
@@ -60,12 +61,10 @@ class ToxicityModel:
             booster = GBTClassifier(
                 labelCol="toxic", maxIter=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=3, stepSize=0.2, seed=0
             )
-            boosted = booster.setCheckpointInterval(-1).fit(table.where(for_trees))
-            unseen = _add_raw_score(table.where(~for_trees), boosted).select("raw_score", F.col("toxic").cast("double"))
-            # These two points make the curve span 0 to 1 even if the held-out folds lack a kind of example.
-            ends = docs.sparkSession.range(2, numPartitions=1).select(*[F.col("id").cast("double")] * 2)
-            curve = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", predictionCol="toxicity")
-            return cls(base_rate, lexicon, boosted, curve.fit(unseen.union(ends)))
+            boosters = tuple(booster.setCheckpointInterval(-1).fit(table.where(half == own)) for own in (0, 1))
+            first, second = (_add_raw_score(table.where(half != own), [boosters[own]]) for own in (0, 1))
+            curve = IsotonicRegression(featuresCol="raw_score", labelCol="toxic", predictionCol="calibrated")
+            return cls(base_rate, lexicon, boosters, curve.fit(first.union(second)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `toxicity`, the probability from 0 to 1 that a row is toxic, judged by its whole `text` alone.
@@ -73,12 +72,13 @@ class ToxicityModel:
         Null and empty texts are scored as texts without words. Every row is scored on its own,
         with or without an id, and nothing is shuffled.
         """
-        if self.trees is None:
+        if not self.boosters:
             return docs.withColumn("toxicity", F.lit(self.base_rate))
         docs = docs.drop("toxicity")
         features = array_to_vector(_features(docs, self.lexicon, F.lit(FOLDS)))
         described = docs.select(F.struct("*").alias("row"), features.alias("features"))
-        return self.calibration.transform(_add_raw_score(described, self.trees)).select("row.*", "toxicity")
+        toxicity = ((1 - RAW_SHARE) * F.col("calibrated") + RAW_SHARE * F.col("raw_score")).alias("toxicity")
+        return self.calibration.transform(_add_raw_score(described, self.boosters)).select("row.*", toxicity)
 
 
 def _valid_text() -> Column:
@@ -96,5 +96,10 @@ def _features(docs: DataFrame, lexicon: Lexicon, fold: Column) -> Column:
     return features(_valid_text(), fold)
 
 
-def _add_raw_score(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(described).select(*described.columns, vector_to_array("probability")[1].alias("raw_score"))
+def _add_raw_score(described: DataFrame, boosters: Sequence[GBTClassificationModel]) -> DataFrame:
+    """Add the boosters' mean probability."""
+    scored = described.withColumn("raw_score", F.lit(0.0))
+    added = (F.col("raw_score") + vector_to_array("probability")[1] / len(boosters)).alias("raw_score")
+    for booster in boosters:
+        scored = booster.transform(scored).select(*described.columns, added)
+    return scored

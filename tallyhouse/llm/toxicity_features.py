@@ -12,20 +12,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import offsets_of, owners_of, unwrap_bytes, wrap_bytes
+from tallyhouse.llm.vectors import as_lists, as_matrix
 from tallyhouse.llm.words import byte_table, split_words, translate
+from tallyhouse.operators.reuse import materialize
 
 FOLDS = 8
-MAX_LEXICON_TERMS = 200_000
+MAX_LEXICON_TERMS = 50_000
 MAX_TERM_LETTERS = 40
-STEM_LETTERS = 5
-# The log-likelihood ratio that a term needs for each tier, and the share of its documents that must be toxic.
+STEM_LETTERS = (3, 5, 7)
+# The log-likelihood ratio that a term needs for each tier, and the share of its uses that must be toxic.
 TIER_EVIDENCE = (4.0, 8.0, 14.0)
 MIN_TOXIC_SHARE = 0.6
-NEARBY_WORDS = 5
+NEARBY_WORDS, PASSAGE_WORDS = 5, 50
 
 # Pronouns of the second person in English, German, French and Spanish.
 SECOND_PERSON = """
@@ -40,8 +42,10 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!":
 _TIERS = range(1, len(TIER_EVIDENCE) + 1)
 FEATURES = (
     *(f"{kind}_density_{tier}" for kind in ("word", "stem") for tier in _TIERS),
+    "weighted_density",
     "lexicon_hits",
     "distinct_lexicon_hits",
+    "worst_passage_hits",
     "second_person_density",
     "second_person_proximity",
     "capital_share",
@@ -87,7 +91,7 @@ class _Words:
         stays = ~stretched & (translate(letters, _PUNCTUATION) == 0)
         plain = wrap_bytes(letters[stays], offsets_of(stays)[bounds]).view(pa.large_string())
         self.plain = pc.utf8_slice_codeunits(plain, 0, MAX_TERM_LETTERS)
-        self.stems = pc.utf8_replace_slice(self.plain, STEM_LETTERS, MAX_TERM_LETTERS, "-")
+        self.stems = [pc.utf8_replace_slice(self.plain, length, MAX_TERM_LETTERS, "-") for length in STEM_LETTERS]
         altered = _sums(~stays | (letters != data), bounds) > 0
         self.obfuscated = altered & (_sums(translate(data, _LETTERS), bounds) > 0)
 
@@ -99,33 +103,20 @@ class _Words:
 
 def learn_lexicon(examples: DataFrame) -> Lexicon:
     """The lexicon of a stored table of `text`, `toxic` (0 or 1) and `fold`; at most `MAX_LEXICON_TERMS` terms."""
+    counts = examples.mapInArrow(_count_uses, "term string, group int, uses long")
+    by_group = [F.sum(F.when(F.col("group") == group, F.col("uses")).otherwise(0)) for group in range(2 * FOLDS)]
+    terms = materialize(counts.groupBy("term").agg(F.array(*by_group).alias("uses")))
+    totals = np.array([total or 0 for total in terms.agg(*(F.sum(F.col("uses")[n]) for n in range(2 * FOLDS))).first()])
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _Words(batch["text"])
-            group = batch["toxic"].to_numpy() * FOLDS + batch["fold"].to_numpy()
-            for terms in (words.plain.dictionary_encode(), words.stems.dictionary_encode()):
-                pairs = _distinct(terms.indices.to_numpy().astype(np.int64)[words.code] << 32 | words.text)
-                keys, documents = np.unique(pairs >> 32 << 32 | group[pairs.astype(np.int32)], return_counts=True)
-                term = terms.dictionary.take(keys >> 32).cast(pa.string())
-                yield pa.record_batch({"term": term, "group": keys.astype(np.int32), "documents": documents})
-
-    counts = examples.mapInArrow(count_documents, "term string, group int, documents long")
-    sums = [F.sum(F.when(F.col("group") == group, F.col("documents")).otherwise(0)) for group in range(2 * FOLDS)]
-    totals = np.array([total or 0 for total in counts.agg(*sums).first()]).reshape(2, FOLDS)
-    by_term = counts.groupBy("term").agg(F.array(*sums).alias("by_group"))
-    clean, toxic = ([F.col("by_group")[label * FOLDS + fold] for fold in range(FOLDS)] for label in (0, 1))
-    by_term = by_term.withColumns({"clean": sum(clean), "toxic": sum(toxic)}).where(F.col("toxic") > 1)
-    evidence = [
-        _evidence(F.col("clean") - clean[fold], F.col("toxic") - toxic[fold], totals.sum(axis=1) - totals[:, fold])
-        for fold in range(FOLDS)
-    ]
-    evidence.append(_evidence(F.col("clean"), F.col("toxic"), totals.sum(axis=1)))
-    rated = by_term.select("term", F.array(*evidence).alias("evidence"))
-    listed = rated.where(F.array_max("evidence") >= TIER_EVIDENCE[0])
-    found = listed.orderBy(F.array_max("evidence").desc(), "term").limit(MAX_LEXICON_TERMS).toArrow()
-    tiers = np.digitize(pc.list_flatten(found["evidence"]).to_numpy(), TIER_EVIDENCE).astype(np.int8)
-    return Lexicon(found["term"].combine_chunks().cast(pa.large_string()), tiers.reshape(-1, FOLDS + 1))
+    @F.arrow_udf("array<double>")
+    def evidence(uses: pa.Array) -> pa.Array:
+        return as_lists(_evidence(as_matrix(uses, 2 * FOLDS), totals))
+
+    rated = terms.select("term", evidence("uses").alias("evidence"))
+    best = rated.orderBy(F.array_max("evidence").desc(), "term").limit(MAX_LEXICON_TERMS).toArrow()
+    tiers = np.digitize(as_matrix(best["evidence"], FOLDS + 1), TIER_EVIDENCE).astype(np.int8)
+    listed = tiers.any(axis=1)
+    return Lexicon(best["term"].filter(listed).combine_chunks().cast(pa.large_string()), tiers[listed])
 
 
 def describe(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray:
@@ -133,9 +124,10 @@ def describe(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray
     words = _Words(texts)
     code, offsets = words.code, words.offsets
     lengths = np.diff(offsets).clip(min=1)
-    word_tiers, stem_tiers = (lexicon.tiers_of(terms)[code, folds[words.text]] for terms in (words.plain, words.stems))
+    word_tiers = lexicon.tiers_of(words.plain)[code, folds[words.text]]
+    stem_tiers = np.maximum.reduce([*map(lexicon.tiers_of, words.stems)])[code, folds[words.text]]
     hits = np.maximum(word_tiers, stem_tiers) > 1
-    hit_texts = words.text[hits].astype(np.int64)
+    places, hit_texts = np.flatnonzero(hits), words.text[hits].astype(np.int64)
     pronouns = pc.is_in(words.plain, pa.array(SECOND_PERSON, pa.large_string())).to_numpy(zero_copy_only=False)[code]
     capitals, letters = words.count(_CAPITALS), words.count(_LETTERS)
 
@@ -145,10 +137,12 @@ def describe(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray
     return np.column_stack(
         [
             *(rate(tiers >= tier) for tiers in (word_tiers, stem_tiers) for tier in _TIERS),
+            rate(word_tiers**2 + stem_tiers**2),
             _sums(hits, offsets),
             np.bincount(_distinct(hit_texts << 32 | code[hits]) >> 32, minlength=len(texts)),
+            _most_in_a_passage(places, hit_texts, offsets),
             rate(pronouns),
-            np.bincount(hit_texts, _closeness(np.flatnonzero(hits), pronouns, words.text), len(texts)) / lengths,
+            np.bincount(hit_texts, _closeness(places, pronouns, words.text), len(texts)) / lengths,
             _sums(capitals[code], offsets) / _sums(letters[code], offsets).clip(min=1),
             rate(((capitals > 2) & (capitals == letters))[code]),
             rate(words.count(_EXCLAMATION)[code]),
@@ -159,15 +153,42 @@ def describe(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray
     )
 
 
-def _evidence(clean: Column, toxic: Column, totals: np.ndarray) -> Column:
-    """The log-likelihood ratio of a term's own toxic share against that of all terms, if it is high enough.
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's uses by `group` of label and fold. A text uses a word once, however often it repeats it."""
+    for batch in batches:
+        words = _Words(batch["text"])
+        plain = words.plain.dictionary_encode().indices.to_numpy()
+        spelling = np.unique(plain, return_index=True)[1][plain]
+        used = _distinct(spelling[words.code] << 32 | words.text)
+        group = (batch["toxic"].to_numpy() * FOLDS + batch["fold"].to_numpy())[used.astype(np.int32)]
+        for terms in map(pc.dictionary_encode, (words.plain, *words.stems)):
+            keys, uses = np.unique_counts(terms.indices.to_numpy().astype(np.int64)[used >> 32] << 32 | group)
+            term = terms.dictionary.take(keys >> 32).cast(pa.string())
+            yield pa.record_batch({"term": term, "group": keys.astype(np.int32), "uses": uses})
+
+
+def _evidence(uses: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each term's toxic share against that of all terms, if the share is high enough.
 
     Measuring against all terms rather than all documents allows for toxic texts being longer or shorter.
     """
-    usual = float((totals[1] + 1) / (totals.sum() + 2))
-    share = toxic / F.greatest(clean + toxic, F.lit(1))
-    ratio = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0.0))
-    return F.when((toxic > 1) & (share >= max(MIN_TOXIC_SHARE, usual)), ratio).otherwise(0.0)
+
+    def without_each_fold(by_group: np.ndarray) -> np.ndarray:
+        by_fold = np.pad(by_group.reshape(-1, 2, FOLDS), ((0, 0), (0, 0), (0, 1)))
+        return (by_fold.sum(axis=2, keepdims=True) - by_fold).swapaxes(0, 1)
+
+    (clean, toxic), (all_clean, all_toxic) = without_each_fold(uses), without_each_fold(totals)
+    usual, share = (all_toxic + 1) / (all_clean + all_toxic + 2), toxic / (clean + toxic).clip(min=1)
+    ratio = toxic * np.log(np.where(toxic, share / usual, 1)) + clean * np.log(np.where(clean, (1 - share) / (1 - usual), 1))
+    return np.where((toxic > 1) & (share >= usual.clip(min=MIN_TOXIC_SHARE)), ratio, 0)
+
+
+def _most_in_a_passage(places: np.ndarray, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the most of the places that lie within `PASSAGE_WORDS`. No length of text dilutes this."""
+    ends = np.minimum(places + PASSAGE_WORDS, offsets[text + 1])
+    most = np.zeros(len(offsets) - 1, np.int64)
+    np.maximum.at(most, text, places.searchsorted(ends) - np.arange(len(places)))
+    return most
 
 
 def _closeness(places: np.ndarray, marked: np.ndarray, text: np.ndarray) -> np.ndarray:

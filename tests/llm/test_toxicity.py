@@ -36,7 +36,7 @@ def test_features_worked_out_by_hand():
     assert dict(zip(FEATURES, first)) == pytest.approx(
         dict.fromkeys(["word_density_1", "word_density_2", "word_density_3"], 2 / 5)
         | {"stem_density_1": 3 / 5, "stem_density_2": 0, "stem_density_3": 0}
-        | {"lexicon_hits": 2, "distinct_lexicon_hits": 2}
+        | {"weighted_density": (2 * 9 + 3) / 5, "lexicon_hits": 2, "distinct_lexicon_hits": 2, "worst_passage_hits": 2}
         | {"second_person_density": 1 / 5, "second_person_proximity": (1 / 2 + 1 / 4) / 5}
         | {"capital_share": 3 / 26, "shouted_word_rate": 1 / 5, "exclamation_rate": 2 / 5, "punctuation_rate": 9 / 5}
         | {"obfuscation_rate": 2 / 5, "obfuscated_hit_rate": 2 / 5}
@@ -47,7 +47,7 @@ def test_features_worked_out_by_hand():
 
 def test_the_lexicon_holds_the_insults_and_disguises_do_not_hide_them(spark, model):
     strong = {term for term, tiers in zip(model.lexicon.terms.to_pylist(), model.lexicon.tiers) if tiers[-1] == 3}
-    assert strong == {*INSULTS, "snorf-", "gribb-", "wazzo-"}
+    assert strong == {*INSULTS, *(f"{insult[:letters]}-" for insult in INSULTS for letters in (3, 5, 7))}
     clean = prose(random.Random(1), 5)
     scored = model.score(documents(spark, [(1, clean), (2, f"{clean} SN0RFL3!!! w.a.z.z.o.c.k")]))
     (_, harmless), (_, abusive) = sorted(rows_of(scored, "doc_id", "toxicity"))
