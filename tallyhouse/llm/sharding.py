@@ -159,8 +159,6 @@ class ShardedTable:
         return {(path, byte): count for path, byte, count in counted.collect()}
 
     def _scan(self, files: Sequence[ShardFile]) -> DataFrame:
-        if not files:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in files]
         return self.spark.read.schema(self.schema).parquet(*literal_paths)
 
