@@ -5,17 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEYS = 1000
+SAMPLE_ONE_IN = 64
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `table`, which has few rows per key, to `rows` without bringing a key's rows into one task.
+    """Join `table`, which has few rows per key, to `rows` without bringing a hot key's rows into one task.
 
-    Each row gets one of as many salts as there are shuffle partitions, from the columns `spread_by`.
-    A row of `table` is copied only for the salts that its key occurs with, so rare keys cost one
-    copy. `rows` is read twice and should be stored or cheap.
+    The `HOT_KEYS` most frequent keys of a sample are broadcast. Their rows are spread over salts by
+    the columns `spread_by`, up to one salt per shuffle partition, and their rows of `table` are
+    copied to each. Any other key holds under a thousandth of the rows and is joined as it is. The
+    sample decides only where rows meet, never the result. `rows` is read twice and should be
+    stored or cheap.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    keys, draw = list(keys), F.xxhash64(*spread_by)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.where(F.pmod(F.shiftright(draw, 32), F.lit(SAMPLE_ONE_IN)) == 0)
+    frequent = sampled.groupBy(keys).agg(F.count("*").alias("_salts")).where(F.col("_salts") > 1)
+    hot = F.broadcast(frequent.orderBy(F.desc("_salts"), *keys).limit(HOT_KEYS))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(partitions))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(draw, salts))
+    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
