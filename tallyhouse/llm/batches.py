@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import tallyhouse
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -1,19 +1,21 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's states are contexts of varying length. Its candidates are the contexts that are frequent
-enough, which bounds their number. A candidate is retained if what follows it diverges from what its
-next shorter retained suffix predicts, and its distribution is then smoothed towards that one. The
-root is the unigram distribution with half a count added. A token is scored by the longest retained
-suffix of the words before it.
-
-The tree is broadcast. The counts of what follows each state cover the whole vocabulary and grow
-with the corpus, so they stay in shards. Words are told apart by 64-bit hashes.
+The tree's states are contexts of varying length. Its root is the unigram distribution with half a
+count added. Each level is grown from one count of the whole corpus: the frequent word sequences of
+one length are the candidate contexts, and those one word longer tell what follows them. A candidate
+is retained if that diverges from what its next shorter suffix predicts, and its distribution is
+smoothed towards the suffix's. A token is scored by the longest retained suffix of the words before it.
+
+Few sequences can be frequent, so the levels are broadcast. The root's counts cover the whole
+vocabulary and grow with the corpus; they stay a table, to which the rare words of each text are
+joined. Words are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,128 +26,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.batches import owners_of
-from tallyhouse.llm.shard_counts import (
-    TEXT_BYTES_PER_SHARD,
-    Counts,
-    Events,
-    ShardedCounts,
-    find_sorted,
-    spread,
-    take_or,
-    text_bytes,
-)
+from tallyhouse.llm.batches import gather, offsets_of, prepare_workers, whole_text
 from tallyhouse.llm.words import close_texts, split_words
+from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 
-ROOT = 0
 END = 0  # the symbol after a text's last word, and so also the context of its first
-# The weights that a state may give its own counts against its suffix's distribution.
-WEIGHTS = (0.1, 0.4, 0.8, 0.98)
+RARE = -1  # the number of every word or sequence that is not frequent
+ROOT_PRIOR = 0.5
+SUFFIX_PRIOR = 1.0
+_KEY_BYTES_AT_ONCE = 16 << 20
 
 
-@dataclass(frozen=True)
-class Tree:
-    """The candidate contexts, numbered by length. The arrays have one entry per state.
+class Level(NamedTuple):
+    """The frequent sequences of one length, numbered by their place in `keys`.
 
-    State `i + 1` is the word `symbols[i]`. A longer context is known in its level by the states of
-    its suffix and its prefix, as `suffix << 32 | prefix`. A state that is not retained has weight 0.
-    """
+    A single word's key is its symbol. A longer sequence is a *context* followed by a word, and also
+    a word followed by a *tail*; its key is `context << 32 | tail`, by their numbers in the level below.
 
-    symbols: np.ndarray
-    levels: tuple[pd.Index, ...]
-    parent: np.ndarray
-    depth: np.ndarray
-    total: np.ndarray
-    weight: np.ndarray
-    vocabulary_size: int
-
-    @classmethod
-    def of_words(cls, symbols: np.ndarray, counts: np.ndarray, tokens: int, vocabulary_size: int) -> "Tree":
-        """The root with the contexts of one word."""
-        states = len(symbols) + 1
-        depth, total = np.arange(states).clip(max=1), np.append(tokens, counts)
-        return cls(symbols, (), np.full(states, ROOT), depth, total, np.zeros(states), vocabulary_size)
-
-    def grown(self, suffixes: np.ndarray, prefixes: np.ndarray, counts: np.ndarray) -> "Tree":
-        """The tree with one more level."""
-        return replace(
-            self,
-            levels=(*self.levels, pd.Index(suffixes << 32 | prefixes)),
-            parent=np.append(self.parent, suffixes),
-            depth=np.append(self.depth, self.depth[suffixes] + 1),
-            total=np.append(self.total, counts),
-            weight=np.append(self.weight, np.zeros(len(counts))),
-        )
+    `probability` is that of the last word after the context, and `gain` the log10 of its ratio to
+    that after the context's suffix. `escape` is the same gain for any word that does not follow a
+    context frequently, with one entry per context. Both are 0 where the context is not retained.
+    """
 
-    def shorten(self, too_long: np.ndarray) -> np.ndarray:
-        """For each state, its longest suffix, itself included, that is not marked as `too_long`."""
-        states = np.arange(len(self.parent))
-        for _ in range(len(self.levels) + 1):
-            states = np.where(too_long[states], self.parent[states], states)
-        return states
-
-    def walk(self, words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """For each length from 1, the state of that many words before every token, or else the root."""
-        found = [np.roll(words, 1)]
-        first = len(self.symbols) + 1
-        for level in self.levels:
-            at, suffix, prefix = _extensions(found[-1], offsets)
-            places = level.get_indexer(suffix << 32 | prefix)
-            found.append(np.full(len(words), ROOT))
-            found[-1][at] = np.where(places >= 0, first + places, ROOT)
-            first += len(level)
-        return found
-
-
-class _Shard:
-    """The distributions of the tree's states, for the symbols of one shard."""
-
-    def __init__(self, counts: Counts, tree: Tree):
-        self._tree, self._symbols = tree, counts.majors
-        own = find_sorted(tree.symbols, counts.majors) + 1
-        self._totals = np.where(own != ROOT, tree.total[own], np.bincount(counts.group, counts.count))
-        self._counts, self._by_depth = counts, {}
-        self._suffixes = {depth: tree.shorten(tree.depth > depth) for depth in range(1, len(tree.levels) + 2)}
-
-    def followers(self, depth: int) -> Counts:
-        """How often each symbol follows each context of one length."""
-        if depth not in self._by_depth:
-            states = self._counts.minor
-            deep = self._tree.depth[states] >= depth
-            suffixes = self._suffixes[depth][states[deep]]
-            self._by_depth[depth] = Counts(self._counts.major[deep], suffixes, self._counts.count[deep])
-        return self._by_depth[depth]
-
-    def frequency(self, symbols: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs in the training text."""
-        own = find_sorted(self._tree.symbols, symbols) + 1
-        return np.where(own != ROOT, self._tree.total[own], take_or(self._totals, find_sorted(self._symbols, symbols), 0))
-
-    def at_root(self, frequency: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability of symbols of some frequency without a context."""
-        tokens = self._tree.total[ROOT] - left_out
-        return (frequency - left_out + 0.5) / (tokens + 0.5 * (self._tree.vocabulary_size + 1))
-
-    def in_state(self, symbols: np.ndarray, states: np.ndarray, at_root: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability of each symbol in its state, with `left_out` of its own occurrences not counted."""
-        tree, probability = self._tree, at_root.copy()
-        for depth, suffix_of in self._suffixes.items():
-            suffixes = suffix_of[states]
-            at = np.flatnonzero((tree.depth[suffixes] == depth) & (tree.weight[suffixes] > 0))
-            if len(at):
-                followers, suffix = self.followers(depth), suffixes[at]
-                count = followers.count_in(followers.group_of(symbols[at]), suffix)
-                share = (count - left_out) / (tree.total[suffix] - left_out)
-                probability[at] += tree.weight[suffix] * (share - probability[at])
-        return probability
+    keys: pd.Index
+    count: np.ndarray
+    probability: np.ndarray
+    gain: np.ndarray | None = None
+    escape: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree with its counts."""
+    """A trained tree: its `levels`, from single words up, and the `count` of every word by its `key`."""
 
-    tree: Tree
-    counts: ShardedCounts
+    levels: tuple[Level, ...]
+    vocabulary: DataFrame
+    training_tokens: int
+    vocabulary_size: int
 
     @classmethod
     def train(
@@ -158,154 +76,170 @@ class SuffixTreeModel:
     ) -> "SuffixTreeModel":
         """Learn from all texts of `docs`, lower-cased in A-Z and split at ASCII white space.
 
-        A context of up to `max_depth` words is a candidate if it precedes at least `min_count`
-        tokens and the share `min_probability` of all, so there are at most 1 / `min_probability` of
-        each length. It is retained if the Kullback-Leibler divergence from its suffix is at least
-        `min_divergence` nats a token and, in sum, the logarithm of the number of tokens.
+        A sequence is frequent if it occurs at least `min_count` times and at the share
+        `min_probability` of all tokens, so no level has more than 1 / `min_probability`. A context
+        of up to `max_depth` words is retained if its Kullback-Leibler divergence from its suffix is
+        at least `min_divergence` nats.
         """
         if max_depth < 1 or min_count < 2 or min_probability <= 0:
             raise ValueError("max_depth must be at least 1, min_count at least 2 and min_probability above 0")
-        share = docs.sparkSession.sparkContext.broadcast
-        shards = max(24, text_bytes(docs) // TEXT_BYTES_PER_SHARD)
-        words = ShardedCounts.of(docs, partial(_word_events, shards=shards), shards).stored()
-        sizes = words.map_shards(_measure, "tokens long, distinct long").agg(F.sum("tokens"), F.sum("distinct"))
-        tokens, vocabulary_size = (value or 0 for value in sizes.first())
+        prepare_workers(docs.sparkSession)
+        vocabulary = materialize(_count(docs, lambda texts: _Words(texts).symbols()))
+        tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         support = max(min_count, math.ceil(min_probability * tokens))
 
-        symbols, _, counts = _frequent(words, support)
-        tree = Tree.of_words(symbols, counts, tokens, vocabulary_size)
-        for _ in range(max_depth - 1):
-            contexts = ShardedCounts.of(docs, partial(_context_events, tree=share(tree), shards=shards), shards)
-            suffixes, prefixes, counts = _frequent(contexts, support)
-            tree = tree.grown(suffixes.view(np.int64), prefixes, counts)
-
-        events_of = partial(_token_events, tree=share(tree), shards=shards, retained_only=False)
-        followers = ShardedCounts.of(docs, events_of, shards).stored()
-        for depth in range(1, max_depth + 1):
-            tree = _retain(tree, followers, depth, min_divergence)
-        return cls(tree, followers)
-
-    @property
-    def training_tokens(self) -> int:
-        """The number of words and text ends that the model has learned from."""
-        return int(self.tree.total[ROOT])
+        keys, count = _frequent(vocabulary, support)
+        levels = (Level(pd.Index(keys), count, (count + ROOT_PRIOR) / _root_total(tokens, distinct)),)
+        while len(levels) <= max_depth and len(levels[-1].keys):
+            candidates = partial(_candidates, levels=docs.sparkSession.sparkContext.broadcast(levels))
+            keys, count = _frequent(_count(docs, candidates), support)
+            levels += (fit_level(levels[-1], keys, count, math.log(tokens), min_divergence),)
+        return cls(levels, vocabulary, tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `n_tokens`, `n_known` (seen in training), and log10 probabilities: `base_score` and `score`.
+        """Each row's `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
-        The base is that of the root alone. A text's end is a token, so a null or empty text has one.
-        Rows without an id are left out, and rows with the same id add up. A model trained on
-        nothing scores every text 0.
+        The scores are log10 probabilities, the base that of the root alone. A text's end is a token,
+        so a null or empty text has one. Repeated rows and rows without an id are scored like any
+        other. A model trained on nothing scores every text 0.
         """
-        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        events_of = partial(_token_events, tree=tree, shards=self.counts.shards, retained_only=True)
-        columns = ["n_tokens", "n_known", "base_score", "score"]
-        sums = self.counts.score(docs, events_of, partial(_scorer, tree=tree), columns)
-        return sums.withColumns({name: F.col(name).cast("long") for name in columns[:2]})
+        prepare_workers(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        walk = partial(_score_texts, levels=docs.sparkSession.sparkContext.broadcast(self.levels))
+        walked = texts.mapInArrow(walk, "doc_id long, n_tokens long, weight double, gain double, rare array<long>")
+        rows = materialize(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+
+        found = salted_join(rows.select("row", F.explode("rare").alias("key")), self.vocabulary, ["key"], ["row"])
+        rare_weight = F.sum(F.log10(1 + F.col("count") / ROOT_PRIOR)).alias("rare_weight")
+        known = found.groupBy("row").agg(F.count("*").alias("rare_known"), rare_weight)
+        unseen = math.log10(ROOT_PRIOR / _root_total(self.training_tokens, self.vocabulary_size))
+        base_score = F.col("n_tokens") * unseen + F.col("weight") + F.col("rare_weight")
+        return (rows.join(known, "row", "left").fillna(0, ["rare_known", "rare_weight"])).select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_tokens") - F.col("n_rare") + F.col("rare_known")).alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.col("gain")).alias("score"),
+        )
 
 
-def _read(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token's symbol, its state as a context of one word or else the root, and the offsets of the texts."""
-    words = split_words(pc.ascii_lower(texts))
-    encoded = words.values.dictionary_encode()
-    hashes = map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
-    distinct = np.append(np.fromiter(hashes, np.uint64), np.uint64(END))
-    codes, offsets = close_texts(encoded.indices.to_numpy(), words.offsets, len(distinct) - 1)
-    return distinct[codes], (pd.Index(frequent).get_indexer(distinct) + 1)[codes], offsets
+def fit_level(below: Level, keys: np.ndarray, count: np.ndarray, min_evidence: float, min_divergence: float) -> Level:
+    """Test the sequences of the level `below` as contexts, given the frequent sequences that extend them.
 
+    In a large vocabulary, some words follow any context unusually often by chance. A word therefore
+    gets a probability of its own only if the log-likelihood ratio against the suffix's prediction
+    reaches `min_evidence`. All other words share the rest in the proportions that the suffix gives them.
+    """
+    context, predicted = keys >> 32, below.probability[keys & 0xFFFFFFFF]
+    total = below.count[context]
+    evidence = _divergence(count, total * predicted) + _divergence(total - count, total * (1 - predicted))
+    own = evidence >= min_evidence
+    smoothed = (count + SUFFIX_PRIOR * predicted) / (total + SUFFIX_PRIOR)
 
-def _extensions(states: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens whose context may be frequent one word further back, with its suffix's and prefix's states."""
-    prefixes = np.roll(states, 1)
-    prefixes[offsets[:-1]] = ROOT
-    at = np.flatnonzero((states != ROOT) & (prefixes != ROOT))
-    return at, states[at], prefixes[at]
+    def by_context(values: np.ndarray) -> np.ndarray:
+        return np.bincount(context[own], values[own], len(below.keys))
 
+    predicted_rest = (1 - by_context(predicted)).clip(min=np.finfo(float).eps)
+    rest = (below.count - by_context(count) + SUFFIX_PRIOR * predicted_rest) / (below.count + SUFFIX_PRIOR)
+    retained = by_context(_divergence(smoothed, predicted)) + _divergence(rest, predicted_rest) >= min_divergence
+    escape = np.where(retained, rest / predicted_rest, 1)
+    ratio = np.where(own & retained[context], smoothed / predicted, escape[context])
+    return Level(pd.Index(keys), count, predicted * ratio, np.log10(ratio), np.log10(escape))
 
-def _word_events(texts: pa.Array, shards: int) -> Events:
-    symbols, roots, offsets = _read(texts, np.empty(0, np.uint64))
-    return Events(spread(symbols, shards), symbols, roots, owners_of(offsets))
 
+class _Words:
+    """The tokens of a batch of texts, each text closed by `END`."""
 
-def _context_events(texts: pa.Array, tree: Broadcast, shards: int) -> Events:
-    """The contexts that are one word longer than the tree's longest."""
-    _, words, offsets = _read(texts, tree.value.symbols)
-    at, suffix, prefix = _extensions(tree.value.walk(words, offsets)[-1], offsets)
-    shard = spread((suffix << 32 | prefix).view(np.uint64), shards)
-    return Events(shard, suffix.view(np.uint64), prefix, owners_of(offsets)[at])
+    def __init__(self, texts: pa.Array):
+        words = split_words(pc.ascii_lower(texts))
+        encoded = words.values.dictionary_encode()
+        hashes = np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        self._distinct = np.append(hashes.view(np.int64), END)
+        self._codes, self.offsets = close_texts(encoded.indices.to_numpy(), words.offsets, len(hashes))
 
+    def symbols(self) -> np.ndarray:
+        return self._distinct[self._codes]
 
-def _token_events(texts: pa.Array, tree: Broadcast, shards: int, retained_only: bool) -> Events:
-    """Every symbol with the longest state before it.
+    def walk(self, levels: tuple[Level, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the numbers of the sequences that end with each token and that end just before it."""
+        ending = levels[0].keys.get_indexer(self._distinct)[self._codes]
+        before = np.roll(ending, 1)
+        yield ending, before
+        for level in levels[1:]:
+            at, keys = _extend(before, ending)
+            ending = np.full(len(ending), RARE)
+            ending[at] = level.keys.get_indexer(keys)
+            before = np.roll(ending, 1)
+            before[self.offsets[:-1]] = RARE
+            yield ending, before
 
-    All counts of a rare symbol lie in one shard, where they add up to its frequency. A frequent
-    one, whose frequency the tree knows, is spread over the shards by the word before it.
-    """
-    symbols, words, offsets = _read(texts, tree.value.symbols)
-    found = tree.value.walk(words, offsets)
-    states = np.maximum.reduce(found)
-    if retained_only:
-        states = tree.value.shorten(tree.value.weight == 0)[states]
-    previous = np.where((words != ROOT) & (states != ROOT), found[0], ROOT)
-    return Events(spread(symbols + previous.view(np.uint64), shards), symbols, states, owners_of(offsets))
 
+def _extend(context: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and keys of the sequences one word longer; only those whose two parts are frequent can be."""
+    at = np.flatnonzero((context != RARE) & (tail != RARE))
+    return at, context[at] << 32 | tail[at]
 
-def _measure(counts: Counts) -> dict[str, np.ndarray]:
-    return {"tokens": counts.count.sum(keepdims=True), "distinct": np.array([len(counts.count)])}
 
+def _candidates(texts: pa.Array, levels: Broadcast) -> np.ndarray:
+    *_, (ending, before) = _Words(texts).walk(levels.value)
+    return _extend(before, ending)[1]
 
-def _frequent(table: ShardedCounts, support: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The majors, minors and counts of the keys that occur at least `support` times, in the order of the keys."""
 
-    def select(counts: Counts) -> dict[str, np.ndarray]:
-        often = counts.count >= support
-        major, minor = counts.major[often].view(np.int64), counts.minor[often].astype(np.int64)
-        return {"major": major, "minor": minor, "count": counts.count[often]}
+def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The `count` of every `key` in all texts. Tasks count first, so a hot key leaves each of them once."""
 
-    selected = table.map_shards(select, "major long, minor long, count long").toArrow()
-    major, minor, count = (column.to_numpy() for column in selected.columns)
-    order = np.lexsort([minor, major.view(np.uint64)])
-    return major.view(np.uint64)[order], minor[order], count[order]
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (pa.record_batch({"key": keys_of(batch["text"])}) for batch in batches)
+        for some in gather(found, _KEY_BYTES_AT_ONCE):
+            yield pa.record_batch(list(np.unique_counts(some["key"].to_numpy())), names=["key", "count"])
 
+    counted = docs.select(whole_text().alias("text")).mapInArrow(count_partition, "key long, count long")
+    return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
-def _retain(tree: Tree, followers: ShardedCounts, depth: int, min_divergence: float) -> Tree:
-    """Test the contexts of one length, and give those that pass the weight at which they diverge most."""
-    shared = followers.table.sparkSession.sparkContext.broadcast(tree)
-    names = [f"gain_{number}" for number in range(len(WEIGHTS))]
-    schema = ", ".join(["state long", *(f"{name} float" for name in names)])
-    parts = followers.map_shards(partial(_divergences, tree=shared, depth=depth), schema)
-    states, *gains = (column.to_numpy() for column in parts.groupBy("state").sum(*names).toArrow().columns)
-    best = np.max(gains, axis=0)
-    passed = (best >= min_divergence * tree.total[states]) & (best >= math.log1p(tree.total[ROOT]))
-    weight = tree.weight.copy()
-    weight[states[passed]] = np.take(WEIGHTS, np.argmax(gains, axis=0))[passed]
-    return replace(tree, weight=weight)
 
+def _frequent(counts: DataFrame, support: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur at least `support` times, in order, and their counts."""
+    frequent = counts.where(F.col("count") >= support).toArrow().sort_by("key")
+    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
 
-def _divergences(counts: Counts, tree: Broadcast, depth: int) -> dict[str, np.ndarray]:
-    """A shard's terms of each state's divergence from its suffix, times the state's count, for every weight.
 
-    Each occurrence is left out of the counts that predict it. Otherwise, with a vocabulary this
-    large, every context would seem to diverge merely by the words that happened to follow it once.
+def _score_texts(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
+    """What the levels tell about each text, and the `rare` words whose counts they lack.
+
+    `weight` is the log10 of how much likelier its frequent words are at the root than unseen ones.
+    A token's gains from level to level add up to the gain of its longest state over the root.
     """
-    shard = _Shard(counts, tree.value)
-    followers = shard.followers(depth)
-    symbols, states, count = followers.major, followers.minor, followers.count
-    at_root = shard.at_root(shard.frequency(followers.majors), left_out=1)[followers.group]
-    expected = shard.in_state(symbols, tree.value.parent[states], at_root, left_out=1)
-    ratio = (count - 1) / (tree.value.total[states] - 1) / expected
-    present = np.flatnonzero(np.bincount(states))
-    gains = (np.bincount(states, count * np.log(weight * ratio + 1 - weight))[present] for weight in WEIGHTS)
-    return {"state": present} | {f"gain_{number}": gain.astype(np.float32) for number, gain in enumerate(gains)}
-
-
-def _scorer(counts: Counts, tree: Broadcast) -> Callable:
-    shard = _Shard(counts, tree.value)
-
-    def score(symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
-        frequency = shard.frequency(symbols)
-        at_root = shard.at_root(frequency)
-        probability = shard.in_state(symbols, states, at_root)
-        return np.ones(len(symbols)), frequency > 0, np.log10(at_root), np.log10(probability)
-
-    return score
+    root, *upper = levels.value
+    weights = np.append(np.log10(1 + root.count / ROOT_PRIOR), 0)
+    # The zero at the end of each array is the entry of RARE.
+    steps = [(np.append(level.gain, 0), np.append(level.escape, 0)) for level in upper]
+    for batch in batches:
+        words = _Words(batch["text"])
+        walk = words.walk(levels.value)
+        word, context = next(walk)
+        gains = np.zeros(len(word))
+        for (gain, escape), (ending, before) in zip(steps, walk):
+            gains += np.where(ending != RARE, gain[ending], escape[context])
+            context = before
+        rare, starts = word == RARE, words.offsets[:-1]
+        rare_offsets = pa.array(offsets_of(rare)[words.offsets], pa.int32())
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(words.offsets),
+                "weight": np.add.reduceat(weights[word], starts),
+                "gain": np.add.reduceat(gains, starts),
+                "rare": pa.ListArray.from_arrays(rare_offsets, words.symbols()[rare]),
+            }
+        )
+
+
+def _root_total(tokens: int, distinct: int) -> float:
+    """The root's counts with their priors, among them one for all unseen words."""
+    return tokens + ROOT_PRIOR * (distinct + 1)
+
+
+def _divergence(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The terms of a Kullback-Leibler divergence; 0 where nothing is observed."""
+    tiny = np.finfo(float).tiny
+    return observed * (np.log(np.maximum(observed, tiny)) - np.log(np.maximum(expected, tiny)))

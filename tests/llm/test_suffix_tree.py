@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.suffix_tree import WEIGHTS, SuffixTreeModel
+from tallyhouse.llm.suffix_tree import SuffixTreeModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support.compare import rows_of
 
@@ -16,33 +16,39 @@ def events(text: str | None, depth: int) -> list[tuple[tuple, bytes | str]]:
     return [(tuple(symbols[max(place - depth, 0) : place]), symbols[place]) for place in range(1, len(symbols))]
 
 
+def divergence(pairs) -> float:
+    return sum(p * math.log(p / q) for p, q in pairs if p)
+
+
 class PlainTree:
-    """The same tree in dictionaries."""
+    """The same tree in dictionaries. A retained state has the words with probabilities of their own, and a scale."""
 
     def __init__(self, texts: list[str | None], depth: int):
-        self.depth, self.followers, self.weights = depth, defaultdict(Counter), {}
+        self.depth, self.followers, self.states = depth, defaultdict(Counter), {}
         for history, symbol in (event for text in texts for event in events(text, depth)):
             for skipped in range(len(history) + 1):
                 self.followers[history[skipped:]][symbol] += 1
         self.totals = {context: followers.total() for context, followers in self.followers.items()}
         self.candidates = sorted((context for context in self.totals if context and self.totals[context] >= 3), key=len)
         for context in self.candidates:
-            gain, weight = max((self.divergence(context, weight), weight) for weight in WEIGHTS)
-            if gain >= max(0.1 * self.totals[context], math.log1p(self.totals[()])):
-                self.weights[context] = weight
-
-    def probability(self, context: tuple, symbol, left_out: int = 0, weight: float | None = None) -> float:
-        count = self.followers[context][symbol] - left_out
-        if not context:
-            return (count + 0.5) / (self.totals[()] - left_out + 0.5 * (len(self.followers[()]) + 1))
-        shorter, weight = self.probability(context[1:], symbol, left_out), weight or self.weights.get(context)
-        return weight * count / (self.totals[context] - left_out) + (1 - weight) * shorter if weight else shorter
-
-    def divergence(self, context: tuple, weight: float) -> float:
-        return sum(
-            count * math.log(self.probability(context, symbol, 1, weight) / self.probability(context[1:], symbol, 1))
-            for symbol, count in self.followers[context].items()
-        )
+            self.test(context)
+
+    def test(self, context: tuple) -> None:
+        total, pairs = self.totals[context], {}
+        for symbol, count in self.followers[context].items():
+            share, usual = count / total, self.probability(context[1:], symbol)
+            if count >= 3 and total * divergence([(share, usual), (1 - share, 1 - usual)]) >= math.log(self.totals[()]):
+                pairs[symbol] = (count + usual) / (total + 1), usual
+        rest = [1 - sum(pair[side] for pair in pairs.values()) for side in (0, 1)]
+        if divergence([*pairs.values(), rest]) >= 0.1:
+            self.states[context] = {symbol: own for symbol, (own, _) in pairs.items()}, rest[0] / rest[1]
+
+    def probability(self, history: tuple, symbol) -> float:
+        state = next((history[start:] for start in range(len(history)) if history[start:] in self.states), ())
+        if not state:
+            return (self.followers[()][symbol] + 0.5) / (self.totals[()] + 0.5 * (len(self.followers[()]) + 1))
+        own, scale = self.states[state]
+        return own.get(symbol) or scale * self.probability(state[1:], symbol)
 
     def scores(self, text: str | None) -> tuple:
         found = events(text, self.depth)
@@ -57,16 +63,17 @@ def test_scores_equal_a_tree_kept_in_dictionaries(spark):
     training = [f"{rng.choice(phrases)} {prose(rng, 4)} rare{rng.randrange(150)} {rng.choice(phrases)}" for _ in range(200)]
     training += [None, "", "", "one"]
     plain, model = PlainTree(training, 3), SuffixTreeModel.train(documents(spark, enumerate(training)))
-    assert {len(context) for context in plain.weights} == {1, 2, 3} and len(plain.weights) < len(plain.candidates)
-    assert sorted(model.tree.weight[model.tree.weight > 0]) == sorted(plain.weights.values())
+    retained = Counter(map(len, plain.states))
+    assert retained.keys() == {1, 2, 3} and len(plain.states) < len(plain.candidates)
+    assert {depth: (level.escape != 0).sum() for depth, level in enumerate(model.levels[1:], 1)} == retained
     outcomes = [*plain.followers[()], "any unknown word"]
     assert sum(plain.probability((b"red", b"cup", b"of"), symbol) for symbol in outcomes) == pytest.approx(1)
 
     texts = [*training[:20], *(f"{prose(rng, 3)} RED cup of milk" for _ in range(20)), *ODD_TEXTS]
+    texts += ["one unseen " * 20] * 300
     rows = [*enumerate(texts), (None, "no id"), (999, "twice"), (999, "twice")]
-    found = sorted(rows_of(model.score(with_clashing_columns(documents(spark, rows)))))
-    expected = [(doc_id, *plain.scores(text)) for doc_id, text in enumerate(texts)]
-    assert found == [*map(pytest.approx, [*expected, (999, *(2 * value for value in plain.scores("twice")))])]
+    found = sorted(rows_of(model.score(with_clashing_columns(documents(spark, rows)))), key=str)
+    assert found == [*map(pytest.approx, sorted(((doc_id, *plain.scores(text)) for doc_id, text in rows), key=str))]
 
 
 def test_the_job_counts_only_training_rows_and_beats_its_base_on_the_others(spark, medium_dir):
