@@ -11,7 +11,8 @@ import re
 import string
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -38,44 +39,90 @@ _CHUNK_KINDS = byte_table({string.whitespace: _SPACE, ".,": _STOP, string.ascii_
 _TWO_BYTE_SPACE_LEAD, _THREE_BYTE_SPACE_LEADS = 0xC2, (0xE1, 0xE2, 0xE3)
 
 
-def encode_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False, compiled_merges: bool = False
-) -> DataFrame:
-    """Add each row's `token_ids`, without special tokens around them; a null or empty text has none.
+@dataclass(frozen=True)
+class BytePairCodec:
+    """A tokenizer that the executors share.
 
-    The ids are an array of integers or, if `packed`, binary little-endian unsigned 32-bit integers.
-    The path defaults to `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names. With
-    `compiled_merges` the `tokenizers` library merges too, which gives the same ids in less time.
+    Ids are an array of integers or, if `packed`, binary little-endian unsigned 32-bit integers.
     """
-    spec = _share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("binary" if packed else "array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        data, offsets = _encoder(spec.value, compiled_merges).encode(texts)
-        if packed:
-            return wrap_bytes(data, offsets).cast(pa.binary())
-        return pa.ListArray.from_arrays(pa.array(offsets // ID_BYTES, pa.int32()), data.view("<i4"))
+    shared: Broadcast
 
-    return docs.withColumn("token_ids", encode(whole_text()))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None = None) -> "BytePairCodec":
+        """Read a tokenizer file, by default `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names."""
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
+        spec = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+        _require_supported(json.loads(spec))
+        prepare_workers(spark)
+        return cls(spark.sparkContext.broadcast(TokenizerFile(spec)))
 
+    def encode(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """Add each row's `token_ids`, without special tokens around them; a null or empty text has none."""
 
-def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add `decoded`: the vocabulary strings of each row's `token_ids`, packed or not, put together.
+        @F.arrow_udf("binary" if packed else "array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            data, offsets = self.shared.value.encoder.encode(texts)
+            if packed:
+                return wrap_bytes(data, offsets).cast(pa.binary())
+            return pa.ListArray.from_arrays(pa.array(offsets // ID_BYTES, pa.int32()), data.view("<i4"))
 
-    A tokenizer without a decoder puts a space between them. Special tokens are spelled out, unknown
-    and null ids are skipped, and a null list gives an empty text.
-    """
-    spec = _share_tokenizer(encoded.sparkSession, tokenizer_path)
+        return docs.withColumn("token_ids", encode(whole_text()))
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add `decoded`: the vocabulary strings of each row's `token_ids`, packed or not, put together.
+
+        A tokenizer without a decoder puts a space between them. Special tokens are spelled out,
+        unknown and null ids are skipped, and a null list gives an empty text.
+        """
+
+        @F.arrow_udf("string")
+        def decode(lists: pa.Array) -> pa.Array:
+            decoder = self.shared.value.decoder
+            if pa.types.is_list(lists.type):
+                lengths = lists.value_lengths().fill_null(0).to_numpy()
+                return decoder.decode(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
+            data, offsets = unwrap_bytes(lists.fill_null(b""))
+            return decoder.decode(data.view("<i4"), offsets // ID_BYTES)
+
+        return encoded.withColumn("decoded", decode("token_ids"))
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        if pa.types.is_list(lists.type):
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            return _decoder(spec.value).decode(lists.flatten().fill_null(-1).to_numpy(), offsets_of(lengths))
-        data, offsets = unwrap_bytes(lists.fill_null(b""))
-        return _decoder(spec.value).decode(data.view("<i4"), offsets // ID_BYTES)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add the packed `token_ids` and what they are `decoded` to. Chaining the two steps would encode twice."""
+        added = ["token_ids", "decoded"]
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+        @F.arrow_udf("token_ids binary, decoded string")
+        def both(texts: pa.Array) -> pa.Array:
+            data, offsets = self.shared.value.encoder.encode(texts)
+            decoded = self.shared.value.decoder.decode(data.view("<i4"), offsets // ID_BYTES)
+            return pc.make_struct(wrap_bytes(data, offsets).cast(pa.binary()), decoded, field_names=added)
+
+        nested = docs.drop(*added).select(F.struct("*").alias("row"), both(whole_text()).alias("added"))
+        return nested.select("row.*", "added.*")
+
+
+class TokenizerFile:
+    """The text of a tokenizer file, and what a worker builds from it and keeps until it turns to another job."""
+
+    def __init__(self, spec: str):
+        self._spec = spec
+
+    @cached_property
+    def encoder(self) -> "ChunkEncoder":
+        return ChunkEncoder(MergeTable(self._spec).encode)
+
+    @cached_property
+    def compiled_encoder(self) -> "ChunkEncoder":
+        """Gives the same ids in half the time by leaving the merges to the `tokenizers` library."""
+        tokenizer = Tokenizer.from_str(self._spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+
+    @cached_property
+    def decoder(self) -> "Decoder":
+        return Decoder(self._spec)
 
 
 def merge_symbols(symbols: list[int], ranks: dict[int, int], results: list[int]) -> list[int]:
@@ -216,13 +263,7 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
-def _share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send the text of a tokenizer file to the executors, if it describes a tokenizer that is supported."""
-    prepare_workers(spark)
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR")
-    spec = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    parsed = json.loads(spec)
+def _require_supported(parsed: dict) -> None:
     model, splitter = parsed["model"], parsed["pre_tokenizer"] or {"type": None}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
     if (
@@ -233,19 +274,3 @@ def _share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
         or (parsed["decoder"] or {}).get("type") not in (None, "ByteLevel")
     ):
         raise ValueError("Only plain byte-level BPE that splits at white space is supported")
-    return spark.sparkContext.broadcast(spec)
-
-
-@lru_cache(maxsize=1)
-def _encoder(spec: str, compiled_merges: bool) -> ChunkEncoder:
-    if not compiled_merges:
-        return ChunkEncoder(MergeTable(spec).encode)
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
-
-
-@lru_cache(maxsize=1)
-def _decoder(spec: str) -> Decoder:
-    return Decoder(spec)

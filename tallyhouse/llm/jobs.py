@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import whole_text
-from tallyhouse.llm.bpe import ID_BYTES, decode_documents, encode_documents
+from tallyhouse.llm.bpe import ID_BYTES, BytePairCodec
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
-from tallyhouse.llm.packing import cut_pieces, pack_pieces
+from tallyhouse.llm.packing import list_pieces, pack_texts
 from tallyhouse.llm.quality import classify_quality
 from tallyhouse.llm.secret_scan import PATTERNS, TAGGED, SecretScanner
 from tallyhouse.llm.sharding import ShardedTable, document_size
@@ -67,8 +67,8 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_encode_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with the SHA-256 of its ids and of the text that they decode to."""
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer_path, packed=True)
-    return decode_documents(encoded, tokenizer_path).select(
+    codec = BytePairCodec.load(spark, tokenizer_path)
+    return codec.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.length("token_ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -121,8 +121,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with the CRC-32 of its ids."""
-    pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_path)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    pieces = list_pieces(pack_texts(read_documents(spark, data_dir), BytePairCodec.load(spark, tokenizer_path)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,16 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import owners_of, prepare_workers, unwrap_bytes, whole_text
-from tallyhouse.llm.shard_counts import (
-    TEXT_BYTES_PER_SHARD,
-    Counts,
-    Events,
-    MakeEvents,
-    ShardedCounts,
-    spread,
-    take_or,
-    text_bytes,
-)
+from tallyhouse.llm.shard_counts import Counts, Ngrams, ShardedCounts, take_or
 from tallyhouse.llm.words import BYTE_KINDS, KINDS, close_texts, split_tokens, translate
 from tallyhouse.operators.reuse import materialize
 
@@ -39,6 +30,7 @@ BOUNDARY = 0
 ID_BITS = 16
 MAX_WORD_BYTES = 64
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+MIN_SHARDS, TOKENS_PER_SHARD = 8, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +38,6 @@ class KneserNeyModel:
     """A trained model; `discounts[n][c]` is taken off an n-gram's count of c, or of at least 3."""
 
     counts: ShardedCounts
-    events_of: MakeEvents
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
     rare_tokens: int
@@ -57,18 +48,17 @@ class KneserNeyModel:
         if not 2 <= order <= 64 // ID_BITS + 1 or not 0 <= vocabulary_size <= (1 << ID_BITS) - KINDS:
             raise ValueError("The order must be between 2 and 5, and the vocabulary must fit 16 bits")
         prepare_workers(docs.sparkSession)
-        vocabulary, rare_tokens = _vocabulary(docs, vocabulary_size)
-        shards = max(8, text_bytes(docs) // TEXT_BYTES_PER_SHARD)
+        vocabulary, rare_tokens, tokens = _vocabulary(docs, vocabulary_size)
+        shards = max(MIN_SHARDS, tokens // TOKENS_PER_SHARD)
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-        events_of = partial(_ngrams, vocabulary=shared, order=order, shards=shards)
-        counts = ShardedCounts.of(docs, events_of, shards).stored()
+        counts = ShardedCounts.of(docs, partial(_ngrams, vocabulary=shared, order=order, shards=shards), shards)
 
         tallies = counts.map_shards(partial(_tally, order=order), "n long, key long, entries long")
         totals = tallies.groupBy("n", "key").agg(F.sum("entries").alias("entries")).toArrow()
         n, key, entries = (column.to_numpy() for column in totals.columns)
         continuations = np.bincount(key[n == 1], entries[n == 1], KINDS + len(vocabulary)).astype(np.int64)
         discounts = {k: estimate_discounts(np.bincount(key[n == k], entries[n == k], 5)) for k in range(2, order + 1)}
-        return cls(counts, events_of, discounts, _unigram_distribution(continuations), rare_tokens)
+        return cls(counts, discounts, _unigram_distribution(continuations), rare_tokens)
 
     def perplexity(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens` and `perplexity`. A text's end is a token, so an empty text has one.
@@ -76,7 +66,7 @@ class KneserNeyModel:
         Rows without an id are left out, and rows with the same id are scored together.
         """
         scorer = partial(_scorer, discounts=self.discounts, unigrams=self.unigrams, rare_tokens=self.rare_tokens)
-        sums = self.counts.score(docs, self.events_of, scorer, ["n_tokens", "log_probability"])
+        sums = self.counts.score(docs, scorer)
         perplexity = F.exp(-F.col("log_probability") / F.col("n_tokens"))
         return sums.select("doc_id", F.col("n_tokens").cast("long"), perplexity.alias("perplexity"))
 
@@ -93,8 +83,8 @@ def estimate_discounts(having: np.ndarray) -> np.ndarray:
     return np.array([0, *discounts] if (discounts > 0).all() else FALLBACK_DISCOUNTS)
 
 
-def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int]:
-    """The known tokens by falling frequency, and the number of other distinct tokens."""
+def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int, int]:
+    """The known tokens by falling frequency, the number of other distinct tokens, and the length of all texts."""
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,11 +95,12 @@ def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int]:
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     eligible = counts.where((F.col("n") > 1) & (F.length("token") <= MAX_WORD_BYTES))
     known = eligible.orderBy(F.desc("n"), "token").limit(size).toArrow()["token"]
-    return known.combine_chunks().cast(pa.large_binary()), counts.count() - len(known)
+    distinct, tokens = counts.agg(F.count("*"), F.sum("n")).first()
+    return known.combine_chunks().cast(pa.large_binary()), distinct - len(known), tokens or 0
 
 
-def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) -> Events:
-    """Every token as the minor of a key whose major holds the ids before it, the latest in the highest bits."""
+def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) -> Ngrams:
+    """Every token with the ids before it, the latest in the highest bits. Ids go by frequency, so they deal out evenly."""
     tokens = split_tokens(texts)
     data, starts = unwrap_bytes(tokens.values)
     known = pc.index_in(tokens.values, vocabulary.value).fill_null(-1).to_numpy()
@@ -120,7 +111,7 @@ def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) ->
         earlier = np.roll(earlier, 1)
         earlier[offsets[:-1]] = BOUNDARY
         context = context << ID_BITS | earlier
-    return Events(spread(context >> ID_BITS * (order - 2), shards), context, ids, owners_of(offsets))
+    return Ngrams((context >> ID_BITS * (order - 2)) % shards, context, ids, owners_of(offsets))
 
 
 def _adjusted_counts(highest: Counts, order: int) -> dict[int, Counts]:
@@ -131,16 +122,16 @@ def _adjusted_counts(highest: Counts, order: int) -> dict[int, Counts]:
     tables = {order: highest}
     for n in range(order - 1, 1, -1):
         longer = tables[n + 1]
-        context = longer.major >> ID_BITS
+        context = longer.context >> ID_BITS
         at_start = context & (1 << ID_BITS) - 1 == BOUNDARY
-        tables[n] = Counts(context, longer.minor, np.where(at_start, longer.count, 1))
+        tables[n] = Counts(context, longer.token, np.where(at_start, longer.count, 1))
     return tables
 
 
 def _tally(highest: Counts, order: int) -> dict[str, np.ndarray]:
     """A shard's share of the global figures: n-grams by count up to 4, and for n = 1 bigrams by last token."""
     tables = _adjusted_counts(highest, order)
-    keys = {1: tables[2].minor} | {n: table.count[table.count <= 4] for n, table in tables.items()}
+    keys = {1: tables[2].token} | {n: table.count[table.count <= 4] for n, table in tables.items()}
     tallies = [(n, *np.unique(values, return_counts=True)) for n, values in keys.items()]
     rows = np.hstack([(np.full(len(key), n), key, entries) for n, key, entries in tallies])
     return dict(zip(("n", "key", "entries"), rows))
@@ -161,7 +152,7 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
         freed = np.bincount(table.group, discounts[n][table.count.clip(max=3)])
         levels.append((n, table, np.bincount(table.group, table.count), freed))
 
-    def score(context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def score(context: np.ndarray, token: np.ndarray) -> np.ndarray:
         probability = unigrams[token]
         for n, table, totals, freed in levels:
             group = table.group_of(context >> ID_BITS * (order - n))
@@ -169,6 +160,6 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
             own = count - discounts[n][count.clip(max=3)]
             probability = (own + take_or(freed, group, 1) * probability) / take_or(totals, group, 1)
         sharing = np.where((token != BOUNDARY) & (token < KINDS), rare_tokens + 1, 1)
-        return np.ones(len(token)), np.log(probability / sharing)
+        return np.log(probability / sharing)
 
     return score

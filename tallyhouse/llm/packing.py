@@ -1,107 +1,80 @@
 """Pack tokenised documents into training sequences of fixed capacity, cutting only those that must be cut.
 
 Packing is hierarchical. Each partition packs its own pieces by best fit, and its nearly full bins
-are final. The underfull ones become the items of the next level, where fewer tasks pack them by
-best fit again, and so on up a tree. Only their sizes travel; the tokens stay where they are.
+are final, so most tokens are never shuffled. The underfull bins become the items of the next level,
+where fewer tasks pack them by best fit again, and so on up a tree.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.llm.batches import gather, prepare_workers
-from tallyhouse.llm.bpe import ID_BYTES, encode_documents
+from tallyhouse.llm.batches import (
+    gather,
+    offsets_of,
+    owners_of,
+    prepare_workers,
+    run_offsets,
+    unwrap_bytes,
+    whole_text,
+    wrap_bytes,
+)
+from tallyhouse.llm.bpe import ID_BYTES, BytePairCodec
+from tallyhouse.llm.words import close_texts
 from tallyhouse.operators.reuse import materialize
 
 SEQUENCE_TOKENS = 2048
-LOCAL_BYTES = 16 << 20
-_PLACEMENT = [StructField(name, LongType()) for name in ("bin", "offset", "fill")]
+TASK_BYTES = 16 << 20  # the ids that a task packs together: some two thousand sequences
+_BINS_PER_BATCH = 256
+_MAX_LEVELS = 32
+_BINS = (
+    "n_tokens long, token_ids binary,"
+    " pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"
+)
+# From a batch of rows to their ids end to end, and the offsets between the rows.
+ReadIds = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
-def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
-) -> DataFrame:
-    """Tokenise each row, append `end_id` and cut the ids into pieces of `capacity`; the last may be shorter.
+def pack_texts(docs: DataFrame, codec: BytePairCodec, **options) -> DataFrame:
+    """Tokenise each row's `text` and pack it in the same task; see `pack_encoded` for the options and the result."""
 
-    Returns `doc_id`, `piece` (from 0), `start`, `length` and the packed `token_ids`. A null or empty
-    text is one piece that holds the end alone. Repeated rows and rows without an id are cut like others.
-    """
-    encoded = encode_documents(docs.select("doc_id", "text"), tokenizer_path, packed=True, compiled_merges=True)
-    closed = encoded.select("doc_id", F.concat("token_ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
-    tokens, start = (F.length("ids") / ID_BYTES).cast("long"), F.col("start")
-    starts = F.posexplode(F.sequence(F.lit(0), tokens - 1, F.lit(capacity))).alias("piece", "start")
-    return closed.select("doc_id", "ids", starts).select(
-        "doc_id",
-        "piece",
-        "start",
-        F.least(tokens - start, F.lit(capacity)).alias("length"),
-        F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
-    )
+    def encode(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = codec.shared.value.compiled_encoder.encode(batch["text"])
+        return data.view("<i4"), offsets // ID_BYTES
 
+    return _pack(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), encode, **options)
 
-def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_TOKENS,
-    nearly_full: float = 0.99,
-    fan_in: int = 16,
-    items_per_task: int = 200_000,
-) -> DataFrame:
-    """Add to each row the `sequence_id` that it goes into and its `offset` there, given its `length`.
 
-    Offsets are gapless from 0. A null length counts as 0, and one above `capacity` is an error. A
-    bin is final once it is filled to the share `nearly_full`. Each level has `fan_in` times fewer
-    tasks than the one before, but enough to give each about `items_per_task` bins at most; the last
-    level is that after which there can be no fewer.
+def pack_encoded(encoded: DataFrame, **options) -> DataFrame:
+    """Pack rows with an array of `token_ids` into sequences: `sequence_id`, `n_tokens`, `token_ids` and `pieces`.
+
+    Each row's ids are closed by `end_id` (0). Only a row longer than `capacity` (2048) is cut, into
+    pieces of that length and a rest. A sequence has its ids packed as little-endian 32-bit integers,
+    and lists each piece's `doc_id`, number `piece`, `start` in its document, `length` and `offset`
+    in the sequence. A bin is final once it is filled to the share `nearly_full` (0.99). Each level
+    has up to `fan_in` (16) times fewer tasks than the one below.
+
+    A null or empty row is the end alone, and null ids are skipped. Repeated rows and rows without
+    a `doc_id` are packed like others. Pieces of equal length are placed in the order in which they come.
     """
-    prepare_workers(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    items = pieces.select(
-        F.struct("*").alias("row"),
-        F.monotonically_increasing_id().alias("item"),
-        F.coalesce("length", F.lit(0)).cast("long").alias("size"),
-        F.spark_partition_id().alias("task"),
-    )
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_place(batch, capacity) for batch in gather(batches, LOCAL_BYTES))
-
-    placed = materialize(items.mapInArrow(pack_partition, StructType([*items.schema, *_PLACEMENT])))
-    underfull = F.col("fill") < nearly_full * capacity
-    levels, tasks = [placed], None
-    while True:
-        bins = levels[-1].where(underfull & (F.col("item") == F.col("bin")))
-        count, senders = bins.agg(F.count("*"), F.count_distinct("task")).first()
-        fewer = max(-(-senders // fan_in), -(-count // items_per_task))
-        if count < 2 or (tasks is not None and fewer >= tasks):
-            break
-        tasks = fewer
-        levels.append(materialize(_merge_bins(bins, tasks, len(levels), capacity)))
-
-    settled = levels.pop()
-    for level in reversed(levels):
-        moves = settled.select(F.col("item").alias("bin"), F.col("bin").alias("into"), F.col("offset").alias("shift"))
-        moved = level.where(underfull).join(moves, "bin")
-        moved = moved.withColumns({"bin": F.col("into"), "offset": F.col("offset") + F.col("shift")})
-        settled = level.where(~underfull).unionByName(moved.drop("into", "shift"))
-    return settled.select("row.*", F.col("bin").alias("sequence_id"), "offset")
-
-
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` with `n_tokens`, the packed `token_ids`, and its pieces' `doc_ids` and `lengths`."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids"))).alias("pieces")
-    sequences = packed.repartition("sequence_id").groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))
-    return sequences.select(
-        "sequence_id",
-        "n_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.length").alias("lengths"),
-        F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("token_ids"),
-    )
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch["ids"].flatten().to_numpy(), offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
+
+    ids = F.array_compact(F.col("token_ids").cast("array<int>")).alias("ids")
+    return _pack(encoded.select(F.col("doc_id").cast("long"), ids), read, **options)
+
+
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row for each of the sequences' `pieces`, with its `sequence_id` and its own `token_ids`."""
+    ids = F.substring("token_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    return sequences.select(F.inline("pieces"), "sequence_id", "token_ids").withColumn("token_ids", ids)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +83,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     Returns each item's bin, named by the position of its first item, and its offset in the bin.
     """
     if len(sizes) and not 0 <= sizes.min() <= sizes.max() <= capacity:
-        raise ValueError(f"Lengths must be between 0 and {capacity}")
+        raise ValueError(f"Sizes must be between 0 and {capacity}")
     bins, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
     with_room = defaultdict(list)
     rooms = 0  # bit n is set if some bin has exactly n free
@@ -129,22 +102,77 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _place(items: pa.RecordBatch | pa.Table, capacity: int) -> pa.RecordBatch | pa.Table:
-    """Add the `bin` and `offset` of each `item`, and the `fill` of its bin."""
-    sizes = items["size"].to_numpy()
-    bins, offsets = best_fit(sizes, capacity)
-    fills = np.bincount(bins, sizes).astype(np.int64)
-    for field, values in zip(_PLACEMENT, (items["item"].to_numpy()[bins], offsets, fills[bins])):
-        items = items.append_column(field.name, pa.array(values))
-    return items
-
-
-def _merge_bins(bins: DataFrame, tasks: int, level: int, capacity: int) -> DataFrame:
-    """Pack bins as items. They are dealt out by hash, so that each task sees all sizes even if the input was sorted."""
-    task = F.pmod(F.xxhash64("item", F.lit(level)), F.lit(tasks)).alias("task")
-    items = bins.select("item", F.col("fill").alias("size"), task)
-
-    def pack_group(group: pa.Table) -> pa.Table:
-        return _place(group.sort_by("item"), capacity)
+def _pack(
+    rows: DataFrame,
+    ids_of: ReadIds,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    nearly_full: float = 0.99,
+    fan_in: int = 16,
+) -> DataFrame:
+    """Climb the tree for as long as the underfull bins fit into at most half as many tasks as before.
 
-    return items.groupBy("task").applyInArrow(pack_group, StructType([*items.schema, *_PLACEMENT]))
+    Bins that nothing can fill, such as those of a corpus of equal lengths, thus never meet in one task.
+    """
+    if capacity < 1 or fan_in < 2:
+        raise ValueError("capacity must be at least 1 and fan_in at least 2")
+    prepare_workers(rows.sparkSession)
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        closed = ((batch["doc_id"], *close_texts(*ids_of(batch), end_id)) for batch in batches)
+        return _pack_items((_cut(*documents, capacity) for documents in closed), capacity)
+
+    def store(bins: DataFrame, level: int) -> DataFrame:
+        sequence_id = (F.monotonically_increasing_id() * _MAX_LEVELS + level).alias("sequence_id")
+        return materialize(bins.select(sequence_id, "*", F.spark_partition_id().alias("task")))
+
+    underfull = F.col("n_tokens") < nearly_full * capacity
+    bins, final, tasks = store(rows.mapInArrow(pack_rows, _BINS), 0), [], None
+    while tasks != 1:
+        left = bins.where(underfull)
+        count, tokens, senders = left.agg(F.count("*"), F.sum("n_tokens"), F.count_distinct("task")).first()
+        fewer = math.ceil(max((tasks or senders) / fan_in, (tokens or 0) * ID_BYTES / TASK_BYTES))
+        if count < 2 or (tasks and fewer > math.ceil(tasks / 2)):
+            break
+        tasks = fewer
+        final.append(bins.where(~underfull))
+        # Dealing by hash shows each task all sizes, even if the input was sorted by length.
+        items = left.repartition(tasks, F.pmod(F.xxhash64("sequence_id"), F.lit(tasks))).drop("sequence_id", "task")
+        bins = store(items.mapInArrow(partial(_pack_items, capacity=capacity), _BINS), len(final))
+    return reduce(DataFrame.unionByName, final, bins).drop("task")
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+    """The pieces of some documents, each as a bin of its own."""
+    first_pieces = offsets_of(-(-np.diff(offsets) // capacity))
+    document = owners_of(first_pieces)
+    piece = np.arange(len(document)) - first_pieces[document]
+    bounds = np.append(offsets[document] + piece * capacity, len(ids))
+    pieces = {"doc_id": doc_ids.take(document), "piece": piece.astype(np.int32), "start": piece * capacity}
+    return _bins(ids.view(np.uint8), {**pieces, "length": np.diff(bounds)}, np.arange(len(bounds)))
+
+
+def _pack_items(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Join bins by best fit."""
+    for items in gather(batches, TASK_BYTES):
+        chosen, offsets = best_fit(items["n_tokens"].to_numpy(), capacity)
+        order = np.lexsort([offsets, chosen])
+        for some in np.split(order, run_offsets(chosen[order])[_BINS_PER_BATCH:-1:_BINS_PER_BATCH]):
+            taken = items.take(some)
+            pieces = pa.RecordBatch.from_struct_array(taken["pieces"].flatten())
+            first_pieces = taken["pieces"].offsets.to_numpy()[run_offsets(chosen[some])]
+            yield _bins(unwrap_bytes(taken["token_ids"])[0], dict(zip(pieces.schema.names, pieces.columns)), first_pieces)
+
+
+def _bins(data: np.ndarray, pieces: dict, first_pieces: np.ndarray) -> pa.RecordBatch:
+    """Bins of consecutive pieces, whose packed ids lie end to end in `data`."""
+    places = offsets_of(np.asarray(pieces["length"]))
+    bounds = places[first_pieces]
+    placed = pa.record_batch({**pieces, "offset": places[:-1] - bounds[owners_of(first_pieces)]})
+    return pa.record_batch(
+        {
+            "n_tokens": np.diff(bounds),
+            "token_ids": wrap_bytes(data, bounds * ID_BYTES).cast(pa.binary()),
+            "pieces": pa.ListArray.from_arrays(pa.array(first_pieces, pa.int32()), placed.to_struct_array()),
+        }
+    )

@@ -1,190 +1,157 @@
-"""Count tables that are too large for one task, and the join that scores documents against them.
+"""N-gram counts that lie in shards, and the join that scores documents against them.
 
-A language model turns every token of a batch into an *event*: a key of two numbers, and the shard
-that holds all the counts needed to score it. The events of a batch travel to each shard as one
-compressed parcel, which takes a few bytes a token where one row per token would take some twenty.
+Every token of a batch becomes an n-gram, which names the shard that holds all the counts needed to
+score it. A batch's n-grams travel to each shard as one *parcel*, a small sorted Parquet table. That
+takes three bytes a token, where a row for each would take some twenty.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import offsets_of, prepare_workers, run_offsets, whole_text
+from tallyhouse.llm.batches import prepare_workers, run_offsets, whole_text
 from tallyhouse.operators.reuse import materialize
 
-TEXT_BYTES_PER_SHARD = 24 << 20
-LOOKUPS_PER_TASK = 8_000_000
-_PENDING_ENTRIES = 1_000_000
-_LOAD_SAMPLE = 0.05
-_PARCEL_TYPES = (np.uint64, np.uint32, np.uint32, np.int64, np.int64)
+# A task of the join gets, on average, as many n-grams as so many partitions of the documents have.
+PARTITIONS_PER_TASK = 2
+_PENDING_ENTRIES = 500_000
+_PARCELS = "shard int, parcel binary"
 
 
-class Events(NamedTuple):
-    """For each token of a batch: its shard, its key (64 and 32 bits) and the position of its text."""
+class Ngrams(NamedTuple):
+    """For each token of a batch: its shard, the 64 bits of its context, its id and the position of its text."""
 
     shard: np.ndarray
-    major: np.ndarray
-    minor: np.ndarray
+    context: np.ndarray
+    token: np.ndarray
     text: np.ndarray
 
+    def by_shard(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard with the positions of its n-grams."""
+        narrow = self.shard.astype(np.min_scalar_type(self.shard.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
+        bounds = run_offsets(narrow[order])
+        return ((int(narrow[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:]))
+
 
 class Counts:
-    """Counts by key within one task, sorted by key. Entries with the same `major` form a group."""
+    """Counts of n-grams within one task, in the order of context and token. Those of one context form a *group*."""
 
-    def __init__(self, major: np.ndarray, minor: np.ndarray, weights: np.ndarray | None = None):
-        keys, self.majors = _sortable_keys(major, minor)
-        if weights is None:
-            self._keys, self.count = np.unique(keys, return_counts=True)
+    def __init__(self, context: np.ndarray, token: np.ndarray, count: np.ndarray | None = None):
+        keys, self._contexts = _sortable_keys(context, token)
+        if count is None:
+            self._keys, self.count = np.unique_counts(keys)
         else:
             order = np.argsort(keys)
             keys = keys[order]
             starts = run_offsets(keys)[:-1]
-            self._keys, self.count = keys[starts], np.add.reduceat(weights[order], starts)
-
-    @classmethod
-    def empty(cls) -> "Counts":
-        return cls(np.empty(0, np.uint64), np.empty(0, np.uint32))
+            self._keys, self.count = keys[starts], np.add.reduceat(count[order], starts)
 
     @property
     def group(self) -> np.ndarray:
         return self._keys >> 32
 
     @property
-    def major(self) -> np.ndarray:
-        return self.majors[self.group]
+    def context(self) -> np.ndarray:
+        return self._contexts[self.group]
 
     @property
-    def minor(self) -> np.ndarray:
+    def token(self) -> np.ndarray:
         return self._keys.astype(np.uint32)
 
-    def group_of(self, major: np.ndarray) -> np.ndarray:
-        """The group of each major; -1 if there is none."""
-        return find_sorted(self.majors, major)
+    def group_of(self, context: np.ndarray) -> np.ndarray:
+        """The group of each context; -1 if there is none."""
+        return _find_sorted(self._contexts, context)
 
-    def count_in(self, group: np.ndarray, minor: np.ndarray) -> np.ndarray:
-        """The count of each minor in its group; 0 if there is none."""
-        return take_or(self.count, find_sorted(self._keys, group << 32 | minor), 0)
+    def count_in(self, group: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The count of each token in its group; 0 if there is none."""
+        return take_or(self.count, _find_sorted(self._keys, group << 32 | token), 0)
 
+    def parcel(self) -> bytes:
+        return _pack(context=self.context, token=self.token, count=self.count)
 
-MakeEvents = Callable[[pa.Array], Events]
-# Given a shard's counts, a function from the majors and minors of events to columns of values.
-MakeScorer = Callable[[Counts], Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]]
+
+ReadNgrams = Callable[[pa.Array], Ngrams]
+# Given a shard's counts, a function from contexts and tokens to log probabilities.
+MakeScorer = Callable[[Counts], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ShardedCounts:
-    """A table with a `shard` and its packed counts as `parcel` in each row."""
+    """A stored table with a `shard` and its counts as a `parcel` in each row, and how texts become n-grams."""
 
     table: DataFrame
     shards: int
+    ngrams_of: ReadNgrams
 
     @classmethod
-    def of(cls, docs: DataFrame, events_of: MakeEvents, shards: int) -> "ShardedCounts":
-        """Count the events of all texts. A frequent key leaves each batch once, with its count."""
+    def of(cls, docs: DataFrame, ngrams_of: ReadNgrams, shards: int) -> "ShardedCounts":
+        """Count the n-grams of all texts. A frequent one leaves each batch once, with its count."""
         prepare_workers(docs.sparkSession)
 
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                events = events_of(batch["text"])
-                parts = [(shard, Counts(events.major[at], events.minor[at])) for shard, at in _positions(events.shard)]
-                yield _parcel_rows((shard, _pack(part.major, part.minor, part.count)) for shard, part in parts)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, parts, pending = None, [], 0
-            for shard, parcel in _parcels(batches):
-                parts.append(_unpack(parcel)[:3])
-                pending += len(parts[-1][0])
-                if pending > max(_PENDING_ENTRIES, 2 * len(parts[0][0])):
-                    parts, pending = [_merge(parts)], 0
-            if parts:
-                yield _parcel_rows([(shard, _pack(*_merge(parts)))])
-
-        parcels = docs.select(whole_text().alias("text")).mapInArrow(count_batches, "shard int, parcel binary")
-        return cls(parcels.repartitionById(shards, "shard").mapInArrow(add_up, parcels.schema), shards)
-
-    def stored(self) -> "ShardedCounts":
-        """The same counts, computed once and kept in the shared folder."""
-        return ShardedCounts(materialize(self.table), self.shards)
+                found = ngrams_of(batch["text"])
+                yield _rows((shard, Counts(found.context[at], found.token[at]).parcel()) for shard, at in found.by_shard())
+
+        parcels = docs.select(whole_text().alias("text")).mapInArrow(count_batches, _PARCELS)
+        return cls(materialize(parcels.repartitionById(shards, "shard").mapInArrow(_add_up, _PARCELS)), shards, ngrams_of)
 
     def map_shards(self, summarize: Callable[[Counts], dict[str, np.ndarray]], schema: str) -> DataFrame:
         """The rows that `summarize` makes of each shard."""
 
         def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(summarize(Counts(*_unpack(parcel)[:3]))) for _, parcel in _parcels(batches))
+            return (pa.record_batch(summarize(Counts(**columns))) for _, columns in _unpack(batches))
 
         return self.table.mapInArrow(each_shard, schema)
 
-    def score(self, docs: DataFrame, events_of: MakeEvents, scorer: MakeScorer, columns: Sequence[str]) -> DataFrame:
-        """Join the events of all texts to their shards, and sum the scorer's `columns` by `doc_id`.
+    def score(self, docs: DataFrame, scorer: MakeScorer) -> DataFrame:
+        """Join the n-grams of all texts to their shards: each `doc_id` with `n_tokens` and `log_probability`.
 
-        A shard that many events ask for is copied to several tasks, which divide the documents
-        among them. A task holds one shard and streams the events past it. Rows without an id are
-        left out, and rows with the same id add up.
+        The join is salted. Every shard is copied once for a fixed number of the documents'
+        partitions, so a task's work is bounded however hot a context is. A task holds its shard and
+        streams the n-grams past it. Rows without an id are left out, and rows with the same id add up.
         """
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        copies = self._expected_lookups(texts, events_of) // LOOKUPS_PER_TASK + 1
-        first_task = offsets_of(copies)
-
-        def copy_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parcel in _parcels(batches):
-                yield from (_parcel_rows([(task, parcel)]) for task in range(first_task[shard], first_task[shard + 1]))
+        salts = max(1, math.ceil(texts.rdd.getNumPartitions() / (PARTITIONS_PER_TASK * self.shards)))
+        ngrams_of = self.ngrams_of
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                events, ids = events_of(batch["text"]), batch["doc_id"].to_numpy()
-                salts = spread(ids.view(np.uint64), 1 << 30)[events.text]
-                tasks = _positions(first_task[events.shard] + salts % copies[events.shard])
-                yield _parcel_rows((task, _pack_lookups(events, at, ids)) for task, at in tasks)
+                found, ids = ngrams_of(batch["text"]), batch["doc_id"].to_numpy()
+                yield _rows((shard, _question(found, at, ids)) for shard, at in found.by_shard())
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values_of = None
-            for _, parcel in _parcels(batches):
-                major, minor, payload, ids = _unpack(parcel)
-                if not len(ids):
-                    values_of = scorer(Counts(major, minor, payload))
+            score = scorer(Counts(np.empty(0, np.uint64), np.empty(0, np.uint32)))
+            for _, columns in _unpack(batches):
+                if "count" in columns:
+                    score = scorer(Counts(**columns))
                     continue
-                values_of = values_of or scorer(Counts.empty())
-                sums = [np.bincount(payload, values, len(ids)) for values in values_of(major, minor)]
-                yield pa.record_batch([ids, *sums], names=["doc_id", *columns])
-
-        counts = self.table.mapInArrow(copy_shards, self.table.schema).withColumn("asks", F.lit(False))
-        lookups = texts.mapInArrow(ask, self.table.schema).withColumn("asks", F.lit(True))
-        joined = counts.unionByName(lookups).repartitionById(int(first_task[-1]), "shard").sortWithinPartitions("asks")
-        sums = joined.mapInArrow(answer, ", ".join(["doc_id long", *(f"{name} double" for name in columns)]))
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in columns))
-
-    def _expected_lookups(self, texts: DataFrame, events_of: MakeEvents) -> np.ndarray:
-        """The events per shard, estimated from a sample. This sizes tasks and has no bearing on results."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                shards, events = np.unique(events_of(batch["text"]).shard, return_counts=True)
-                yield pa.record_batch({"shard": shards, "events": events})
-
-        tallies = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(tally, "shard long, events long")
-        totals = tallies.groupBy("shard").agg(F.sum("events").alias("events")).toArrow()
-        sampled = np.bincount(totals["shard"].to_numpy(), totals["events"].to_numpy(), self.shards)
-        return (sampled / _LOAD_SAMPLE).astype(np.int64)
-
+                text, ids = pd.factorize(columns["doc_id"], size_hint=1 << 12)
+                sums = np.bincount(text, score(columns["context"], columns["token"]))
+                yield pa.record_batch({"doc_id": ids, "n_tokens": np.bincount(text), "log_probability": sums})
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1))), "turn": F.lit(1)})
+        asked = texts.mapInArrow(ask, _PARCELS).withColumns({"salt": F.spark_partition_id() % salts, "turn": F.lit(2)})
+        tasks = counts.unionByName(asked).repartitionById(salts * self.shards, F.col("salt") * self.shards + F.col("shard"))
+        sums = tasks.sortWithinPartitions("turn").mapInArrow(answer, "doc_id long, n_tokens long, log_probability double")
+        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_probability")))
 
 
-def spread(values: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket for each unsigned 64-bit value, by multiplying with 2^64 over the golden ratio."""
-    return (((values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).view(np.int64)
+def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
+    """The values at some positions, and the default for -1."""
+    return np.where(places >= 0, values[places], default) if len(values) else np.full(len(places), default)
 
 
-def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted array; -1 if it is not there."""
     if not len(ordered):
         return np.full(len(wanted), -1)
@@ -192,69 +159,48 @@ def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
-def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
-    """The values at some positions, and the default for -1."""
-    return np.where(places >= 0, values[places], default) if len(values) else np.full(len(places), default)
-
-
-def _sortable_keys(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One number per key that sorts as the key does, and the distinct majors in order."""
-    groups, majors = pd.factorize(major, sort=True, size_hint=1 << 12)
-    return groups << 32 | minor, majors
+def _sortable_keys(context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number per n-gram that sorts as it does, and the distinct contexts in order."""
+    groups, contexts = pd.factorize(context, sort=True, size_hint=1 << 12)
+    return groups << 32 | token, contexts
 
 
-def _positions(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each destination with the positions at which it occurs."""
-    narrow = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    bounds = run_offsets(narrow[order])
-    return ((int(narrow[order[start]]), order[start:end]) for start, end in zip(bounds, bounds[1:]))
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the parcels of one shard, whenever those that wait outgrow what is merged."""
 
+    def merged(parts: list[tuple]) -> Counts:
+        return Counts(*map(np.concatenate, zip(*parts)))
 
-def _merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    counts = Counts(*map(np.concatenate, zip(*parts)))
-    return counts.major, counts.minor, counts.count
+    shard, parts, pending = None, [], 0
+    for shard, columns in _unpack(batches):
+        parts.append(tuple(columns.values()))
+        pending += len(columns["count"])
+        if pending > max(_PENDING_ENTRIES, len(parts[0][0])):
+            total = merged(parts)
+            parts, pending = [(total.context, total.token, total.count)], 0
+    if parts:
+        yield _rows([(shard, merged(parts).parcel())])
 
 
-def _pack_lookups(events: Events, at: np.ndarray, ids: np.ndarray) -> bytes:
-    """Some events sorted by key, each with the position of its document among the ids that come along."""
-    texts = events.text[at]
-    bounds = run_offsets(texts)
-    places = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    major, minor = events.major[at], events.minor[at]
-    order = np.argsort(_sortable_keys(major, minor)[0], kind="stable")
-    return _pack(major[order], minor[order], places[order], ids[texts[bounds[:-1]]])
+def _question(found: Ngrams, at: np.ndarray, ids: np.ndarray) -> bytes:
+    """A parcel of some n-grams with their documents. Sorted, they are both smaller and quicker to look up."""
+    at = at[np.argsort(_sortable_keys(found.context[at], found.token[at])[0], kind="stable")]
+    return _pack(context=found.context[at], token=found.token[at], doc_id=ids[found.text[at]])
 
 
-def _pack(major: np.ndarray, minor: np.ndarray, payload: np.ndarray, ids: Sequence[int] = ()) -> bytes:
-    """Compress sorted keys with a number each. The bytes of a column are grouped by significance, as they vary alike."""
-    runs = run_offsets(major)
-    columns = (major[runs[:-1]], np.diff(runs), minor, payload, ids)
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    blocks = [stream.compress(np.array([len(column) for column in columns], np.uint32).tobytes())]
-    for column, dtype in zip(columns, _PARCEL_TYPES):
-        for plane in np.ascontiguousarray(column, dtype).view(np.uint8).reshape(-1, dtype().itemsize).T:
-            blocks += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*blocks, stream.flush()])
+def _pack(**columns: np.ndarray) -> bytes:
+    sink, (*keys, payload) = pa.BufferOutputStream(), columns
+    pq.write_table(pa.table(columns), sink, compression="zstd", use_byte_stream_split=keys, use_dictionary=[payload])
+    return sink.getvalue().to_pybytes()
 
 
-def _unpack(parcel: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(parcel), np.uint8)
-    start, columns = 4 * len(_PARCEL_TYPES), []
-    for length, dtype in zip(data[:start].view(np.uint32).tolist(), _PARCEL_TYPES):
-        width = dtype().itemsize
-        planes = data[start : start + length * width].reshape(width, length)
-        columns.append(np.stack(planes, axis=1).ravel().view(dtype))
-        start += planes.size
-    majors, runs, minor, payload, ids = columns
-    return np.repeat(majors, runs), minor, payload, ids
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    for batch in batches:
+        for shard, parcel in zip(batch["shard"], batch["parcel"]):
+            table = pq.ParquetFile(parcel.as_buffer()).read(use_threads=False)
+            yield shard.as_py(), {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _parcel_rows(parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
+def _rows(parcels: Iterable[tuple[int, bytes]]) -> pa.RecordBatch:
     by_shard = dict(parcels)
-    return pa.record_batch({"shard": pa.array([*by_shard], pa.int32()), "parcel": pa.array(by_shard.values(), pa.binary())})
-
-
-def _parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-    for batch in batches:
-        yield from zip(batch["shard"].to_pylist(), batch["parcel"].to_pylist())
+    return pa.record_batch([[*by_shard], [*by_shard.values()]], pa.schema({"shard": pa.int32(), "parcel": pa.binary()}))

@@ -60,18 +60,20 @@ def test_the_job_digests_what_the_library_gives(spark, small_dir, tmp_path):
 
 
 def test_a_lossless_vocabulary_gives_every_text_back_beside_its_other_columns(spark):
-    path, docs = path_of("byte_bpe_50k.json"), with_clashing_columns(documents(spark, [(None, t) for t in ODD_TEXTS]))
-    found = rows_of(bpe.decode_documents(bpe.encode_documents(docs, path), path), "text", "decoded", "row")
-    assert sorted(found, key=str) == sorted([(text, text or "", "extra") for text in ODD_TEXTS], key=str)
+    codec = bpe.BytePairCodec.load(spark, path_of("byte_bpe_50k.json"))
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS]))
+    for result in [*(codec.decode(codec.encode(docs, packed)) for packed in (False, True)), codec.round_trip(docs)]:
+        found = rows_of(result, "text", "decoded", "row")
+        assert sorted(found, key=str) == sorted([(text, text or "", "extra") for text in ODD_TEXTS], key=str)
 
 
 def test_unknown_and_null_ids_are_skipped(spark):
     lists = table(spark, "token_ids array<int>", [([0, None, 999_999, -5, 1],), (None,)])
-    assert rows_of(bpe.decode_documents(lists), "decoded") == [('! "',), ("",)]
+    assert rows_of(bpe.BytePairCodec.load(spark).decode(lists), "decoded") == [('! "',), ("",)]
 
 
 def test_an_unsupported_tokenizer_is_refused(spark, tmp_path):
     spec = json.loads(Path(path_of("byte_bpe_50k.json")).read_text())
     (tmp_path / "tokenizer.json").write_text(json.dumps({**spec, "pre_tokenizer": None}))
     with pytest.raises(ValueError, match="byte-level BPE"):
-        bpe.encode_documents(documents(spark, []), str(tmp_path / "tokenizer.json"))
+        bpe.BytePairCodec.load(spark, str(tmp_path / "tokenizer.json"))

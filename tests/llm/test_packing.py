@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import jobs
-from tallyhouse.llm.bpe import DEFAULT_TOKENIZER
-from tallyhouse.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
+from tallyhouse.llm import jobs, packing
+from tallyhouse.llm.bpe import DEFAULT_TOKENIZER, BytePairCodec
+from tallyhouse.llm.packing import best_fit, list_pieces, pack_encoded, pack_texts
 from tests.llm.corpora import ODD_TEXTS, documents, stored_rows, with_clashing_columns, write_corpus
 from tests.support.compare import rows_of
 from tests.support.tables import table
@@ -57,30 +58,45 @@ def test_the_job_cuts_only_long_documents_and_wastes_little(spark, small_dir, tm
 
 
 def test_higher_levels_join_what_no_partition_can_fill_alone(spark):
-    pieces = spark.range(0, 400, numPartitions=8).selectExpr("id", "IF(id < 200, 60, 1) AS length")
-    fills = checked_fills(pack_pieces(pieces, capacity=100, fan_in=2), 100)
-    assert (len(fills), sum(fills)) == (200, 12_200)
+    encoded = spark.range(0, 320, numPartitions=8).selectExpr("id AS doc_id", "IF(id < 160, sequence(1, 59), NULL) AS token_ids")
+    assert checked_fills(list_pieces(pack_encoded(encoded, capacity=100)), 100).count(100) == 4
 
 
-def test_bins_that_can_never_fill_up_are_not_gathered_in_one_task(spark):
-    pieces = spark.range(0, 300, numPartitions=3).selectExpr("id", "60 AS length")
-    assert checked_fills(pack_pieces(pieces, capacity=100, items_per_task=50), 100) == [60] * 300
+def test_small_bins_climb_the_tree_until_one_task_has_them_all(spark):
+    encoded = spark.range(0, 8, numPartitions=8).selectExpr("id AS doc_id", "sequence(1, 9) AS token_ids")
+    assert checked_fills(list_pieces(pack_encoded(encoded, capacity=100, fan_in=2)), 100) == [80]
+
+
+def test_bins_that_can_never_fill_up_are_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TASK_BYTES", 12_000)
+    encoded = spark.range(0, 300, numPartitions=3).selectExpr("id AS doc_id", "sequence(1, 59) AS token_ids")
+    sequences = pack_encoded(encoded, capacity=100)
+    assert checked_fills(list_pieces(sequences), 100) == [60] * 300
+    assert max(rows_of(sequences.groupBy(F.spark_partition_id()).count(), "count")) <= (200,)
 
 
 def test_sequences_hold_the_tokens_of_their_pieces_in_order(spark):
+    rows = [(1, [1, 2, 3, 4, 5, 6]), (None, [7]), (3, None), (3, None), (4, [8, None, 8, 8])]
+    encoded = with_clashing_columns(table(spark, "doc_id long, ids array<int>", rows)).drop("token_ids")
+    sequences = pack_encoded(encoded.withColumnRenamed("ids", "token_ids"), capacity=4, end_id=9)
+    pieces = rows_of(list_pieces(sequences), "doc_id", "piece", "start", "token_ids")
+    assert sorted(((*place, np.frombuffer(ids, "<u4").tolist()) for *place, ids in pieces), key=str) == [
+        (1, 0, 0, [1, 2, 3, 4]),
+        (1, 1, 4, [5, 6, 9]),
+        (3, 0, 0, [9]),
+        (3, 0, 0, [9]),
+        (4, 0, 0, [8, 8, 8, 9]),
+        (None, 0, 0, [7, 9]),
+    ]
+    assert sorted((tokens, len(ids)) for tokens, ids in rows_of(sequences, "n_tokens", "token_ids")) == [(3, 12), *[(4, 16)] * 3]
+
+
+def test_odd_texts_are_packed_whatever_other_columns_they_have(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a b c d e f"), (None, "g"), (3, None), (3, None)]))
-    pieces = cut_pieces(docs, capacity=4)
-    sequences, taken_apart = rows_of(assemble_sequences(pack_pieces(pieces, capacity=4))), []
-    for _, tokens, doc_ids, lengths, ids in sequences:
-        starts = np.cumsum([0, *lengths]) * 4
-        assert tokens * 4 == len(ids) == starts[-1]
-        taken_apart += [(doc_id, ids[start:end]) for doc_id, start, end in zip(doc_ids, starts, starts[1:])]
-    assert sorted(taken_apart, key=str) == sorted(rows_of(pieces, "doc_id", "token_ids"), key=str)
-
-
-def test_null_lengths_take_no_room_other_columns_stay_and_oversize_pieces_fail(spark):
-    pieces = with_clashing_columns(table(spark, "length long", [(None,), (4,)]))
-    packed = rows_of(pack_pieces(pieces.coalesce(1), capacity=4), "length", "offset", "bin")
-    assert sorted(packed, key=str) == [(4, 0, "extra"), (None, 4, "extra")]
-    with pytest.raises(Exception, match="between 0 and 3"):
-        pack_pieces(pieces, capacity=3)
+    pieces = list_pieces(pack_texts(docs, BytePairCodec.load(spark), capacity=4))
+    assert sorted(rows_of(pieces, "doc_id", "length"), key=str) == [(1, 3), (1, 4), (3, 1), (3, 1), (None, 2)]
+
+
+def test_oversize_items_are_refused():
+    with pytest.raises(ValueError, match="between 0 and 3"):
+        best_fit(np.array([4]), capacity=3)

@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tallyhouse.llm.bpe import decode_documents
+from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.jobs import read_documents
 from tallyhouse.operators.reuse import materialize
 from tests.llm.corpora import prose, with_clashing_columns, write_corpus
@@ -51,8 +51,8 @@ def test_secrets_are_redacted_and_lengths_follow(outputs):
     assert text.endswith(' token = "[SECRET]"') and length == len(text)
 
 
-def test_the_sequences_hold_exactly_the_documents_that_were_kept(outputs):
-    sequences = rows_of(decode_documents(outputs["packing"]), "doc_ids", "n_tokens", "decoded")
+def test_the_sequences_hold_exactly_the_documents_that_were_kept(spark, outputs):
+    sequences = rows_of(BytePairCodec.load(spark).decode(outputs["packing"]), "doc_ids", "n_tokens", "decoded")
     assert {n for doc_ids, _, _ in sequences for n in doc_ids} == {n for (n,) in rows_of(outputs["secrets"], "doc_id")}
     assert max(tokens for _, tokens, _ in sequences) == 2048
     assert sum(decoded.count("secret</w>") for *_, decoded in sequences) == 1
