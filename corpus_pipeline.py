@@ -13,8 +13,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.bpe import BytePairCodec
 from tallyhouse.llm.jobs import TOXIC_FROM, read_documents, read_labels, read_trusted
-from tallyhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tallyhouse.llm.packing import pack_texts
 from tallyhouse.llm.quality import classify_quality
 from tallyhouse.llm.secret_scan import SecretScanner
 from tallyhouse.llm.simhash import drop_near_duplicates
@@ -52,7 +53,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of at most 2048 tokens, with the ids and lengths of their pieces. A null text is one end token."""
-    return assemble_sequences(pack_pieces(cut_pieces(docs)))
+    sequences = pack_texts(docs, BytePairCodec.load(spark))
+    contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
+    return sequences.select("sequence_id", "n_tokens", *contents, "token_ids")
 
 
 STAGES = [
