@@ -97,34 +97,32 @@ class SecretScanner:
         """
         prepare_workers(docs.sparkSession)
         tagger = self.tagger
-        span_type = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in Span._fields[1:])])
+        spans_type = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(Span._fields[1:], pa.int64())))
 
         @F.arrow_udf(SPANS_TYPE)
         def secrets(texts: pa.Array) -> pa.Array:
-            return pa.array(find_secrets(texts, tagger), pa.list_(span_type))
+            data, bounds = unwrap_bytes(texts)
+            found = zip(find_secrets(texts, tagger), bounds, bounds[1:])
+            return pa.array([_in_code_points(spans, data[start:end]) for spans, start, end in found], spans_type)
 
         return docs.withColumn("secrets", secrets(whole_text()))
 
     def redact(self, docs: DataFrame, replacement: str = "[SECRET]") -> DataFrame:
         """The same rows with every secret in `text` replaced; overlapping ones together. Null stays null."""
-        scanned = self.scan(docs.select(F.struct("*").alias("row"), "text"))
-        values = F.sort_array(F.transform("secrets", lambda span: F.struct(span.value_start.alias("start"), span.end)))
-
-        def replace(done, span):
-            between = F.substring("text", (done.end + 1).cast("int"), (span.start - done.end).cast("int"))
-            added = F.when(span.start >= done.end, F.concat(between, F.lit(replacement))).otherwise("")
-            return F.struct(F.concat(done.text, added).alias("text"), F.greatest(done.end, span.end).alias("end"))
+        prepare_workers(docs.sparkSession)
+        tagger = self.tagger
 
-        def finish(done):
-            return F.concat(done.text, F.substr("text", (done.end + 1).cast("int")))
+        @F.arrow_udf("string")
+        def redacted(texts: pa.Array) -> pa.Array:
+            found = zip(texts.cast(pa.large_binary()), find_secrets(texts, tagger))
+            changed = [_replace(text.as_py(), spans, replacement.encode()) if spans else None for text, spans in found]
+            return pa.array(changed, pa.binary()).view(pa.string())
 
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-        redacted = F.col("row").withField("text", F.aggregate(values, nothing, replace, finish))
-        return scanned.select(redacted.alias("row")).select("row.*")
+        return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
 
 
 def find_secrets(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
-    """The findings in each of some non-null texts."""
+    """The findings in each of some non-null texts, in bytes of UTF-8."""
     data, bounds = unwrap_bytes(texts)
     found = match_patterns(texts)
     covered = np.zeros(len(data), bool)
@@ -137,7 +135,7 @@ def find_secrets(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
     for text, start, end in _tagged_spans(tokens, tags):
         if not covered[start:end].all():
             found[text].append(Span(TAGGED, *(int(place - bounds[text]) for place in (start, end, start))))
-    return [_in_code_points(spans, data[start:end]) for spans, start, end in zip(found, bounds, bounds[1:])]
+    return found
 
 
 def match_patterns(texts: pa.Array) -> list[list[Span]]:
@@ -172,6 +170,15 @@ def _in_code_points(spans: list[Span], text: np.ndarray) -> list[Span]:
     return sorted((Span(span.kind, *place) for span, place in zip(spans, places.tolist())), key=lambda span: span.start)
 
 
+def _replace(text: bytes, spans: list[Span], replacement: bytes) -> bytes:
+    kept, done = [], 0
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return replacement.join([*kept, text[done:]])
+
+
 def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Features and tags of short windows around the secrets and decoys of each example, and at random places."""
     for batch in batches:
