@@ -1,14 +1,21 @@
-"""Bounded samples of documents to fit models on."""
+"""Bounded samples to fit models on. They go by hashes, and so are the same however a table is partitioned."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DRAWS = 1 << 52
+
+
+def draw(column: str) -> Column:
+    """A number from 0 up to 1 that is spread evenly and depends only on the column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(_DRAWS)) / _DRAWS
 
-def sample_documents(docs: DataFrame, eligible: DataFrame, size: int) -> DataFrame:
-    """The documents of at most `size` rows of `eligible`, with that table's columns added.
 
-    The rows are chosen by a hash of `doc_id`, so the sample is the same however the tables are
-    partitioned. Only the ids are ranked; the texts are not shuffled.
-    """
-    chosen = eligible.orderBy(F.xxhash64("doc_id"), *eligible.columns).limit(size).distinct()
-    return docs.join(F.broadcast(chosen), "doc_id")
+def least_drawn(rows: DataFrame, drawn: Column, size: int) -> DataFrame:
+    """At most `size` rows, those with the least `draw`. Only the rows that stand a chance leave their tasks."""
+    return rows.where(drawn * rows.count() <= 2 * size + 100).orderBy(drawn, *rows.columns).limit(size)
+
+
+def sample_documents(docs: DataFrame, eligible: DataFrame, size: int) -> DataFrame:
+    """The documents of at most `size` rows of `eligible`, with that table's columns added. Texts are not shuffled."""
+    return docs.join(F.broadcast(least_drawn(eligible, draw("doc_id"), size).distinct()), "doc_id")
