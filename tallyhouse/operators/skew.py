@@ -14,13 +14,15 @@ def salted_join(
 ) -> DataFrame:
     """Join `table`, which has few rows per key, to `rows` without bringing a hot key's rows into one task.
 
-    The `HOT_KEYS` most frequent keys of a sample are broadcast. Their rows are spread over salts by
-    the columns `spread_by`, up to one salt per shuffle partition, and their rows of `table` are
-    copied to each. Any other key holds under a thousandth of the rows and is joined as it is. The
-    sample decides only where rows meet, never the result. `rows` is read twice and should be
-    stored or cheap.
+    A table that Spark knows to be below its broadcast threshold needs no shuffle. Otherwise the
+    rows of the `HOT_KEYS` most frequent keys of a sample are spread over salts by the columns
+    `spread_by`, up to one salt per shuffle partition, and their rows of `table` are copied to each.
+    Any other key holds under a thousandth of the rows and is joined as it is. The sample decides
+    only where rows meet, never the result; for it, `rows` is read twice.
     """
     keys, draw = list(keys), F.xxhash64(*spread_by)
+    if _is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.where(F.pmod(F.shiftright(draw, 32), F.lit(SAMPLE_ONE_IN)) == 0)
     frequent = sampled.groupBy(keys).agg(F.count("*").alias("_salts")).where(F.col("_salts") > 1)
@@ -29,3 +31,8 @@ def salted_join(
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(draw, salts))
     copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

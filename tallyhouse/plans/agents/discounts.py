@@ -8,6 +8,7 @@ from tallyhouse.operators.aggregates import above_baseline
 from tallyhouse.operators.effects import two_way_effects
 from tallyhouse.operators.ranking import quantile, value_positions
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.mart.fact import AGENT_LIST
 from tallyhouse.schema import AGENT, KEY
 
@@ -81,7 +82,7 @@ def discount_outlier_sales(fact: DataFrame) -> DataFrame:
         .agg(quantile("discount_amount", 1, 4).alias("q1"), quantile("discount_amount", 3, 4).alias("q3"))
         .withColumn("upper_fence", (q3 + FENCE_WIDTH * (q3 - q1)).cast(NET_AMOUNT))
     )
-    outliers = sales.join(fences, "product_code").where(discount > F.col("upper_fence"))
+    outliers = salted_join(sales, fences, ["product_code"], [KEY]).where(discount > F.col("upper_fence"))
     return outliers.select(*sales.columns, "q1", "q3", "upper_fence")
 
 

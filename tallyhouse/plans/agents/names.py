@@ -7,8 +7,9 @@ from tallyhouse.functions.expressions import most_common
 from tallyhouse.functions.text import MISSING_LABEL
 from tallyhouse.operators.graph import add_components
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.spelling import one_edit_links
-from tallyhouse.schema import AGENT
+from tallyhouse.schema import AGENT, KEY
 
 # What stands in the agent column when nobody was named.
 NON_NAMES = (MISSING_LABEL, "null")
@@ -41,9 +42,8 @@ def resolve_agent_names(staged: DataFrame) -> DataFrame:
 def with_resolved_names(staged: DataFrame) -> DataFrame:
     """The staged rows with every agent under the name that `resolve_agent_names` settles on.
 
-    Only the spellings that change take part in the join. They are stored first, so Spark knows
-    their size and broadcasts them only if they are few.
+    Only the spellings that change take part in the join. They are stored first, so that their size is known.
     """
     misspelled = resolve_agent_names(staged).where(F.col(AGENT) != F.col("canonical_name"))
-    corrected = staged.join(materialize(misspelled.select(AGENT, "canonical_name")), AGENT, "left")
+    corrected = salted_join(staged, materialize(misspelled.select(AGENT, "canonical_name")), [AGENT], [KEY], "left")
     return corrected.withColumn(AGENT, F.coalesce("canonical_name", AGENT)).select(staged.columns)

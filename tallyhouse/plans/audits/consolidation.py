@@ -10,6 +10,7 @@ from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import in_units, or_zero, sum_where, total
 from tallyhouse.operators.cleaning import drop_blank_keys
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.mart.fact import AGENT_LIST, REVENUE_PARTS, SALE_TIMES, SALE_VALUES, net_revenue
 from tallyhouse.plans.mart.staging import may_be_misread, stage_sales, type_for_dating, type_rows
 from tallyhouse.schema import FLAG_COLUMNS, KEY, RAW_COLUMNS
@@ -57,7 +58,7 @@ def conflicting_values(raw: DataFrame) -> DataFrame:
     meet, so a hot id is spread by its values, and a value that all its rows share goes no further.
     """
     repeated = drop_blank_keys(raw, KEY).groupBy(KEY).agg(F.count("*").alias("sale_rows")).where("sale_rows > 1")
-    staged = type_rows(raw.join(materialize(repeated), KEY))
+    staged = type_rows(salted_join(drop_blank_keys(raw, KEY), materialize(repeated), [KEY], RAW_COLUMNS))
     examined = [name for name in SALE_VALUES if name not in FLAG_COLUMNS]
     types = dict(staged.dtypes)
     # Inside the cell, the id no longer ties the counting to the join's partitions, where a hot id lies whole.

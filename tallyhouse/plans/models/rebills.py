@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.ranking import quantile
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.mart.fact import product_label
 from tallyhouse.schema import KEY
 
@@ -72,6 +73,6 @@ def _add_mature_medians(sales: DataFrame, label: str, measures: dict[str, Column
         .agg(quantile("value", 1, 2))
     )
     overall = medians.where(F.col(label).isNull())
-    return sales.join(medians, label, "left").withColumns(
+    return salted_join(sales, medians, [label], [KEY], "left").withColumns(
         {name: F.coalesce(name, overall.select(F.max(name)).scalar()) for name in measures}
     )
