@@ -1,11 +1,18 @@
 """Look into folders on any file system that Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # The write option that leaves the `_SUCCESS` marker even on a cluster that has it switched off.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it so as not to take any character for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A path as Hadoop resolves it: local, HDFS or an object store."""
 
@@ -13,6 +20,11 @@ class Folder:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created = False
+
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist, its own if it is a file."""
@@ -28,14 +40,27 @@ class Folder:
         """Whether a Spark write into this folder has finished."""
         return self._file_system.exists(self._new_path(self._path, "_SUCCESS"))
 
+    def mark_complete(self) -> None:
+        """Leave the marker that a finished Spark write leaves."""
+        self._file_system.create(self._new_path(self._path, "_SUCCESS")).close()
+
     def complete_children(self) -> list[str]:
         """The names of the subfolders into which a Spark write has finished."""
         markers = self._file_system.globStatus(self._new_path(self._path, "*/_SUCCESS")) or []
         return [marker.getPath().getParent().getName() for marker in markers]
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create(self, temporary: bool = False) -> None:
+        """Create the folder, which must be new. A `temporary` one is removed when the application ends."""
         if self._file_system.exists(self._path):
             raise FileExistsError(self._path.toString())
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+        self._created = self._file_system.mkdirs(self._path)
+        if temporary:
+            self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder if this very object created it, and otherwise leave it."""
+        if self._created:
+            self._file_system.cancelDeleteOnExit(self._path)
+            self._file_system.delete(self._new_path(self._path, "_SUCCESS"), False)
+            self._file_system.delete(self._path, True)
+            self._created = False

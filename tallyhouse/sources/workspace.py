@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +31,18 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, which goes away when the application ends."""
+    """A new folder for intermediate results, which goes away when the application or the `scratch_scope` ends."""
     path = f"{shared_folder(spark)}/tallyhouse-scratch-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
+    folder = Folder(spark, path)
+    folder.create(temporary=True)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
     return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Whatever is needed later must be stored by then."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import refresh_table
+from tallyhouse.sources.workspace import scratch_scope
 
 
 def start_query(
@@ -20,10 +21,10 @@ def start_query(
     """Hand each batch of the stream to `on_batch`, which must tolerate getting a batch twice.
 
     With `every`, such as `"5 minutes"`, the query keeps running. Without, it works off what has
-    arrived and ends.
+    arrived and ends. A batch's scratch folders are removed when it is done.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(on_batch)).trigger(**trigger)
     return writer.option("checkpointLocation", f"{out_dir}/checkpoints/{name}").start()
 
 
