@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.reuse import narrow_to_keys
 from tallyhouse.plans.agents.performance import as_kpi_report, kpi_sums, rank_agents
 from tallyhouse.plans.mart import layers
 from tallyhouse.plans.mart.fact import (
@@ -187,8 +186,8 @@ class LeaderboardStore(ReportStore):
 class LatestRecordStore:
     """Each sale's last record by the time it was sent, which unlike a maximum shows downward corrections.
 
-    A second table holds the key of every line once, and `records_seen` is counted from it afresh, so
-    a line that comes again or a batch that is repeated adds nothing.
+    A second table holds every line once, and the records catch up from the lines that are new to
+    it. A line that comes again or a batch that is repeated therefore adds nothing to `records_seen`.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -201,16 +200,16 @@ class LatestRecordStore:
 
     def merge(self, staged_updates: DataFrame) -> None:
         """Take in a batch of staged updates."""
-        self.lines.upsert(staged_updates.select(*LINE_KEY, KEY).distinct(), keys=staged_updates)
-        lines = narrow_to_keys(self.lines.read(), staged_updates.select(KEY))
-        counts = lines.groupBy(KEY).agg(F.count("*").alias("records_seen"))
+        self.lines.upsert(staged_updates.distinct(), keys=staged_updates)
+        counted = self.table.version
+        new_lines = self.lines.read() if counted is None else self.lines.changes(after=counted)
         record = F.struct(*[name for name in (*STAGED_COLUMNS, *DELIVERY_COLUMNS) if name != KEY])
         latest = (
-            staged_updates.select(KEY, record.alias("record"))
+            new_lines.select(KEY, record.alias("record"))
             .groupBy(KEY)
-            .agg(F.max_by("record", _sending_order(F.col("record"))).alias("record"))
+            .agg(F.max_by("record", _sending_order(F.col("record"))).alias("record"), F.count("*").alias("records_seen"))
         )
-        self.table.upsert(latest.select(KEY, "record.*").join(counts, KEY), _keep_later, keys=staged_updates)
+        self.table.upsert(latest.select(KEY, "record.*", "records_seen"), _keep_later, new_lines, self.lines.version)
 
 
 def _sending_order(record: Column) -> Column:
@@ -218,5 +217,5 @@ def _sending_order(record: Column) -> Column:
 
 
 def _keep_later(stored: Column, incoming: Column) -> Column:
-    recounted = stored.withField("records_seen", incoming["records_seen"])
-    return F.when(_sending_order(incoming) > _sending_order(stored), incoming).otherwise(recounted)
+    later = F.when(_sending_order(incoming) > _sending_order(stored), incoming).otherwise(stored)
+    return later.withField("records_seen", stored["records_seen"] + incoming["records_seen"])

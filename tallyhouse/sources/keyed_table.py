@@ -3,36 +3,51 @@
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.expressions import compiled_apart
-from tallyhouse.operators.reuse import keep_rows, narrow_to_keys
+from tallyhouse.operators.reuse import keep_rows
+from tallyhouse.sources.buckets import read_buckets, write_buckets
 from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 
 Combine = Callable[[Column, Column], Column]
 
 CREATED, CHANGED, PREVIOUS = "created_in", "changed_in", "previous"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_PART_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-\w+")
+MAX_PUSHED_KEYS = 1000
+MAX_OVERLAY_SHARE = 0.25
+_SNAPSHOT, _OVERLAY, _CHANGES = "snapshot", "overlay", "changes"
+_PART_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_OVERLAY}|{_CHANGES})-(\d+)-\w+")
 
 
 class _Part(NamedTuple):
     version: int
     kind: str
+    buckets: int
     path: str
 
 
+def _live(parts: list[_Part]) -> list[_Part]:
+    """The last snapshot among some parts, then what lies over it."""
+    live = []
+    for part in parts:
+        live = [*{_SNAPSHOT: [], _OVERLAY: live[:1], _CHANGES: live}[part.kind], part]
+    return live
+
+
 class KeyedTable:
     """A snapshot followed by numbered change sets, each in a folder of its own.
 
-    An upsert writes only the rows that it changes, and reading lays them over the snapshot. A
-    folder counts once Spark has marked it complete and is never written again, so after a stop
-    readers see the version before or the version after. After `max_change_sets` upserts a new
-    snapshot is written; older folders stay until the owner retires them. One writer at a time.
+    An upsert writes only the rows that it changes, and reading lays them over the snapshot, which
+    is bucketed by the key and so never shuffled. A folder counts once Spark has marked it complete,
+    so after a stop readers see the version before or the version after. One writer at a time.
+
+    Every `max_change_sets` upserts are folded into one overlay, or into a new snapshot once they
+    are a quarter of its size. The first version and the last `kept_versions` stay readable. Other
+    folders are removed if this object wrote them; `superseded` lists those of earlier runs.
 
     `derive` may add computed columns to the rows that `replace` and `upsert` are about to store.
     """
@@ -44,10 +59,11 @@ class KeyedTable:
         key: Sequence[str],
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_change_sets: int = 24,
+        kept_versions: int = 24,
     ):
         self.spark, self.path, self.key = spark, path, list(key)
-        self.derive, self.max_change_sets = derive, max_change_sets
-        self._schemas: dict[str, StructType] = {}
+        self.derive, self.max_change_sets, self.kept_versions = derive, max_change_sets, kept_versions
+        self._written: dict[str, Folder] = {}
 
     @property
     def version(self) -> int | None:
@@ -55,25 +71,30 @@ class KeyedTable:
         return max((part.version for part in self._parts()), default=None)
 
     def read(self, version: int | None = None, stamps: bool = False) -> DataFrame:
-        """The rows now, or as of `version`.
+        """The rows now, or as of `version`; with `stamps`, also the versions that they were `created_in` and `changed_in`."""
+        rows, *changes = map(self._load, self._live_parts(version))
+        if changes:
+            changed = self._newest(changes)
+            rows = self._join(rows, changed, "left_anti").unionByName(changed)
+        return rows if stamps else rows.drop(CREATED, CHANGED)
+
+    def lookup(self, keys: DataFrame, version: int | None = None, stamps: bool = False) -> DataFrame:
+        """As `read`, but only the rows with one of the keys, which may repeat.
 
-        With `stamps`, `created_in` and `changed_in` give the versions that added and last changed
-        each row.
+        Few keys are also pushed into the scan, which then skips the other buckets and Parquet pages.
         """
-        snapshot, change_sets = self._live_parts(version)
-        rows = self._load([snapshot])
-        if change_sets:
-            changed = self._load(change_sets).drop(PREVIOUS)
-            untouched = rows.join(changed.select(*self.key), self.key, "left_anti").select(rows.columns)
-            rows = untouched.unionByName(self._newest(changed) if len(change_sets) > 1 else changed)
+        some = keys.select(self.key[0]).limit(MAX_PUSHED_KEYS + 1).toArrow()[0]
+        pushed = F.col(self.key[0]).isin(some.unique().to_pylist()) if len(some) <= MAX_PUSHED_KEYS else F.lit(True)
+        parts = [self._load(part).where(pushed) for part in self._live_parts(version)]
+        rows = self._newest([self._join(part, keys, "left_semi") for part in parts])
         return rows if stamps else rows.drop(CREATED, CHANGED)
 
     def changes(self, after: int) -> DataFrame:
         """The rows upserted since a version, each with the row it replaced in `previous`."""
         change_sets = [part for part in self._parts() if part.kind == _CHANGES and part.version > after]
-        if not change_sets:
-            raise LookupError(f"{self.path} has no upserts after version {after}")
-        return self._load(change_sets).drop(CREATED, CHANGED)
+        if not change_sets or len(change_sets) < change_sets[-1].version - after:
+            raise LookupError(f"{self.path} does not have the upserts after version {after}")
+        return self.spark.read.parquet(*[part.path for part in change_sets]).drop(CREATED, CHANGED)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as the next version or the given one."""
@@ -81,68 +102,83 @@ class KeyedTable:
         stamped = rows.withColumns({CREATED: F.lit(version), CHANGED: F.lit(version)})
         self._write(self.derive(stamped), version, _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame, combine: Combine | None = None, keys: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, combine: Combine | None = None, keys: DataFrame | None = None, version: int | None = None
+    ) -> None:
         """Insert the rows with new keys and update the others; `rows` has one row per non-null key.
 
         `combine(stored, incoming)` takes two rows as structs and gives the row to keep, by default
-        the incoming one. `keys` may offer the rows' keys, repeats allowed, if those are cheaper to
-        compute than the rows. The stored table is scanned, but only rows that may have one of the
-        keys are shuffled.
+        the incoming one. `keys` may offer the rows' keys if those are cheaper to compute than the rows.
         """
         if self.version is None:
-            self.replace(rows)
+            self.replace(rows, version)
             return
-        version = self._next_version()
-        snapshot, change_sets = self._live_parts()
-        row = F.struct(*rows.columns)
-        stored = self._candidates(snapshot, change_sets, (rows if keys is None else keys).select(*self.key))
-        paired = rows.select(*self.key, row.alias("incoming")).join(
-            stored.select(*self.key, row.alias(PREVIOUS), CREATED), self.key, "left"
-        )
+        version, row = self._next_version(version), F.struct(*rows.columns)
+        stored = self.lookup(rows if keys is None else keys, stamps=True).select(*self.key, row.alias(PREVIOUS), CREATED)
+        paired = rows.select(*self.key, row.alias("incoming")).join(stored, self.key, "left")
         old, new = F.col(PREVIOUS), F.col("incoming")
         kept = F.when(old.isNull(), new).otherwise(combine(old, new)) if combine else new
         changed = keep_rows(paired.withColumn("kept", compiled_apart(kept)), ~F.col("kept").eqNullSafe(old))
         stamps = F.coalesce(CREATED, F.lit(version)).alias(CREATED), F.lit(version).alias(CHANGED)
         self._write(self.derive(changed.select("kept.*", *stamps, PREVIOUS)), version, _CHANGES)
-        if len(change_sets) + 1 >= self.max_change_sets:
-            self._write(self.read(stamps=True), version, _SNAPSHOT)
-
-    def _candidates(self, snapshot: _Part, change_sets: list[_Part], keys: DataFrame) -> DataFrame:
-        """The current rows with one of the keys, and perhaps others."""
-        rows = self._load([snapshot])
-        if not change_sets:
-            return narrow_to_keys(rows, keys)
-        return self._newest(narrow_to_keys(rows.unionByName(self._load(change_sets).drop(PREVIOUS)), keys))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's latest row; a key has at most one per folder."""
+
+        snapshot, *changes = self._live_parts()
+        if len(changes) >= self.max_change_sets:
+            base, *added = (Folder(self.spark, part.path).size() for part in (snapshot, *changes))
+            if sum(added) > MAX_OVERLAY_SHARE * base:
+                self._write(self.read(stamps=True), version, _SNAPSHOT)
+            else:
+                self._write(self._newest([*map(self._load, changes)]), version, _OVERLAY)
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the first version nor the last `kept_versions` need."""
+        first, *later = self._parts()
+        old = [part for part in later if part.version <= later[-1].version - self.kept_versions]
+        needed = _live([first, *old])
+        return [part.path for part in old if part not in needed]
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys.select(*self.key).distinct().hint("shuffle_hash"), self.key, how).select(rows.columns)
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        """Each key's latest row; a key has at most one per part."""
+        if len(parts) == 1:
+            return parts[0]
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(CHANGED)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return reduce(DataFrame.unionByName, parts).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _parts(self) -> list[_Part]:
         names = map(_PART_NAME.fullmatch, Folder(self.spark, self.path).complete_children())
-        return sorted(_Part(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
+        return sorted(_Part(int(name[1]), name[2], int(name[3]), f"{self.path}/{name[0]}") for name in names if name)
 
-    def _live_parts(self, version: int | None = None) -> tuple[_Part, list[_Part]]:
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        snapshots = [part for part in parts if part.kind == _SNAPSHOT]
-        if not snapshots:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        return snapshots[-1], [part for part in parts if part.version > snapshots[-1].version]
+    def _live_parts(self, version: int | None = None) -> list[_Part]:
+        parts = self._parts()
+        live = _live([part for part in parts if version is None or part.version <= version])
+        if not live or (version is not None and parts[0].version < version < parts[-1].version - self.kept_versions):
+            raise FileNotFoundError(f"{self.path} holds no table, or no longer that version")
+        return live
 
-    def _next_version(self, wanted: int | None = None) -> int:
+    def _next_version(self, wanted: int | None) -> int:
         current = self.version
         lowest = 0 if current is None else current + 1
         if wanted is not None and wanted < lowest:
             raise ValueError(f"{self.path} is already at version {current}")
         return lowest if wanted is None else wanted
 
-    def _load(self, parts: list[_Part]) -> DataFrame:
-        known = self._schemas.get(parts[-1].path)
-        reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(*[part.path for part in parts])
+    def _load(self, part: _Part) -> DataFrame:
+        if part.buckets:
+            return read_buckets(self.spark, part.path, self.key, part.buckets)
+        return self.spark.read.parquet(part.path).drop(PREVIOUS)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self.path}/{version:08}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**MARK_COMPLETION).parquet(path)
-        self._schemas[path] = rows.schema
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if kind == _SNAPSHOT else 0
+        path = f"{self.path}/{version:08}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}"
+        folder = Folder(self.spark, path)
+        folder.create()
+        if buckets:
+            write_buckets(rows, path, self.key, buckets)
+        else:
+            rows.sortWithinPartitions(*self.key).write.mode("append").options(**MARK_COMPLETION).parquet(path)
+        self._written[path] = folder
+        for old in self._written.keys() & set(self.superseded()):
+            self._written.pop(old).discard()

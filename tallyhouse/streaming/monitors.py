@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.expressions import record
 from tallyhouse.functions.text import is_blank, is_placeholder_id
-from tallyhouse.operators.reuse import narrow_to_keys
+from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.mart.fact import AGENT_LIST
 from tallyhouse.plans.mart.staging import malformed_columns, stage_sales, staged_date
 from tallyhouse.schema import KEY, ORDER_DATE
@@ -33,7 +34,7 @@ def start_quality_windows(
     """Count missing ids, read order dates and malformed rows in sliding windows over `sent_at`.
 
     Rows count as they came, repeats included. A late row reopens its windows; the state is one row
-    per window.
+    per window, and a batch stores only the windows that it changes.
     """
     keyed = F.col("keyed")
     windows = (
@@ -56,7 +57,7 @@ def start_quality_windows(
         .withColumn("parse_rate", F.try_divide("parsed_order_rows", "staged_rows"))
     )
     table = quality_window_table(updates.sparkSession, out_dir)
-    return start_query(windows, lambda batch, _: table.replace(batch), out_dir, QUALITY_WINDOWS, every, "complete")
+    return start_query(windows, lambda batch, _: table.upsert(materialize(batch)), out_dir, QUALITY_WINDOWS, every, "update")
 
 
 class AlertStore:
@@ -81,7 +82,7 @@ class AlertStore:
         alerts = (
             signals.groupBy(KEY, "alert_type")
             .agg(F.min("sent_at").alias("first_sent_at"))
-            .join(narrow_to_keys(self.watched.read(), signals.select(KEY)), KEY)
+            .join(self.watched.lookup(signals), KEY)
             .where(~F.array_contains("flagged", F.col("alert_type")))
             .drop("flagged")
         )
@@ -110,16 +111,23 @@ def start_quick_refunds(
 ) -> StreamingQuery:
     """Keep the sales that were reported as refunded within `limit` of being reported as not.
 
-    The two reports may arrive in either order, so all are logged, and the sales of each batch are
-    matched anew from the log. A further report can only add a match or improve it.
+    The two reports may arrive in either order, so all are logged. A batch's sales are matched anew
+    from the part of the log that was sent within `limit` of it; Parquet skips the rest unread. A
+    further report can only add a match or improve it.
     """
     log = BatchLog(updates.sparkSession, f"{out_dir}/refund_reports")
     table = quick_refund_table(updates.sparkSession, out_dir)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         real_sales = stage_sales(batch).where(~is_placeholder_id(F.col(KEY)))
-        touched = log.append(real_sales.select(KEY, "sent_at", "has_refund").dropna().distinct(), batch_id).select(KEY)
-        table.upsert(first_quick_refunds(narrow_to_keys(log.read(), touched), limit), keys=touched)
+        reports = log.append(real_sales.select(KEY, "sent_at", "has_refund").dropna().distinct(), batch_id)
+        (span,) = reports.agg(record(start=F.min("sent_at") - limit, end=F.max("sent_at") + limit)).toArrow()[0].to_pylist()
+        nearby = log.read().where(F.col("sent_at").between(F.lit(span["start"]), F.lit(span["end"])))
+        related = salted_join(nearby, reports.select(KEY).distinct(), [KEY], ["sent_at"], "left_semi")
+        table.upsert(first_quick_refunds(related, limit), keep_better, keys=reports)
+
+    def keep_better(old: Column, new: Column) -> Column:
+        return F.when(new["refund_sent_at"] <= old["refund_sent_at"], new).otherwise(old)
 
     return start_query(updates, match, out_dir, QUICK_REFUNDS, every)
 

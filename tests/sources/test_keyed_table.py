@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,52 @@ def test_a_version_is_never_written_twice(prices):
 def test_reading_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, f"{tmp_path}/nothing", ["id"]).read()
+
+
+@pytest.fixture
+def large(spark, tmp_path) -> KeyedTable:
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = KeyedTable(session, f"{tmp_path}/it's large", ["id"], max_change_sets=2, kept_versions=1)
+    stored.upsert(session.range(50_000).selectExpr("string(id) AS id", "int(id) AS price"))
+    return stored
+
+
+def snapshot_scan(rows, capsys) -> tuple[str, bool]:
+    """The line of the plan that scans the snapshot, and whether a shuffle lies between it and its join."""
+    rows.explain()
+    before, scan = re.search(r"Left(?:Anti|Semi)(.*?)(FileScan[^\n]*)", capsys.readouterr().out, re.DOTALL).groups()
+    return scan, "Exchange" in before
+
+
+def test_the_snapshot_is_never_shuffled_and_a_small_batch_skips_most_of_it(large, capsys):
+    upsert(large, new=1)
+    scan, shuffled = snapshot_scan(large.read(), capsys)
+    assert "Bucketed: true" in scan and not shuffled
+    found = large.lookup(table(large.spark, "id string", [("77",), ("77",)]))
+    scan, shuffled = snapshot_scan(found, capsys)
+    assert "SelectedBucketsCount: 1 out of 8" in scan and "EqualTo(id,77)" in scan and not shuffled
+    assert rows_of(found) == [("77", 77)]
+    assert large.lookup(large.spark.range(45_000, 55_000).selectExpr("string(id) AS id")).count() == 5000
+
+
+def test_small_upserts_are_folded_without_rewriting_the_snapshot_and_old_folders_go(large, tmp_path):
+    for price in range(1, 6):
+        upsert(large, **{"7": price, f"new{price}": price})
+    kinds = sorted(folder.name.split("-")[:2] for folder in tmp_path.glob("*/*"))
+    assert [(int(version), kind) for version, kind in kinds] == [(0, "snapshot"), (4, "overlay"), (5, "changes"), (5, "overlay")]
+    assert large.read().count() == 50_005
+    assert [rows_of(large.read(version).where("id = '7'"), "price") for version in (0, 4, 5)] == [[(7,)], [(4,)], [(5,)]]
+    with pytest.raises(FileNotFoundError):
+        large.read(2)
+    with pytest.raises(LookupError):
+        large.changes(after=2)
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(prices, tmp_path):
+    prices.replace(prices.read())
+    earlier = set(tmp_path.iterdir())
+    later_run = KeyedTable(prices.spark, prices.path, ["id"], kept_versions=0)
+    later_run.replace(later_run.read())
+    assert earlier < set(tmp_path.iterdir())
+    assert [path.rpartition("/")[2] for path in later_run.superseded()] == [max(earlier).name]
