@@ -1,14 +1,15 @@
 """Streams of deliveries and landed files, from a watched folder or replayed from a stored table."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.schema import UPDATES_SCHEMA
 from tallyhouse.sources.export_files import BINARY_FILE_SCHEMA, CSV_FILES, as_landed_files
-from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
-from tallyhouse.sources.storage import require_replaceable
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.provenance import record_files
 
 # A spooled batch gets a file for every core, unless that makes the files smaller than this.
 _MIN_SPOOL_FILE_BYTES = 256 * 1024
@@ -28,19 +29,20 @@ def watch_landing_folder(spark: SparkSession, path: str, files_per_batch: int =
 def replay_table(spark: SparkSession, path: str, schema: StructType, spool: str, batches: int) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to fill a query's tables with the past.
 
-    A batch takes whole files. A table with enough of them is read in place; any other is first cut,
-    in its row order, into files under `spool`, once for all runs with that folder.
+    A batch takes whole files, so the table is first cut into enough of them under `spool`. Spark's
+    file sink does that exactly once: each call adds the files that have arrived since the last one.
+    If a file that was taken earlier has been rewritten, this raises `InputChanged`.
     """
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
-        if not Folder(spark, spool).is_complete():
-            require_replaceable(spark, spool)
-            worthwhile = math.ceil(Folder(spark, path).size() / batches / _MIN_SPOOL_FILE_BYTES)
-            files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-            rows_per_file = max(1, math.ceil(table.count() / files))
-            table.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **MARK_COMPLETION).parquet(spool)
-        path, table = spool, spark.read.schema(schema).parquet(spool)
-    return _watch_parquet(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+    record_files(spark, path, f"{spool}/taken_files", may_grow=True)
+    worthwhile = math.ceil(Folder(spark, path).size() / batches / _MIN_SPOOL_FILE_BYTES)
+    files = batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+    rows_per_file = max(1, math.ceil(spark.read.schema(schema).parquet(path).count() / files))
+    # A stream cannot watch a single file, but it can watch a pattern that matches only that file or folder.
+    arrivals = spark.readStream.schema(schema).parquet(re.sub(r"([^/])/*$", r"[\1]", path))
+    copy = arrivals.writeStream.trigger(availableNow=True).format("parquet").option("maxRecordsPerFile", rows_per_file)
+    copy.start(f"{spool}/rows", checkpointLocation=f"{spool}/checkpoint").awaitTermination()
+    spooled = spark.read.schema(schema).parquet(f"{spool}/rows").inputFiles()
+    return _watch_parquet(spark, f"{spool}/rows", schema, math.ceil(len(spooled) / batches))
 
 
 def _watch_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:

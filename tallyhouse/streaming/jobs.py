@@ -1,7 +1,8 @@
 """Run each streaming query over the tables of a data folder, replayed in batches, and return its table.
 
 Tables and checkpoints go to `out_dir`, by default a new folder under `spark.checkpoint.dir`. Pass
-the same `out_dir` again to resume a run that stopped.
+the same `out_dir` again to resume a run that stopped or to take in files that have arrived since.
+An export or a file that has changed after it was taken in raises `InputChanged`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.plans.updates.stores import FactStore, LeaderboardStore, MonthlyRevenueStore
 from tallyhouse.schema import FILES_SCHEMA, UPDATES_SCHEMA
+from tallyhouse.sources.provenance import folder_of_export
 from tallyhouse.sources.tables import EXPORT_FILES, EXPORT_UPDATES, table_path
 from tallyhouse.sources.workspace import output_folder
 from tallyhouse.streaming import ingest, monitors
@@ -43,7 +45,7 @@ def stream_upsert_fact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Store the export's fact and upsert each batch of deliveries into it."""
-    out_dir = output_folder(spark, out_dir)
+    out_dir = folder_of_export(spark, data_dir, out_dir)
     store = FactStore(spark, out_dir)
     store.seed(load_staged(spark, data_dir))
     return _merge_all(_updates(spark, data_dir, out_dir, batches), store)
@@ -53,7 +55,7 @@ def stream_revenue_mom(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Store the export's month-over-month report and correct it after each batch of deliveries."""
-    out_dir = output_folder(spark, out_dir)
+    out_dir = folder_of_export(spark, data_dir, out_dir)
     store = MonthlyRevenueStore(spark, out_dir)
     store.seed(load_staged(spark, data_dir, for_dating=True))
     return _merge_all(_updates(spark, data_dir, out_dir, batches), store)
@@ -80,7 +82,7 @@ def stream_refund_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Alert once for each exported sale that a delivery shows to be refunded or disputed."""
-    out_dir = output_folder(spark, out_dir)
+    out_dir = folder_of_export(spark, data_dir, out_dir)
     store = monitors.AlertStore(spark, out_dir)
     store.seed(load_fact(spark, data_dir))
     return _merge_all(_updates(spark, data_dir, out_dir, batches), store)

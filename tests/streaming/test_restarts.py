@@ -1,10 +1,18 @@
-"""A stream that stops in the middle of a batch and resumes in other batches ends with the same tables."""
+"""A stream that stops in the middle of a batch and resumes, with more input and in other batches, equals a rebuild."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.provenance import InputChanged
+from tallyhouse.sources.workspace import shared_folder
 from tests.support.compare import assert_same_rows, stated_result
 from tests.support.faults import stopping_at
+from tests.support.tables import update, write_data_folder
 
 # Each job and the last table that it writes in a batch, so that the replay repeats all other writes.
 LAST_TABLES = {
@@ -19,9 +27,36 @@ LAST_TABLES = {
 }
 
 
+def deliver(source_dir: str, data_dir: Path, parts: range) -> None:
+    """Add some quarters of the updates and of the landed files to a data folder, each as a file."""
+    for name in ("export_updates", "export_files"):
+        rows, folder = pq.read_table(f"{source_dir}/{name}.parquet"), data_dir / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        for part in parts:
+            pq.write_table(rows.take(list(range(part, len(rows), 4))), folder / f"{part}.parquet")
+
+
+@pytest.mark.parametrize("first_files", [1, 3])
 @pytest.mark.parametrize("name", LAST_TABLES)
-def test_a_resumed_stream_neither_loses_nor_doubles(spark, awkward_dir, tmp_path, name):
+def test_a_resumed_stream_neither_loses_nor_doubles(spark, awkward_dir, tmp_path, name, first_files):
+    data_dir, out_dir = tmp_path / "data", f"{tmp_path}/out"
+    deliver(awkward_dir, data_dir, range(first_files))
+    shutil.copy(f"{awkward_dir}/sales_export.parquet", data_dir)
     with stopping_at(LAST_TABLES[name], write_no=2):
-        JOBS[name](spark, awkward_dir, str(tmp_path), batches=4)
-    resumed = JOBS[name](spark, awkward_dir, str(tmp_path), batches=2)
-    assert_same_rows(resumed, stated_result(name, awkward_dir))
+        JOBS[name](spark, str(data_dir), out_dir, batches=3)
+    deliver(awkward_dir, data_dir, range(first_files, 4))
+    assert_same_rows(JOBS[name](spark, str(data_dir), out_dir, batches=1), stated_result(name, awkward_dir))
+
+
+def test_a_rewritten_input_file_is_refused(spark, tmp_path):
+    lines = [update(1, line_no, "2024-01-01", "R1") for line_no in range(1, 9)]
+    run = JOBS["stream_stage_updates"]
+    assert run(spark, write_data_folder(tmp_path / "data", export_updates=lines[:4]), f"{tmp_path}/out").count() == 4
+    with pytest.raises(InputChanged, match="export_updates.parquet"):
+        run(spark, write_data_folder(tmp_path / "data", export_updates=lines), f"{tmp_path}/out")
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, small_dir, tmp_path):
+    before = Folder(spark, shared_folder(spark)).names()
+    JOBS["stream_agent_kpis"](spark, small_dir, str(tmp_path))
+    assert sorted(Folder(spark, shared_folder(spark)).names()) == sorted(before)
