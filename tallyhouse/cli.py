@@ -16,13 +16,14 @@ from tallyhouse.plans.mart.build import REFUSED_FILES, build_mart, open_mart
 from tallyhouse.plans.mart.checks import FACT_CHECKS
 from tallyhouse.plans.mart.export import export_reports
 from tallyhouse.session import get_session
+from tallyhouse.sources.provenance import InputChanged
 from tallyhouse.sources.report_files import export_csv
 from tallyhouse.sources.storage import refresh_table
 from tallyhouse.streaming.ingest import start_loading_files
 from tallyhouse.streaming.inputs import watch_landing_folder
 
 SUCCESS, CHECKS_FAILED = 0, 3
-_JOB_OPTIONS = ("out_dir", "cutoff", "batches")
+_JOB_OPTIONS = ("out_dir", "cutoff", "batches", "delivery_ids")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.command(args) or SUCCESS
-    except (FileNotFoundError, FileExistsError, AnalysisException) as mistake:
+    except (FileNotFoundError, FileExistsError, InputChanged, AnalysisException) as mistake:
         raise SystemExit(f"tallyhouse: {mistake}") from mistake
 
 
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command(_build, "csv_dir", "mart_dir")
     build.add_argument("--strict", action="store_true", help="fail on a malformed number or date")
-    build.add_argument("--trusted", action="store_true", help="read files of any size, but fail on the first misfit")
+    build.add_argument("--trusted", action="store_true", help="skip validation, and fail on the first misfit")
     command(_check, "mart_dir")
     command(_report, "mart_dir", "out_dir")
     _add_destinations(command(_sql, "mart_dir", "statement"))
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where the job keeps its own tables")
     run.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model predicts")
     run.add_argument("--batches", type=int, help="in how many batches to replay the deliveries")
+    run.add_argument("--delivery-ids", type=int, nargs="+", metavar="ID", help="the deliveries to withdraw")
     _add_destinations(run)
     command(_jobs)
     return parser

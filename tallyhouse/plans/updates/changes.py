@@ -42,7 +42,7 @@ def changed_sales(fact: DataFrame, staged_updates: DataFrame) -> DataFrame:
     paired = (
         collapse_sales(staged_updates, FACT_STATE)
         .select(KEY, F.struct(*FACT_STATE).alias("incoming"))
-        .join(fact.select(KEY, F.struct(*FACT_COLUMNS, AGENTS).alias("old")), KEY, "left")
+        .join(fact.select(KEY, F.struct("*").alias("old")), KEY, "left")
         .select(KEY, compiled_apart(merged).alias("new"), old)
     )
     differs = F.col("new") != F.struct(*[old[name].alias(name) for name in FACT_STATE])

@@ -1,9 +1,10 @@
 """Check the deliveries themselves: whether they are whole and on time, and whether they look like the export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import month_start, wall_clock
+from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import is_blank
 from tallyhouse.operators.reuse import materialize
@@ -14,10 +15,32 @@ DRIFT_COLUMNS = ("country", "product_code", "source", "campaign_name")
 
 
 def delivery_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
-    """Part the updates into up to `batches` runs of consecutive deliveries that together hold every row."""
-    first, last = updates.select(or_zero(F.min("delivery_id")), or_zero(F.max("delivery_id"))).first()
-    starts = sorted({first + (last - first + 1) * index // batches for index in range(batches + 1)})
-    return [updates.where(F.col("delivery_id").between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+    """Part the updates into up to `batches` runs of consecutive lines that together hold every row."""
+    ends = [or_zero(end(name)) for name in LINE_KEY for end in (F.min, F.max)]
+    first_delivery, last_delivery, first_line, last_line = updates.select(*ends).first()
+    lines = last_line - first_line + 1
+    places = (last_delivery - first_delivery + 1) * lines
+    starts = sorted({places * index // batches for index in range(batches + 1)})
+
+    def line_at(place: int) -> Column:
+        return record(delivery_id=F.lit(first_delivery + place // lines), line_no=F.lit(first_line + place % lines))
+
+    def run(first: Column, last: Column) -> DataFrame:
+        # Parquet can skip by the first condition alone.
+        in_deliveries = F.col("delivery_id").between(first["delivery_id"], last["delivery_id"])
+        return updates.where(in_deliveries & F.struct(*LINE_KEY).between(first, last))
+
+    return [run(line_at(start), line_at(end - 1)) for start, end in zip(starts, starts[1:])]
+
+
+def incomplete_deliveries(updates: DataFrame) -> DataFrame:
+    """The `delivery_id` of each delivery with a gap in its line numbers."""
+    gaps = updates.select(*LINE_KEY).distinct().groupBy("delivery_id").agg(_missing_lines())
+    return gaps.where(F.col("missing_lines") > 0).select("delivery_id")
+
+
+def _missing_lines() -> Column:
+    return (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") >= 1)).alias("missing_lines")
 
 
 def audit_deliveries(updates: DataFrame) -> DataFrame:
@@ -29,7 +52,7 @@ def audit_deliveries(updates: DataFrame) -> DataFrame:
         F.min("sent_at").alias("first_sent_at"),
         F.sum("count").alias("received_rows"),
         F.count("*").alias("distinct_lines"),
-        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") >= 1)).alias("missing_lines"),
+        _missing_lines(),
         F.count_if("no_id").alias("no_id_lines"),
         F.count_if("old_order").alias("old_order_lines"),
     )

@@ -1,14 +1,19 @@
 """Jobs that apply the updates of a data folder to its export.
 
 Jobs that store tables put them in `out_dir`, by default a new folder under `spark.checkpoint.dir`.
-Pass the same `out_dir` again to finish a stopped run or to merge further updates.
+Pass the same `out_dir` again to finish a stopped run or to merge further updates. If the export
+is no longer the one that the tables were started from, the job raises `InputChanged`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.mart.layers import load_staged, load_staged_updates
 from tallyhouse.plans.updates import changes, deliveries, restatement
+from tallyhouse.plans.updates.retraction import RetractableFact
 from tallyhouse.plans.updates.stores import FactStore, LatestRecordStore, LeaderboardStore
+from tallyhouse.sources.provenance import folder_of_export
 from tallyhouse.sources.storage import store_layer
 from tallyhouse.sources.tables import read_export_updates, read_sales_export
 from tallyhouse.sources.workspace import output_folder
@@ -16,7 +21,7 @@ from tallyhouse.sources.workspace import output_folder
 
 def merge_updates_into_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the export's fact, upsert the updates, and say of each sale what that did to it."""
-    store = FactStore(spark, output_folder(spark, out_dir))
+    store = FactStore(spark, folder_of_export(spark, data_dir, out_dir))
     store.seed(load_staged(spark, data_dir))
     store.merge(load_staged_updates(spark, data_dir))
     return store.read_with_actions()
@@ -24,7 +29,7 @@ def merge_updates_into_fact(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def refresh_agent_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the export's leaderboard, apply the updates to it, and show how each agent moved."""
-    store = LeaderboardStore(spark, output_folder(spark, out_dir))
+    store = LeaderboardStore(spark, folder_of_export(spark, data_dir, out_dir))
     store.seed(load_staged(spark, data_dir))
     store.merge(load_staged_updates(spark, data_dir))
     return store.read_with_moves()
@@ -42,9 +47,23 @@ def latest_record_upsert(
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the export's fact by month, rewrite the months that the updates touch, and compare figures."""
-    path = f"{output_folder(spark, out_dir)}/monthly_sales_fact"
-    restatement.store_by_month(load_staged(spark, data_dir), path)
-    return restatement.restate_months(load_staged_updates(spark, data_dir), path)
+    fact = restatement.MonthlyFact(load_staged(spark, data_dir), folder_of_export(spark, data_dir, out_dir))
+    fact.merge(load_staged_updates(spark, data_dir))
+    return fact.restated_figures()
+
+
+def retract_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Store the fact with all updates, then take the given deliveries, or else the incomplete ones, out again."""
+    fact = RetractableFact(spark, folder_of_export(spark, data_dir, out_dir))
+    fact.seed(load_staged(spark, data_dir))
+    fact.merge(load_staged_updates(spark, data_dir))
+    if delivery_ids is None:
+        fact.withdraw(deliveries.incomplete_deliveries(read_export_updates(spark, data_dir)))
+    else:
+        fact.withdraw(spark.createDataFrame(zip(delivery_ids), "delivery_id long"))
+    return fact.read_with_actions()
 
 
 def sale_history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

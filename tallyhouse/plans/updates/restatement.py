@@ -1,74 +1,97 @@
 """A fact table stored in one folder per month, of which updates rewrite only the months they touch."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import month_label
 from tallyhouse.functions.expressions import record
-from tallyhouse.functions.money import TOTAL, or_zero
+from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators.reuse import materialize, narrow_to_keys
-from tallyhouse.plans.mart.fact import SALE_TIMES, fact_with_agents, sale_month_label
-from tallyhouse.plans.revenue.growth import sales_and_revenue
+from tallyhouse.plans.mart.fact import fact_with_agents, sale_month_label
 from tallyhouse.plans.updates.changes import changed_sales
 from tallyhouse.schema import KEY
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.storage import refresh_table, replace_partitions
 
 MONTH = "month_label"
+# What the export said of a sale; null for one that only the updates know.
+EXPORTED_MONTH, EXPORTED_REVENUE = "exported_month", "exported_revenue"
 
 
-def store_by_month(staged: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with the fact of the staged rows, partitioned by `month_label`."""
-    return refresh_table(_monthly_fact(staged), path, [MONTH])
-
+class MonthlyFact:
+    """The table `monthly_sales_fact`, partitioned by `month_label`. It starts from the export once, in the first run.
 
-def restate_months(staged_updates: DataFrame, path: str) -> DataFrame:
-    """Merge updates into a table from `store_by_month`; return the months whose figures changed.
-
-    A month is rewritten if a sale enters it, changes in it or leaves it. Months are replaced one by
-    one, so after a stop midway store the fact anew; `FactStore` is the table that switches at once.
+    Months are replaced one by one, so their new rows are first stored whole under
+    `pending_months`, and a run that stops midway is finished by the next. Readers may see a mix
+    meanwhile; `FactStore` is the table that switches at once.
     """
-    stored = staged_updates.sparkSession.read.schema(_monthly_fact(staged_updates).schema).parquet(path)
-    old = F.col("old")
-    old_month = F.when(old.isNotNull(), month_label(F.coalesce(*[old[name] for name in SALE_TIMES])))
-    changes = materialize(
-        changed_sales(narrow_to_keys(stored, staged_updates.select(KEY)), staged_updates)
-        .select("*", sale_month_label(), old_month.alias("old_month"), old["revenue_total"].alias("old_revenue"))
-        .drop("old")
-    )
-    figures = materialize(_restated_figures(stored, changes))
 
-    touched = {row[MONTH]: row["new_sales"] for row in figures.select(MONTH, "new_sales").collect()}
-    staying = stored.where(F.col(MONTH).isin(*touched)).join(changes.select(KEY), KEY, "left_anti")
-    emptied = [month for month, sales in touched.items() if sales == 0]
-    replace_partitions(staying.unionByName(changes.select(stored.columns)), path, MONTH, emptied)
-    return figures.where((F.col("new_sales") != F.col("old_sales")) | (F.col("revenue_change") != 0))
+    def __init__(self, staged_export: DataFrame, out_dir: str):
+        self.spark = staged_export.sparkSession
+        self.path, self._pending = f"{out_dir}/monthly_sales_fact", f"{out_dir}/pending_months"
+        as_exported = sale_month_label().alias(EXPORTED_MONTH), F.col("revenue_total").alias(EXPORTED_REVENUE)
+        exported = fact_with_agents(staged_export).select("*", *as_exported, sale_month_label())
+        self._schema = exported.schema
+        if not Folder(self.spark, self.path).is_complete():
+            refresh_table(exported, self.path, [MONTH])
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self.spark.read.schema(self._schema).parquet(self.path)
 
+    def merge(self, staged_updates: DataFrame) -> None:
+        """Rewrite each month that a sale enters, changes in or leaves."""
+        for name in Folder(self.spark, self._pending).complete_children():
+            self._apply(f"{self._pending}/{name}")
+        stored, old = self.read(), F.col("old")
+        changes = changed_sales(narrow_to_keys(stored, staged_updates.select(KEY)), staged_updates)
+        carried = old[EXPORTED_MONTH].alias(EXPORTED_MONTH), old[EXPORTED_REVENUE].alias(EXPORTED_REVENUE)
+        changes = materialize(changes.select("*", *carried, sale_month_label(), old[MONTH].alias("left")).drop("old"))
+        # The calendar bounds the months.
+        touched = changes.select(F.explode(F.array(MONTH, "left")).alias(MONTH)).dropna().distinct()
+        if not (months := [month for (month,) in touched.collect()]):
+            return
 
-def _monthly_fact(staged: DataFrame) -> DataFrame:
-    return fact_with_agents(staged).select("*", sale_month_label())
+        path = f"{self._pending}/{uuid.uuid4().hex}"
+        pending = Folder(self.spark, path)
+        pending.create()
+        staying = stored.where(F.col(MONTH).isin(months)).join(changes.select(KEY), KEY, "left_anti")
+        staying.unionByName(changes.select(stored.columns)).write.parquet(f"{path}/rows")
+        self.spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias(MONTH)).write.parquet(f"{path}/months")
+        pending.mark_complete()
+        self._apply(path)
+        pending.discard()
 
+    def restated_figures(self) -> DataFrame:
+        """The months whose number of sales or revenue is no longer that of the export."""
 
-def _restated_figures(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Old and new figures of every month that a change touches; the calendar bounds their number."""
+        def entry(month: str, revenue: str, old: bool, moved: Column) -> Column:
+            return record(month_label=F.col(month), revenue=F.col(revenue), old=F.lit(old), moved=moved)
 
-    def entry(month: str, sales: int, revenue: str, moved_out: Column) -> Column:
-        return record(month_label=F.col(month), sales=F.lit(sales), revenue=F.col(revenue) * sales, moved=moved_out)
+        before = entry(EXPORTED_MONTH, EXPORTED_REVENUE, True, F.col(EXPORTED_MONTH) != F.col(MONTH))
+        now, old = entry(MONTH, "revenue_total", False, F.lit(False)), F.col("old")
+        old_revenue, new_revenue = (total(F.when(side, F.col("revenue"))) for side in (old, ~old))
+        figures = (
+            self.read()
+            .select(F.inline(F.array(before, now)))
+            .where(F.col(MONTH).isNotNull())
+            .groupBy(MONTH)
+            .agg(
+                F.count_if(old).alias("old_sales"),
+                F.count_if(~old).alias("new_sales"),
+                old_revenue.alias("old_revenue"),
+                new_revenue.alias("new_revenue"),
+                (new_revenue - old_revenue).cast(TOTAL).alias("revenue_change"),
+                F.count_if("moved").alias("moved_out"),
+            )
+        )
+        return figures.where((F.col("new_sales") != F.col("old_sales")) | (F.col("revenue_change") != 0))
 
-    entering = entry(MONTH, 1, "revenue_total", F.lit(False))
-    leaving = entry("old_month", -1, "old_revenue", F.col("old_month") != F.col(MONTH))
-    differences = (
-        changes.select(F.inline(F.array(entering, leaving)))
-        .where(F.col(MONTH).isNotNull())
-        .groupBy(MONTH)
-        .agg(F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"), F.count_if("moved").alias("moved_out"))
-    )
-    old_sales, old_revenue = or_zero("sales_count"), or_zero("revenue_total")
-    return differences.join(stored.groupBy(MONTH).agg(*sales_and_revenue()), MONTH, "left").select(
-        MONTH,
-        old_sales.alias("old_sales"),
-        (old_sales + F.col("sales")).alias("new_sales"),
-        old_revenue.cast(TOTAL).alias("old_revenue"),
-        (old_revenue + F.col("revenue")).cast(TOTAL).alias("new_revenue"),
-        F.col("revenue").cast(TOTAL).alias("revenue_change"),
-        "moved_out",
-    )
+    def _apply(self, pending: str) -> None:
+        applied = Folder(self.spark, f"{pending}/applied")
+        if not applied.is_complete():
+            rows = self.spark.read.schema(self._schema).parquet(f"{pending}/rows")
+            emptied = self.spark.read.parquet(f"{pending}/months").subtract(rows.select(MONTH).distinct())
+            replace_partitions(rows, self.path, MONTH, [month for (month,) in emptied.collect()])
+            applied.mark_complete()

@@ -1,17 +1,19 @@
-from pathlib import Path
-
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.mart.fact import FACT_COLUMNS
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.plans.updates import jobs
-from tallyhouse.plans.updates.restatement import restate_months, store_by_month
+from tallyhouse.plans.updates.deliveries import delivery_batches
+from tallyhouse.plans.updates.restatement import MonthlyFact
+from tallyhouse.plans.updates.retraction import RetractableFact
 from tallyhouse.plans.updates.stores import FactStore, LatestRecordStore, LeaderboardStore, MonthlyRevenueStore
 from tallyhouse.schema import AGENT, KEY
+from tallyhouse.sources.provenance import InputChanged
 from tests.support.compare import assert_same_rows, rows_of, stated_result
 from tests.support.faults import stopping_at
-from tests.support.tables import frame, sale, update
+from tests.support.tables import arrow_table, frame, sale, table, update, write_data_folder
 
 
 def staged(spark, *rows: dict):
@@ -24,6 +26,7 @@ def staged(spark, *rows: dict):
         ("merge_updates_into_fact", "sales_fact/00000001"),
         ("refresh_agent_kpis", "agent_kpis/00000001"),
         ("latest_record_upsert", "latest_records/00000001"),
+        ("retract_deliveries", "sales_fact/00000002"),
     ],
 )
 def test_a_rerun_finishes_a_stopped_job_and_counts_nothing_twice(spark, awkward_dir, tmp_path, name, stopped_write):
@@ -65,19 +68,72 @@ def test_a_late_record_does_not_replace_one_sent_after_it(spark, tmp_path):
     assert rows_of(store.read(), "total_amount", "country", "records_seen") == [(80, "N/A", 2)]
 
 
-def test_restating_rewrites_touched_months_only_and_leaves_no_sale_behind(spark, tmp_path):
-    def files_of(month: str) -> set[Path]:
-        return set(tmp_path.glob(f"month_label={month}/*.parquet"))
+@pytest.mark.parametrize("name", ["merge_updates_into_fact", "restate_monthly_revenue", "stream_refund_alerts"])
+def test_a_changed_export_is_not_merged_into_the_old_one(spark, tmp_path, name):
+    JOBS[name](spark, write_data_folder(tmp_path / "data", sales_export=[sale("OLD")]), f"{tmp_path}/out")
+    with pytest.raises(InputChanged, match="sales_export.parquet"):
+        JOBS[name](spark, write_data_folder(tmp_path / "data", sales_export=[sale("NEW")]), f"{tmp_path}/out")
+
+
+def test_even_one_delivery_is_cut_into_several_batches(spark):
+    updates = frame(spark, "export_updates", [update(7, line, "2024-01-01", "R1") for line in (1, 2, 2, 5)])
+    assert [rows_of(batch, "line_no") for batch in delivery_batches(updates, 2)] == [[(1,), (2,), (2,)], [(5,)]]
+
+
+def test_restatements_add_up_rewrite_touched_months_only_and_leave_no_sale_behind(spark, tmp_path):
+    export = [sale("stays", order_date_kyiv="2022-01-05"), sale("moves", total_amount="7")]
+    path = tmp_path / "out" / "monthly_sales_fact"
 
-    path = str(tmp_path)
-    store_by_month(staged(spark, sale("stays", order_date_kyiv="2022-01-05"), sale("moves", total_amount="7")), path)
-    untouched = files_of("2022-01")
-    updates = staged(spark, sale("moves", order_date_kyiv="2022-02-01"), sale("stays", order_date_kyiv="2021-01-01"))
-    restated = rows_of(restate_months(updates, path), "month_label", "revenue_change", "moved_out")
-    assert sorted(restated) == [("2022-02", 7, 0), ("undated", -7, 1)]
-    assert restate_months(updates, path).isEmpty()
-    assert sorted(rows_of(spark.read.parquet(path), KEY, "month_label")) == [("moves", "2022-02"), ("stays", "2022-01")]
-    assert untouched and files_of("2022-01") == untouched
+    def restate(*updates: dict) -> list[tuple]:
+        data_dir = write_data_folder(tmp_path / "data", sales_export=export) if not path.exists() else tmp_path / "data"
+        pq.write_table(arrow_table("export_updates", list(updates)), f"{data_dir}/export_updates.parquet")
+        restated = jobs.restate_monthly_revenue(spark, str(data_dir), f"{tmp_path}/out")
+        return sorted(rows_of(restated, "month_label", "revenue_change", "moved_out"))
+
+    assert restate() == []
+    untouched = set(path.glob("month_label=2022-01/*.parquet"))
+    first = sale("moves", order_date_kyiv="2022-02-01"), sale("stays", order_date_kyiv="2021-01-01")
+    assert restate(*first) == restate(*first) == [("2022-02", 7, 0), ("undated", -7, 1)]
+    assert restate(sale("new", order_date_kyiv="2022-02-02", total_amount="1")) == [("2022-02", 8, 0), ("undated", -7, 1)]
+    stored = sorted(rows_of(spark.read.parquet(str(path)), KEY, "month_label"))
+    assert stored == [("moves", "2022-02"), ("new", "2022-02"), ("stays", "2022-01")]
+    assert untouched and set(path.glob("month_label=2022-01/*.parquet")) == untouched
+
+
+@pytest.mark.parametrize("stopped_write", ["/months", "monthly_sales_fact", "month_label=undated"])
+def test_a_stopped_restatement_is_finished_by_the_next_run(spark, tmp_path, stopped_write):
+    export, updates = staged(spark, sale("R1")), staged(spark, sale("R1", order_date_kyiv="2022-02-01"))
+    fact = MonthlyFact(export, str(tmp_path))
+    with stopping_at(stopped_write):
+        fact.merge(updates)
+    MonthlyFact(export, str(tmp_path)).merge(updates)
+    assert rows_of(fact.read(), KEY, "month_label") == [("R1", "2022-02")]
+
+
+def test_withdrawing_lowers_maxima_removes_agents_and_sales_and_lasts(spark, tmp_path):
+    fact = RetractableFact(spark, str(tmp_path))
+    fact.seed(staged(spark, sale("R1", sales_agent_name="Ann", total_amount="10"), sale("R2", total_amount="5")))
+    updates = staged(
+        spark,
+        update(1, 1, "2024-01-01", "R1", sales_agent_name="Bob", total_amount="30", has_refund="yes"),
+        update(1, 2, "2024-01-01", "R2", total_amount="5"),
+        update(2, 1, "2024-01-02", "R1", sales_agent_name="Ann", total_amount="20"),
+        update(3, 1, "2024-01-03", "R3", total_amount="1"),
+    )
+    fact.merge(updates)
+    fact.withdraw(table(spark, "delivery_id long", [(3,), (99,)]))
+    with stopping_at("current_sales_fact"):
+        fact.withdraw(table(spark, "delivery_id long", [(1,)]))
+    assert sorted(rows_of(fact.read(), KEY, "revenue_total")) == [("R1", 30), ("R2", 5)]
+    fact.withdraw(table(spark, "delivery_id long", [(1,), (1,)]))
+    fact.merge(updates)
+    columns = KEY, "sales_agent_list", "has_refund", "revenue_total", "retract_action", "old_revenue"
+    assert sorted(rows_of(fact.read_with_actions(), *columns)) == [
+        ("R1", "Ann", None, 20, "reverted", 30),
+        ("R2", "N/A", None, 5, "unchanged", 5),
+        ("R3", None, None, None, "deleted", 1),
+    ]
+    assert sorted(rows_of(fact.withdrawn.read())) == [(1,), (3,), (99,)]
 
 
 def test_the_restated_table_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
