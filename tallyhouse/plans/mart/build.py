@@ -1,84 +1,91 @@
-"""Build the stored mart. Every step replaces its table whole, so a stopped build is simply run again."""
+"""Build the stored mart.
+
+Each build writes all its tables into a folder of its own and then becomes the current one at once.
+Readers never get the layers of two builds, and a build that stops leaves the last good one in place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.operators.quality import run_checks
-from tallyhouse.operators.reuse import keep_rows
 from tallyhouse.plans.mart import layers
 from tallyhouse.plans.mart.checks import FACT_CHECKS
 from tallyhouse.plans.mart.fact import consolidate_sales, sales_fact
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.schema import RAW_COLUMNS
-from tallyhouse.sources.export_files import OK, inspect_files, loaded_records, read_landing_folder, read_sales_csv
-from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.storage import publish_views, store_layer
+from tallyhouse.sources.export_files import LISTED, OK, as_landed_files, inspect_files, read_sales_csv, records_and_refusals
+from tallyhouse.sources.landing_folder import list_exports, load_exports
+from tallyhouse.sources.storage import latest_build, new_build, publish_views, refresh_table
 
-REFUSED_FILES = "refused_files"
+# The records and the refusals are stored as one table, of which `raw_sales` and `refused_files` are views.
+LOADED_FILES, REFUSED_FILES = "loaded_files", "refused_files"
 CHECK_REPORT = "check_report"
+BUILDS = "builds"
 
 
 def load_files(files: DataFrame, out_dir: str) -> DataFrame:
-    """Store the records of the sound files as the raw table, and list the others with the reason.
-
-    The files are read once for each table, which costs less than keeping all their text in between.
-    """
-    store_layer(refused_files(files), out_dir, REFUSED_FILES)
-    return store_layer(loaded_records(inspect_files(files)), out_dir, layers.RAW)
-
-
-def refused_files(files: DataFrame) -> DataFrame:
-    """The landed files that do not load, each with its `verdict` but without its content."""
-    return keep_rows(inspect_files(files).drop("content", "lines", "header"), F.col("verdict") != OK)
+    """Replace the raw table with the records of the sound files, and list the others with the reason, in one pass."""
+    views = _loaded_views(refresh_table(records_and_refusals(inspect_files(files)), f"{out_dir}/{LOADED_FILES}"))
+    publish_views(views)
+    return views[layers.RAW]
 
 
-def build_layers(raw: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Store and publish the layers above a stored raw table, and check the stored fact.
+def build_from_files(files: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Build the mart in `out_dir` from a table of landed files, publish its layers and check its fact.
 
     Returns the stored check report. Each of its rows also carries the layers' row counts and the
     fact's revenue. Failed checks do not stop the build; see `suite_passed` and `require_passed`.
     """
-    staged = store_layer(stage_sales(raw.select(*RAW_COLUMNS), strict), out_dir, layers.STAGED)
-    sales = consolidate_sales(staged)
-    publish_views({layers.SALES: sales})
-    fact = store_layer(sales_fact(sales), out_dir, layers.FACT)
-    totals = {
-        "raw_rows": raw.select(F.count("*")).scalar(),
-        "staged_rows": staged.select(F.count("*")).scalar(),
-        "fact_rows": fact.select(F.count("*")).scalar(),
-        "revenue_total": fact.select(total("revenue_total")).scalar(),
-    }
-    return store_layer(run_checks(fact, FACT_CHECKS).withColumns(totals), out_dir, CHECK_REPORT)
+    return _build(records_and_refusals(inspect_files(files)), out_dir, strict)
 
 
 def build_mart(
     spark: SparkSession, csv_path: str, out_dir: str, strict: bool = False, trusted: bool = False
 ) -> DataFrame:
-    """Build the whole mart in `out_dir` from the CSV files under `csv_path`; see `build_layers`.
+    """As `build_from_files`, from the CSV files under `csv_path`.
 
-    Each file is validated and, if need be, refused. `trusted` files are instead streamed through
-    Spark's CSV reader, which takes any size but fails the build on the first misfit. A folder
-    without exports is taken for a mistake and leaves the mart as it is.
+    Each file is validated and, if need be, refused. `trusted` files are instead read without
+    validation, and the first misfit fails the build. A folder without exports is taken for a
+    mistake and leaves the mart as it is.
     """
-    files = read_landing_folder(spark, csv_path)
-    if not files.inputFiles():
-        raise FileNotFoundError(f"There are no CSV files under {csv_path}")
-    if trusted:
-        store_layer(refused_files(files.limit(0)), out_dir, REFUSED_FILES)
-        raw = store_layer(read_sales_csv(spark, csv_path), out_dir, layers.RAW)
-    else:
-        raw = load_files(files, out_dir)
-    return build_layers(raw, out_dir, strict)
+    files = list_exports(spark, csv_path)
+    if not trusted:
+        return _build(load_exports(files), out_dir, strict)
+    nothing_refused = records_and_refusals(inspect_files(as_landed_files(files.limit(0))))
+    records = read_sales_csv(spark, csv_path).withColumn("verdict", F.lit(OK))
+    return _build(nothing_refused.unionByName(records, allowMissingColumns=True), out_dir, strict)
 
 
 def open_mart(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """Publish the layers and the refused files of a mart built earlier, and return them by name."""
-    paths = {name: f"{out_dir}/{name}" for name in (REFUSED_FILES, layers.RAW, layers.STAGED, layers.FACT)}
-    for path in paths.values():
-        if not Folder(spark, path).is_complete():
-            raise FileNotFoundError(f"The build of {path} did not finish or never ran")
-    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
-    tables[layers.SALES] = consolidate_sales(tables[layers.STAGED])
+    """Publish the layers and the refused files of the last finished build, and return them by name."""
+    build = latest_build(spark, f"{out_dir}/{BUILDS}")
+    return _publish(*(spark.read.parquet(f"{build}/{name}") for name in (LOADED_FILES, layers.STAGED, layers.FACT, CHECK_REPORT)))
+
+
+def _build(loaded: DataFrame, out_dir: str, strict: bool) -> DataFrame:
+    with new_build(loaded.sparkSession, f"{out_dir}/{BUILDS}") as build:
+        loaded = refresh_table(loaded, f"{build}/{LOADED_FILES}")
+        raw = _loaded_views(loaded)[layers.RAW]
+        staged = refresh_table(stage_sales(raw.select(*RAW_COLUMNS), strict), f"{build}/{layers.STAGED}")
+        fact = refresh_table(sales_fact(consolidate_sales(staged)), f"{build}/{layers.FACT}")
+        totals = {
+            "raw_rows": raw.select(F.count("*")).scalar(),
+            "staged_rows": staged.select(F.count("*")).scalar(),
+            "fact_rows": fact.select(F.count("*")).scalar(),
+            "revenue_total": fact.select(total("revenue_total")).scalar(),
+        }
+        report = refresh_table(run_checks(fact, FACT_CHECKS).withColumns(totals), f"{build}/{CHECK_REPORT}")
+    return _publish(loaded, staged, fact, report)[CHECK_REPORT]
+
+
+def _loaded_views(loaded: DataFrame) -> dict[str, DataFrame]:
+    sound = F.col("verdict") == OK
+    return {layers.RAW: loaded.where(sound).select("file_id", *RAW_COLUMNS), REFUSED_FILES: loaded.where(~sound).select(*LISTED)}
+
+
+def _publish(loaded: DataFrame, staged: DataFrame, fact: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
+    tables = {layers.STAGED: staged, layers.SALES: consolidate_sales(staged), layers.FACT: fact, CHECK_REPORT: report}
+    tables |= _loaded_views(loaded)
     publish_views(tables)
     return tables

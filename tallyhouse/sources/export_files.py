@@ -2,10 +2,10 @@
 
 Landed files come as rows (`file_id`, `file_name`, `landed_at`, `content`) and are judged whole:
 one that does not fit is refused without stopping the others. Files spread over the cluster, and
-neither judging nor reading them shuffles. For files too large to hold in a task, use
-`read_sales_csv`.
+neither judging nor reading them shuffles. `landing_folder` also takes files too large for a row.
 """
 
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ from tallyhouse.sources.report_files import export_csv
 DELIMITER = ";"
 WIDTH = len(CSV_HEADERS)
 OK = "ok"
+FINDINGS = ("verdict", "records", "bad_records")
+LISTED = ("file_id", "file_name", "landed_at", *FINDINGS)
 
 # Which files of a folder are exports.
 CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
@@ -47,17 +49,13 @@ def write_sales_csv(raw: DataFrame, path: str) -> None:
 
 def as_landed_files(binary_files: DataFrame) -> DataFrame:
     """Give the rows of Spark's `binaryFile` source the columns of landed files."""
-    return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        "content",
-    )
+    return binary_files.select(*file_identity(), "content")
 
 
-def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One landed-file row for each CSV file under `path`. Spark passes over files of zero bytes."""
-    return as_landed_files(spark.read.load(path, "binaryFile", BINARY_FILE_SCHEMA, **CSV_FILES))
+def file_identity() -> list[Column]:
+    """A file's `file_id`, `file_name` and `landed_at`, from its `path` and `modificationTime`."""
+    name = F.substring_index("path", "/", -1)
+    return [F.xxhash64("path").alias("file_id"), name.alias("file_name"), F.col("modificationTime").alias("landed_at")]
 
 
 def content_digest() -> Column:
@@ -91,33 +89,46 @@ def inspect_files(files: DataFrame) -> DataFrame:
     """
     text, lines = F.col("content").cast("string"), F.col("lines")
     split = csv_text.split_records_of_width(csv_text.drop_byte_order_mark(text), DELIMITER, WIDTH)
-    header_fits = is_export_header(F.col("header"))
-    verdict = (
-        F.when(lines.isNull(), "bad_encoding")
-        .when(F.size(lines) == 0, "empty")
-        .when(~header_fits, "bad_header")
-        .when(F.array_contains(lines, ""), "bad_record")
-        .otherwise(OK)
-    )
+    misfits = F.when(F.array_contains(lines, ""), F.size(lines) - F.size(F.array_remove(lines, ""))).otherwise(0)
     return (
         files.withColumn("lines", F.when(F.is_valid_utf8(text), split))
         .withColumn("header", csv_text.split_fields(F.get(lines, 0), DELIMITER))
-        .withColumns(
-            {
-                "verdict": verdict,
-                "records": F.when(header_fits, F.size(lines) - 1).cast("long"),
-                "bad_records": F.when(header_fits, F.size(lines) - F.size(F.array_remove(lines, ""))).cast("long"),
-            }
-        )
+        .withColumns(judgement(lines.isNotNull(), F.size(lines), F.col("header"), misfits))
     )
 
 
-def loaded_records(inspected: DataFrame) -> DataFrame:
-    """One row per data record of the files that `inspect_files` found `ok`: `file_id` and the raw columns."""
+def judgement(is_utf8: Column, lines: Column, header: Column, misfits: Column) -> dict[str, Column]:
+    """The `FINDINGS` about a file with so many records, the header included, and so many of the wrong width."""
+    header_fits = is_export_header(header).eqNullSafe(True)
+    verdict = (
+        F.when(~is_utf8, "bad_encoding")
+        .when(lines == 0, "empty")
+        .when(~header_fits, "bad_header")
+        .when(misfits > 0, "bad_record")
+        .otherwise(OK)
+    )
+    return dict(zip(FINDINGS, (verdict, *(F.when(header_fits, count).cast("long") for count in (lines - 1, misfits)))))
+
+
+def loaded_records(inspected: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """One row per data record of the files that `inspect_files` found `ok`: the columns to `keep`, then the raw ones.
+
+    One of those may be `record_no`, the record's place among its file's data records, from 1.
+    """
+    return _split_into_records(inspected, F.posexplode).select(*keep, *raw_columns())
+
+
+def records_and_refusals(inspected: DataFrame) -> DataFrame:
+    """As `loaded_records` with each file's `LISTED` columns, and one row without raw values for each refused file."""
+    rows = _split_into_records(inspected, F.posexplode_outer)
+    return rows.where(F.col("line").isNotNull() | (F.col("verdict") != OK)).select(*LISTED, *raw_columns())
+
+
+def _split_into_records(inspected: DataFrame, explode: Callable[[Column], Column]) -> DataFrame:
     data_lines = F.when(F.col("verdict") == OK, F.slice("lines", 2, F.size("lines")))
+    fields, record_no = csv_text.split_fields(F.col("line"), DELIMITER), F.col("place").cast("long") + 1
     return (
         inspected.withColumn("positions", header_positions())
-        .select("file_id", "positions", F.explode(data_lines).alias("line"))
-        .withColumn("fields", csv_text.split_fields(F.col("line"), DELIMITER))
-        .select("file_id", *raw_columns())
+        .select("*", explode(data_lines).alias("place", "line"))
+        .withColumns({"fields": fields, "record_no": record_no})
     )

@@ -1,6 +1,8 @@
 """Store tables that are rebuilt whole, and name tables for SQL."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +57,24 @@ def store_layer(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     stored = refresh_table(df, f"{out_dir}/{name}")
     publish_views({name: stored})
     return stored
+
+
+@contextmanager
+def new_build(spark: SparkSession, builds: str) -> Iterator[str]:
+    """A new numbered folder under `builds` for tables that belong together.
+
+    One marker, written when the block has succeeded, makes it the `latest_build`. Until then, and
+    after a stop, readers get the build before it. Earlier builds stay until their owner removes them.
+    """
+    last = max(Folder(spark, builds).complete_children(), default="0").partition("-")[0]
+    path = f"{builds}/{int(last) + 1:06}-{uuid.uuid4().hex[:8]}"
+    yield path
+    Folder(spark, path).mark_complete()
+
+
+def latest_build(spark: SparkSession, builds: str) -> str:
+    """The folder of the last `new_build` that finished."""
+    finished = Folder(spark, builds).complete_children()
+    if not finished:
+        raise FileNotFoundError(f"The build under {builds} did not finish or never ran")
+    return f"{builds}/{max(finished)}"

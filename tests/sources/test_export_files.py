@@ -10,7 +10,8 @@ import pytest
 from tallyhouse.plans.mart import jobs
 from tallyhouse.schema import CSV_HEADERS, RAW_COLUMNS
 from tallyhouse.sources.export_files import inspect_files, loaded_records, read_sales_csv
-from tests.support.compare import rows_of
+from tallyhouse.sources.landing_folder import list_exports, load_exports
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import csv_text, frame, landed, sale, write_data_folder
 
 HEADERS = list(CSV_HEADERS)
@@ -67,6 +68,21 @@ def test_refused_files_are_listed_with_the_reason_and_give_no_rows(spark, tmp_pa
     assert sorted(rows_of(spark.table("refused_files"), "file_id", "verdict")) == list(enumerate(verdicts.values()))
 
 
+def test_a_file_read_by_record_fares_as_it_does_when_read_whole(spark, awkward_dir, tmp_path):
+    sound = csv_text([sale("R1", country="Відділ \U0001f600")])
+    texts = [csv_text(ROWS), csv_text(ROWS, HEADERS[::-1], line_end="\r\n"), f"\n\r\n{sound}\r\n\n", csv_text([])]
+    texts += ["", "\r\n", f"{sound} \n", f"{sound}{';' * 21}", f"{sound};", sound.replace("Reference ID", '"Reference ID"')]
+    contents = [text.encode(encoding) for text in texts for encoding in ("utf-8", "utf-8-sig")]
+    contents += [sound.encode("utf-16"), *pq.read_table(f"{awkward_dir}/export_files.parquet")["content"].to_pylist()]
+    for number, content in enumerate(contents):
+        (tmp_path / f"export [{number}] 5%+.csv").write_bytes(content)
+    whole, by_record = (load_exports(list_exports(spark, str(tmp_path)), size).toArrow() for size in (10**9, 0))
+    assert_same_rows(by_record, whole)
+    verdicts = dict(rows_of(whole, "file_name", "verdict"))
+    assert set(verdicts.values()) == {"ok", "empty", "bad_encoding", "bad_header", "bad_record"}
+    assert verdicts[f"export [{contents.index(b'')}] 5%+.csv"] == "empty"
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_recovery_rescues_what_python_would(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
