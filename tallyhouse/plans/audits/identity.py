@@ -48,29 +48,29 @@ def unattributed_revenue(raw: DataFrame) -> DataFrame:
 
 
 def match_unkeyed_rows(raw: DataFrame) -> DataFrame:
-    """For each row without an id, the sales with its product, country and amount in the same minute.
+    """For each row without an id, the sales that it may belong to; see `add_candidates`."""
+    unkeyed = type_rows(raw.where(is_blank(F.col(KEY)))).select("order_ts_kyiv", *_MATCHED_VALUES, AGENT)
+    return add_candidates(materialize(unkeyed), stage_sales(raw))
+
+
+def add_candidates(unkeyed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Add the `candidate_count` of sales with a typed row's product, country and amount in the same minute.
 
     `matched_reference_id` is set if there is exactly one. Candidates are counted before the join,
     so a crowded minute still gives each row one partner.
     """
     order_time = F.col("order_ts_kyiv")
     minute = (order_time - F.make_dt_interval(secs=F.second(order_time))).alias("minute")
-    match_key = ["minute", *_MATCHED_VALUES]
-    unkeyed = materialize(
-        type_rows(raw.where(is_blank(F.col(KEY)))).select(order_time, *_MATCHED_VALUES, AGENT, minute)
-    )
-    keyed = stage_sales(raw).where(~is_placeholder_id(F.col(KEY))).select(KEY, minute, *_MATCHED_VALUES)
+    keyed = staged.where(~is_placeholder_id(F.col(KEY))).select(KEY, minute, *_MATCHED_VALUES)
     matchable = keep_rows(keyed, F.col("minute").isNotNull() & F.col("total_amount").isNotNull())
     candidates = (
-        narrow_to_keys(matchable, unkeyed.select(*match_key))
-        .groupBy(F.struct(*match_key).alias("match"))
+        narrow_to_keys(matchable, unkeyed.select(minute, *_MATCHED_VALUES))
+        .groupBy(F.struct("minute", *_MATCHED_VALUES).alias("match"))
         .agg(F.count_distinct(KEY).alias("candidates"), F.min(KEY).alias("candidate"))
     )
     # Joining on one struct keeps Spark from deriving filters that would parse the dates once more.
-    return unkeyed.join(candidates, F.struct(*match_key).eqNullSafe(F.col("match")), "left").select(
-        order_time,
-        *_MATCHED_VALUES,
-        AGENT,
+    return unkeyed.join(candidates, F.struct(minute, *_MATCHED_VALUES).eqNullSafe(F.col("match")), "left").select(
+        *unkeyed.columns,
         F.coalesce("candidates", F.lit(0)).alias("candidate_count"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("matched_reference_id"),
     )

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, products, recovery, staging
+from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, lineage, master, products, recovery, staging
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.schema import ORDER_DATE
 from tallyhouse.sources.export_files import read_sales_csv, write_sales_csv
+from tallyhouse.sources.report_files import export_csv
 from tallyhouse.sources.storage import publish_views, store_layer
 from tallyhouse.sources.tables import read_accepted_labels, read_export_files, read_sales_export
 from tallyhouse.sources.workspace import output_folder
@@ -56,11 +57,16 @@ def quarantine_malformed_rows(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def export_rows_to_correct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the rows with malformed values as export files for the desk to fix, and read those back."""
-    path = f"{output_folder(spark, out_dir)}/rows_to_correct"
+    """Write the rows with malformed values as export files for the desk to fix, and read those back.
+
+    The CSV report `cells_to_correct` beside them, like the result's `bad_columns`, says which cells are at fault.
+    """
+    out_dir = output_folder(spark, out_dir)
     malformed, _ = staging.split_malformed(read_sales_export(spark, data_dir))
-    write_sales_csv(malformed, path)
-    return read_sales_csv(spark, path)
+    write_sales_csv(malformed, f"{out_dir}/rows_to_correct")
+    written = read_sales_csv(spark, f"{out_dir}/rows_to_correct").withColumn("bad_columns", staging.malformed_columns())
+    export_csv(staging.malformed_cells(written), f"{out_dir}/cells_to_correct")
+    return written
 
 
 def consolidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +88,17 @@ def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store_layer(load_fact(spark, data_dir), output_folder(spark, out_dir), layers.FACT)
 
 
+def build_master_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales under repaired ids and agent names, with what was changed and what is left to review."""
+    tables = master.store_master(read_sales_export(spark, data_dir), output_folder(spark, out_dir))
+    return tables.master_sales
+
+
+def trace_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the landed file, the record and the raw text behind every consolidated value of every sale."""
+    return lineage.value_origins(read_export_files(spark, data_dir))
+
+
 def build_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each product code's usual name and list price as `product_catalog`, to join to the fact."""
     catalog = products.product_catalog(load_fact(spark, data_dir))
@@ -103,7 +120,7 @@ def build_sales_mart(
     everything is stored.
     """
     out_dir = output_folder(spark, out_dir)
-    report = build.build_layers(build.load_files(read_export_files(spark, data_dir), out_dir), out_dir)
+    report = build.build_from_files(read_export_files(spark, data_dir), out_dir)
     try:
         quality.require_passed(report)
     except quality.ChecksFailed as failed:

@@ -1,2 +1,2 @@
-SELECT nullif(COLUMNS(* EXCLUDE (bad_columns)), '')
+SELECT nullif(COLUMNS(*), '')
 FROM (@quarantine_malformed_rows)

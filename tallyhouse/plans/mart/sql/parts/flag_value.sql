@@ -1,2 +1,5 @@
 -- The flag in the text t.
-CASE WHEN regexp_full_match(lower(t), 'true|t|yes|y|1|false|f|no|n|0') THEN lower(t)[1] IN ('t', 'y', '1') END
+MAP {
+    'true': true, 't': true, 'yes': true, 'y': true, '1': true,
+    'false': false, 'f': false, 'no': false, 'n': false, '0': false
+}[lower(t)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import read_timestamp
-from tallyhouse.functions.expressions import Reading
+from tallyhouse.functions.expressions import Reading, record
 from tallyhouse.functions.month_names import RUSSIAN
 from tallyhouse.functions.numbers import decimal_comma_to_point, read_amount, read_integer
 from tallyhouse.functions.text import names_where
@@ -14,6 +14,7 @@ from tallyhouse.operators import cleaning, temporal
 from tallyhouse.operators.reuse import keep_rows
 from tallyhouse.schema import (
     COUNT_COLUMNS,
+    CSV_HEADERS,
     DATE_COLUMNS,
     FLAG_COLUMNS,
     HOME_ZONE,
@@ -106,3 +107,10 @@ def split_malformed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = cleaning.drop_blank_keys(raw, KEY).withColumn("bad_columns", malformed_columns())
     sound = F.col("bad_columns") == ""
     return keep_rows(judged, ~sound), keep_rows(type_rows(judged), sound).drop("bad_columns")
+
+
+def malformed_cells(judged: DataFrame) -> DataFrame:
+    """One row for each cell that a raw row's `bad_columns` names: its id, its CSV header and its text."""
+    cells = [record(name=F.lit(name), header=F.lit(header), text=F.col(name)) for header, name in CSV_HEADERS.items()]
+    at_fault = F.filter(F.array(*cells), lambda cell: F.find_in_set(cell["name"], F.col("bad_columns")) > 0)
+    return judged.select(KEY, F.inline(at_fault)).drop("name")

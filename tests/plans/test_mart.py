@@ -8,16 +8,16 @@ from tallyhouse.operators.quality import ChecksFailed
 from tallyhouse.plans.agents.discounts import high_discount_agents
 from tallyhouse.plans.agents.performance import agent_kpis
 from tallyhouse.plans.mart import jobs, layers
-from tallyhouse.plans.mart.build import build_mart, open_mart
+from tallyhouse.plans.mart.build import CHECK_REPORT, LOADED_FILES, build_mart, open_mart
 from tallyhouse.plans.mart.fact import consolidate_sales, credited_sales, sale_time, sales_fact
 from tallyhouse.plans.mart.staging import stage_for_dating, stage_sales
 from tallyhouse.plans.revenue.growth import revenue_mom
-from tallyhouse.schema import KEY, RAW_COLUMNS
+from tallyhouse.schema import KEY, RAW_COLUMNS, SALE_LABELS
 from tallyhouse.sources.tables import read_sales_export
 from tests.support.compare import assert_same_rows, rows_of, stated_result
 from tests.support.example import EXAMPLE_CSV
 from tests.support.faults import stopping_at
-from tests.support.tables import sale, write_data_folder
+from tests.support.tables import csv_text, instant, landed, sale, write_data_folder
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +112,64 @@ def test_a_stopped_build_cannot_be_opened_and_is_finished_by_the_next(spark, awk
     assert open_mart(spark, str(tmp_path))[layers.FACT].count() == report.first().fact_rows
 
 
+def test_a_rebuild_that_stops_at_any_layer_leaves_the_old_build_whole(spark, tmp_path):
+    def build(*ids: str) -> None:
+        (tmp_path / "export.csv").write_text(csv_text([*map(sale, ids)]))
+        build_mart(spark, f"{tmp_path}/export.csv", f"{tmp_path}/mart")
+
+    def stored_ids() -> list[list[tuple]]:
+        tables = open_mart(spark, f"{tmp_path}/mart")
+        return [sorted(rows_of(tables[name], KEY)) for name in (layers.RAW, layers.STAGED, layers.FACT)]
+
+    build("OLD")
+    for layer in (LOADED_FILES, layers.STAGED, layers.FACT, CHECK_REPORT):
+        with stopping_at(layer):
+            build("NEW1", "NEW2")
+        assert stored_ids() == [[("OLD",)]] * 3
+    build("NEW1", "NEW2")
+    assert stored_ids() == [[("NEW1",), ("NEW2",)]] * 3
+
+
+def test_the_desk_is_told_which_cells_to_correct(spark, tmp_path):
+    rows = [sale("R1", total_amount="ten", order_date_kyiv="2022-02-30", discount_amount="1"), sale("R2")]
+    result = jobs.export_rows_to_correct(spark, write_data_folder(tmp_path, sales_export=rows), f"{tmp_path}/out")
+    assert rows_of(result, KEY, "bad_columns") == [("R1", "order_date_kyiv,total_amount")]
+    (report,) = tmp_path.glob("out/cells_to_correct/*.csv")
+    assert report.read_text() == "reference_id,header,text\nR1,Order Date Kyiv,2022-02-30\nR1,Total Amount ($),ten\n"
+
+
+def test_the_master_table_repairs_ids_and_names_and_accounts_for_every_row(spark, tmp_path):
+    once, twice = ({"order_date_kyiv": f"2022-01-0{day} 10:00", "total_amount": "5"} for day in (1, 2))
+    rows = [
+        *[sale("7", sales_agent_name="Anna")] * 2,
+        sale("007", sales_agent_name="ana", **once),
+        sale(None, sales_agent_name="Bob", **once),
+        *[sale(reference_id, **twice) for reference_id in ("8", "9", "")],
+        *[sale("00", total_amount=amount) for amount in ("1", "1", "1.0")],
+        sale(None, sales_agent_name="ana"),
+    ]
+    master = jobs.build_master_sales(spark, write_data_folder(tmp_path, sales_export=rows))
+    assert sorted(rows_of(master, "id_kind", "raw_rows", KEY, "sales_agent_list", "revenue_total")) == [
+        ("known", 1, "8", "N/A", 5),
+        ("known", 1, "9", "N/A", 5),
+        ("known", 4, "7", "Anna, Bob", 5),
+        ("missing", 1, None, "Anna", 0),
+        ("placeholder", 1, None, "N/A", 1),
+        ("placeholder", 2, None, "N/A", 1),
+    ]
+    assert sorted(rows_of(spark.table("master_values"))) == [(KEY, "007", "7"), ("sales_agent_name", "ana", "Anna")]
+    assert rows_of(spark.table("rows_to_review"), "order_date_kyiv", "candidate_count") == [("2022-01-02 10:00", 2)]
+
+
+def test_a_value_is_traced_to_the_first_record_that_holds_it(spark, tmp_path):
+    late = csv_text([sale("R1", total_amount="5.00", has_refund="no")]).encode()
+    early = csv_text([sale(None, country="two\nlines"), sale("R1", total_amount="4"), *[sale("R1", total_amount="$5")] * 2])
+    files = [landed(1, late), landed(2, late), {**landed(3, early.encode()), "landed_at": instant("2023-01-01")}]
+    traced = jobs.trace_sale_values(spark, write_data_folder(tmp_path, export_files=files))
+    origins = {name: origin for name, *origin in rows_of(traced.drop(KEY, "file_name"))}
+    assert origins == {"total_amount": [3, 3, "$5", 3], "has_refund": [1, 1, "no", 2]} | dict.fromkeys(SALE_LABELS, [3, 2, None, 3])
+
+
 def test_a_later_export_replaces_the_reports_and_an_empty_one_keeps_its_header(spark, small_dir, empty_dir, tmp_path):
     for data_dir in (small_dir, empty_dir):
         jobs.export_reports_csv(spark, data_dir, str(tmp_path))
