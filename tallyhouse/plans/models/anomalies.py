@@ -14,6 +14,7 @@ from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import or_zero, rough_ratio
 from tallyhouse.operators.ranking import add_rank
 from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.plans.mart.fact import AGENT_LIST, AGENTS, product_label, sale_time
 from tallyhouse.schema import KEY
 
@@ -31,11 +32,13 @@ ASPECTS = {
 }
 # Surprises of up to this many bits are everyday variety and count as none.
 ORDINARY_BITS = 3.0
+COMMONEST_VALUES = 10_000
+_VALUE = ["aspect", "context", "value"]
 SHOWN_COLUMNS = ("product_code", AGENT_LIST, "order_ts_kyiv", "original_amount", "discount_amount", "revenue_total")
 
 
 def unusual_sales(fact: DataFrame) -> DataFrame:
-    """Every sale by its `unusual_rank`, with its `surprise_bits` and the aspect that adds most to them.
+    """Every sale with its `unusual_rank`, its `surprise_bits` and the aspect that adds most to them.
 
     `fact` must also hold `sales_agents`. Of a sale's several agents, the most surprising counts.
     """
@@ -44,22 +47,25 @@ def unusual_sales(fact: DataFrame) -> DataFrame:
     seen = _observations(sales)
     worst = [F.max(F.when(F.col("aspect") == number, F.col("millibits"))) for number in range(len(ASPECTS))]
     main = F.greatest(*[record(bits=bits, name=F.lit(name)) for name, bits in zip(ASPECTS, worst)])
+    surprises = _surprises(seen)
+    # Most observations have one of a few ordinary values, and never reach a shuffle.
+    commonest = surprises.where(F.col("millibits") <= 0).orderBy(F.desc("count"), *_VALUE).limit(COMMONEST_VALUES)
+    uncommon = seen.join(F.broadcast(commonest), _VALUE, "left_anti")
     scores = (
-        seen.join(_rare_values(seen), ["aspect", "context", "value"])
+        salted_join(uncommon, surprises.where(F.col("millibits") > 0), _VALUE, [KEY])
         .groupBy(KEY)
         .agg((sum(map(or_zero, worst)) / 1000).alias("surprise_bits"), main["name"].alias("main_reason"))
     )
     # Most sales surprise nobody and share the last rank, so only the others are ranked.
-    ranked = materialize(add_rank(scores, [F.desc("surprise_bits")], "unusual_rank"))
+    ranked = add_rank(scores, [F.desc("surprise_bits")], "unusual_rank")
     last_rank = ranked.select(F.count("*") + 1).scalar()
-    report = sales.join(ranked, KEY, "left").select(
+    return sales.join(ranked, KEY, "left").select(
         KEY,
         F.coalesce("unusual_rank", last_rank).alias("unusual_rank"),
         or_zero("surprise_bits").alias("surprise_bits"),
         "main_reason",
         *SHOWN_COLUMNS,
     )
-    return report.orderBy("unusual_rank", KEY)
 
 
 def _traits() -> dict[str, Column]:
@@ -105,12 +111,11 @@ def _observations(sales: DataFrame) -> DataFrame:
     )
 
 
-def _rare_values(seen: DataFrame) -> DataFrame:
-    """The values that surprise in their context, and by how many `millibits` beyond the ordinary."""
+def _surprises(seen: DataFrame) -> DataFrame:
+    """Each value's `count` in its context, and by how many `millibits` it surprises beyond the ordinary."""
     count, context = F.col("count"), ["aspect", "context"]
     counts = materialize(seen.groupBy(*context, "value").count())
     usual = counts.groupBy(*context).agg((F.sum(count * F.log2(count)) / F.sum(count)).alias("usual_log_count"))
     # Whole thousandths add up exactly, so equal sales get equal ranks in whatever order they are summed.
     millibits = F.round((F.col("usual_log_count") - F.log2(count) - ORDINARY_BITS) * 1000).cast("long")
-    rare = counts.join(usual, context).select(*context, "value", millibits.alias("millibits"))
-    return materialize(rare.where(F.col("millibits") > 0))
+    return materialize(counts.join(usual, context).select(*_VALUE, count, millibits.alias("millibits")))
