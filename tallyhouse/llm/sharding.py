@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.transfers import Transfer, plan_transfers
+from tallyhouse.sources.filesystem import literal_path
 from tallyhouse.sources.workspace import output_folder
 
 ROWS_PER_STEP = 1024
@@ -159,8 +160,7 @@ class ShardedTable:
         return {(path, byte): count for path, byte, count in counted.collect()}
 
     def _scan(self, files: Sequence[ShardFile]) -> DataFrame:
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in files]
-        return self.spark.read.schema(self.schema).parquet(*literal_paths)
+        return self.spark.read.schema(self.schema).parquet(*(literal_path(unquote(file.path)) for file in files))
 
     def _table(self, rows: Sequence[tuple], schema: str) -> DataFrame:
         fields = to_arrow_schema(StructType.fromDDL(schema))
