@@ -22,6 +22,7 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import ToxicityModel
 from tallyhouse.operators.reuse import materialize
 from tallyhouse.session import get_session
+from tallyhouse.sources.workspace import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +71,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet for the next to read."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
