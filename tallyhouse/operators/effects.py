@@ -10,7 +10,7 @@ to one row per pair of labels at the start, and all vectors stay tables.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.reuse import cached, materialize
 
 TOLERANCE = 1e-10
 MAX_STEPS = 500
@@ -32,7 +32,9 @@ def two_way_effects(
         )
     )
     mean = F.lit(cells.select(F.sum("total") / F.sum("n")).first()[0]).cast("double")
-    second_effects = _solve(cells, mean, penalty, tolerance)
+    # Every step groups the cells by their first label, so they are dealt out that way once.
+    with cached(cells.repartition("first")) as dealt:
+        second_effects = _solve(dealt, mean, penalty, tolerance)
     fitted = cells.join(second_effects, "second")
     first_effect = F.sum(F.col("total") - F.col("n") * (mean + F.col("effect"))) / (F.sum("n") + penalty)
 
