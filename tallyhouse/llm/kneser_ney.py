@@ -100,7 +100,7 @@ def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int, int]:
 
 
 def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) -> Ngrams:
-    """Every token with the ids before it, the latest in the highest bits. Ids go by frequency, so they deal out evenly."""
+    """Every token with the ids before it, the latest in the highest bits."""
     tokens = split_tokens(texts)
     data, starts = unwrap_bytes(tokens.values)
     known = pc.index_in(tokens.values, vocabulary.value).fill_null(-1).to_numpy()

@@ -73,7 +73,8 @@ def pack_encoded(encoded: DataFrame, **options) -> DataFrame:
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row for each of the sequences' `pieces`, with its `sequence_id` and its own `token_ids`."""
-    ids = F.substring("token_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int"))
+    start, length = ((F.col(name) * ID_BYTES).cast("int") for name in ("offset", "length"))
+    ids = F.substring("token_ids", start + 1, length)
     return sequences.select(F.inline("pieces"), "sequence_id", "token_ids").withColumn("token_ids", ids)
 
 
@@ -161,7 +162,8 @@ def _pack_items(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa
             taken = items.take(some)
             pieces = pa.RecordBatch.from_struct_array(taken["pieces"].flatten())
             first_pieces = taken["pieces"].offsets.to_numpy()[run_offsets(chosen[some])]
-            yield _bins(unwrap_bytes(taken["token_ids"])[0], dict(zip(pieces.schema.names, pieces.columns)), first_pieces)
+            data, _ = unwrap_bytes(taken["token_ids"])
+            yield _bins(data, dict(zip(pieces.schema.names, pieces.columns)), first_pieces)
 
 
 def _bins(data: np.ndarray, pieces: dict, first_pieces: np.ndarray) -> pa.RecordBatch:

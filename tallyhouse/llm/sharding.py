@@ -85,7 +85,9 @@ class ShardedTable:
         placed = rows.join(self._lookup(places, "path string, shard int, first_slot long"), "path")
         return placed.select("row.*", "shard", (F.col("first_slot") + F.col("position")).alias("slot"))
 
-    def reshard(self, shares: int | Sequence[float], out_dir: str | None = None, tolerance: float = 0.0) -> "ShardedTable":
+    def reshard(
+        self, shares: int | Sequence[float], out_dir: str | None = None, tolerance: float = 0.0
+    ) -> "ShardedTable":
         """The same rows in `shares` equal shards, or in shards whose capacities are in the given proportions.
 
         A shard may miss its capacity by the share `tolerance`, which saves moves, and by half a row
@@ -135,7 +137,9 @@ class ShardedTable:
         for file, starts in blocks.items():
             cuts = [0, *(first_rows[file.path, byte] for byte, _ in starts[1:]), file.rows]
             ranges += [(file.path, start, end, shard) for (_, shard), start, end in zip(starts, cuts, cuts[1:])]
-        target = _TARGET + "_" * max((len(name) for name in self.schema.names if name.lower().startswith(_TARGET)), default=0)
+        target = _TARGET
+        while target in map(str.lower, self.schema.names):
+            target += "_"
         routed = rows.join(self._lookup(ranges, f"path string, start long, end long, {target} int"), "path")
         routed = routed.where((F.col("start") <= F.col("position")) & (F.col("position") < F.col("end")))
         routed.select("row.*", target).write.partitionBy(target).parquet(folder)

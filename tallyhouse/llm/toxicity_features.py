@@ -179,7 +179,8 @@ def _evidence(uses: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
     (clean, toxic), (all_clean, all_toxic) = without_each_fold(uses), without_each_fold(totals)
     usual, share = (all_toxic + 1) / (all_clean + all_toxic + 2), toxic / (clean + toxic).clip(min=1)
-    ratio = toxic * np.log(np.where(toxic, share / usual, 1)) + clean * np.log(np.where(clean, (1 - share) / (1 - usual), 1))
+    ratio = toxic * np.log(np.where(toxic, share / usual, 1))
+    ratio += clean * np.log(np.where(clean, (1 - share) / (1 - usual), 1))
     return np.where((toxic > 1) & (share >= usual.clip(min=MIN_TOXIC_SHARE)), ratio, 0)
 
 

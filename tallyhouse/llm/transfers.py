@@ -106,7 +106,9 @@ class FlowNetwork:
                 sent, path = sent + amount, []
             elif not untried[node]:
                 untried[self._head[path.pop() ^ 1]].pop()
-            elif self._room[arc := untried[node][-1]] and distances.get(self._head[arc]) == self._beyond(distances[node], arc):
+            elif self._room[arc := untried[node][-1]] and (
+                distances.get(self._head[arc]) == self._beyond(distances[node], arc)
+            ):
                 path.append(arc)
             else:
                 untried[node].pop()

@@ -58,7 +58,8 @@ def test_the_job_cuts_only_long_documents_and_wastes_little(spark, small_dir, tm
 
 
 def test_higher_levels_join_what_no_partition_can_fill_alone(spark):
-    encoded = spark.range(0, 320, numPartitions=8).selectExpr("id AS doc_id", "IF(id < 160, sequence(1, 59), NULL) AS token_ids")
+    long_or_empty = "IF(id < 160, sequence(1, 59), NULL) AS token_ids"
+    encoded = spark.range(0, 320, numPartitions=8).selectExpr("id AS doc_id", long_or_empty)
     assert checked_fills(list_pieces(pack_encoded(encoded, capacity=100)), 100).count(100) == 4
 
 
@@ -88,7 +89,8 @@ def test_sequences_hold_the_tokens_of_their_pieces_in_order(spark):
         (4, 0, 0, [8, 8, 8, 9]),
         (None, 0, 0, [7, 9]),
     ]
-    assert sorted((tokens, len(ids)) for tokens, ids in rows_of(sequences, "n_tokens", "token_ids")) == [(3, 12), *[(4, 16)] * 3]
+    sizes = sorted((tokens, len(ids)) for tokens, ids in rows_of(sequences, "n_tokens", "token_ids"))
+    assert sizes == [(3, 12), *[(4, 16)] * 3]
 
 
 def test_odd_texts_are_packed_whatever_other_columns_they_have(spark):

@@ -35,7 +35,8 @@ def outputs(spark, tmp_path_factory) -> dict:
 
 
 def test_each_filter_drops_its_own_kind_and_keeps_the_columns(outputs):
-    planted = {name: sorted(n for (n,) in rows_of(outputs[name].where("doc_id >= 1000"), "doc_id")) for name in [*outputs][1:-1]}
+    filters = [*outputs][1:-1]
+    planted = {name: sorted(n for (n,) in rows_of(outputs[name].where("doc_id >= 1000"), "doc_id")) for name in filters}
     assert planted == {
         "quality": [CLEAN, CLEAN, TOXIC, COPY, LEAK],
         "toxicity": [CLEAN, CLEAN, COPY, LEAK],

@@ -96,5 +96,6 @@ def test_the_job_balances_bytes_and_numbers_slots_without_gaps(spark, medium_dir
     for shard, slot, size in rows_of(placed, "shard", "slot", "size"):
         slots[shard].append(slot)
         sizes[shard] += size
-    assert sorted(slots) == list(range(16)) and all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
+    assert sorted(slots) == list(range(16))
+    assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     assert max(abs(size - sizes.total() / 16) for size in sizes.values()) <= max(map(len, texts.values())) + 2

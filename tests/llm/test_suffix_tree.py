@@ -60,7 +60,9 @@ class PlainTree:
 def test_scores_equal_a_tree_kept_in_dictionaries(spark):
     rng = random.Random(0)
     phrases = ["red cup of tea", "blue cup of milk", "a lot of noise", "cup final", "hot hot hot hot hot"]
-    training = [f"{rng.choice(phrases)} {prose(rng, 4)} rare{rng.randrange(150)} {rng.choice(phrases)}" for _ in range(200)]
+    training = [
+        f"{rng.choice(phrases)} {prose(rng, 4)} rare{rng.randrange(150)} {rng.choice(phrases)}" for _ in range(200)
+    ]
     training += [None, "", "", "one"]
     plain, model = PlainTree(training, 3), SuffixTreeModel.train(documents(spark, enumerate(training)))
     retained = Counter(map(len, plain.states))

@@ -31,7 +31,7 @@ def test_blocks_of_any_magnitude_with_ties_and_a_hot_vector_equal_brute_force(sp
 
 def test_reading_stops_early_when_the_bounds_settle_the_answer(monkeypatch):
     depths, read_to = [], top_k.SortedLists.read_to
-    monkeypatch.setattr(top_k.SortedLists, "read_to", lambda lists, depth: (depths.append(depth), read_to(lists, depth)))
+    monkeypatch.setattr(top_k.SortedLists, "read_to", lambda lists, to: (depths.append(to), read_to(lists, to)))
     candidates = np.column_stack([np.arange(1000), -np.arange(1000)])
     ((_, rows, scores),) = top_k.search_block(np.array([[2, -1]]), candidates, k=2)
     assert (rows.tolist(), scores.tolist(), depths) == ([998, 999], [2994, 2997], [500])

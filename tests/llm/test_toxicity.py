@@ -22,7 +22,7 @@ LABELS = "doc_id long, toxic int"
 def model(spark) -> ToxicityModel:
     rng = random.Random(0)
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(300)]
-    rows = [(doc_id, " ".join([prose(rng, 3), *rng.sample(INSULTS, 2 * toxic), prose(rng, 2)])) for doc_id, toxic in labels]
+    rows = [(n, " ".join([prose(rng, 3), *rng.sample(INSULTS, 2 * toxic), prose(rng, 2)])) for n, toxic in labels]
     labels += [labels[0], (1, None), (None, 1), (999, 1), (300, 0)]
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (300, None), (None, "no id")]))
     return ToxicityModel.train(docs, table(spark, LABELS, labels), max_examples=280, trees=5)
@@ -58,7 +58,8 @@ def test_every_odd_row_gets_a_score_and_keeps_its_columns(spark, model):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
     scored = model.score(docs)
     assert sorted(scored.columns) == sorted(docs.columns)
-    assert [(0 <= score < 0.5, extra) for score, extra in rows_of(scored, "toxicity", "features")] == [(True, "extra")] * 20
+    harmless = [(0 <= score < 0.5, extra) for score, extra in rows_of(scored, "toxicity", "features")]
+    assert harmless == [(True, "extra")] * 20
 
 
 @pytest.mark.parametrize("labels, expected", [([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1), (2, 1)], 1.0)])
