@@ -14,7 +14,14 @@ from tallyhouse.plans.mart.checks import FACT_CHECKS
 from tallyhouse.plans.mart.fact import consolidate_sales, sales_fact
 from tallyhouse.plans.mart.staging import stage_sales
 from tallyhouse.schema import RAW_COLUMNS
-from tallyhouse.sources.export_files import LISTED, OK, as_landed_files, inspect_files, read_sales_csv, records_and_refusals
+from tallyhouse.sources.export_files import (
+    LISTED,
+    OK,
+    as_landed_files,
+    inspect_files,
+    read_sales_csv,
+    records_and_refusals,
+)
 from tallyhouse.sources.landing_folder import list_exports, load_exports
 from tallyhouse.sources.storage import latest_build, new_build, publish_views, refresh_table
 
@@ -60,7 +67,8 @@ def build_mart(
 def open_mart(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """Publish the layers and the refused files of the last finished build, and return them by name."""
     build = latest_build(spark, f"{out_dir}/{BUILDS}")
-    return _publish(*(spark.read.parquet(f"{build}/{name}") for name in (LOADED_FILES, layers.STAGED, layers.FACT, CHECK_REPORT)))
+    stored = LOADED_FILES, layers.STAGED, layers.FACT, CHECK_REPORT
+    return _publish(*(spark.read.parquet(f"{build}/{name}") for name in stored))
 
 
 def _build(loaded: DataFrame, out_dir: str, strict: bool) -> DataFrame:
@@ -81,7 +89,8 @@ def _build(loaded: DataFrame, out_dir: str, strict: bool) -> DataFrame:
 
 def _loaded_views(loaded: DataFrame) -> dict[str, DataFrame]:
     sound = F.col("verdict") == OK
-    return {layers.RAW: loaded.where(sound).select("file_id", *RAW_COLUMNS), REFUSED_FILES: loaded.where(~sound).select(*LISTED)}
+    raw = loaded.where(sound).select("file_id", *RAW_COLUMNS)
+    return {layers.RAW: raw, REFUSED_FILES: loaded.where(~sound).select(*LISTED)}
 
 
 def _publish(loaded: DataFrame, staged: DataFrame, fact: DataFrame, report: DataFrame) -> dict[str, DataFrame]:

@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.plans.mart import build, cells, checks, export, fact, layers, lineage, master, products, recovery, staging
+from tallyhouse.plans.mart import (
+    build,
+    cells,
+    checks,
+    export,
+    fact,
+    layers,
+    lineage,
+    master,
+    products,
+    recovery,
+    staging,
+)
 from tallyhouse.plans.mart.layers import load_fact, load_staged
 from tallyhouse.schema import ORDER_DATE
 from tallyhouse.sources.export_files import read_sales_csv, write_sales_csv

@@ -48,7 +48,8 @@ def repair_sales(raw: DataFrame) -> Master:
     staged = typed.where(~no_id)
     unkeyed = materialize(add_candidates(typed.where(no_id), staged))
     ambiguous = F.col("candidate_count") > 1
-    rows = staged.unionByName(unkeyed.where(~ambiguous).withColumn(KEY, F.col("matched_reference_id")).select(typed.columns))
+    matched = unkeyed.where(~ambiguous).withColumn(KEY, F.col("matched_reference_id"))
+    rows = staged.unionByName(matched.select(staged.columns))
 
     ids = _changes(id_variants(raw), KEY, "main_reference_id")
     names = _changes(resolve_agent_names(staged), AGENT, "canonical_name")

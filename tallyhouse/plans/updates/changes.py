@@ -12,7 +12,6 @@ from tallyhouse.functions.text import names_where
 from tallyhouse.operators.aggregates import collapse_by_key
 from tallyhouse.operators.reuse import keep_rows, narrow_to_keys
 from tallyhouse.plans.mart.fact import (
-    AGENTS,
     FACT_COLUMNS,
     FACT_STATE,
     REVENUE_PARTS,

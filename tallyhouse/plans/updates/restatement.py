@@ -58,7 +58,7 @@ class MonthlyFact:
         pending.create()
         staying = stored.where(F.col(MONTH).isin(months)).join(changes.select(KEY), KEY, "left_anti")
         staying.unionByName(changes.select(stored.columns)).write.parquet(f"{path}/rows")
-        self.spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias(MONTH)).write.parquet(f"{path}/months")
+        touched.write.parquet(f"{path}/months")
         pending.mark_complete()
         self._apply(path)
         pending.discard()

@@ -207,7 +207,10 @@ class LatestRecordStore:
         latest = (
             new_lines.select(KEY, record.alias("record"))
             .groupBy(KEY)
-            .agg(F.max_by("record", _sending_order(F.col("record"))).alias("record"), F.count("*").alias("records_seen"))
+            .agg(
+                F.max_by("record", _sending_order(F.col("record"))).alias("record"),
+                F.count("*").alias("records_seen"),
+            )
         )
         self.table.upsert(latest.select(KEY, "record.*", "records_seen"), _keep_later, new_lines, self.lines.version)
 

@@ -71,7 +71,7 @@ class KeyedTable:
         return max((part.version for part in self._parts()), default=None)
 
     def read(self, version: int | None = None, stamps: bool = False) -> DataFrame:
-        """The rows now, or as of `version`; with `stamps`, also the versions that they were `created_in` and `changed_in`."""
+        """The rows now, or as of `version`. `stamps` adds the versions that they were `created_in` and `changed_in`."""
         rows, *changes = map(self._load, self._live_parts(version))
         if changes:
             changed = self._newest(changes)
@@ -114,7 +114,8 @@ class KeyedTable:
             self.replace(rows, version)
             return
         version, row = self._next_version(version), F.struct(*rows.columns)
-        stored = self.lookup(rows if keys is None else keys, stamps=True).select(*self.key, row.alias(PREVIOUS), CREATED)
+        found = self.lookup(rows if keys is None else keys, stamps=True)
+        stored = found.select(*self.key, row.alias(PREVIOUS), CREATED)
         paired = rows.select(*self.key, row.alias("incoming")).join(stored, self.key, "left")
         old, new = F.col(PREVIOUS), F.col("incoming")
         kept = F.when(old.isNull(), new).otherwise(combine(old, new)) if combine else new

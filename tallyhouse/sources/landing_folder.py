@@ -53,11 +53,12 @@ def _load_by_record(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.count_if(F.col("fields").isNull()).alias("misfits"),
         F.min("place").alias("header_place"),
     )
-    files = spark.read.load(paths, "binaryFile").select(F.col("_metadata.file_path").alias("uri"), *export_files.file_identity())
+    uri = F.col("_metadata.file_path").alias("uri")
+    files = spark.read.load(paths, "binaryFile").select(uri, *export_files.file_identity())
     judged = materialize(
         files.join(summaries, "uri", "left")
         .fillna({"is_utf8": True, "lines": 0})
-        .withColumn("header", F.transform("header", lambda name, place: F.when(place == 0, _unmarked(name)).otherwise(name)))
+        .withColumn("header", F.array_prepend(F.slice("header", 2, WIDTH), _unmarked(F.get("header", 0))))
         .withColumns(export_files.judgement(*map(F.col, ("is_utf8", "lines", "header", "misfits"))))
         .withColumn("positions", export_files.header_positions())
     )

@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. Whatever is needed later must be stored by then."""
+    """Remove the scratch folders made inside the block when it ends. What is needed later must be stored by then."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -57,7 +57,11 @@ def start_quality_windows(
         .withColumn("parse_rate", F.try_divide("parsed_order_rows", "staged_rows"))
     )
     table = quality_window_table(updates.sparkSession, out_dir)
-    return start_query(windows, lambda batch, _: table.upsert(materialize(batch)), out_dir, QUALITY_WINDOWS, every, "update")
+
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(materialize(changed))
+
+    return start_query(windows, store, out_dir, QUALITY_WINDOWS, every, "update")
 
 
 class AlertStore:
@@ -121,7 +125,8 @@ def start_quick_refunds(
     def match(batch: DataFrame, batch_id: int) -> None:
         real_sales = stage_sales(batch).where(~is_placeholder_id(F.col(KEY)))
         reports = log.append(real_sales.select(KEY, "sent_at", "has_refund").dropna().distinct(), batch_id)
-        (span,) = reports.agg(record(start=F.min("sent_at") - limit, end=F.max("sent_at") + limit)).toArrow()[0].to_pylist()
+        reach = (F.min("sent_at") - limit).alias("start"), (F.max("sent_at") + limit).alias("end")
+        (span,) = reports.agg(*reach).toArrow().to_pylist()
         nearby = log.read().where(F.col("sent_at").between(F.lit(span["start"]), F.lit(span["end"])))
         related = salted_join(nearby, reports.select(KEY).distinct(), [KEY], ["sent_at"], "left_semi")
         table.upsert(first_quick_refunds(related, limit), keep_better, keys=reports)

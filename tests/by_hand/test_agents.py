@@ -15,7 +15,8 @@ def test_the_monthly_top_ten_keeps_ties_and_remembers_ranks_beyond_it(run):
 
 def test_the_first_agent_by_name_takes_what_does_not_divide(run):
     export = [*(row(1, agent=agent, total=-10) for agent in "cbaa"), row(2, agent="b", total=1)]
-    assert run("agent_split_credit", "sales_agent_name sales_count shared_sales full_revenue split_revenue", export) == [
+    columns = "sales_agent_name sales_count shared_sales full_revenue split_revenue"
+    assert run("agent_split_credit", columns, export) == [
         ("a", 1, 1, -10, -3.3334),
         ("b", 2, 1, -9, -2.3333),
         ("c", 1, 1, -10, -3.3333),
@@ -29,7 +30,8 @@ def test_a_shared_refund_votes_once_in_the_company_rate(run):
 
 
 def test_the_usual_discount_is_rounded_before_it_is_summed(run):
-    export = [row(1, agent="a", discount=2), row(1, agent="a"), *(row(n, agent="b", discount=0) for n in (2, 3)), row(4, agent="c")]
+    export = [row(1, agent="a", discount=2), row(1, agent="a"), row(4, agent="c")]
+    export += [row(number, agent="b", discount=0) for number in (2, 3)]
     columns = "sales_agent_name sales_count expected_total excess_total excess_per_sale"
     found = run("agent_discount_vs_product_mix", columns, export)
     assert found == [("a", 1, 0.6667, 1.3333, 1.3333), ("b", 2, 1.3334, -1.3334, -0.6667)]

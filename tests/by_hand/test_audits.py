@@ -45,7 +45,8 @@ def test_a_profile_tells_nulls_from_empties_and_breaks_ties_by_code_point(run):
 
 
 def test_layers_add_up(run):
-    export = [row(1, total=5, order="2022-01-01"), row(1, total=7), row(2, total="junk"), row("", total=1), row(None, total=2)]
+    export = [row(1, total=5, order="2022-01-01"), row(1, total=7), row(2, total="junk")]
+    export += [row("", total=1), row(None, total=2)]
     assert run("reconcile_layers", "layer row_count distinct_ids total_amount", export) == [
         ("dated", 1, 1, 7),
         ("fact", 2, 2, 7),
@@ -57,7 +58,8 @@ def test_layers_add_up(run):
 
 
 def test_values_conflict_once_typed_and_a_blank_label_is_a_value(run):
-    export = [row(1, total="$5", discount=1, country="CA"), row(1, total="5.00", discount=2), row(1, discount=2), row(2)]
+    export = [row(1, total="$5", discount=1, country="CA"), row(1, total="5.00", discount=2)]
+    export += [row(1, discount=2), row(2)]
     found = run("conflicting_sale_values", "column_name distinct_values filled_rows winning_rows", export)
     assert found == [("country", 2, 3, 2), ("discount_amount", 2, 3, 2)]
 
@@ -98,14 +100,16 @@ def test_the_main_id_has_the_most_rows_and_placeholders_are_no_variants(run):
 
 
 def test_unattributed_rows_count_once_each(run):
-    export = [row(reference_id, total=5) for reference_id in (None, None, "", "10")] + [row(" 0", start="2022-03-01", returned=2)]
+    export = [row(reference_id, total=5) for reference_id in (None, None, "", "10")]
+    export += [row(" 0", start="2022-03-01", returned=2)]
     found = run("unattributed_revenue", "id_kind month_label row_count revenue_total", export)
     assert found == [("missing", "undated", 2, 10), ("placeholder", "2022-03", 1, -2)]
 
 
 def test_a_row_is_matched_only_to_a_sole_candidate_in_its_minute(run):
-    export = [row(key, order="2022-01-01 10:00:00", total=total) for key, total in [(1, 1), (1, 1), (0, 1), (2, 2), (3, 2)]]
-    export += [row(None, order=f"2022-01-01 10:{time}", total=total) for time, total in [("00:59", 1), ("01:00", 1), ("00:30", 2)]]
+    keyed, unkeyed = [(1, 1), (1, 1), (0, 1), (2, 2), (3, 2)], [("00:59", 1), ("01:00", 1), ("00:30", 2)]
+    export = [row(reference_id, order="2022-01-01 10:00:00", total=total) for reference_id, total in keyed]
+    export += [row(None, order=f"2022-01-01 10:{time}", total=total) for time, total in unkeyed]
     found = run("match_unkeyed_rows", "total_amount candidate_count matched_reference_id", export)
     assert found == [(1, 0, None), (1, 1, "1"), (2, 2, None)]
 

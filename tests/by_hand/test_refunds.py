@@ -32,7 +32,8 @@ def test_one_percent_is_not_over_the_limit_and_an_empty_month_breaks_the_run(run
 
 def test_discount_bands_include_their_upper_bounds(run):
     export = [row(discount, price=100, discount=discount) for discount in (-1, 10, 10.0001, 25, 50, 100, 101)]
-    export += [row("plain", price=100, rebills=-1, refund="t"), row("zero", price=100, discount=0), row("free", price=0)]
+    export += [row("plain", price=100, rebills=-1, refund="t"), row("zero", price=100, discount=0)]
+    export += [row("free", price=0)]
     assert run("discount_band_outcomes", "discount_band sales_count avg_rebills refund_rate", export) == [
         ("none", 2, -1, 0.5),
         ("over_50", 1, None, 0),

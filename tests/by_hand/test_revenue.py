@@ -20,9 +20,14 @@ def test_a_segment_grows_against_its_own_last_month_with_a_sale(run):
 
 
 def test_the_calendar_keeps_empty_months_and_restarts_the_year(run):
-    export = [row(1, order="2021-11-05", total=40), row(2, order="2022-10-01", total=20), row(3, order="2022-11-30", total=50)]
+    totals = {"2021-11-05": 40, "2022-10-01": 20, "2022-11-30": 50}
+    export = [row(day, order=day, total=total) for day, total in totals.items()]
     found = run("revenue_calendar_growth", "sale_month sales_count mom_growth_pct yoy_growth_pct ytd_revenue", export)
-    assert found[:3] == [("2021-11-01", 1, None, None, 40), ("2021-12-01", 0, -100, None, 40), ("2022-01-01", 0, None, None, 0)]
+    assert found[:3] == [
+        ("2021-11-01", 1, None, None, 40),
+        ("2021-12-01", 0, -100, None, 40),
+        ("2022-01-01", 0, None, None, 0),
+    ]
     assert found[11:] == [("2022-10-01", 1, None, None, 20), ("2022-11-01", 1, 150, 25, 70)]
 
 
@@ -105,8 +110,9 @@ def test_concentration_splits_ties_and_ignores_losses(run):
 
 
 def test_the_waterfall_shows_what_discounts_do_not_explain(run):
-    export = [row(1, order="2022-01-01", price=100, discount=10, total=85, rebilled=20, returned=5, chargeback=1), row(2, total=3)]
-    assert run("gross_to_net_waterfall", "month_label list_total unexplained revenue_total disputed_revenue", export) == [
+    disputed = row(1, order="2022-01-01", price=100, discount=10, total=85, rebilled=20, returned=5, chargeback=1)
+    columns = "month_label list_total unexplained revenue_total disputed_revenue"
+    assert run("gross_to_net_waterfall", columns, [disputed, row(2, total=3)]) == [
         ("2022-01", 100, -5, 100, 100),
         ("undated", 0, 3, 3, 0),
     ]
@@ -117,7 +123,8 @@ def test_the_last_instalment_takes_the_remainder(run):
         row(1, order="2022-01-31", total=5, rebilled=10, rebills=3, returned=2, back="2022-03-01"),
         row(2, order="2022-06-01", total=0, rebilled=7, rebills=121),
     ]
-    assert run("revenue_by_event_month", "event_month charged_total rebill_total returned_total revenue_total", export) == [
+    columns = "event_month charged_total rebill_total returned_total revenue_total"
+    assert run("revenue_by_event_month", columns, export) == [
         ("2022-01-01", 5, 0, 0, 5),
         ("2022-02-01", 0, 3.3333, 0, 3.3333),
         ("2022-03-01", 0, 3.3333, 2, 1.3333),

@@ -1,6 +1,9 @@
 from tests.by_hand.rows import line, row
 
-EXPORT = [row("old", start="2023-11-05", total=10, country="US"), row("still", order="2023-11-06", total=1, country="US")]
+EXPORT = [
+    row("old", start="2023-11-05", total=10, country="US"),
+    row("still", order="2023-11-06", total=1, country="US"),
+]
 UPDATES = [
     line(2, 1, "2024-02-01", "old", order="2023-12-01", total=9, country="US"),
     *[line(1, 1, "2024-01-31 23:00", "old", rebilled=5, country="US")] * 2,
@@ -11,7 +14,8 @@ UPDATES = [
 
 
 def test_only_a_tracked_change_starts_a_version(run):
-    assert run("sale_history_snapshot", "reference_id version_no valid_from valid_to revenue_total has_refund", EXPORT, UPDATES) == [
+    columns = "reference_id version_no valid_from valid_to revenue_total has_refund"
+    assert run("sale_history_snapshot", columns, EXPORT, UPDATES) == [
         ("new", 1, "2024-01-31 23:00:00", "2024-02-01", 3, None),
         ("new", 2, "2024-02-01", None, 3, False),
         ("old", 1, None, "2024-01-31 23:00:00", 10, None),
@@ -21,9 +25,11 @@ def test_only_a_tracked_change_starts_a_version(run):
 
 
 def test_the_feed_names_derived_columns_too(run):
-    assert run("fact_change_feed", "reference_id change_type changed_columns old_revenue revenue_change", EXPORT, UPDATES) == [
+    columns = "reference_id change_type changed_columns old_revenue revenue_change"
+    changed = "order_ts_kyiv,order_ts_ny,order_ts_utc,revenue_rebills_only,revenue_total,total_rebill_amount"
+    assert run("fact_change_feed", columns, EXPORT, UPDATES) == [
         ("new", "insert", None, None, 3),
-        ("old", "update", "order_ts_kyiv,order_ts_ny,order_ts_utc,revenue_rebills_only,revenue_total,total_rebill_amount", 10, 5),
+        ("old", "update", changed, 10, 5),
     ]
 
 
@@ -43,5 +49,6 @@ def test_deliveries_are_audited_by_the_kyiv_month_of_sending(run):
 
 
 def test_drift_counts_a_repeated_line_once(run):
-    found = run("label_drift", "label export_rows update_rows export_share update_share column_distance", EXPORT, UPDATES)
+    columns = "label export_rows update_rows export_share update_share column_distance"
+    found = run("label_drift", columns, EXPORT, UPDATES)
     assert found == [("DE", 0, 2, 0, 0.5, 0.5), *[("N/A", 2, 4, 1, 1, 0)] * 3, ("US", 2, 2, 1, 0.5, 0.5)]

@@ -163,11 +163,13 @@ def test_the_master_table_repairs_ids_and_names_and_accounts_for_every_row(spark
 
 def test_a_value_is_traced_to_the_first_record_that_holds_it(spark, tmp_path):
     late = csv_text([sale("R1", total_amount="5.00", has_refund="no")]).encode()
-    early = csv_text([sale(None, country="two\nlines"), sale("R1", total_amount="4"), *[sale("R1", total_amount="$5")] * 2])
+    amounts = [sale("R1", total_amount=amount) for amount in ("4", "$5", "$5")]
+    early = csv_text([sale(None, country="two\nlines"), *amounts])
     files = [landed(1, late), landed(2, late), {**landed(3, early.encode()), "landed_at": instant("2023-01-01")}]
     traced = jobs.trace_sale_values(spark, write_data_folder(tmp_path, export_files=files))
     origins = {name: origin for name, *origin in rows_of(traced.drop(KEY, "file_name"))}
-    assert origins == {"total_amount": [3, 3, "$5", 3], "has_refund": [1, 1, "no", 2]} | dict.fromkeys(SALE_LABELS, [3, 2, None, 3])
+    labels = dict.fromkeys(SALE_LABELS, [3, 2, None, 3])
+    assert origins == {"total_amount": [3, 3, "$5", 3], "has_refund": [1, 1, "no", 2], **labels}
 
 
 def test_a_later_export_replaces_the_reports_and_an_empty_one_keeps_its_header(spark, small_dir, empty_dir, tmp_path):

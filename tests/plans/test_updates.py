@@ -94,7 +94,8 @@ def test_restatements_add_up_rewrite_touched_months_only_and_leave_no_sale_behin
     untouched = set(path.glob("month_label=2022-01/*.parquet"))
     first = sale("moves", order_date_kyiv="2022-02-01"), sale("stays", order_date_kyiv="2021-01-01")
     assert restate(*first) == restate(*first) == [("2022-02", 7, 0), ("undated", -7, 1)]
-    assert restate(sale("new", order_date_kyiv="2022-02-02", total_amount="1")) == [("2022-02", 8, 0), ("undated", -7, 1)]
+    second = sale("new", order_date_kyiv="2022-02-02", total_amount="1")
+    assert restate(second) == [("2022-02", 8, 0), ("undated", -7, 1)]
     stored = sorted(rows_of(spark.read.parquet(str(path)), KEY, "month_label"))
     assert stored == [("moves", "2022-02"), ("new", "2022-02"), ("stays", "2022-01")]
     assert untouched and set(path.glob("month_label=2022-01/*.parquet")) == untouched

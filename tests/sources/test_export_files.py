@@ -71,7 +71,8 @@ def test_refused_files_are_listed_with_the_reason_and_give_no_rows(spark, tmp_pa
 def test_a_file_read_by_record_fares_as_it_does_when_read_whole(spark, awkward_dir, tmp_path):
     sound = csv_text([sale("R1", country="Відділ \U0001f600")])
     texts = [csv_text(ROWS), csv_text(ROWS, HEADERS[::-1], line_end="\r\n"), f"\n\r\n{sound}\r\n\n", csv_text([])]
-    texts += ["", "\r\n", f"{sound} \n", f"{sound}{';' * 21}", f"{sound};", sound.replace("Reference ID", '"Reference ID"')]
+    texts += ["", "\r\n", f"{sound} \n", f"{sound}{';' * 21}", f"{sound};"]
+    texts += [sound.replace("Reference ID", '"Reference ID"')]
     contents = [text.encode(encoding) for text in texts for encoding in ("utf-8", "utf-8-sig")]
     contents += [sound.encode("utf-16"), *pq.read_table(f"{awkward_dir}/export_files.parquet")["content"].to_pylist()]
     for number, content in enumerate(contents):

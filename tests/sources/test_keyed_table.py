@@ -86,9 +86,9 @@ def test_small_upserts_are_folded_without_rewriting_the_snapshot_and_old_folders
     for price in range(1, 6):
         upsert(large, **{"7": price, f"new{price}": price})
     kinds = sorted(folder.name.split("-")[:2] for folder in tmp_path.glob("*/*"))
-    assert [(int(version), kind) for version, kind in kinds] == [(0, "snapshot"), (4, "overlay"), (5, "changes"), (5, "overlay")]
+    assert [f"{int(number)} {kind}" for number, kind in kinds] == ["0 snapshot", "4 overlay", "5 changes", "5 overlay"]
     assert large.read().count() == 50_005
-    assert [rows_of(large.read(version).where("id = '7'"), "price") for version in (0, 4, 5)] == [[(7,)], [(4,)], [(5,)]]
+    assert [large.read(version).where("id = '7'").first().price for version in (0, 4, 5)] == [7, 4, 5]
     with pytest.raises(FileNotFoundError):
         large.read(2)
     with pytest.raises(LookupError):
