@@ -6,7 +6,9 @@ the vocabulary, the unigram distribution and the discounts are broadcast.
 
 Tokens keep their case, and punctuation and line breaks are tokens too. One outside the vocabulary
 stands in the n-grams as the kind of its first character, and shares that class's probability
-equally with the other rare tokens of the training text.
+equally with the other rare tokens of the training text. A *stutter*, the end of a pair of tokens that
+repeats the pair before it, is such a class too. Otherwise a common word said over and over would
+score as well as prose.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import owners_of, prepare_workers, unwrap_bytes, whole_text
 from tallyhouse.llm.shard_counts import Counts, Ngrams, ShardedCounts, take_or
-from tallyhouse.llm.words import BYTE_KINDS, KINDS, close_texts, split_tokens, translate
+from tallyhouse.llm.words import BYTE_KINDS, KINDS, Tokens, close_texts, split_tokens, translate
 from tallyhouse.operators.reuse import materialize
 
 # Ids below KINDS are the classes of unknown tokens. No token starts with a blank, so 0 is free to mark a text's ends.
-BOUNDARY = 0
+BOUNDARY, STUTTER, FIRST_WORD = 0, KINDS, KINDS + 1
 ID_BITS = 16
 MAX_WORD_BYTES = 64
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -45,7 +47,7 @@ class KneserNeyModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 3, vocabulary_size: int = 32_000) -> "KneserNeyModel":
         """Count all texts of `docs`. The vocabulary is their most frequent tokens that occur at least twice."""
-        if not 2 <= order <= 64 // ID_BITS + 1 or not 0 <= vocabulary_size <= (1 << ID_BITS) - KINDS:
+        if not 2 <= order <= 64 // ID_BITS + 1 or not 0 <= vocabulary_size <= (1 << ID_BITS) - FIRST_WORD:
             raise ValueError("The order must be between 2 and 5, and the vocabulary must fit 16 bits")
         prepare_workers(docs.sparkSession)
         vocabulary, rare_tokens, tokens = _vocabulary(docs, vocabulary_size)
@@ -56,7 +58,7 @@ class KneserNeyModel:
         tallies = counts.map_shards(partial(_tally, order=order), "n long, key long, entries long")
         totals = tallies.groupBy("n", "key").agg(F.sum("entries").alias("entries")).toArrow()
         n, key, entries = (column.to_numpy() for column in totals.columns)
-        continuations = np.bincount(key[n == 1], entries[n == 1], KINDS + len(vocabulary)).astype(np.int64)
+        continuations = np.bincount(key[n == 1], entries[n == 1], FIRST_WORD + len(vocabulary)).astype(np.int64)
         discounts = {k: estimate_discounts(np.bincount(key[n == k], entries[n == k], 5)) for k in range(2, order + 1)}
         return cls(counts, discounts, _unigram_distribution(continuations), rare_tokens)
 
@@ -104,7 +106,8 @@ def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) ->
     tokens = split_tokens(texts)
     data, starts = unwrap_bytes(tokens.values)
     known = pc.index_in(tokens.values, vocabulary.value).fill_null(-1).to_numpy()
-    ids = np.where(known >= 0, known + KINDS, translate(data[starts[:-1]], BYTE_KINDS)).astype(np.uint32)
+    ids = np.where(known >= 0, known + FIRST_WORD, translate(data[starts[:-1]], BYTE_KINDS)).astype(np.uint32)
+    ids[_stutters(tokens)] = STUTTER
     ids, offsets = close_texts(ids, tokens.offsets, BOUNDARY)
     context, earlier = np.zeros(len(ids), np.uint64), ids
     for _ in range(order - 1):
@@ -114,6 +117,14 @@ def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) ->
     return Ngrams((context >> ID_BITS * (order - 2)) % shards, context, ids, owners_of(offsets))
 
 
+def _stutters(tokens: Tokens) -> np.ndarray:
+    """Whether each token and the one before it both equal those two places earlier in their text."""
+    text, again = owners_of(tokens.offsets), np.zeros(len(tokens.values), bool)
+    again[2:] = pc.equal(tokens.values[2:], tokens.values[:-2]).to_numpy(zero_copy_only=False)
+    again[2:] &= text[2:] == text[:-2]
+    return again & np.roll(again, 1)
+
+
 def _adjusted_counts(highest: Counts, order: int) -> dict[int, Counts]:
     """A shard's counts for each order from 2: below the highest, the number of distinct tokens seen before.
 
@@ -159,7 +170,7 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
             count = table.count_in(group, token)
             own = count - discounts[n][count.clip(max=3)]
             probability = (own + take_or(freed, group, 1) * probability) / take_or(totals, group, 1)
-        sharing = np.where((token != BOUNDARY) & (token < KINDS), rare_tokens + 1, 1)
+        sharing = np.where((token != BOUNDARY) & (token < FIRST_WORD), rare_tokens + 1, 1)
         return np.log(probability / sharing)
 
     return score
