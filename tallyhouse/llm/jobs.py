@@ -150,6 +150,23 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_near_dedup,
+        bpe_encode_decode,
+        reshard_documents,
+        quality_by_perplexity,
+        nearest_neighbours,
+        suffix_tree_scores,
+        toxicity_scores,
+        pack_documents,
+        embedding_near_dedup,
+        scan_secrets,
+    )
+}
+
+
 def _fold() -> Column:
     """One of five folds, by a checksum of the id that any other tool can repeat."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5

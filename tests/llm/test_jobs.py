@@ -1,8 +1,7 @@
-"""Every job has the same columns for empty tables as for any others."""
-
 from concurrent.futures import ThreadPoolExecutor
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.__main__ import main
 from tests.llm.corpora import write_corpus
 
 COLUMNS = {
@@ -28,7 +27,7 @@ COLUMNS = {
 }
 
 
-def test_empty_tables_give_empty_results(spark, tmp_path):
+def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
 
     def outcome(job) -> tuple[str, int]:
@@ -36,4 +35,10 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         return result.schema.simpleString(), len(result.collect())
 
     with ThreadPoolExecutor(max_workers=5) as pool:
-        assert list(pool.map(outcome, COLUMNS)) == [(f"struct<{columns}>", 0) for columns in COLUMNS.values()]
+        outcomes = list(pool.map(outcome, jobs.JOBS.values()))
+    assert outcomes == [(f"struct<{columns}>", 0) for columns in COLUMNS.values()]
+
+
+def test_a_job_runs_by_name(spark, tmp_path):
+    main(["bpe_encode_decode", write_corpus(tmp_path, [(1, "a b")]), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").first()[:2] == (1, 2)
