@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import Folder
 
+INPUT_BYTES_PER_BUCKET = 32 << 20
+
+
+def bucket_count(df: DataFrame) -> int:
+    """One bucket per shuffle partition, or fewer, down to one per core, for rows that come from little input."""
+    spark, sources = df.sparkSession, df._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    wanted = max(input_bytes // INPUT_BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def write_buckets(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Store the rows in a new or empty folder, one sorted file for each bucket, and mark it complete."""

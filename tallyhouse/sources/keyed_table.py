@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import compiled_apart
 from tallyhouse.operators.reuse import keep_rows
-from tallyhouse.sources.buckets import read_buckets, write_buckets
+from tallyhouse.sources.buckets import bucket_count, read_buckets, write_buckets
 from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 
 Combine = Callable[[Column, Column], Column]
@@ -172,7 +172,7 @@ class KeyedTable:
         return self.spark.read.parquet(part.path).drop(PREVIOUS)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if kind == _SNAPSHOT else 0
+        buckets = bucket_count(rows) if kind == _SNAPSHOT else 0
         path = f"{self.path}/{version:08}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}"
         folder = Folder(self.spark, path)
         folder.create()
