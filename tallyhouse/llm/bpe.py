@@ -29,8 +29,7 @@ from tallyhouse.llm.words import byte_table, translate
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
-REMEMBERED_BYTES = 48 << 20  # in each of two generations
-_ENTRY_BYTES = 130  # what Python spends on a dictionary entry of two byte strings, besides their contents
+REMEMBERED_BYTES = 14 << 20
 _REMOVED = -1
 
 _SPACE, _STOP, _LETTER = 1, 2, 3
@@ -192,30 +191,34 @@ class MergeTable:
 
 
 class ChunkEncoder:
-    """Encodes batches of texts chunk by chunk, and remembers recent chunks in bounded memory."""
+    """Encodes batches of texts chunk by chunk, and remembers the most recent chunks up to `REMEMBERED_BYTES`."""
 
     def __init__(self, encode_chunk: Callable[[str], list[int]]):
         self._encode_chunk = encode_chunk
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._recent_bytes = 0
+        self._chunks = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The packed ids of all texts end to end, and the byte offsets between the texts."""
         data, bounds = unwrap_bytes(texts)
         cuts = _chunk_offsets(data, bounds)
         chunks = wrap_bytes(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._recent.get(chunk) or self._learn(chunk) for chunk in distinct]
-        ids, offsets = unwrap_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids, offsets = unwrap_bytes(self._ids_of(chunks.dictionary.cast(pa.binary())).take(chunks.indices))
         return ids, offsets[cuts.searchsorted(bounds)]
 
-    def _learn(self, chunk: bytes) -> bytes:
-        ids = self._older.pop(chunk, None) or array("I", self._encode_chunk(chunk.decode(errors="replace"))).tobytes()
-        if self._recent_bytes > REMEMBERED_BYTES:
-            self._older, self._recent, self._recent_bytes = self._recent, {}, 0
-        self._recent[chunk] = ids
-        self._recent_bytes += len(chunk) + len(ids) + _ENTRY_BYTES
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._chunks, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        texts = (chunk.decode(errors="replace") for chunk in distinct.take(new).to_numpy(zero_copy_only=False))
+        learned = pa.array([array("I", self._encode_chunk(text)).tobytes() for text in texts], pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), learned]).take(np.argsort(np.append(known, new)))
+
+        self._chunks = pa.concat_arrays([distinct, self._chunks.filter(places.is_null())])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
+        sizes = pc.add(pc.binary_length(self._chunks), pc.binary_length(self._ids)).to_numpy()
+        fitting = sizes.cumsum().searchsorted(REMEMBERED_BYTES)
+        self._chunks, self._ids = self._chunks[:fitting], self._ids[:fitting]
+        pa.default_memory_pool().release_unused()
         return ids
 
 
