@@ -21,7 +21,7 @@ from tallyhouse.llm.batches import prepare_workers, run_offsets, whole_text
 from tallyhouse.operators.reuse import materialize
 
 # A task of the join gets, on average, as many n-grams as so many partitions of the documents have.
-PARTITIONS_PER_TASK = 2
+PARTITIONS_PER_TASK = 1
 _PENDING_ENTRIES = 500_000
 _PARCELS = "shard int, parcel binary"
 
