@@ -91,8 +91,8 @@ class SecretScanner:
         """Add `secrets`: each row's findings with `kind`, `start`, `end` (exclusive) and `value_start`.
 
         Places are code points from 0. Findings are ordered by start, then as in `PATTERNS`; those
-        of different kinds may overlap. The tagger's have the kind `tagged`, and are left out where a
-        pattern's covers them. A null or empty text has an empty list. Every row is scanned on its
+        of different kinds may overlap. The tagger's have the kind `tagged`, so a match that it
+        confirms is listed twice. A null or empty text has an empty list. Every row is scanned on its
         own, with or without an id, and nothing is shuffled.
         """
         prepare_workers(docs.sparkSession)
@@ -123,18 +123,11 @@ class SecretScanner:
 
 def find_secrets(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
     """The findings in each of some non-null texts, in bytes of UTF-8."""
-    data, bounds = unwrap_bytes(texts)
-    found = match_patterns(texts)
-    covered = np.zeros(len(data), bool)
-    for text_start, spans in zip(bounds.tolist(), found):
-        for span in spans:
-            covered[text_start + span.start : text_start + span.end] = True
-
-    tokens = split_tokens(texts)
+    _, bounds = unwrap_bytes(texts)
+    found, tokens = match_patterns(texts), split_tokens(texts)
     tags = tagger.decode(token_features(tokens), tokens.offsets[:-1])
     for text, start, end in _tagged_spans(tokens, tags):
-        if not covered[start:end].all():
-            found[text].append(Span(TAGGED, *(int(place - bounds[text]) for place in (start, end, start))))
+        found[text].append(Span(TAGGED, *(int(place - bounds[text]) for place in (start, end, start))))
     return found
 
 
