@@ -85,7 +85,8 @@ class KeyedTable:
         """
         some = keys.select(self.key[0]).limit(MAX_PUSHED_KEYS + 1).toArrow()[0]
         pushed = F.col(self.key[0]).isin(some.unique().to_pylist()) if len(some) <= MAX_PUSHED_KEYS else F.lit(True)
-        parts = [self._load(part).where(pushed) for part in self._live_parts(version)]
+        snapshot, *changes = (self._load(part).where(pushed) for part in self._live_parts(version))
+        parts = [snapshot, reduce(DataFrame.unionByName, changes)] if changes else [snapshot]
         rows = self._newest([self._join(part, keys, "left_semi") for part in parts])
         return rows if stamps else rows.drop(CREATED, CHANGED)
 
