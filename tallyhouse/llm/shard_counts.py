@@ -100,10 +100,12 @@ class ShardedCounts:
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = ngrams_of(batch["text"])
-                yield _rows((shard, Counts(found.context[at], found.token[at]).parcel()) for shard, at in found.by_shard())
+                counted = ((shard, Counts(found.context[at], found.token[at])) for shard, at in found.by_shard())
+                yield _rows((shard, counts.parcel()) for shard, counts in counted)
 
         parcels = docs.select(whole_text().alias("text")).mapInArrow(count_batches, _PARCELS)
-        return cls(materialize(parcels.repartitionById(shards, "shard").mapInArrow(_add_up, _PARCELS)), shards, ngrams_of)
+        totals = parcels.repartitionById(shards, "shard").mapInArrow(_add_up, _PARCELS)
+        return cls(materialize(totals), shards, ngrams_of)
 
     def map_shards(self, summarize: Callable[[Counts], dict[str, np.ndarray]], schema: str) -> DataFrame:
         """The rows that `summarize` makes of each shard."""
@@ -141,8 +143,9 @@ class ShardedCounts:
 
         counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1))), "turn": F.lit(1)})
         asked = texts.mapInArrow(ask, _PARCELS).withColumns({"salt": F.spark_partition_id() % salts, "turn": F.lit(2)})
-        tasks = counts.unionByName(asked).repartitionById(salts * self.shards, F.col("salt") * self.shards + F.col("shard"))
-        sums = tasks.sortWithinPartitions("turn").mapInArrow(answer, "doc_id long, n_tokens long, log_probability double")
+        task = F.col("salt") * self.shards + F.col("shard")
+        joined = counts.unionByName(asked).repartitionById(salts * self.shards, task).sortWithinPartitions("turn")
+        sums = joined.mapInArrow(answer, "doc_id long, n_tokens long, log_probability double")
         return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_probability")))
 
 
