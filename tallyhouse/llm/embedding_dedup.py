@@ -57,7 +57,8 @@ def near_duplicate_vectors(
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     cells = max(1, min(cells or 2 * math.isqrt(count), count, MAX_CENTROID_VALUES // width))
     probes = min(cells, probes or max(4, round(0.6 * math.log2(cells))))
-    members = materialize(_assign(distinct, fit_centroids(distinct, count, cells, width), probes))
+    centroids = _thin_out(fit_centroids(distinct, count, cells, width), threshold, probes)
+    members = materialize(_assign(distinct, centroids, probes))
     found = materialize(_compare(members, width, threshold, block_size))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -93,6 +94,18 @@ def fit_centroids(vectors: DataFrame, count: int, cells: int, width: int, steps:
     return centroids
 
 
+def _thin_out(centroids: np.ndarray, threshold: float, probes: int) -> np.ndarray:
+    """Keep only the first `probes` of centroids that are near copies of each other.
+
+    A large group of near copies draws many centroids, and two of its members would rarely share a cell.
+    """
+    step, kept = max(1, 8 * _PRODUCTS_AT_ONCE // max(len(centroids), 1)), np.ones(len(centroids), bool)
+    for start in range(0, len(centroids), step):
+        close = centroids[start : start + step] @ centroids[: start + step].T >= threshold
+        kept[start : start + step] = np.tril(close, start - 1).sum(axis=1) < probes
+    return centroids[kept]
+
+
 def _nearest_cells(units: np.ndarray, centroids: np.ndarray, probes: int) -> np.ndarray:
     parts = np.array_split(units.astype(np.float32), len(units) * len(centroids) // (8 * _PRODUCTS_AT_ONCE) + 1)
     nearest = [np.argpartition(part @ centroids.T, -probes, axis=1)[:, -probes:].astype(np.int32) for part in parts]

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.vectors import unit_rows
@@ -40,6 +41,16 @@ def test_recall_is_high_even_right_at_the_threshold_and_nothing_below_it_links(s
     assert found.sum() >= 0.9 * expected.sum()
 
 
+@pytest.mark.parametrize("noise", [0.05, 0.33], ids=["all linked", "about half linked"])
+def test_a_third_of_all_vectors_in_one_group_of_near_copies_keep_their_links(spark, noise):
+    rng = np.random.default_rng(2)
+    matrix = unit_rows(rng.normal(size=(6000, 64)))
+    matrix[::3] = matrix[0] + noise * matrix[::3]
+    result = near_duplicate_vectors(table(spark, VECTORS, list(enumerate(matrix.tolist()))))
+    found, expected = np.array([links for _, links, *_ in sorted(rows_of(result))]), plain_links(matrix).sum(axis=1)
+    assert (found <= expected).all() and found.sum() / expected.sum() >= 0.99
+
+
 def test_odd_rows(spark):
     alone = [(1, None), (2, None), (3, [0.0, -0.0]), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [1.0, None]), (7, [])]
     alone += [(8, [float("nan"), 1.0]), (9, [float("inf"), 0.0]), (None, [1.0, 0.0])]
