@@ -17,6 +17,7 @@ from tallyhouse.llm.vectors import as_lists
 from tallyhouse.operators.reuse import cached, materialize
 
 EXAMPLES_PER_TASK = 50_000
+MIN_HASHES = 8
 # An isotonic curve is flat in stretches. So much of the trees' own score is mixed in to keep their order there.
 RAW_SHARE = 0.001
 
@@ -37,17 +38,19 @@ class ToxicityModel:
         """Learn from at most `max_examples` of the documents that `labels` marks as `toxic` (1) or not (0).
 
         Labels that are null or have no document are ignored. Equal texts are one example, toxic if
-        at least half their labels say so. The examples are split into folds by their text. Each is
-        described by the lexicon of the other folds, as an unseen text will be. Each half of the folds
-        trains trees of its own, and the calibration learns from how they score the other half. If a
-        half lacks toxic or harmless examples, every text gets the share of toxic ones.
+        at least half their labels say so, and near copies are thinned out.
+
+        The examples are split into folds by their text. Each is described by the lexicon of the
+        other folds, as an unseen text will be. Each half of the folds trains trees of its own, and
+        the calibration learns from how they score the other half. If a half lacks toxic or harmless
+        examples, every text gets the share of toxic ones.
         """
         prepare_workers(docs.sparkSession)
         known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
         eligible = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         sample = sample_documents(docs.select("doc_id", _valid_text().alias("text")), eligible, max_examples)
         distinct = sample.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
-        examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")))
+        examples = _originals(distinct).withColumn("fold", F.pmod("digest", F.lit(FOLDS)).cast("int"))
         half = F.col("fold") % 2
         count, base_rate, kinds = examples.agg(F.count("*"), F.avg("toxic"), F.count_distinct(half, "toxic")).first()
         if kinds < 4:
@@ -85,6 +88,24 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """Store a bounded sample with each text's `digest`, and keep those that come first in half their MinHash buckets.
+
+    Many near copies of one toxic text would otherwise put all its words into the lexicon.
+    """
+    triples = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+
+    def least_hash(seed: Column) -> Column:
+        return F.array_min(F.transform("triples", lambda triple: F.xxhash64(triple, seed)))
+
+    hashed = examples.withColumn("words", F.split("text", r"\s+")).withColumn("triples", triples)
+    buckets = F.transform(F.sequence(F.lit(1), F.lit(MIN_HASHES)), least_hash)
+    stored = materialize(hashed.select(*examples.columns, F.xxhash64("text").alias("digest"), "triples"))
+    firsts = stored.withColumn("bucket", F.explode(buckets)).groupBy("bucket").agg(F.min("digest").alias("digest"))
+    originals = materialize(firsts.groupBy("digest").count().where(2 * F.col("count") >= MIN_HASHES))
+    return stored.drop("triples").join(F.broadcast(originals), "digest", "left_semi")
+
+
 def _features(docs: DataFrame, lexicon: Lexicon, fold: Column) -> Column:
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)

@@ -77,3 +77,13 @@ def test_the_job_predicts_held_out_labels_without_looking_at_them(spark, medium_
     assert all(is_held_out and predicted == (score >= 0.5) for _, is_held_out, score, predicted in scored)
     errors = sum(predicted != truth[doc_id] for doc_id, *_, predicted in scored)
     assert errors <= 0.5 * sum(truth[doc_id] for doc_id in held_out)
+
+
+def test_many_near_copies_of_one_toxic_text_do_not_make_its_harmless_words_toxic(spark):
+    rng = random.Random(2)
+    labels = [(doc_id, int(doc_id % 4 == 0 or doc_id >= 300)) for doc_id in range(450)]
+    rows = [(n, " ".join([prose(rng, 3), *rng.sample(INSULTS, 2 * toxic)])) for n, toxic in labels[:300]]
+    spam = f"{prose(rng, 12)} innocent bystander {INSULTS[0]}"
+    rows += [(doc_id, f"{spam} {doc_id}") for doc_id, _ in labels[300:]]
+    terms = ToxicityModel.train(documents(spark, rows), table(spark, LABELS, labels), trees=1).lexicon.terms.to_pylist()
+    assert set(INSULTS) <= set(terms) and "bystander" not in terms
