@@ -30,7 +30,7 @@ def list_exports(spark: SparkSession, path: str) -> DataFrame:
 def load_exports(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The `records_and_refusals` of the files from `list_exports`. Each is read once.
 
-    Only their names come to the driver, as they do in Spark's own listing.
+    Only their names are collected, as they are by Spark's own listing.
     """
     sizes = dict(files.select("path", "length").collect())
     whole = files.where(F.col("length") <= whole_file_bytes)
