@@ -68,7 +68,7 @@ class KneserNeyModel:
         Rows without an id are left out, and rows with the same id are scored together.
         """
         scorer = partial(_scorer, discounts=self.discounts, unigrams=self.unigrams, rare_tokens=self.rare_tokens)
-        sums = self.counts.score(docs, scorer)
+        sums = self.counts.score(docs, scorer, ["log_probability"])
         perplexity = F.exp(-F.col("log_probability") / F.col("n_tokens"))
         return sums.select("doc_id", F.col("n_tokens").cast("long"), perplexity.alias("perplexity"))
 
@@ -163,7 +163,7 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
         freed = np.bincount(table.group, discounts[n][table.count.clip(max=3)])
         levels.append((n, table, np.bincount(table.group, table.count), freed))
 
-    def score(context: np.ndarray, token: np.ndarray) -> np.ndarray:
+    def score(context: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         probability = unigrams[token]
         for n, table, totals, freed in levels:
             group = table.group_of(context >> ID_BITS * (order - n))
@@ -171,6 +171,6 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
             own = count - discounts[n][count.clip(max=3)]
             probability = (own + take_or(freed, group, 1) * probability) / take_or(totals, group, 1)
         sharing = np.where((token != BOUNDARY) & (token < FIRST_WORD), rare_tokens + 1, 1)
-        return np.log(probability / sharing)
+        return {"log_probability": np.log(probability / sharing)}
 
     return score

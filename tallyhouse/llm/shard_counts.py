@@ -5,8 +5,7 @@ score it. A batch's n-grams travel to each shard as one *parcel*, a small sorted
 takes three bytes a token, where a row for each would take some twenty.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,17 +16,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import prepare_workers, run_offsets, whole_text
+from tallyhouse.llm.batches import gather, prepare_workers, run_offsets, whole_text
 from tallyhouse.operators.reuse import materialize
 
 # A task of the join gets, on average, as many n-grams as so many partitions of the documents have.
 PARTITIONS_PER_TASK = 1
 _PENDING_ENTRIES = 500_000
+_BYTES_PER_PARCEL, _BYTES_AT_ONCE = 256 << 10, 48 << 20
 _PARCELS = "shard int, parcel binary"
 
 
 class Ngrams(NamedTuple):
-    """For each token of a batch: its shard, the 64 bits of its context, its id and the position of its text."""
+    """For each token of a batch: its shard, the 64 bits of its context, its id and the number of its text."""
 
     shard: np.ndarray
     context: np.ndarray
@@ -80,8 +80,8 @@ class Counts:
 
 
 ReadNgrams = Callable[[pa.Array], Ngrams]
-# Given a shard's counts, a function from contexts and tokens to log probabilities.
-MakeScorer = Callable[[Counts], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given a shard's counts, a function from contexts and tokens to named figures, such as log probabilities.
+MakeScorer = Callable[[Counts], Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -98,8 +98,7 @@ class ShardedCounts:
         prepare_workers(docs.sparkSession)
 
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = ngrams_of(batch["text"])
+            for found in _read(batches, ngrams_of, shards):
                 counted = ((shard, Counts(found.context[at], found.token[at])) for shard, at in found.by_shard())
                 yield _rows((shard, counts.parcel()) for shard, counts in counted)
 
@@ -115,21 +114,25 @@ class ShardedCounts:
 
         return self.table.mapInArrow(each_shard, schema)
 
-    def score(self, docs: DataFrame, scorer: MakeScorer) -> DataFrame:
-        """Join the n-grams of all texts to their shards: each `doc_id` with `n_tokens` and `log_probability`.
+    def score(
+        self, docs: DataFrame, scorer: MakeScorer, figures: Sequence[str], loads: np.ndarray | None = None
+    ) -> DataFrame:
+        """Join the n-grams of all texts to their shards: each `doc_id` with `n_tokens` and its sums of `figures`.
 
         The join is salted. Every shard is copied once for a fixed number of the documents'
-        partitions, so a task's work is bounded however hot a context is. A task holds its shard and
-        streams the n-grams past it. Rows without an id are left out, and rows with the same id add up.
+        partitions, in proportion to its expected `loads` if they are given, so a task's work is
+        bounded however hot a context is. A task holds its shard and streams the n-grams past it.
+        Rows without an id are left out, and rows with the same id add up.
         """
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        salts = max(1, math.ceil(texts.rdd.getNumPartitions() / (PARTITIONS_PER_TASK * self.shards)))
-        ngrams_of = self.ngrams_of
+        ngrams_of, shards = self.ngrams_of, self.shards
+        loads = np.ones(shards) if loads is None else loads
+        copies = np.ceil(texts.rdd.getNumPartitions() * loads / (PARTITIONS_PER_TASK * max(loads.sum(), 1)))
+        copies = copies.clip(min=1).astype(np.int32)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found, ids = ngrams_of(batch["text"]), batch["doc_id"].to_numpy()
-                yield _rows((shard, _question(found, at, ids)) for shard, at in found.by_shard())
+            for found in _read(batches, ngrams_of, shards):
+                yield _rows((shard, _question(found, at)) for shard, at in found.by_shard())
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score = scorer(Counts(np.empty(0, np.uint64), np.empty(0, np.uint32)))
@@ -138,15 +141,18 @@ class ShardedCounts:
                     score = scorer(Counts(**columns))
                     continue
                 text, ids = pd.factorize(columns["doc_id"], size_hint=1 << 12)
-                sums = np.bincount(text, score(columns["context"], columns["token"]))
-                yield pa.record_batch({"doc_id": ids, "n_tokens": np.bincount(text), "log_probability": sums})
+                scored = score(columns["context"], columns["token"])
+                sums = {name: np.bincount(text, scored[name]) for name in figures}
+                yield pa.record_batch({"doc_id": ids, "n_tokens": np.bincount(text), **sums})
 
-        counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1))), "turn": F.lit(1)})
+        salts, first_task = (F.lit(values.tolist())[F.col("shard")] for values in (copies, copies.cumsum() - copies))
+        counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), salts - 1)), "turn": F.lit(1)})
         asked = texts.mapInArrow(ask, _PARCELS).withColumns({"salt": F.spark_partition_id() % salts, "turn": F.lit(2)})
-        task = F.col("salt") * self.shards + F.col("shard")
-        joined = counts.unionByName(asked).repartitionById(salts * self.shards, task).sortWithinPartitions("turn")
-        sums = joined.mapInArrow(answer, "doc_id long, n_tokens long, log_probability double")
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_probability")))
+        task = first_task + F.col("salt")
+        joined = counts.unionByName(asked).repartitionById(int(copies.sum()), task).sortWithinPartitions("turn")
+        schema = ", ".join(["doc_id long", "n_tokens long", *(f"{name} double" for name in figures)])
+        sums = joined.mapInArrow(answer, schema)
+        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *figures)))
 
 
 def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
@@ -168,6 +174,19 @@ def _sortable_keys(context: np.ndarray, token: np.ndarray) -> tuple[np.ndarray,
     return groups << 32 | token, contexts
 
 
+def _read(batches: Iterator[pa.RecordBatch], ngrams_of: ReadNgrams, shards: int) -> Iterator[Ngrams]:
+    """The n-grams of enough batches at once that many shards still get sizeable parcels. Ids, if any, number texts."""
+
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = ngrams_of(batch["text"])
+        if "doc_id" in batch.column_names:
+            found = found._replace(text=batch["doc_id"].to_numpy()[found.text])
+        return pa.record_batch(found._asdict())
+
+    for some in gather(map(read, batches), min(shards * _BYTES_PER_PARCEL, _BYTES_AT_ONCE)):
+        yield Ngrams(*(column.to_numpy() for column in some.columns))
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the parcels of one shard, whenever those that wait outgrow what is merged."""
 
@@ -185,10 +204,10 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows([(shard, merged(parts).parcel())])
 
 
-def _question(found: Ngrams, at: np.ndarray, ids: np.ndarray) -> bytes:
+def _question(found: Ngrams, at: np.ndarray) -> bytes:
     """A parcel of some n-grams with their documents. Sorted, they are both smaller and quicker to look up."""
     at = at[np.argsort(_sortable_keys(found.context[at], found.token[at])[0], kind="stable")]
-    return _pack(context=found.context[at], token=found.token[at], doc_id=ids[found.text[at]])
+    return _pack(context=found.context[at], token=found.token[at], doc_id=found.text[at])
 
 
 def _pack(**columns: np.ndarray) -> bytes:

@@ -1,14 +1,14 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 The tree's states are contexts of varying length. Its root is the unigram distribution with half a
-count added. Each level is grown from one count of the whole corpus: the frequent word sequences of
-one length are the candidate contexts, and those one word longer tell what follows them. A candidate
-is retained if that diverges from what its next shorter suffix predicts, and its distribution is
-smoothed towards the suffix's. A token is scored by the longest retained suffix of the words before it.
-
-Few sequences can be frequent, so the levels are broadcast. The root's counts cover the whole
-vocabulary and grow with the corpus; they stay a table, to which the rare words of each text are
-joined. Words are told apart by 64-bit hashes.
+count added. The frequent word sequences of each length are the candidate contexts. A candidate is
+retained if what follows it diverges from what its next shorter suffix predicts, and its distribution
+is smoothed towards the suffix's. A token is scored by the longest retained suffix of the words before it.
+
+Few contexts can be frequent, so they are broadcast. The words that follow them are all counted,
+however rare, and those counts grow with the corpus. They stay a table in shards by next word, so that
+a word's counts after a context and after all its suffixes lie together. The table feeds the divergence
+test, and texts are joined to it. Words and scored rows are told apart by 64-bit hashes.
 """
 
 import math
@@ -26,42 +26,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.batches import gather, offsets_of, prepare_workers, whole_text
+from tallyhouse.llm.batches import gather, offsets_of, owners_of, prepare_workers, whole_text
+from tallyhouse.llm.shard_counts import Counts, Ngrams, ShardedCounts
 from tallyhouse.llm.words import close_texts, split_words
 from tallyhouse.operators.reuse import materialize
-from tallyhouse.operators.skew import salted_join
 
 END = 0  # the symbol after a text's last word, and so also the context of its first
 RARE = -1  # the number of every word or sequence that is not frequent
 ROOT_PRIOR = 0.5
 SUFFIX_PRIOR = 1.0
+MIN_SHARDS, TOKENS_PER_SHARD = 8, 1_000_000
 _KEY_BYTES_AT_ONCE = 16 << 20
 
 
 class Level(NamedTuple):
-    """The frequent sequences of one length, numbered by their place in `keys`.
+    """The frequent contexts of one length, numbered by their place in `keys`. The root has only the empty one.
 
-    A single word's key is its symbol. A longer sequence is a *context* followed by a word, and also
-    a word followed by a *tail*; its key is `context << 32 | tail`, by their numbers in the level below.
+    A single word's key is its symbol. A longer context is a *head* followed by a word, and also a
+    word followed by its *suffix*; its key is `head << 32 | suffix`, by their numbers in the level below.
 
-    `probability` is that of the last word after the context, and `gain` the log10 of its ratio to
-    that after the context's suffix. `escape` is the same gain for any word that does not follow a
-    context frequently, with one entry per context. Both are 0 where the context is not retained.
+    `escape` is the log10 of the factor by which a context scales its suffix's prediction of the words
+    that have no probability of their own. It is 0 where the context is not `retained`.
     """
 
     keys: pd.Index
     count: np.ndarray
-    probability: np.ndarray
-    gain: np.ndarray | None = None
-    escape: np.ndarray | None = None
+    retained: np.ndarray
+    escape: np.ndarray
+
+    @classmethod
+    def untested(cls, keys: np.ndarray, count: np.ndarray) -> "Level":
+        return cls(pd.Index(keys), count, np.zeros(len(keys), bool), np.zeros(len(keys)))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree: its `levels`, from single words up, and the `count` of every word by its `key`."""
+    """A trained tree: its `levels` from the root up, the counts of all `followers`, and each shard's tokens."""
 
     levels: tuple[Level, ...]
-    vocabulary: DataFrame
+    followers: ShardedCounts
+    shard_tokens: np.ndarray
     training_tokens: int
     vocabulary_size: int
 
@@ -76,25 +80,32 @@ class SuffixTreeModel:
     ) -> "SuffixTreeModel":
         """Learn from all texts of `docs`, lower-cased in A-Z and split at ASCII white space.
 
-        A sequence is frequent if it occurs at least `min_count` times and at the share
-        `min_probability` of all tokens, so no level has more than 1 / `min_probability`. A context
-        of up to `max_depth` words is retained if its Kullback-Leibler divergence from its suffix is
-        at least `min_divergence` nats.
+        A context is frequent if it occurs at least `min_count` times and at the share
+        `min_probability` of all tokens, so no level has more than 1 / `min_probability`. Next words
+        need not be frequent. A context of up to `max_depth` words is retained if its Kullback-Leibler
+        divergence from its suffix is at least `min_divergence` nats.
         """
         if max_depth < 1 or min_count < 2 or min_probability <= 0:
             raise ValueError("max_depth must be at least 1, min_count at least 2 and min_probability above 0")
         prepare_workers(docs.sparkSession)
+        broadcast = docs.sparkSession.sparkContext.broadcast
         vocabulary = materialize(_count(docs, lambda texts: _Words(texts).symbols()))
         tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         support = max(min_count, math.ceil(min_probability * tokens))
 
-        keys, count = _frequent(vocabulary, support)
-        levels = (Level(pd.Index(keys), count, (count + ROOT_PRIOR) / _root_total(tokens, distinct)),)
+        levels = (Level.untested(np.array([0]), np.array([tokens])), _frequent(vocabulary, support))
         while len(levels) <= max_depth and len(levels[-1].keys):
-            candidates = partial(_candidates, levels=docs.sparkSession.sparkContext.broadcast(levels))
-            keys, count = _frequent(_count(docs, candidates), support)
-            levels += (fit_level(levels[-1], keys, count, math.log(tokens), min_divergence),)
-        return cls(levels, vocabulary, tokens, distinct)
+            levels += (_frequent(_count(docs, partial(_candidates, levels=broadcast(levels))), support),)
+
+        shards = max(MIN_SHARDS, tokens // TOKENS_PER_SHARD)
+        followers = ShardedCounts.of(docs, partial(_ngrams, levels=broadcast(levels), shards=shards), shards)
+        for depth in range(1, len(levels)):
+            tally = partial(_tally, levels=broadcast(levels), distinct=distinct, depth=depth)
+            tallies = followers.map_shards(tally, "context long, count double, predicted double, divergence double")
+            levels = (*levels[:depth], fit_level(levels[depth], tallies, min_divergence), *levels[depth + 1 :])
+
+        loads = dict(vocabulary.groupBy(F.pmod("key", F.lit(shards))).sum("count").collect())
+        return cls(levels, followers, np.array([loads.get(shard, 0) for shard in range(shards)]), tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
@@ -105,46 +116,85 @@ class SuffixTreeModel:
         """
         prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        walk = partial(_score_texts, levels=docs.sparkSession.sparkContext.broadcast(self.levels))
-        walked = texts.mapInArrow(walk, "doc_id long, n_tokens long, weight double, gain double, rare array<long>")
-        rows = materialize(walked.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-
-        found = salted_join(rows.select("row", F.explode("rare").alias("key")), self.vocabulary, ["key"], ["row"])
-        rare_weight = F.sum(F.log10(1 + F.col("count") / ROOT_PRIOR)).alias("rare_weight")
-        known = found.groupBy("row").agg(F.count("*").alias("rare_known"), rare_weight)
-        unseen = math.log10(ROOT_PRIOR / _root_total(self.training_tokens, self.vocabulary_size))
-        base_score = F.col("n_tokens") * unseen + F.col("weight") + F.col("rare_weight")
-        return (rows.join(known, "row", "left").fillna(0, ["rare_known", "rare_weight"])).select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.col("rare_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+        rows = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+        levels = docs.sparkSession.sparkContext.broadcast(self.levels)
+        sums = self.followers.score(
+            rows.select(F.col("row").alias("doc_id"), "text"),
+            partial(_scorer, levels=levels, distinct=self.vocabulary_size),
+            ["n_known", "base_score", "score"],
+            self.shard_tokens,
+        ).withColumnRenamed("doc_id", "row")
+        # Equal rows have been added up, so each takes its part of the sums.
+        copies = F.col("count").cast("int")
+        return (rows.groupBy("row", "doc_id").count().join(sums, "row")).select(
+            F.explode(F.array_repeat("doc_id", copies)).alias("doc_id"),
+            *((F.col(name) / copies).cast("long").alias(name) for name in ("n_tokens", "n_known")),
+            *((F.col(name) / copies).alias(name) for name in ("base_score", "score")),
         )
 
 
-def fit_level(below: Level, keys: np.ndarray, count: np.ndarray, min_evidence: float, min_divergence: float) -> Level:
-    """Test the sequences of the level `below` as contexts, given the frequent sequences that extend them.
+def fit_level(level: Level, tallies: DataFrame, min_divergence: float) -> Level:
+    """Test the contexts of a level, given the shards' sums over the words that have a probability of their own.
 
-    In a large vocabulary, some words follow any context unusually often by chance. A word therefore
-    gets a probability of its own only if the log-likelihood ratio against the suffix's prediction
-    reaches `min_evidence`. All other words share the rest in the proportions that the suffix gives them.
+    All other words share the rest in the proportions that the suffix gives them.
     """
-    context, predicted = keys >> 32, below.probability[keys & 0xFFFFFFFF]
-    total = below.count[context]
-    evidence = _divergence(count, total * predicted) + _divergence(total - count, total * (1 - predicted))
-    own = evidence >= min_evidence
-    smoothed = (count + SUFFIX_PRIOR * predicted) / (total + SUFFIX_PRIOR)
+    totals = tallies.groupBy("context").sum("count", "predicted", "divergence").toArrow()
+    context, *sums = (column.to_numpy() for column in totals.columns)
+    count, predicted, divergence = (np.bincount(context, values, len(level.keys)) for values in sums)
+    predicted_rest = (1.0 - predicted).clip(min=np.finfo(float).eps)
+    rest = (level.count - count + SUFFIX_PRIOR * predicted_rest) / (level.count + SUFFIX_PRIOR)
+    retained = divergence + _divergence(rest, predicted_rest) >= min_divergence
+    return level._replace(retained=retained, escape=np.log10(np.where(retained, rest / predicted_rest, 1)))
 
-    def by_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context[own], values[own], len(below.keys))
 
-    predicted_rest = (1 - by_context(predicted)).clip(min=np.finfo(float).eps)
-    rest = (below.count - by_context(count) + SUFFIX_PRIOR * predicted_rest) / (below.count + SUFFIX_PRIOR)
-    retained = by_context(_divergence(smoothed, predicted)) + _divergence(rest, predicted_rest) >= min_divergence
-    escape = np.where(retained, rest / predicted_rest, 1)
-    ratio = np.where(own & retained[context], smoothed / predicted, escape[context])
-    return Level(pd.Index(keys), count, predicted * ratio, np.log10(ratio), np.log10(escape))
+class _Shard:
+    """The tree as far as it concerns the next words of one shard.
+
+    A *state* is a context's number among those of all levels. The stored counts are grouped by word
+    and hold the longest frequent state before it; `tables` adds them up for the contexts of each level.
+    """
+
+    def __init__(self, stored: Counts, levels: tuple[Level, ...], distinct: int):
+        tokens = levels[0].count[0]
+        self._levels, self._root_total = levels, _root_total(tokens, distinct)
+        self._min_evidence = math.log(max(tokens, 1))
+        word = stored.context
+        self.tables = [Counts(word[at], context, stored.count[at]) for at, context in self._suffixes(stored.token)]
+
+    def predict(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's count and probability at the root, and its probability after its state."""
+        root = self.tables[0]
+        seen = root.count_in(root.group_of(word), np.zeros(len(word), np.int64))
+        base = (seen + ROOT_PRIOR) / self._root_total
+        probability = base.copy()
+        for level, table, (at, context) in zip(self._levels, self.tables, self._suffixes(state)):
+            retained = level.retained[context]
+            at, context = at[retained], context[retained]
+            count, predicted = table.count_in(table.group_of(word[at]), context), probability[at]
+            own, smoothed = self.estimate(count, level.count[context], predicted)
+            probability[at] = np.where(own, smoothed, predicted * 10 ** level.escape[context])
+        return seen, base, probability
+
+    def estimate(self, count: np.ndarray, total: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a word seen `count` times among a context's `total` gets a probability of its own, and which.
+
+        In a large vocabulary, some words follow any context unusually often by chance. The
+        log-likelihood ratio against the suffix's prediction must therefore reach the log of all tokens.
+        """
+        evidence = _divergence(count, total * predicted) + _divergence(total - count, total * (1 - predicted))
+        smoothed = (count + SUFFIX_PRIOR * predicted) / (total + SUFFIX_PRIOR)
+        return (count > 0) & (evidence >= self._min_evidence), smoothed
+
+    def _suffixes(self, state: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the places of the states that are at least as long, and their suffixes' numbers in it."""
+        first, state, found = _first_states(self._levels), state.astype(np.int64), []
+        for depth in reversed(range(len(self._levels))):
+            at = np.flatnonzero(state >= first[depth])
+            context = state[at] - first[depth]
+            found.append((at, context))
+            keys = self._levels[depth].keys.to_numpy()
+            state[at] = first[depth - 1] + (keys[context] & 0xFFFFFFFF) if depth > 1 else 0
+        return found[::-1]
 
 
 class _Words:
@@ -161,11 +211,11 @@ class _Words:
         return self._distinct[self._codes]
 
     def walk(self, levels: tuple[Level, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the numbers of the sequences that end with each token and that end just before it."""
-        ending = levels[0].keys.get_indexer(self._distinct)[self._codes]
+        """For each level above the root, the numbers of the sequences that end with each token and just before it."""
+        ending = levels[1].keys.get_indexer(self._distinct)[self._codes]
         before = np.roll(ending, 1)
         yield ending, before
-        for level in levels[1:]:
+        for level in levels[2:]:
             at, keys = _extend(before, ending)
             ending = np.full(len(ending), RARE)
             ending[at] = level.keys.get_indexer(keys)
@@ -197,41 +247,48 @@ def _count(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFr
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _frequent(counts: DataFrame, support: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that occur at least `support` times, in order, and their counts."""
+def _frequent(counts: DataFrame, support: int) -> Level:
+    """The contexts that occur at least `support` times, in the order of their keys."""
     frequent = counts.where(F.col("count") >= support).toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    return Level.untested(frequent["key"].to_numpy(), frequent["count"].to_numpy())
 
 
-def _score_texts(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
-    """What the levels tell about each text, and the `rare` words whose counts they lack.
+def _first_states(levels: tuple[Level, ...]) -> np.ndarray:
+    return offsets_of(np.array([len(level.keys) for level in levels]))
 
-    `weight` is the log10 of how much likelier its frequent words are at the root than unseen ones.
-    A token's gains from level to level add up to the gain of its longest state over the root.
-    """
-    root, *upper = levels.value
-    weights = np.append(np.log10(1 + root.count / ROOT_PRIOR), 0)
-    # The zero at the end of each array is the entry of RARE.
-    steps = [(np.append(level.gain, 0), np.append(level.escape, 0)) for level in upper]
-    for batch in batches:
-        words = _Words(batch["text"])
-        walk = words.walk(levels.value)
-        word, context = next(walk)
-        gains = np.zeros(len(word))
-        for (gain, escape), (ending, before) in zip(steps, walk):
-            gains += np.where(ending != RARE, gain[ending], escape[context])
-            context = before
-        rare, starts = word == RARE, words.offsets[:-1]
-        rare_offsets = pa.array(offsets_of(rare)[words.offsets], pa.int32())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(words.offsets),
-                "weight": np.add.reduceat(weights[word], starts),
-                "gain": np.add.reduceat(gains, starts),
-                "rare": pa.ListArray.from_arrays(rare_offsets, words.symbols()[rare]),
-            }
-        )
+
+def _ngrams(texts: pa.Array, levels: Broadcast, shards: int) -> Ngrams:
+    """Every word with its longest frequent state. The word takes the 64 bits by which counts are grouped."""
+    words = _Words(texts)
+    word = words.symbols()
+    state = np.zeros(len(word), np.int64)
+    for first, (_, before) in zip(_first_states(levels.value)[1:], words.walk(levels.value)):
+        state = np.where(before != RARE, first + before, state)
+    return Ngrams((word % shards).astype(np.uint32), word, state.astype(np.uint32), owners_of(words.offsets))
+
+
+def _tally(stored: Counts, levels: Broadcast, distinct: int, depth: int) -> dict[str, np.ndarray]:
+    """A shard's share of the divergence test: by context, sums over the words with a probability of their own."""
+    shard = _Shard(stored, levels.value, distinct)
+    table = shard.tables[depth]
+    context = table.token.astype(np.int64)
+    # No context of this level is retained yet, so the prediction is that of its suffix.
+    *_, predicted = shard.predict(table.context, _first_states(levels.value)[depth] + context)
+    own, smoothed = shard.estimate(table.count, levels.value[depth].count[context], predicted)
+    contexts, group = np.unique(context[own], return_inverse=True)
+    terms = {"count": table.count, "predicted": predicted, "divergence": _divergence(smoothed, predicted)}
+    sums = {name: np.bincount(group, values[own]).astype(float) for name, values in terms.items()}
+    return {"context": contexts, **sums}
+
+
+def _scorer(stored: Counts, levels: Broadcast, distinct: int) -> Callable:
+    shard = _Shard(stored, levels.value, distinct)
+
+    def score(word: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
+        seen, base, probability = shard.predict(word, state)
+        return {"n_known": seen > 0, "base_score": np.log10(base), "score": np.log10(probability)}
+
+    return score
 
 
 def _root_total(tokens: int, distinct: int) -> float:

@@ -23,13 +23,14 @@ def divergence(pairs) -> float:
 class PlainTree:
     """The same tree in dictionaries. A retained state has the words with probabilities of their own, and a scale."""
 
-    def __init__(self, texts: list[str | None], depth: int):
+    def __init__(self, texts: list[str | None], depth: int, support: int = 3):
         self.depth, self.followers, self.states = depth, defaultdict(Counter), {}
         for history, symbol in (event for text in texts for event in events(text, depth)):
             for skipped in range(len(history) + 1):
                 self.followers[history[skipped:]][symbol] += 1
         self.totals = {context: followers.total() for context, followers in self.followers.items()}
-        self.candidates = sorted((context for context in self.totals if context and self.totals[context] >= 3), key=len)
+        frequent = (context for context, total in self.totals.items() if context and total >= support)
+        self.candidates = sorted(frequent, key=len)
         for context in self.candidates:
             self.test(context)
 
@@ -37,7 +38,7 @@ class PlainTree:
         total, pairs = self.totals[context], {}
         for symbol, count in self.followers[context].items():
             share, usual = count / total, self.probability(context[1:], symbol)
-            if count >= 3 and total * divergence([(share, usual), (1 - share, 1 - usual)]) >= math.log(self.totals[()]):
+            if total * divergence([(share, usual), (1 - share, 1 - usual)]) >= math.log(self.totals[()]):
                 pairs[symbol] = (count + usual) / (total + 1), usual
         rest = [1 - sum(pair[side] for pair in pairs.values()) for side in (0, 1)]
         if divergence([*pairs.values(), rest]) >= 0.1:
@@ -78,6 +79,19 @@ def test_scores_equal_a_tree_kept_in_dictionaries(spark):
     assert found == [*map(pytest.approx, sorted(((doc_id, *plain.scores(text)) for doc_id, text in rows), key=str))]
 
 
+def test_next_words_below_the_threshold_of_contexts_get_their_own_probability(spark):
+    rng = random.Random(1)
+    training = [*(prose(rng, 4) for _ in range(300)), *["fork left", "fork right"] * 15]
+    support, tokens = 20, sum(len(events(text, 0)) for text in training)
+    plain = PlainTree(training, 3, support)
+    assert plain.probability((b"fork",), b"left") == pytest.approx(0.5, abs=0.02)
+    model = SuffixTreeModel.train(documents(spark, enumerate(training)), min_probability=(support - 0.5) / tokens)
+    texts = ["fork left", "fork right", "fork unseen", *training[:30]]
+    # With more partitions than shards, the shards are copied to several tasks.
+    found = sorted(rows_of(model.score(documents(spark, enumerate(texts), partitions=20))))
+    assert found == [pytest.approx((doc_id, *plain.scores(text))) for doc_id, text in enumerate(texts)]
+
+
 def test_the_job_counts_only_training_rows_and_beats_its_base_on_the_others(spark, medium_dir):
     texts = dict(stored_rows(medium_dir, "documents", "doc_id", "text"))
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in texts}
