@@ -29,8 +29,7 @@ from tallyhouse.operators.reuse import materialize
 
 # Ids below KINDS are the classes of unknown tokens. No token starts with a blank, so 0 is free to mark a text's ends.
 BOUNDARY, STUTTER, FIRST_WORD = 0, KINDS, KINDS + 1
-ID_BITS = 16
-MAX_WORD_BYTES = 64
+MAX_ORDER = 5
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 MIN_SHARDS, TOKENS_PER_SHARD = 8, 2_000_000
 
@@ -45,12 +44,18 @@ class KneserNeyModel:
     rare_tokens: int
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3, vocabulary_size: int = 32_000) -> "KneserNeyModel":
-        """Count all texts of `docs`. The vocabulary is their most frequent tokens that occur at least twice."""
-        if not 2 <= order <= 64 // ID_BITS + 1 or not 0 <= vocabulary_size <= (1 << ID_BITS) - FIRST_WORD:
-            raise ValueError("The order must be between 2 and 5, and the vocabulary must fit 16 bits")
+    def train(cls, docs: DataFrame, order: int = 3, vocabulary_size: int | None = None) -> "KneserNeyModel":
+        """Count all texts of `docs`. The vocabulary is every token that occurs at least twice.
+
+        If `vocabulary_size` is given, only so many of the most frequent are kept. Ids have 32 bits up
+        to order 3, then 21 and 16; a vocabulary that does not fit them raises rather than being cut.
+        """
+        if not 2 <= order <= MAX_ORDER or (vocabulary_size or 0) < 0:
+            raise ValueError("The order must be between 2 and 5, and the vocabulary size must not be negative")
         prepare_workers(docs.sparkSession)
         vocabulary, rare_tokens, tokens = _vocabulary(docs, vocabulary_size)
+        if FIRST_WORD + len(vocabulary) > 1 << _id_bits(order):
+            raise ValueError(f"{len(vocabulary)} tokens do not fit the ids of order {order}; choose a lower order")
         shards = max(MIN_SHARDS, tokens // TOKENS_PER_SHARD)
         shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
         counts = ShardedCounts.of(docs, partial(_ngrams, vocabulary=shared, order=order, shards=shards), shards)
@@ -85,7 +90,12 @@ def estimate_discounts(having: np.ndarray) -> np.ndarray:
     return np.array([0, *discounts] if (discounts > 0).all() else FALLBACK_DISCOUNTS)
 
 
-def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int, int]:
+def _id_bits(order: int) -> int:
+    """The width of an id, such that those of a context fit 64 bits."""
+    return min(32, 64 // (order - 1))
+
+
+def _vocabulary(docs: DataFrame, size: int | None) -> tuple[pa.Array, int, int]:
     """The known tokens by falling frequency, the number of other distinct tokens, and the length of all texts."""
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +105,8 @@ def _vocabulary(docs: DataFrame, size: int) -> tuple[pa.Array, int, int]:
 
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_tokens, "token binary, n long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
-    eligible = counts.where((F.col("n") > 1) & (F.length("token") <= MAX_WORD_BYTES))
-    known = eligible.orderBy(F.desc("n"), "token").limit(size).toArrow()["token"]
+    repeated = counts.where(F.col("n") > 1).orderBy(F.desc("n"), "token")
+    known = (repeated if size is None else repeated.limit(size)).toArrow()["token"]
     distinct, tokens = counts.agg(F.count("*"), F.sum("n")).first()
     return known.combine_chunks().cast(pa.large_binary()), distinct - len(known), tokens or 0
 
@@ -113,8 +123,8 @@ def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) ->
     for _ in range(order - 1):
         earlier = np.roll(earlier, 1)
         earlier[offsets[:-1]] = BOUNDARY
-        context = context << ID_BITS | earlier
-    return Ngrams((context >> ID_BITS * (order - 2)) % shards, context, ids, owners_of(offsets))
+        context = context << _id_bits(order) | earlier
+    return Ngrams((context >> _id_bits(order) * (order - 2)) % shards, context, ids, owners_of(offsets))
 
 
 def _stutters(tokens: Tokens) -> np.ndarray:
@@ -133,8 +143,8 @@ def _adjusted_counts(highest: Counts, order: int) -> dict[int, Counts]:
     tables = {order: highest}
     for n in range(order - 1, 1, -1):
         longer = tables[n + 1]
-        context = longer.context >> ID_BITS
-        at_start = context & (1 << ID_BITS) - 1 == BOUNDARY
+        context = longer.context >> _id_bits(order)
+        at_start = context & (1 << _id_bits(order)) - 1 == BOUNDARY
         tables[n] = Counts(context, longer.token, np.where(at_start, longer.count, 1))
     return tables
 
@@ -166,7 +176,7 @@ def _scorer(highest: Counts, discounts: dict[int, np.ndarray], unigrams: np.ndar
     def score(context: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         probability = unigrams[token]
         for n, table, totals, freed in levels:
-            group = table.group_of(context >> ID_BITS * (order - n))
+            group = table.group_of(context >> _id_bits(order) * (order - n))
             count = table.count_in(group, token)
             own = count - discounts[n][count.clip(max=3)]
             probability = (own + take_or(freed, group, 1) * probability) / take_or(totals, group, 1)
