@@ -2,7 +2,7 @@
 
 An n-gram's shard is decided by the token before its last. Its lower orders down to the bigram, and
 all their contexts, then lie in the same shard, so a single join gives a token's probability. Only
-the vocabulary, the unigram distribution and the discounts are broadcast.
+the vocabulary, as 64-bit hashes, the unigram distribution and the discounts are broadcast.
 
 Tokens keep their case, and punctuation and line breaks are tokens too. One outside the vocabulary
 stands in the n-grams as the kind of its first character, and shares that class's probability
@@ -11,19 +11,22 @@ repeats the pair before it, is such a class too. Otherwise a common word said ov
 score as well as prose.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import owners_of, prepare_workers, unwrap_bytes, whole_text
-from tallyhouse.llm.shard_counts import Counts, Ngrams, ShardedCounts, take_or
+from tallyhouse.llm.shard_counts import Counts, Ngrams, ShardedCounts, find_sorted, take_or
 from tallyhouse.llm.words import BYTE_KINDS, KINDS, Tokens, close_texts, split_tokens, translate
 from tallyhouse.operators.reuse import materialize
 
@@ -32,6 +35,7 @@ BOUNDARY, STUTTER, FIRST_WORD = 0, KINDS, KINDS + 1
 MAX_ORDER = 5
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 MIN_SHARDS, TOKENS_PER_SHARD = 8, 2_000_000
+_SPARK_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,7 @@ class KneserNeyModel:
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
     rare_tokens: int
+    shard_tokens: np.ndarray
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 3, vocabulary_size: int | None = None) -> "KneserNeyModel":
@@ -50,22 +55,19 @@ class KneserNeyModel:
         If `vocabulary_size` is given, only so many of the most frequent are kept. Ids have 32 bits up
         to order 3, then 21 and 16; a vocabulary that does not fit them raises rather than being cut.
         """
-        if not 2 <= order <= MAX_ORDER or (vocabulary_size or 0) < 0:
-            raise ValueError("The order must be between 2 and 5, and the vocabulary size must not be negative")
-        prepare_workers(docs.sparkSession)
-        vocabulary, rare_tokens, tokens = _vocabulary(docs, vocabulary_size)
-        if FIRST_WORD + len(vocabulary) > 1 << _id_bits(order):
-            raise ValueError(f"{len(vocabulary)} tokens do not fit the ids of order {order}; choose a lower order")
-        shards = max(MIN_SHARDS, tokens // TOKENS_PER_SHARD)
-        shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-        counts = ShardedCounts.of(docs, partial(_ngrams, vocabulary=shared, order=order, shards=shards), shards)
+        return CountedParts.of(docs, [F.lit(True)], order, vocabulary_size).model()
 
-        tallies = counts.map_shards(partial(_tally, order=order), "n long, key long, entries long")
+    @classmethod
+    def of_counts(cls, counts: ShardedCounts, order: int, known_tokens: int, rare_tokens: int) -> "KneserNeyModel":
+        """Estimate the discounts and the unigram distribution from the counts of the highest order."""
+        tally = partial(_tally, order=order, shards=counts.shards)
+        tallies = counts.map_shards(tally, "n long, key long, entries long")
         totals = tallies.groupBy("n", "key").agg(F.sum("entries").alias("entries")).toArrow()
         n, key, entries = (column.to_numpy() for column in totals.columns)
-        continuations = np.bincount(key[n == 1], entries[n == 1], FIRST_WORD + len(vocabulary)).astype(np.int64)
+        continuations = np.bincount(key[n == 1], entries[n == 1], FIRST_WORD + known_tokens).astype(np.int64)
         discounts = {k: estimate_discounts(np.bincount(key[n == k], entries[n == k], 5)) for k in range(2, order + 1)}
-        return cls(counts, discounts, _unigram_distribution(continuations), rare_tokens)
+        shard_tokens = np.bincount(key[n == 0], entries[n == 0], counts.shards)
+        return cls(counts, discounts, _unigram_distribution(continuations), rare_tokens, shard_tokens)
 
     def perplexity(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens` and `perplexity`. A text's end is a token, so an empty text has one.
@@ -73,11 +75,58 @@ class KneserNeyModel:
         Rows without an id are left out, and rows with the same id are scored together.
         """
         scorer = partial(_scorer, discounts=self.discounts, unigrams=self.unigrams, rare_tokens=self.rare_tokens)
-        sums = self.counts.score(docs, scorer, ["log_probability"])
+        sums = self.counts.score(docs, scorer, ["log_probability"], self.shard_tokens)
         perplexity = F.exp(-F.col("log_probability") / F.col("n_tokens"))
         return sums.select("doc_id", F.col("n_tokens").cast("long"), perplexity.alias("perplexity"))
 
 
+@dataclass(frozen=True)
+class CountedParts:
+    """The n-grams of a corpus's parts over one vocabulary, which give models without reading the texts again."""
+
+    parts: tuple[ShardedCounts, ...]
+    order: int
+    known_tokens: int
+    rare_tokens: int
+
+    @classmethod
+    def of(
+        cls, docs: DataFrame, parts: Sequence[Column], order: int = 3, vocabulary_size: int | None = None
+    ) -> "CountedParts":
+        """Count the texts that meet each of the conditions in `parts`; see `KneserNeyModel.train`."""
+        if not 2 <= order <= MAX_ORDER or (vocabulary_size or 0) < 0:
+            raise ValueError("The order must be between 2 and 5, and the vocabulary size must not be negative")
+        prepare_workers(docs.sparkSession)
+        vocabulary, rare_tokens, tokens = _vocabulary(docs, vocabulary_size)
+        known_tokens = len(vocabulary.hashes)
+        if FIRST_WORD + known_tokens > 1 << _id_bits(order):
+            raise ValueError(f"{known_tokens} tokens do not fit the ids of order {order}; choose a lower order")
+        shards = max(MIN_SHARDS, tokens // TOKENS_PER_SHARD)
+        shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+        ngrams_of = partial(_ngrams, vocabulary=shared, order=order, shards=shards)
+        counted = tuple(ShardedCounts.of(docs.where(part), ngrams_of, shards) for part in parts)
+        return cls(counted, order, known_tokens, rare_tokens)
+
+    def model(self, without: int | None = None) -> KneserNeyModel:
+        """The model of all parts, or of all but the one with that number."""
+        counts = ShardedCounts.total([part for number, part in enumerate(self.parts) if number != without])
+        return KneserNeyModel.of_counts(counts, self.order, self.known_tokens, self.rare_tokens)
+
+
+class _Vocabulary(NamedTuple):
+    """The known tokens' hashes in order, and the tokens' ranks by falling frequency."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+
+    def ranks_of(self, tokens: pa.Array) -> np.ndarray:
+        """The rank of each token; -1 if it is unknown."""
+        encoded = tokens.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, distinct, repeat(_SPARK_HASH_SEED)), np.uint64).view(np.int64)
+        return take_or(self.ranks, find_sorted(self.hashes, hashes), -1)[encoded.indices.to_numpy()]
+
+
 def estimate_discounts(having: np.ndarray) -> np.ndarray:
     """The discounts for counts of 0, 1, 2 and more, given the numbers of n-grams `having` each count.
 
@@ -95,8 +144,8 @@ def _id_bits(order: int) -> int:
     return min(32, 64 // (order - 1))
 
 
-def _vocabulary(docs: DataFrame, size: int | None) -> tuple[pa.Array, int, int]:
-    """The known tokens by falling frequency, the number of other distinct tokens, and the length of all texts."""
+def _vocabulary(docs: DataFrame, size: int | None) -> tuple[_Vocabulary, int, int]:
+    """The known tokens, the number of other distinct tokens, and the length of all texts."""
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,16 +155,17 @@ def _vocabulary(docs: DataFrame, size: int | None) -> tuple[pa.Array, int, int]:
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count_tokens, "token binary, n long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))
     repeated = counts.where(F.col("n") > 1).orderBy(F.desc("n"), "token")
-    known = (repeated if size is None else repeated.limit(size)).toArrow()["token"]
+    known = (repeated if size is None else repeated.limit(size)).select(F.xxhash64("token")).toArrow()[0].to_numpy()
+    ranks = np.argsort(known).astype(np.int32)
     distinct, tokens = counts.agg(F.count("*"), F.sum("n")).first()
-    return known.combine_chunks().cast(pa.large_binary()), distinct - len(known), tokens or 0
+    return _Vocabulary(known[ranks], ranks), distinct - len(known), tokens or 0
 
 
 def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) -> Ngrams:
     """Every token with the ids before it, the latest in the highest bits."""
     tokens = split_tokens(texts)
     data, starts = unwrap_bytes(tokens.values)
-    known = pc.index_in(tokens.values, vocabulary.value).fill_null(-1).to_numpy()
+    known = vocabulary.value.ranks_of(tokens.values)
     ids = np.where(known >= 0, known + FIRST_WORD, translate(data[starts[:-1]], BYTE_KINDS)).astype(np.uint32)
     ids[_stutters(tokens)] = STUTTER
     ids, offsets = close_texts(ids, tokens.offsets, BOUNDARY)
@@ -124,7 +174,11 @@ def _ngrams(texts: pa.Array, vocabulary: Broadcast, order: int, shards: int) ->
         earlier = np.roll(earlier, 1)
         earlier[offsets[:-1]] = BOUNDARY
         context = context << _id_bits(order) | earlier
-    return Ngrams((context >> _id_bits(order) * (order - 2)) % shards, context, ids, owners_of(offsets))
+    return Ngrams(_shard_of(context, order, shards), context, ids, owners_of(offsets))
+
+
+def _shard_of(context: np.ndarray, order: int, shards: int) -> np.ndarray:
+    return (context >> _id_bits(order) * (order - 2)) % shards
 
 
 def _stutters(tokens: Tokens) -> np.ndarray:
@@ -149,11 +203,12 @@ def _adjusted_counts(highest: Counts, order: int) -> dict[int, Counts]:
     return tables
 
 
-def _tally(highest: Counts, order: int) -> dict[str, np.ndarray]:
-    """A shard's share of the global figures: n-grams by count up to 4, and for n = 1 bigrams by last token."""
+def _tally(highest: Counts, order: int, shards: int) -> dict[str, np.ndarray]:
+    """A shard's figures: n-grams by count up to 4, for n = 1 bigrams by last token, and for n = 0 its tokens."""
     tables = _adjusted_counts(highest, order)
     keys = {1: tables[2].token} | {n: table.count[table.count <= 4] for n, table in tables.items()}
     tallies = [(n, *np.unique(values, return_counts=True)) for n, values in keys.items()]
+    tallies.append((0, _shard_of(highest.context[:1], order, shards).astype(np.int64), [highest.count.sum()]))
     rows = np.hstack([(np.full(len(key), n), key, entries) for n, key, entries in tallies])
     return dict(zip(("n", "key", "entries"), rows))
 

@@ -1,15 +1,18 @@
 """Tell prose from junk by its perplexity under an n-gram model of trusted text."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import whole_text
-from tallyhouse.llm.kneser_ney import KneserNeyModel
+from tallyhouse.llm.kneser_ney import CountedParts
 from tallyhouse.llm.sampling import draw, least_drawn
-from tallyhouse.operators.reuse import materialize
+from tallyhouse.operators.reuse import materialize, narrow_to_keys
 from tallyhouse.operators.skew import salted_join
+from tallyhouse.sources.workspace import scratch_folder, scratch_scope
 
-TRAINING_SHARE = 0.75
+FOLDS = 4
 MIN_HELD_OUT = 5
 QUANTILE_STEP = 0.001
 SHORT_TEXT_TOKENS = 16
@@ -22,16 +25,17 @@ def classify_quality(
     quantile: float = 0.98,
     margin: float = 1.15,
     allowance: float = 5.0,
-    max_training_docs: int = 20_000,
+    max_training_docs: int | None = None,
 ) -> DataFrame:
     """Each document's `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold` and whether it is `kept`.
 
-    `trusted` lists the `doc_id` of documents known to be good. The model learns from three quarters
-    of their distinct texts, but from no more than `max_training_docs`. All other trusted documents
-    show what good text scores when the model has not seen it: a language's threshold is `margin`
-    times the `quantile` of their perplexities. For a language with fewer than five of them that
-    quantile is estimated from its median, which holds as long as most of its documents are good.
-    Documents at or below the threshold are kept.
+    `trusted` lists the `doc_id` of documents known to be good. All their distinct texts are counted,
+    unless the caller sets `max_training_docs`. As in cross-validation, the texts fall into four folds,
+    and each fold is scored by the n-gram counts of the other three. Every trusted document thus shows
+    what good text scores when the model has not seen it: a language's threshold is `margin` times the
+    `quantile` of all their perplexities. For a language with fewer than five of them that quantile is
+    estimated from its median, which holds as long as most of its documents are good. Documents at or
+    below the threshold are kept.
 
     A few rare words raise a short text's perplexity by chance. Its margin is therefore at least
     `allowance` nats over the root of its tokens, which count as no fewer than 16.
@@ -40,26 +44,23 @@ def classify_quality(
     Rows without an id are left out. Rows with the same id are one document, of their least language.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "lang", whole_text().alias("text"))
-    # The draw depends on the text, so that a copy of a training text is never taken for unseen.
-    drawn = docs.select("doc_id", "lang", draw("text").alias("draw"))
+    digests = docs.select("doc_id", "lang", F.xxhash64("text").alias("digest"))
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    index = drawn.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("draw").alias("draw"))
+    index = digests.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("digest").alias("digest"))
     index = materialize(index.join(marks, "doc_id", "left").fillna({"trusted": False}))
 
-    eligible = index.where(F.col("trusted") & (F.col("draw") < TRAINING_SHARE))
-    distinct = eligible.groupBy("draw").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(least_drawn(distinct, F.col("draw"), max_training_docs))
-    last_draw = chosen.agg(F.coalesce(F.max("draw"), F.lit(-1))).first()[0]
-    training = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
-    model = KneserNeyModel.train(materialize(training), order)
-
-    held_out = (F.col("trusted") & (F.col("draw") > last_draw)).alias("held_out")
-    learned = F.broadcast(chosen.select("draw", F.lit(True).alias("learned")))
-    roles = index.join(learned, "draw", "left").select("doc_id", "lang", held_out, "learned")
-    scored = materialize(model.perplexity(docs).join(roles, "doc_id"))
+    chosen = index.where("trusted").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    if max_training_docs is not None:
+        chosen = least_drawn(chosen, draw("digest"), max_training_docs)
+    chosen = materialize(chosen.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
+    training = narrow_to_keys(docs, chosen).join(chosen.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+    perplexities = _unseen_perplexities(docs, materialize(training), order)
+
+    roles = index.select("doc_id", "lang", F.col("trusted").alias("held_out"))
+    scored = materialize(perplexities.join(roles, "doc_id"))
     # Unlike a plain column, an array that holds null finds its equal in a join.
     scored = scored.withColumn("language", F.array("lang"))
-    thresholds = materialize(language_quantiles(scored, quantile, unseen=F.col("learned").isNull()))
+    thresholds = materialize(language_quantiles(scored, quantile))
     chance = F.exp(allowance / F.sqrt(F.greatest("n_tokens", F.lit(SHORT_TEXT_TOKENS))))
     threshold = F.col("quantile") * F.greatest(F.lit(margin), chance)
     return salted_join(scored, thresholds, ["language"], ["doc_id"]).select(
@@ -72,28 +73,24 @@ def classify_quality(
     )
 
 
-def language_quantiles(scored: DataFrame, quantile: float, unseen: Column | None = None) -> DataFrame:
+def language_quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """For each `language`, the `quantile` of `perplexity` among its `held_out` rows.
 
     Where those are too few, a high quantile of all rows would be set by the junk among them. Such a
     language takes its median instead, times the `quantile` of the ratios of all held-out rows to their
-    own language's median, or times 1 if that is more. Training texts score too well, so the median is
-    that of the `unseen` rows if there are any.
+    own language's median, or times 1 if that is more.
 
     Perplexities are rounded up by at most 0.1%, so every task reduces a language of any size to some
     thousand counts and the result does not depend on how the table is partitioned.
     """
     step = F.floor(F.log("perplexity") / QUANTILE_STEP) + 1
-    unseen_step = step if unseen is None else F.when(unseen, step)
-    held_out_step = F.when(F.col("held_out"), step)
-    steps = scored.withColumns({"step": step, "unseen_step": unseen_step, "held_out_step": held_out_step})
+    steps = scored.withColumns({"step": step, "held_out_step": F.when(F.col("held_out"), step)})
 
     def quantile_of(column: str, share: float = quantile) -> Column:
         return F.expr(f"percentile_disc({float(share)}) WITHIN GROUP (ORDER BY {column})")
 
     enough = F.count_if("held_out") >= MIN_HELD_OUT
-    of_held_out, *of_others = (quantile_of(column, 0.5) for column in ("held_out_step", "unseen_step", "step"))
-    median = F.coalesce(F.when(enough, of_held_out), *of_others).alias("median")
+    median = F.when(enough, quantile_of("held_out_step", 0.5)).otherwise(quantile_of("step", 0.5)).alias("median")
     own = F.when(enough, quantile_of("held_out_step")).alias("own")
     languages = materialize(steps.groupBy("language").agg(own, median))
 
@@ -102,3 +99,23 @@ def language_quantiles(scored: DataFrame, quantile: float, unseen: Column | None
     pooled = ratios.agg(F.percentile(F.col("step") - F.col("median"), float(quantile), F.col("count"))).scalar()
     chosen = F.coalesce("own", F.col("median") + F.greatest(pooled, F.lit(0)))
     return languages.select("language", F.exp(chosen * QUANTILE_STEP).alias("quantile"))
+
+
+def _in_fold(fold: int) -> Column:
+    """The fold depends on the text, so that a copy of a training text is never taken for unseen."""
+    return F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold
+
+
+def _unseen_perplexities(docs: DataFrame, training: DataFrame, order: int) -> DataFrame:
+    """Each `doc_id` with its `n_tokens` and its `perplexity` under the training texts of the other folds."""
+    spark = docs.sparkSession
+    counted = CountedParts.of(training, [*map(_in_fold, range(FOLDS))], order)
+    tasks = max(math.ceil(docs.rdd.getNumPartitions() / FOLDS), spark.sparkContext.defaultParallelism)
+    path = scratch_folder(spark)
+    for fold in range(FOLDS):
+        with scratch_scope():
+            unseen = docs.where(_in_fold(fold)).coalesce(tasks)
+            counted.model(without=fold).perplexity(unseen).write.parquet(f"{path}/fold={fold}")
+    # The rows of one id may lie in several folds.
+    perplexity = F.exp(F.sum(F.col("n_tokens") * F.log("perplexity")) / F.sum("n_tokens")).alias("perplexity")
+    return spark.read.parquet(path).groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), perplexity)

@@ -7,6 +7,7 @@ takes three bytes a token, where a row for each would take some twenty.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -69,11 +70,11 @@ class Counts:
 
     def group_of(self, context: np.ndarray) -> np.ndarray:
         """The group of each context; -1 if there is none."""
-        return _find_sorted(self._contexts, context)
+        return find_sorted(self._contexts, context)
 
     def count_in(self, group: np.ndarray, token: np.ndarray) -> np.ndarray:
         """The count of each token in its group; 0 if there is none."""
-        return take_or(self.count, _find_sorted(self._keys, group << 32 | token), 0)
+        return take_or(self.count, find_sorted(self._keys, group << 32 | token), 0)
 
     def parcel(self) -> bytes:
         return _pack(context=self.context, token=self.token, count=self.count)
@@ -103,6 +104,18 @@ class ShardedCounts:
                 yield _rows((shard, counts.parcel()) for shard, counts in counted)
 
         parcels = docs.select(whole_text().alias("text")).mapInArrow(count_batches, _PARCELS)
+        return cls._of_parcels(parcels, ngrams_of, shards)
+
+    @classmethod
+    def total(cls, parts: Sequence["ShardedCounts"]) -> "ShardedCounts":
+        """Add up the counts of different texts that were read and sharded alike."""
+        if len(parts) == 1:
+            return parts[0]
+        parcels = reduce(DataFrame.unionByName, (part.table for part in parts))
+        return cls._of_parcels(parcels, parts[0].ngrams_of, parts[0].shards)
+
+    @classmethod
+    def _of_parcels(cls, parcels: DataFrame, ngrams_of: ReadNgrams, shards: int) -> "ShardedCounts":
         totals = parcels.repartitionById(shards, "shard").mapInArrow(_add_up, _PARCELS)
         return cls(materialize(totals), shards, ngrams_of)
 
@@ -160,7 +173,7 @@ def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarra
     return np.where(places >= 0, values[places], default) if len(values) else np.full(len(places), default)
 
 
-def _find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted array; -1 if it is not there."""
     if not len(ordered):
         return np.full(len(wanted), -1)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm import jobs, shard_counts
+from tallyhouse.llm import jobs, kneser_ney, shard_counts
 from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tallyhouse.llm.quality import classify_quality, language_quantiles
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
@@ -101,6 +101,7 @@ def test_every_repeated_token_is_known_however_many_and_long_they_are(spark):
     training = documents(spark, enumerate(texts * 2))
     model = KneserNeyModel.train(training)
     assert model.rare_tokens == 0
+    assert model.shard_tokens.sum() == 2 * 101 * len(texts) and model.shard_tokens.all()
     found = dict(rows_of(model.perplexity(documents(spark, enumerate(texts))), "doc_id", "perplexity"))
     assert [*found.values()] == pytest.approx([found[0]] * len(texts))
     with pytest.raises(ValueError, match="do not fit"):
@@ -133,6 +134,30 @@ def test_junk_does_not_set_the_threshold_of_an_unlabelled_language(spark):
     assert sorted(doc_id for doc_id, kept in rows_of(verdicts, "doc_id", "kept") if kept) == [*range(160)]
 
 
+def test_every_distinct_trusted_text_is_counted_however_many_there_are(spark, monkeypatch):
+    counted, count = [], shard_counts.ShardedCounts.of
+
+    def record(*arguments) -> shard_counts.ShardedCounts:
+        counts = count(*arguments)
+        counted.extend(rows_of(counts.map_shards(lambda shard: {"tokens": [shard.count.sum()]}, "tokens long")))
+        return counts
+
+    monkeypatch.setattr(kneser_ney.ShardedCounts, "of", record)
+    docs = spark.range(31_000).selectExpr("id AS doc_id", "'page ' || id % 30_000 AS text", "'en' AS lang")
+    assert classify_quality(docs, docs.select("doc_id")).count() == 31_000
+    assert sum(tokens for (tokens,) in counted) == 30_000 * 3
+
+
+def test_all_trusted_documents_set_the_threshold_and_none_is_scored_by_its_own_counts(spark):
+    rng = random.Random(0)
+    docs = documents(spark, [(doc_id, prose(rng, 8), "en") for doc_id in range(202)])
+    verdicts = classify_quality(docs, spark.range(101).toDF("doc_id"), quantile=0.5, margin=1.0, allowance=0.0)
+    _, perplexities, thresholds = zip(*sorted(rows_of(verdicts, "doc_id", "perplexity", "threshold")))
+    of_trusted, of_others = sorted(perplexities[:101])[50], sorted(perplexities[101:])[50]
+    assert thresholds == pytest.approx([of_trusted] * 202, rel=1.1e-3)
+    assert of_trusted == pytest.approx(of_others, rel=0.1)
+
+
 def test_odd_rows_and_a_bounded_training_sample(spark):
     rng = random.Random(0)
     good = [(doc_id, prose(rng, 8), None if doc_id % 2 else "en") for doc_id in range(80)]
