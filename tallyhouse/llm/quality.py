@@ -1,6 +1,7 @@
 """Tell prose from junk by its perplexity under an n-gram model of trusted text."""
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tallyhouse.llm.kneser_ney import CountedParts
 from tallyhouse.llm.sampling import draw, least_drawn
 from tallyhouse.operators.reuse import materialize, narrow_to_keys
 from tallyhouse.operators.skew import salted_join
-from tallyhouse.sources.workspace import scratch_folder, scratch_scope
+from tallyhouse.sources.workspace import releasing_shuffles, scratch_folder, scratch_scope
 
 FOLDS = 4
 MIN_HELD_OUT = 5
@@ -54,7 +55,10 @@ def classify_quality(
         chosen = least_drawn(chosen, draw("digest"), max_training_docs)
     chosen = materialize(chosen.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
     training = narrow_to_keys(docs, chosen).join(chosen.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
-    perplexities = _unseen_perplexities(docs, materialize(training), order)
+    with releasing_shuffles(docs.sparkSession):
+        with ExitStack() as counting:
+            counted = CountedParts.of(materialize(training, counting), [*map(_in_fold, range(FOLDS))], order)
+        perplexities = _unseen_perplexities(docs, counted)
 
     roles = index.select("doc_id", "lang", F.col("trusted").alias("held_out"))
     scored = materialize(perplexities.join(roles, "doc_id"))
@@ -106,10 +110,9 @@ def _in_fold(fold: int) -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(FOLDS)) == fold
 
 
-def _unseen_perplexities(docs: DataFrame, training: DataFrame, order: int) -> DataFrame:
-    """Each `doc_id` with its `n_tokens` and its `perplexity` under the training texts of the other folds."""
+def _unseen_perplexities(docs: DataFrame, counted: CountedParts) -> DataFrame:
+    """Each `doc_id` with its `n_tokens` and its `perplexity` under the counts of the other folds."""
     spark = docs.sparkSession
-    counted = CountedParts.of(training, [*map(_in_fold, range(FOLDS))], order)
     tasks = max(math.ceil(docs.rdd.getNumPartitions() / FOLDS), spark.sparkContext.defaultParallelism)
     path = scratch_folder(spark)
     for fold in range(FOLDS):

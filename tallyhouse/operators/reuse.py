@@ -1,7 +1,7 @@
 """Keep Spark from repeating or moving work that it need not."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from tallyhouse.sources.workspace import scratch_folder
 FILTER_WORDS = 1 << 21
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, scope: ExitStack | None = None) -> DataFrame:
     """Compute a table once, store it in the shared folder and continue from the stored copy.
 
     Unlike a cache, the copy survives lost executors. It also has a known size, by which Spark
-    decides whether a join may broadcast it, and its columns can be read one by one.
+    decides whether a join may broadcast it, and its columns can be read one by one. It is removed
+    when `scope` closes, if one is given.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
+    path = f"{scratch_folder(df.sparkSession, scope)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

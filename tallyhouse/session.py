@@ -1,6 +1,7 @@
 """A Spark session with defaults that suit the library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,17 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     defaults = {} if SparkSession.getActiveSession() else DEFAULTS
     builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Give one of the session's SQL settings a value for the jobs that run inside the block."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)

@@ -3,11 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import setting
 from tallyhouse.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,12 +31,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or f"{shared_folder(spark)}/tallyhouse-output-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, which goes away when the application or the `scratch_scope` ends."""
+def scratch_folder(spark: SparkSession, scope: ExitStack | None = None) -> str:
+    """A new folder for intermediate results, which goes away with `scope`, the `scratch_scope` or the application."""
     path = f"{shared_folder(spark)}/tallyhouse-scratch-{uuid.uuid4().hex}"
     folder = Folder(spark, path)
     folder.create(temporary=True)
-    if scope := _scope.get():
+    if scope := scope or _scope.get():
         scope.callback(folder.discard)
     return path
 
@@ -46,3 +47,8 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark remove the shuffle files of each write in the block at once, not when it next collects garbage."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)

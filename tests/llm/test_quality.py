@@ -2,6 +2,7 @@ import math
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from tallyhouse.llm.kneser_ney import KneserNeyModel
 from tallyhouse.llm.quality import classify_quality, language_quantiles
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support.compare import rows_of
+from tests.support.shuffles import shuffle_meter
 from tests.support.tables import table
 
 CLASSES = {"<break>": "\n", "<lower>": string.ascii_lowercase, "<upper>": string.ascii_uppercase, "<0>": string.digits}
@@ -173,3 +175,16 @@ def test_odd_rows_and_a_bounded_training_sample(spark):
 def test_without_trusted_text_everything_is_kept(spark):
     verdicts = classify_quality(documents(spark, enumerate(ODD_TEXTS)), table(spark, "doc_id long", []))
     assert rows_of(verdicts, "kept") == [(True,)] * len(ODD_TEXTS)
+
+
+def test_shuffled_ngrams_do_not_pile_up_on_the_disk(spark, medium_dir):
+    docs, settings = jobs.read_documents(spark, medium_dir), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    allowed = sum(len(text or "") for (text,) in stored_rows(medium_dir, "documents", "text")) / 10
+    left_on_disk = shuffle_meter(spark)
+    classify_quality(docs, jobs.read_trusted(spark, medium_dir))
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 5
+    while left_on_disk() >= allowed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_on_disk() < allowed
+    assert spark.conf.get(settings, None) is None
