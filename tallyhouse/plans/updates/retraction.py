@@ -56,10 +56,12 @@ class RetractableFact:
 
     def read_with_actions(self) -> DataFrame:
         """Every sale ever seen, with its `retract_action` and the `old_revenue` that it has with all deliveries."""
-        with_all = fact_with_agents(self._rows_of(self._affected_sales(), self.delivered.read()))
+        sales = self._affected_sales()
+        with_all = fact_with_agents(self._rows_of(sales, self.delivered.read()))
         now, before, present = F.struct(*FACT_COLUMNS), F.col("before"), F.col(AGENTS).isNotNull()
         action = F.when(~present, "deleted").when(before != now, "reverted").otherwise("unchanged")
-        return (self.table.read().join(with_all.select(KEY, now.alias("before")), KEY, "left")).select(
+        compared = self.table.lookup(sales).join(with_all.select(KEY, now.alias("before")), KEY, "left")
+        return compared.unionByName(self.table.without(sales), allowMissingColumns=True).select(
             KEY,
             *[F.when(present, F.col(name)).alias(name) for name in FACT_COLUMNS if name != KEY],
             action.alias("retract_action"),

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import setting
 from tallyhouse.sources.filesystem import Folder
 
 INPUT_BYTES_PER_BUCKET = 32 << 20
@@ -25,7 +26,8 @@ def bucket_count(df: DataFrame) -> int:
 
 def write_buckets(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
     """Store the rows in a new or empty folder, one sorted file for each bucket, and mark it complete."""
-    with _table_name(df.sparkSession) as name:
+    # Rows that come from a grouping by the key then lie in their buckets already, and are not shuffled again.
+    with _table_name(df.sparkSession) as name, setting(df.sparkSession, "spark.sql.shuffle.partitions", buckets):
         writer = df.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
         writer.saveAsTable(name, "parquet", path=f"{path}/rows")
     # Without rows there is no file that tells the columns.

@@ -72,12 +72,22 @@ class KeyedTable:
 
     def read(self, version: int | None = None, stamps: bool = False) -> DataFrame:
         """The rows now, or as of `version`. `stamps` adds the versions that they were `created_in` and `changed_in`."""
-        rows, *changes = map(self._load, self._live_parts(version))
+        snapshot, *changes = self._live_parts(version)
+        rows = self._load(snapshot)
         if changes:
-            changed = self._newest(changes)
-            rows = self._join(rows, changed, "left_anti").unionByName(changed)
+            changed = self._newest([*map(self._load, changes)])
+            rows = self._join(rows, changed, "left_anti", snapshot.buckets).unionByName(changed)
         return rows if stamps else rows.drop(CREATED, CHANGED)
 
+    def without(self, keys: DataFrame) -> DataFrame:
+        """The current rows that `lookup` does not find for the keys."""
+        snapshot, *changes = self._live_parts()
+        changed = [self._newest([*map(self._load, changes)])] if changes else []
+        hidden = reduce(DataFrame.unionByName, [part.select(*self.key) for part in (keys, *changed)])
+        parts = [self._join(self._load(snapshot), hidden, "left_anti", snapshot.buckets)]
+        parts += [self._join(part, keys, "left_anti") for part in changed]
+        return reduce(DataFrame.unionByName, parts).drop(CREATED, CHANGED)
+
     def lookup(self, keys: DataFrame, version: int | None = None, stamps: bool = False) -> DataFrame:
         """As `read`, but only the rows with one of the keys, which may repeat.
 
@@ -85,9 +95,12 @@ class KeyedTable:
         """
         some = keys.select(self.key[0]).limit(MAX_PUSHED_KEYS + 1).toArrow()[0]
         pushed = F.col(self.key[0]).isin(some.unique().to_pylist()) if len(some) <= MAX_PUSHED_KEYS else F.lit(True)
-        snapshot, *changes = (self._load(part).where(pushed) for part in self._live_parts(version))
-        parts = [snapshot, reduce(DataFrame.unionByName, changes)] if changes else [snapshot]
-        rows = self._newest([self._join(part, keys, "left_semi") for part in parts])
+        live = self._live_parts(version)
+        snapshot, *changes = (self._load(part).where(pushed) for part in live)
+        parts = [self._join(snapshot, keys, "left_semi", live[0].buckets)]
+        if changes:
+            parts.append(self._join(reduce(DataFrame.unionByName, changes), keys, "left_semi"))
+        rows = self._newest(parts)
         return rows if stamps else rows.drop(CREATED, CHANGED)
 
     def changes(self, after: int) -> DataFrame:
@@ -139,8 +152,12 @@ class KeyedTable:
         needed = _live([first, *old])
         return [part.path for part in old if part not in needed]
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(keys.select(*self.key).distinct().hint("shuffle_hash"), self.key, how).select(rows.columns)
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, buckets: int = 0) -> DataFrame:
+        """The keys are dealt into the rows' `buckets`. Were they in more partitions, Spark would move the rows."""
+        keys = keys.select(*self.key).distinct()
+        if buckets:
+            keys = keys.repartition(buckets, *self.key)
+        return rows.join(keys.hint("shuffle_hash"), self.key, how).select(rows.columns)
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         """Each key's latest row; a key has at most one per part."""

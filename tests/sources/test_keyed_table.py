@@ -82,6 +82,17 @@ def test_the_snapshot_is_never_shuffled_and_a_small_batch_skips_most_of_it(large
     assert large.lookup(large.spark.range(45_000, 55_000).selectExpr("string(id) AS id")).count() == 5000
 
 
+def test_the_snapshot_stays_in_place_when_shuffles_have_more_partitions_than_it_has_buckets(large, capsys):
+    large.spark.conf.set("spark.sql.shuffle.partitions", 20)
+    upsert(large, **{"7": -1, "45000": -2, "new": -3})
+    keys = large.spark.range(45_000, 55_000).selectExpr("string(id) AS id")
+    for rows, size in [(large.read(), 50_001), (large.lookup(keys), 5000), (large.without(keys), 45_001)]:
+        scan, shuffled = snapshot_scan(rows, capsys)
+        assert "Bucketed: true" in scan and not shuffled
+        assert rows.count() == size
+    assert sorted(rows_of(large.without(keys).where("price < 0"))) == [("7", -1), ("new", -3)]
+
+
 def test_small_upserts_are_folded_without_rewriting_the_snapshot_and_old_folders_go(large, tmp_path):
     for price in range(1, 6):
         upsert(large, **{"7": price, f"new{price}": price})
