@@ -52,6 +52,15 @@ def narrow_to_keys(df: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) ->
     same names and types in both tables. Narrow a table before computing costly columns from it,
     since Spark does not reliably move the filter past them.
     """
+    return _filter_by_keys(df, keys, words, "left_semi")
+
+
+def strangers_to_keys(df: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows that `narrow_to_keys` drops, likewise without a shuffle. None of them matches a row of `keys`."""
+    return _filter_by_keys(df, keys, words, "left_anti")
+
+
+def _filter_by_keys(df: DataFrame, keys: DataFrame, words: int, how: str) -> DataFrame:
     digest = F.xxhash64(*keys.columns)
     bloom = (
         keys.select(digest.alias("digest"))
@@ -59,7 +68,7 @@ def narrow_to_keys(df: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) ->
         .agg(F.bit_or(_two_bits(F.col("digest"))).alias("_bits"))
     )
     has_bits = F.bitwise_not("_bits").bitwiseAND(_two_bits(digest)) == 0
-    return df.join(F.broadcast(bloom), (F.pmod(digest, F.lit(words)) == F.col("_word")) & has_bits, "left_semi")
+    return df.join(F.broadcast(bloom), (F.pmod(digest, F.lit(words)) == F.col("_word")) & has_bits, how)
 
 
 def _two_bits(digest: Column) -> Column:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import record
 from tallyhouse.functions.money import TOTAL, total
-from tallyhouse.operators.reuse import materialize, narrow_to_keys
+from tallyhouse.operators.reuse import materialize, narrow_to_keys, strangers_to_keys
 from tallyhouse.plans.mart.fact import fact_with_agents, sale_month_label
 from tallyhouse.plans.updates.changes import changed_sales
 from tallyhouse.schema import KEY
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.storage import refresh_table, replace_partitions
+from tallyhouse.sources.storage import gather_partitions, refresh_table, replace_partitions
 
 MONTH = "month_label"
 # What the export said of a sale; null for one that only the updates know.
 EXPORTED_MONTH, EXPORTED_REVENUE = "exported_month", "exported_revenue"
+SMALL_FILES_PER_MONTH, SMALL_FILE_BYTES = 8, 8 << 20
 
 
 class MonthlyFact:
@@ -25,6 +26,9 @@ class MonthlyFact:
     Months are replaced one by one, so their new rows are first stored whole under
     `pending_months`, and a run that stops midway is finished by the next. Readers may see a mix
     meanwhile; `FactStore` is the table that switches at once.
+
+    Sales that an update leaves alone are copied without a shuffle, and the others join them in files
+    of their own. Once that has left many small files, a rewrite gathers its months' rows again.
     """
 
     def __init__(self, staged_export: DataFrame, out_dir: str):
@@ -56,8 +60,10 @@ class MonthlyFact:
         path = f"{self._pending}/{uuid.uuid4().hex}"
         pending = Folder(self.spark, path)
         pending.create()
-        staying = stored.where(F.col(MONTH).isin(months)).join(changes.select(KEY), KEY, "left_anti")
-        staying.unionByName(changes.select(stored.columns)).write.parquet(f"{path}/rows")
+        rewritten, keys = stored.where(F.col(MONTH).isin(months)), changes.select(KEY)
+        staying = narrow_to_keys(rewritten, keys).join(keys, KEY, "left_anti")
+        shuffled = gather_partitions(staying.unionByName(changes.select(stored.columns)), [MONTH])
+        strangers_to_keys(rewritten, keys).unionByName(shuffled).write.parquet(f"{path}/rows")
         touched.write.parquet(f"{path}/months")
         pending.mark_complete()
         self._apply(path)
@@ -92,6 +98,14 @@ class MonthlyFact:
         applied = Folder(self.spark, f"{pending}/applied")
         if not applied.is_complete():
             rows = self.spark.read.schema(self._schema).parquet(f"{pending}/rows")
-            emptied = self.spark.read.parquet(f"{pending}/months").subtract(rows.select(MONTH).distinct())
-            replace_partitions(rows, self.path, MONTH, [month for (month,) in emptied.collect()])
+            touched = self.spark.read.parquet(f"{pending}/months")
+            emptied = touched.subtract(rows.select(MONTH).distinct())
+            gathered = not self._is_scattered([month for (month,) in touched.collect()])
+            replace_partitions(rows, self.path, MONTH, [month for (month,) in emptied.collect()], gathered)
             applied.mark_complete()
+
+    def _is_scattered(self, months: list[str]) -> bool:
+        folders = [Folder(self.spark, f"{self.path}/{MONTH}={month}") for month in months]
+        files = [sum(name.startswith("part-") for name in folder.names()) for folder in folders]
+        size = sum(folder.size() for folder, count in zip(folders, files) if count)
+        return sum(files) > SMALL_FILES_PER_MONTH * len(months) + size // SMALL_FILE_BYTES

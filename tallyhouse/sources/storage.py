@@ -6,8 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import setting
 from tallyhouse.sources.filesystem import MARK_COMPLETION, Folder
 
+# A task sorts its rows only if they belong to more partitions than this.
+OPEN_FILES_PER_TASK = 16
+
 
 def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
     """Raise `FileExistsError` if the path holds anything but an earlier output of Spark.
@@ -27,22 +31,31 @@ def refresh_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     A run that stops leaves no `_SUCCESS` marker, and the next one starts the table afresh.
     """
     require_replaceable(df.sparkSession, path, partition_by)
-    _overwrite(df, path, partition_by, "static")
+    _overwrite(gather_partitions(df, partition_by), path, partition_by, "static")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, emptied: Iterable[str] = ()) -> None:
-    """Replace the partitions that `df` has rows for, empty those listed and leave the rest alone."""
+def replace_partitions(
+    df: DataFrame, path: str, column: str, emptied: Iterable[str] = (), gathered: bool = False
+) -> None:
+    """Replace the partitions that `df` has rows for, empty those listed and leave the rest alone.
+
+    Rows that are `gathered` lie mostly with others of their partition already, and are not shuffled.
+    """
     require_replaceable(df.sparkSession, path, [column])
-    _overwrite(df, path, [column], "dynamic")
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+        _overwrite(df if gathered else gather_partitions(df, [column]), path, [column], "dynamic")
     for value in emptied:
         refresh_table(df.drop(column).limit(0), f"{path}/{column}={value}")
 
 
+def gather_partitions(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle the rows so that each partition gets few files, yet a hot one is split over many tasks."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    # Rebalancing gives each partition few files, yet splits a hot partition over many tasks.
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode=mode, **MARK_COMPLETION)
+    writer = df.write.mode("overwrite").options(partitionOverwriteMode=mode, **MARK_COMPLETION)
     writer.partitionBy(*partition_by).parquet(path)
 
 

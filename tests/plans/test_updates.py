@@ -1,10 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.mart.fact import FACT_COLUMNS
 from tallyhouse.plans.mart.staging import stage_sales
-from tallyhouse.plans.updates import jobs
+from tallyhouse.plans.updates import jobs, restatement
 from tallyhouse.plans.updates.deliveries import delivery_batches
 from tallyhouse.plans.updates.restatement import MonthlyFact
 from tallyhouse.plans.updates.retraction import RetractableFact
@@ -13,6 +14,7 @@ from tallyhouse.schema import AGENT, KEY
 from tallyhouse.sources.provenance import InputChanged
 from tests.support.compare import assert_same_rows, rows_of, stated_result
 from tests.support.faults import stopping_at
+from tests.support.shuffles import shuffle_meter
 from tests.support.tables import arrow_table, frame, sale, table, update, write_data_folder
 
 
@@ -101,6 +103,20 @@ def test_restatements_add_up_rewrite_touched_months_only_and_leave_no_sale_behin
     assert untouched and set(path.glob("month_label=2022-01/*.parquet")) == untouched
 
 
+def test_a_restatement_shuffles_unchanged_sales_only_once_their_month_has_many_files(spark, tmp_path, monkeypatch):
+    dated = {"order_date_kyiv": "2022-01-05"}
+    export = staged(spark, sale("R", **dated)).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    fact = MonthlyFact(export.withColumn(KEY, F.md5(F.col("number").cast("string"))), str(tmp_path))
+    shuffled_bytes = shuffle_meter(spark)
+    fact.merge(staged(spark, sale("new", **dated)))
+    assert shuffled_bytes() < 20_000
+    assert fact.read().count() == 20_001
+
+    monkeypatch.setattr(restatement, "SMALL_FILES_PER_MONTH", 0)
+    fact.merge(staged(spark, sale("newer", **dated)))
+    assert (fact.read().count(), len(fact.read().inputFiles())) == (20_002, 1)
+
+
 @pytest.mark.parametrize("stopped_write", ["/months", "monthly_sales_fact", "month_label=undated"])
 def test_a_stopped_restatement_is_finished_by_the_next_run(spark, tmp_path, stopped_write):
     export, updates = staged(spark, sale("R1")), staged(spark, sale("R1", order_date_kyiv="2022-02-01"))
