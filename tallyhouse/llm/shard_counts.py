@@ -2,7 +2,8 @@
 
 Every token of a batch becomes an n-gram, which names the shard that holds all the counts needed to
 score it. A batch's n-grams travel to each shard as one *parcel*, a small sorted Parquet table. That
-takes three bytes a token, where a row for each would take some twenty.
+takes three bytes a token, where a row for each would take some twenty. A shard replies with one parcel of
+sums by document, and a document becomes a row only once the replies of all shards have been added up.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,6 +25,7 @@ from tallyhouse.operators.reuse import materialize
 PARTITIONS_PER_TASK = 1
 _PENDING_ENTRIES = 500_000
 _BYTES_PER_PARCEL, _BYTES_AT_ONCE = 256 << 10, 48 << 20
+_REPLY_BYTES_AT_ONCE = 8 << 20
 _PARCELS = "shard int, parcel binary"
 
 
@@ -127,6 +129,24 @@ class ShardedCounts:
 
         return self.table.mapInArrow(each_shard, schema)
 
+    def pruned(self, keep: Callable[[Counts], Counts], entries_per_shard: int, min_shards: int) -> "ShardedCounts":
+        """What `keep` leaves of each shard, in as few shards as that needs. Shard `s` goes to `s % shards`."""
+
+        def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, columns in _unpack(batches):
+                left = keep(Counts(**columns))
+                yield _rows([(shard, left.parcel())]).append_column("entries", pa.array([len(left.count)]))
+
+        kept, ngrams_of = materialize(self.table.mapInArrow(each_shard, f"{_PARCELS}, entries long")), self.ngrams_of
+        entries = kept.agg(F.sum("entries")).first()[0] or 0
+        shards = min(self.shards, max(min_shards, entries // entries_per_shard))
+
+        def resharded(texts: pa.Array) -> Ngrams:
+            found = ngrams_of(texts)
+            return found._replace(shard=found.shard % shards)
+
+        return self._of_parcels(kept.select((F.col("shard") % shards).alias("shard"), "parcel"), resharded, shards)
+
     def score(
         self, docs: DataFrame, scorer: MakeScorer, figures: Sequence[str], loads: np.ndarray | None = None
     ) -> DataFrame:
@@ -138,9 +158,9 @@ class ShardedCounts:
         Rows without an id are left out, and rows with the same id add up.
         """
         texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        ngrams_of, shards = self.ngrams_of, self.shards
+        ngrams_of, shards, partitions = self.ngrams_of, self.shards, max(texts.rdd.getNumPartitions(), 1)
         loads = np.ones(shards) if loads is None else loads
-        copies = np.ceil(texts.rdd.getNumPartitions() * loads / (PARTITIONS_PER_TASK * max(loads.sum(), 1)))
+        copies = np.ceil(partitions * loads / (PARTITIONS_PER_TASK * max(loads.sum(), 1)))
         copies = copies.clip(min=1).astype(np.int32)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,23 +169,25 @@ class ShardedCounts:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             score = scorer(Counts(np.empty(0, np.uint64), np.empty(0, np.uint32)))
-            for _, columns in _unpack(batches):
+            for origin, columns in _unpack(batches):
                 if "count" in columns:
                     score = scorer(Counts(**columns))
                     continue
-                text, ids = pd.factorize(columns["doc_id"], size_hint=1 << 12)
-                scored = score(columns["context"], columns["token"])
-                sums = {name: np.bincount(text, scored[name]) for name in figures}
-                yield pa.record_batch({"doc_id": ids, "n_tokens": np.bincount(text), **sums})
+                scored, ones = score(columns["context"], columns["token"]), np.ones(len(columns["token"]))
+                sums = _by_document(columns["doc_id"], **{name: scored[name] for name in figures}, n_tokens=ones)
+                yield _rows([(origin, _pack(**sums))])
 
         salts, first_task = (F.lit(values.tolist())[F.col("shard")] for values in (copies, copies.cumsum() - copies))
-        counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), salts - 1)), "turn": F.lit(1)})
-        asked = texts.mapInArrow(ask, _PARCELS).withColumns({"salt": F.spark_partition_id() % salts, "turn": F.lit(2)})
-        task = first_task + F.col("salt")
-        joined = counts.unionByName(asked).repartitionById(int(copies.sum()), task).sortWithinPartitions("turn")
-        schema = ", ".join(["doc_id long", "n_tokens long", *(f"{name} double" for name in figures)])
-        sums = joined.mapInArrow(answer, schema)
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *figures)))
+        # Counts have no origin, which sorts them before the n-grams.
+        counts = self.table.withColumns({"salt": F.explode(F.sequence(F.lit(0), salts - 1)), "origin": F.lit(-1)})
+        asked = texts.mapInArrow(ask, _PARCELS).withColumn("origin", F.spark_partition_id())
+        parcels = counts.unionByName(asked.withColumn("salt", F.col("origin") % salts))
+        joined = parcels.repartitionById(int(copies.sum()), first_task + F.col("salt")).sortWithinPartitions("origin")
+        replies = joined.select(F.col("origin").alias("shard"), "parcel").mapInArrow(answer, _PARCELS)
+        schema = ", ".join(["doc_id long", *(f"{name} double" for name in (*figures, "n_tokens"))])
+        sums = replies.repartitionById(partitions, "shard").mapInArrow(_add_replies, schema)
+        n_tokens = F.sum("n_tokens").cast("long").alias("n_tokens")
+        return sums.groupBy("doc_id").agg(n_tokens, *(F.sum(name).alias(name) for name in figures))
 
 
 def take_or(values: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
@@ -217,6 +239,21 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows([(shard, merged(parts).parcel())])
 
 
+def _by_document(doc_id: np.ndarray, **figures: np.ndarray) -> dict[str, np.ndarray]:
+    """The distinct ids in order, with their sums of each figure."""
+    text, ids = pd.factorize(doc_id, sort=True, size_hint=1 << 12)
+    return {"doc_id": ids, **{name: np.bincount(text, values) for name, values in figures.items()}}
+
+
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all shards have found for the documents of one partition, some replies at a time."""
+    totals = []
+    for some in gather((pa.record_batch(columns) for _, columns in _unpack(batches)), _REPLY_BYTES_AT_ONCE):
+        rows = pa.concat_batches([*totals, some])
+        totals = [pa.record_batch(_by_document(**{name: rows[name].to_numpy() for name in rows.column_names}))]
+    yield from totals
+
+
 def _question(found: Ngrams, at: np.ndarray) -> bytes:
     """A parcel of some n-grams with their documents. Sorted, they are both smaller and quicker to look up."""
     at = at[np.argsort(_sortable_keys(found.context[at], found.token[at])[0], kind="stable")]

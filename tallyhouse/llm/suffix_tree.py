@@ -8,7 +8,8 @@ is smoothed towards the suffix's. A token is scored by the longest retained suff
 Few contexts can be frequent, so they are broadcast. The words that follow them are all counted,
 however rare, and those counts grow with the corpus. They stay a table in shards by next word, so that
 a word's counts after a context and after all its suffixes lie together. The table feeds the divergence
-test, and texts are joined to it. Words and scored rows are told apart by 64-bit hashes.
+test. Texts are then joined to the much smaller part of it on which a probability depends. Words and
+scored rows are told apart by 64-bit hashes.
 """
 
 import math
@@ -61,7 +62,7 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained tree: its `levels` from the root up, the counts of all `followers`, and each shard's tokens."""
+    """A trained tree: its `levels` from the root up, its states' `followers` counted, and each shard's tokens."""
 
     levels: tuple[Level, ...]
     followers: ShardedCounts
@@ -104,8 +105,11 @@ class SuffixTreeModel:
             tallies = followers.map_shards(tally, "context long, count double, predicted double, divergence double")
             levels = (*levels[:depth], fit_level(levels[depth], tallies, min_divergence), *levels[depth + 1 :])
 
-        loads = dict(vocabulary.groupBy(F.pmod("key", F.lit(shards))).sum("count").collect())
-        return cls(levels, followers, np.array([loads.get(shard, 0) for shard in range(shards)]), tokens, distinct)
+        deciding = partial(_deciding_counts, levels=broadcast(levels), distinct=distinct)
+        followers = followers.pruned(deciding, TOKENS_PER_SHARD, MIN_SHARDS)
+        loads = dict(vocabulary.groupBy(F.pmod("key", F.lit(shards)) % followers.shards).sum("count").collect())
+        shard_tokens = np.array([loads.get(shard, 0) for shard in range(followers.shards)])
+        return cls(levels, followers, shard_tokens, tokens, distinct)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
@@ -152,14 +156,28 @@ class _Shard:
 
     A *state* is a context's number among those of all levels. The stored counts are grouped by word
     and hold the longest frequent state before it; `tables` adds them up for the contexts of each level.
+    Counts that are `summed` have been added up already.
     """
 
-    def __init__(self, stored: Counts, levels: tuple[Level, ...], distinct: int):
+    def __init__(self, stored: Counts, levels: tuple[Level, ...], distinct: int, summed: bool = False):
         tokens = levels[0].count[0]
         self._levels, self._root_total = levels, _root_total(tokens, distinct)
         self._min_evidence = math.log(max(tokens, 1))
-        word = stored.context
-        self.tables = [Counts(word[at], context, stored.count[at]) for at, context in self._suffixes(stored.token)]
+        word, places = stored.context, (self._contexts if summed else self._suffixes)(stored.token)
+        self.tables = [Counts(word[at], context, stored.count[at]) for at, context in places]
+
+    def deciding_counts(self) -> Counts:
+        """The summed counts that predictions use: the root's, and those that give a word a probability of its own."""
+        first, root = _first_states(self._levels), self.tables[0]
+        parts = [(root.context, root.token, root.count)]
+        for depth, (level, table) in enumerate(zip(self._levels[1:], self.tables[1:]), 1):
+            at = np.flatnonzero(level.retained[table.token])
+            word, context, count = table.context[at], table.token[at].astype(np.int64), table.count[at]
+            _, suffix = self._suffixes(first[depth] + context)[depth - 1]
+            *_, predicted = self.predict(word, first[depth - 1] + suffix)
+            own, _ = self.estimate(count, level.count[context], predicted)
+            parts.append((word[own], first[depth] + context[own], count[own]))
+        return Counts(*map(np.concatenate, zip(*parts)))
 
     def predict(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's count and probability at the root, and its probability after its state."""
@@ -185,6 +203,12 @@ class _Shard:
         smoothed = (count + SUFFIX_PRIOR * predicted) / (total + SUFFIX_PRIOR)
         return (count > 0) & (evidence >= self._min_evidence), smoothed
 
+    def _contexts(self, state: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the places of the states that lie in it, and their numbers there."""
+        first = _first_states(self._levels)
+        places = (np.flatnonzero((start <= state) & (state < end)) for start, end in zip(first, first[1:]))
+        return [(at, state[at].astype(np.int64) - start) for start, at in zip(first, places)]
+
     def _suffixes(self, state: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each level, the places of the states that are at least as long, and their suffixes' numbers in it."""
         first, state, found = _first_states(self._levels), state.astype(np.int64), []
@@ -281,8 +305,12 @@ def _tally(stored: Counts, levels: Broadcast, distinct: int, depth: int) -> dict
     return {"context": contexts, **sums}
 
 
+def _deciding_counts(stored: Counts, levels: Broadcast, distinct: int) -> Counts:
+    return _Shard(stored, levels.value, distinct).deciding_counts()
+
+
 def _scorer(stored: Counts, levels: Broadcast, distinct: int) -> Callable:
-    shard = _Shard(stored, levels.value, distinct)
+    shard = _Shard(stored, levels.value, distinct, summed=True)
 
     def score(word: np.ndarray, state: np.ndarray) -> dict[str, np.ndarray]:
         seen, base, probability = shard.predict(word, state)

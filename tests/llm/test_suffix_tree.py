@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, suffix_tree
 from tallyhouse.llm.suffix_tree import SuffixTreeModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support.compare import rows_of
@@ -92,6 +92,25 @@ def test_next_words_below_the_threshold_of_contexts_get_their_own_probability(sp
     assert found == [pytest.approx((doc_id, *plain.scores(text))) for doc_id, text in enumerate(texts)]
 
 
+def test_many_shards_neither_change_the_scores_nor_multiply_the_rows_of_a_document(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_SHARD", 500)
+    rng = random.Random(2)
+    texts = [prose(rng, 4) for _ in range(300)]
+    docs, plain = documents(spark, enumerate(texts)), PlainTree(texts, 3)
+    model = SuffixTreeModel.train(docs)
+    assert model.followers.shards == suffix_tree.MIN_SHARDS < model.training_tokens // 500
+    steps, map_in_arrow = [], type(docs).mapInArrow
+
+    def record(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(type(docs), "mapInArrow", record)
+    found = sorted(rows_of(model.score(docs)))
+    assert found == [pytest.approx((doc_id, *plain.scores(text))) for doc_id, text in enumerate(texts)]
+    assert max(step.count() for step in steps) == len(texts)
+
+
 def test_the_job_counts_only_training_rows_and_beats_its_base_on_the_others(spark, medium_dir):
     texts = dict(stored_rows(medium_dir, "documents", "doc_id", "text"))
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in texts}
