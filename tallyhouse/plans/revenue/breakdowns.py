@@ -1,5 +1,9 @@
 """Where revenue comes from: by label, by zone and hour, and by size of sale."""
 
+from functools import reduce
+from itertools import compress, product
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +14,10 @@ from tallyhouse.operators.ranking import value_positions
 from tallyhouse.plans.mart.fact import dated_sales
 from tallyhouse.plans.revenue.growth import sales_and_revenue
 from tallyhouse.schema import AGENT, HOME_ZONE, REPORTING_ZONES
+from tallyhouse.sources.buckets import task_count
 
 CUBE_DIMENSIONS = ("country", "source", "product_name")
+CUBE_INPUT_BYTES_PER_TASK = 4 << 20
 PERCENTILES = 100
 
 
@@ -19,7 +25,9 @@ def revenue_cube(credited: DataFrame) -> DataFrame:
     """Sales, revenue, discounts and distinct agents for every subset of the `CUBE_DIMENSIONS`.
 
     Each sale's figures ride on its first agent. Only the totals by finest group and agent are
-    multiplied by the eight groupings, not the sales.
+    multiplied by the eight groupings, not the sales. An agent counts on just one of their rows in
+    each group, so no task collects pairs of group and agent. To mark those rows the agents are dealt
+    to a number of tasks that follows the input; no agent has more rows than the cube.
     """
     once = F.col("agent_no") == 1
     finest = credited.groupBy(*CUBE_DIMENSIONS, AGENT).agg(
@@ -27,16 +35,27 @@ def revenue_cube(credited: DataFrame) -> DataFrame:
         total(F.when(once, F.col("revenue_total"))).alias("revenue"),
         total(F.when(once, F.col("discount_amount"))).alias("discounts"),
     )
+    levels = enumerate(product((True, False), repeat=len(CUBE_DIMENSIONS)))
+    marks = {f"first_{level}": _agents_first_row({*compress(CUBE_DIMENSIONS, kept)}) for level, kept in levels}
     return cube_totals(
-        finest,
+        finest.repartition(task_count(credited, CUBE_INPUT_BYTES_PER_TASK), AGENT).withColumns(marks),
         CUBE_DIMENSIONS,
         F.sum("sales").alias("sales_count"),
         total("revenue").alias("revenue_total"),
         total("discounts").alias("discount_total"),
-        F.count_distinct(AGENT).alias("agent_count"),
+        F.array(*map(F.count_if, marks))[F.grouping_id().cast("int")].alias("agent_count"),
     )
 
 
+def _agents_first_row(grouped: set[str]) -> Column:
+    """True on one row of each agent and group. Any subset of three dimensions starts one of their three rotations."""
+    rotations = (CUBE_DIMENSIONS[start:] + CUBE_DIMENSIONS[:start] for start in range(len(CUBE_DIMENSIONS)))
+    order = next(order for order in rotations if set(order[: len(grouped)]) == grouped)
+    window = Window.partitionBy(AGENT).orderBy(*order)
+    changes = (~F.col(name).eqNullSafe(F.lag(name).over(window)) for name in order[: len(grouped)])
+    return F.col(AGENT).isNotNull() & reduce(or_, changes, F.row_number().over(window) == 1)
+
+
 def top_products_by_country(fact: DataFrame, top: int = 3) -> DataFrame:
     """The best-earning products of each country and year, ties included, with their share of it.
 

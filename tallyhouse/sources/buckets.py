@@ -14,14 +14,26 @@ from tallyhouse.session import setting
 from tallyhouse.sources.filesystem import Folder
 
 INPUT_BYTES_PER_BUCKET = 32 << 20
+UNKNOWN_SIZE = (1 << 63) - 1
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that a table is computed from; at least `UNKNOWN_SIZE` if Spark cannot tell."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
+def task_count(df: DataFrame, bytes_per_task: int) -> int:
+    """One task for so many bytes of input, and at least one per core; the shuffle partitions if the size is unknown."""
+    spark, size = df.sparkSession, input_bytes(df)
+    if size >= UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // bytes_per_task, spark.sparkContext.defaultParallelism)
 
 
 def bucket_count(df: DataFrame) -> int:
     """One bucket per shuffle partition, or fewer, down to one per core, for rows that come from little input."""
-    spark, sources = df.sparkSession, df._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
-    wanted = max(input_bytes // INPUT_BYTES_PER_BUCKET, spark.sparkContext.defaultParallelism)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(task_count(df, INPUT_BYTES_PER_BUCKET), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def write_buckets(df: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:

@@ -1,10 +1,12 @@
 """The properties of the plans on which their cost at scale rests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.plans.revenue import breakdowns
 
 
 @pytest.fixture
@@ -43,6 +45,16 @@ def test_a_report_scans_the_export_once_and_only_for_its_columns(plan_of, name,
     assert set(re.findall(r"(\w+):string", scanned)) == {"reference_id", *columns.split()}
 
 
+@pytest.mark.parametrize("tasks", [100, 200])
+def test_the_cube_multiplies_its_rows_in_tasks_that_follow_the_input(plan_of, small_dir, monkeypatch, tasks):
+    size = Path(small_dir, "sales_export.parquet").stat().st_size
+    monkeypatch.setattr(breakdowns, "CUBE_INPUT_BYTES_PER_TASK", size // tasks)
+    plan = plan_of("revenue_cube", "simple")
+    assert "sales_agent_name" not in plan.partition("Expand")[0]
+    shuffle = re.search(r"Expand.*?(Exchange[^\n]*)", plan, re.DOTALL)[1]
+    assert re.search(rf"\(sales_agent_name#\d+, {size // (size // tasks)}\), REPARTITION_BY_NUM", shuffle)
+
+
 def test_the_audit_sample_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of("stratified_audit_sample"))
 
