@@ -34,7 +34,8 @@ def classify_quality(
     unless the caller sets `max_training_docs`. As in cross-validation, the texts fall into four folds,
     and each fold is scored by the n-gram counts of the other three. Every trusted document thus shows
     what good text scores when the model has not seen it: a language's threshold is `margin` times the
-    `quantile` of all their perplexities. For a language with fewer than five of them that quantile is
+    `quantile` of all their perplexities. Copies count once there, and texts without a token, which say
+    nothing about prose, not at all. For a language with fewer than five such texts that quantile is
     estimated from its median, which holds as long as most of its documents are good. Documents at or
     below the threshold are kept.
 
@@ -50,7 +51,8 @@ def classify_quality(
     index = digests.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.min("digest").alias("digest"))
     index = materialize(index.join(marks, "doc_id", "left").fillna({"trusted": False}))
 
-    chosen = index.where("trusted").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    distinct = index.where("trusted").groupBy("digest", "lang").agg(F.min("doc_id").alias("doc_id"))
+    chosen = distinct.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     if max_training_docs is not None:
         chosen = least_drawn(chosen, draw("digest"), max_training_docs)
     chosen = materialize(chosen.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
@@ -60,8 +62,9 @@ def classify_quality(
             counted = CountedParts.of(materialize(training, counting), [*map(_in_fold, range(FOLDS))], order)
         perplexities = _unseen_perplexities(docs, counted)
 
-    roles = index.select("doc_id", "lang", F.col("trusted").alias("held_out"))
-    scored = materialize(perplexities.join(roles, "doc_id"))
+    roles = index.select("doc_id", "lang").join(distinct.select("doc_id", "digest"), "doc_id", "left")
+    held_out = F.col("digest").isNotNull() & (F.col("n_tokens") > 1)
+    scored = materialize(perplexities.join(roles, "doc_id").withColumn("held_out", held_out).drop("digest"))
     # Unlike a plain column, an array that holds null finds its equal in a join.
     scored = scored.withColumn("language", F.array("lang"))
     thresholds = materialize(language_quantiles(scored, quantile))

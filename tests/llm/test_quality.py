@@ -160,6 +160,17 @@ def test_all_trusted_documents_set_the_threshold_and_none_is_scored_by_its_own_c
     assert of_trusted == pytest.approx(of_others, rel=0.1)
 
 
+def test_neither_empty_trusted_texts_nor_copies_of_an_odd_one_let_junk_in(spark):
+    rng = random.Random(0)
+    good = [(prose(rng, 8), lang) for lang in ["en"] * 100 + ["de"] * 20]
+    # The junk is made up for the test.
+    odd, junk = (" ".join("".join(rng.choices(string.ascii_letters, k=7)) for _ in range(50)) for _ in range(2))
+    trusted = [*good, *[(None, "de"), ("", "de"), (odd, "en")] * 10]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate([*trusted, (junk, "en"), (junk, "de")])])
+    verdicts = classify_quality(docs, spark.range(len(trusted)).toDF("doc_id"))
+    assert sorted(doc_id for doc_id, kept in rows_of(verdicts, "doc_id", "kept") if kept) == [*range(120)]
+
+
 def test_odd_rows_and_a_bounded_training_sample(spark):
     rng = random.Random(0)
     good = [(doc_id, prose(rng, 8), None if doc_id % 2 else "en") for doc_id in range(80)]
