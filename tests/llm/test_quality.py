@@ -145,7 +145,7 @@ def test_every_distinct_trusted_text_is_counted_however_many_there_are(spark, mo
         return counts
 
     monkeypatch.setattr(kneser_ney.ShardedCounts, "of", record)
-    docs = spark.range(31_000).selectExpr("id AS doc_id", "'page ' || id % 30_000 AS text", "'en' AS lang")
+    docs = spark.range(31_000).selectExpr("id AS doc_id", "'page ' || id % 30000 AS text", "'en' AS lang")
     assert classify_quality(docs, docs.select("doc_id")).count() == 31_000
     assert sum(tokens for (tokens,) in counted) == 30_000 * 3
 
